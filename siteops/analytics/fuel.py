@@ -8,7 +8,7 @@ from siteops.functions.dates import calendar_date, in_hours, month_key
 from siteops.functions.measures import clamp_negative, sum_if
 from siteops.operators.cusum import BLOCK_ROWS, cusum_alarms
 from siteops.operators.joins import salted_join
-from siteops.operators.medians import exact_median
+from siteops.operators.medians import with_median_deviation
 from siteops.operators.ranking import first_rows
 from siteops.operators.sequences import find_runs
 from siteops.settings import ACTIVE, IDLE
@@ -86,24 +86,17 @@ def fuel_outliers(readings: DataFrame) -> DataFrame:
 
     Unlike a mean and a standard deviation, these aren't dragged along by the spikes being sought.
     """
-    group, spread = ["equipment_id", "status"], ["read_at"]
     columns = ["equipment_id", "read_at", "status", "fuel_consumption"]
     measured = readings.select(columns).dropna()
-
-    medians = exact_median(measured, group, "fuel_consumption", spread)
-    medians = materialize(
-        medians.where(F.col("size") >= MIN_GROUP_READINGS).selectExpr(*group, "median AS median_fuel")
-    )
-    deviations = salted_join(measured, medians, group, spread, "inner").selectExpr(
-        "*", "abs(fuel_consumption - median_fuel) AS deviation"
-    )
-    mads = exact_median(deviations, group, "deviation", spread).selectExpr(*group, "median AS mad")
-    norms = medians.join(mads.where("mad > 0"), group)
-
-    score = f"try_divide(fuel_consumption - median_fuel, {MAD_TO_SIGMA}D * mad) AS score"
     return (
-        salted_join(measured, norms, group, spread, "inner")
-        .selectExpr(*columns, "median_fuel", "mad", score)
+        with_median_deviation(measured, ["equipment_id", "status"], "fuel_consumption", ["read_at"])
+        .where(F.col("size") >= MIN_GROUP_READINGS)
+        .selectExpr(
+            *columns,
+            "median AS median_fuel",
+            "mad",
+            f"try_divide(fuel_consumption - median, {MAD_TO_SIGMA}D * mad) AS score",
+        )
         .where(F.abs("score") > OUTLIER_SCORE)
     )
 
@@ -119,14 +112,14 @@ def drift_alarms(readings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
             "equipment_id", "read_at", "fuel_consumption"
         )
     )
-    baselines = (
+    baselines = materialize(
         first_rows(working, ["equipment_id"], ["read_at"], BASELINE_READINGS)
         .groupBy("equipment_id")
         .agg(F.avg("fuel_consumption").alias("baseline"), F.max("read_at").alias("baseline_until"))
     )
     surplus = F.col("fuel_consumption") / F.col("baseline") - DRIFT_ALLOWANCE
     watched = (
-        salted_join(working, baselines, ["equipment_id"], ["read_at"], "inner")
+        salted_join(working, baselines, ["equipment_id"], ["read_at"])
         .where("read_at > baseline_until")
         .select("equipment_id", "read_at", "baseline", surplus.alias("surplus"))
     )
@@ -135,6 +128,6 @@ def drift_alarms(readings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
 
 
 def _with_litres(readings: DataFrame) -> DataFrame:
-    """Add the ``litres`` burnt while each reading held. A negative rate is a fault and gives none."""
+    """Add the ``litres`` burnt while each reading held. A negative rate gives none."""
     rate = F.col("fuel_consumption")
     return with_holds(readings).withColumn("litres", F.when(rate >= 0, rate * in_hours("held")))

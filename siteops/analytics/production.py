@@ -10,17 +10,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteops.functions.dates import month_index, month_key
+from siteops.functions.dates import calendar_date, month_index, month_key
 from siteops.functions.measures import clamp_negative, is_finite, mean_if, sum_if, weighted_mean
 from siteops.models.sites import with_site
-from siteops.operators.daily import (
-    by_date,
-    calendar_days,
-    repeat_over_gaps,
-    solve_per_series,
-    spread_series,
-)
+from siteops.operators.daily import by_date, calendar_days, repeat_over_gaps, solve_per_series
+from siteops.operators.parallelism import spread_by
 from siteops.operators.ranking import first_rows
+from siteops.operators.unions import stack
 
 SHIFTS = ("day", "night")
 GRADE_CUTOFFS = (3.0, 3.5, 4.0, 4.5, 5.0, 5.5, 6.0)
@@ -47,8 +43,10 @@ def production_rollup(logs: DataFrame, mines: DataFrame) -> DataFrame:
     """
     levels = ["site", "mine_id", "month"]
     grain = F.lit(["month", "mine", "site", "company"])[F.bit_count(F.grouping_id())]
+    # A rollup of nothing has no rows. This one gives the company its row even without logs.
+    no_logs = logs.sparkSession.range(1, numPartitions=1).toDF("logs")
     totals = (
-        with_site(mine_months(logs), mines)
+        stack([with_site(mine_months(logs), mines), no_logs])
         .withColumn("mine", F.col("mine_id"))
         .rollup(*map(F.col, levels))
         .agg(
@@ -58,12 +56,13 @@ def production_rollup(logs: DataFrame, mines: DataFrame) -> DataFrame:
             F.sum("tons").alias("tons"),
             weighted_mean("avg_quality_grade", "tons").alias("avg_quality_grade"),
         )
+        .where("logs > 0 OR grain = 'company'")
     )
     return totals.select("grain", *levels, "logs", "mines", "tons", "avg_quality_grade")
 
 
 def shift_comparison(logs: DataFrame) -> DataFrame:
-    """Logs and mean tons of the day and the night shift per mine and month, where tons are known."""
+    """Logs with known tons, and their mean, for the day and night shift per mine and month."""
     tons, shift = clamp_negative("tons_extracted"), _shift()
     return (
         logs.where(F.isnotnull("tons_extracted"))
@@ -106,7 +105,7 @@ def top_mines(logs: DataFrame, mines: DataFrame, places: int = 10) -> DataFrame:
 
 
 def monthly_growth(logs: DataFrame) -> DataFrame:
-    """Each mine's monthly tons over those of the month before and of a year before, if it has any."""
+    """Each mine's monthly tons over those of the month before and of a year before, if any."""
     by_month = Window.partitionBy("mine_id").orderBy(month_index("month"))
 
     def against(months_ago: int) -> Column:
@@ -146,10 +145,11 @@ def grade_tonnage_curve(logs: DataFrame, cutoffs: Sequence[float] = GRADE_CUTOFF
             weighted_mean("quality_grade", tons).alias("avg_quality_grade"),
         )
 
+    curve = F.array(*map(point, cutoffs))
     return (
         logs.where("tons_extracted > 0 AND quality_grade IS NOT NULL")
         .groupBy("mine_id")
-        .agg(F.sum("tons_extracted").alias("all_tons"), F.array(*map(point, cutoffs)).alias("curve"))
+        .agg(F.sum("tons_extracted").alias("all_tons"), curve.alias("curve"))
         .select("mine_id", "all_tons", F.inline("curve"))
         .selectExpr("mine_id", "cutoff", "tons", "tons / all_tons AS share", "avg_quality_grade")
     )
@@ -181,7 +181,7 @@ def production_by_status(mine_days: DataFrame, staged_mines: DataFrame) -> DataF
     newest snapshot forward, instead of pairing every day with every earlier snapshot. The status
     is null before a mine's first snapshot.
     """
-    snapshots = staged_mines.groupBy("mine_id", F.col("ingested_at").cast("date").alias("date")).agg(
+    snapshots = staged_mines.groupBy("mine_id", calendar_date("ingested_at").alias("date")).agg(
         F.max(F.struct("load_version", "operational_status")).alias("snapshot")
     )
     known = F.max("snapshot").over(by_date("mine_id"))
@@ -200,7 +200,7 @@ def production_by_status(mine_days: DataFrame, staged_mines: DataFrame) -> DataF
 
 def level_shifts(mine_tons: DataFrame) -> DataFrame:
     """Split each mine's history into periods of distinct mean output, by binary segmentation."""
-    known = spread_series(mine_tons.where(is_finite("tons")), ["mine_id"])
+    known = spread_by(mine_tons.where(is_finite("tons")), "mine_id")
     result = "start_date date, end_date date, days bigint, mean_tons double"
     return solve_per_series(known, ["mine_id"], ["date", "tons"], _segments, result)
 

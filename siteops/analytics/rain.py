@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteops.functions.dates import month_key
+from siteops.functions.dates import each_day, month_key
 from siteops.functions.measures import varies
 from siteops.models.gold import rainy_and_dry_means
-from siteops.operators.daily import calendar_days, streak_id
+from siteops.operators.daily import by_date, calendar_days, streak_id
 from siteops.settings import RAINY_MM
 
 # Each band and the rainfall in millimetres at which it ends. Beyond the last, rain is 'heavy'.
@@ -57,11 +57,15 @@ def lagged_rain_correlation(
     through one join and not one per lag. A correlation needs 30 pairs and variation on both sides.
     """
     lags = range(max_lag + 1)
-    by_lag = ", ".join(f"max(precipitation_sum) FILTER (WHERE lag = {lag})" for lag in lags)
+    earlier = [F.max("precipitation_sum").over(calendar_days("site", -lag, -lag)) for lag in lags]
+    # Days without a weather row still have rain on the days before, so they get an empty one.
+    following = F.lead("date").over(by_date("site"))
+    until = F.least(F.date_sub(following, 1), F.date_add("date", max_lag))
     recent = (
-        site_days.withColumn("lag", F.explode(F.lit(list(lags))))
-        .groupBy("site", F.date_add("date", "lag").alias("date"))
-        .agg(F.expr(f"array({by_lag}) AS recent_rain"))
+        site_days.withColumns({"measured": F.col("date"), "until": until})
+        .withColumn("date", each_day("measured", "until"))
+        .withColumn("precipitation_sum", F.expr("IF(date = measured, precipitation_sum, NULL)"))
+        .select("site", "date", F.array(earlier).alias("recent_rain"))
     )
     pairs = (
         located_tons.join(recent, ["date", "site"], "left")

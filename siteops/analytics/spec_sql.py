@@ -64,11 +64,14 @@ LEFT JOIN months p ON p.mine_id = m.mine_id
 LEFT JOIN months y ON y.mine_id = m.mine_id AND y.month = m.month - 100
 """
 
-MINE_TONS = f"SELECT mine_id, log_date AS date, sum(tons) AS tons FROM ({CLAMPED_LOGS}) GROUP BY ALL"
+MINE_TONS = f"""
+SELECT mine_id, log_date AS date, sum(tons) AS tons FROM ({CLAMPED_LOGS}) GROUP BY ALL
+"""
 
 ROLLING_PRODUCTION = f"""
 SELECT *,
-       avg(tons) OVER (PARTITION BY mine_id ORDER BY date RANGE INTERVAL 6 DAY PRECEDING) AS mean_7d,
+       avg(tons) OVER (PARTITION BY mine_id ORDER BY date RANGE INTERVAL 6 DAY PRECEDING)
+           AS mean_7d,
        avg(tons) OVER (PARTITION BY mine_id ORDER BY date RANGE INTERVAL 29 DAY PRECEDING)
            AS mean_30d,
        sum(tons) OVER (PARTITION BY mine_id, year(date), month(date) ORDER BY date)
@@ -209,7 +212,8 @@ GROUP BY equipment_id, date
 
 RELIABILITY = f"""
 SELECT equipment_id,
-       count(*) FILTER (status = 'maintenance' AND previous_status IS DISTINCT FROM status) AS stops,
+       count(*) FILTER (status = 'maintenance' AND previous_status IS DISTINCT FROM status)
+           AS stops,
        coalesce(sum(hours) FILTER (status = 'active'), 0) AS active_hours,
        coalesce(sum(hours) FILTER (status = 'maintenance'), 0) AS maintenance_hours,
        active_hours / nullif(stops, 0) AS hours_between_stops,
@@ -276,7 +280,8 @@ WITH centred AS (
            median(fuel_consumption) OVER (PARTITION BY equipment_id, status) AS median_fuel
     FROM ({CURRENT_READINGS}) WHERE fuel_consumption IS NOT NULL AND status IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY equipment_id, status) >= 30)
-SELECT *, median(abs(fuel_consumption - median_fuel)) OVER (PARTITION BY equipment_id, status) AS mad,
+SELECT *, median(abs(fuel_consumption - median_fuel)) OVER (PARTITION BY equipment_id, status)
+           AS mad,
        (fuel_consumption - median_fuel) / (1.4826 * nullif(mad, 0)) AS score
 FROM centred QUALIFY abs(score) > 3.5
 """

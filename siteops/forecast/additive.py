@@ -87,15 +87,17 @@ def extend_calendar(
 
     On future rows each regressor holds its own last observed value and other columns are null.
     """
-    held = [last_observed(name, "date").alias(name) for name in regressors]
-    future = (
-        series.groupBy(*keys)
-        .agg(F.max("date").alias("date"), *held)
-        .withColumn("date", days_after("date", days))
-        .withColumn("is_future", F.lit(True))
+    whole_series = Window.partitionBy(*keys)
+    is_last = F.col("date") == F.max("date").over(whole_series)
+    held = {f"_last_{name}": last_observed(name, "date").over(whole_series) for name in regressors}
+    extended = series.withColumns({**held, "_days": F.when(is_last, days).otherwise(0)}).withColumn(
+        "_ahead", F.explode(F.sequence(F.lit(0), "_days"))
     )
-    history = series.withColumn("is_future", F.lit(False))
-    return history.unionByName(future, allowMissingColumns=True)
+    future = F.col("_ahead") > 0
+    values = {name: F.when(~future, F.col(name)) for name in series.columns if name not in keys}
+    values |= {name: values[name].otherwise(F.col(f"_last_{name}")) for name in regressors}
+    values |= {"date": F.date_add("date", "_ahead"), "is_future": future}
+    return extended.withColumns(values).select(*series.columns, "is_future")
 
 
 def _seasonal(season: Season) -> str:

@@ -7,7 +7,7 @@ from siteops import tables
 from siteops.clock import Clock
 from siteops.forecast.additive import AdditiveModel
 from siteops.functions.dates import iso_date
-from siteops.operators.daily import spread_series
+from siteops.operators.parallelism import spread_by
 from siteops.settings import FORECAST_DAYS
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
@@ -15,7 +15,7 @@ from siteops.storage.warehouse import Warehouse
 COMPANY_MODEL = AdditiveModel(("label",), "total_production_daily", ("precipitation_sum",))
 MINE_MODEL = AdditiveModel(("mine_id",), "tons", ("rain",))
 
-MINE_FORECAST = TableSpec("gold", "mine_production_forecast", ("mine_id", "date"))
+MINE_FORECAST = TableSpec("gold", "mine_production_forecast")
 
 
 def company_forecast(daily_metrics: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
@@ -51,7 +51,7 @@ def by_mine(series: DataFrame) -> DataFrame:
     The steps that fit and those that score all read this one shuffle.
     """
     columns = series.select("mine_id", "date", "tons", "rain")
-    return spread_series(columns.where("mine_id IS NOT NULL AND date IS NOT NULL"), ["mine_id"])
+    return spread_by(columns.where("mine_id IS NOT NULL AND date IS NOT NULL"), "mine_id")
 
 
 def mine_components(series: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteops.forecast.additive import AdditiveModel
-from siteops.operators.daily import spread_series
+from siteops.operators.parallelism import spread_by
+from siteops.operators.unions import stack, stack_labelled
 from siteops.storage.scratch import materialize
 
 RECONCILED_DAYS = 90
@@ -47,7 +48,7 @@ def separate_forecasts(
         .agg(F.lit("company").alias("grain"), F.sum("tons").alias("tons"))
         .join(home_rain, "date", "left")
     )
-    history = spread_series(_stack(mines, sites, company), _MODEL.keys)
+    history = spread_by(stack([mines, sites, company]), *_MODEL.keys)
     mean_rain = F.avg("rain").over(Window.partitionBy(*_MODEL.keys))
     history = history.withColumn("rain", F.coalesce("rain", mean_rain, F.lit(0.0)))
 
@@ -79,11 +80,8 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     sites = _share_out(company, sites, ["date"])
     mines = _share_out(sites, mines, ["branch", "date"])
 
-    levels = {"mine": mines, "site": sites, "company": company}
-    labelled = [rows.withColumn("grain", F.lit(grain)) for grain, rows in levels.items()]
-    return _stack(*labelled).select(
-        "grain", "branch.site", "mine_id", "date", "base_tons", "reconciled_tons"
-    )
+    levels = stack_labelled("grain", {"mine": mines, "site": sites, "company": company})
+    return levels.select("grain", "branch.site", "mine_id", "date", "base_tons", "reconciled_tons")
 
 
 def _pool(children: DataFrame, parents: DataFrame, on: list[str]) -> DataFrame:
@@ -109,9 +107,3 @@ def _share_out(parents: DataFrame, children: DataFrame, on: list[str]) -> DataFr
     gaps = parents.selectExpr(*on, "(reconciled_tons - child_tons) / child_variance AS gap")
     adjusted = F.expr("estimate + gap * variance")
     return children.join(gaps, on).withColumn("reconciled_tons", adjusted).drop("gap")
-
-
-def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first

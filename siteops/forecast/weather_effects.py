@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteops.functions.measures import is_finite, last_observed, varies
-from siteops.operators.daily import solve_per_series, spread_series
+from siteops.operators.daily import solve_per_series
+from siteops.operators.parallelism import spread_by
 from siteops.settings import FORECAST_DAYS
 
 MIN_DAYS = 60
@@ -134,14 +135,14 @@ def weather_effects(series: DataFrame) -> DataFrame:
             "(ry * tt - ty * tr) / determinant AS tons_per_mm",
             "(ty * rr - ry * tr) / determinant AS tons_per_degree",
         )
-        .selectExpr("*", "abs(yy - tons_per_mm * ry - tons_per_degree * ty) AS residual_squares")
+        .selectExpr("*", "abs(yy - tons_per_mm * ry - tons_per_degree * ty) AS unexplained")
         .selectExpr(
             "mine_id",
             "days",
             "tons_per_mm",
-            "sqrt(residual_squares / (days - coefficients) * tt / determinant) AS tons_per_mm_error",
+            "sqrt(unexplained / (days - coefficients) * tt / determinant) AS tons_per_mm_error",
             "tons_per_degree",
-            "1 - try_divide(residual_squares, total_squares) AS r_squared",
+            "1 - try_divide(unexplained, total_squares) AS r_squared",
             "-tons_per_mm * total_rain AS lost_tons",
         )
     )
@@ -156,7 +157,7 @@ def robust_rain_effects(series: DataFrame) -> DataFrame:
     mine = Window.partitionBy("mine_id")
     usable = series.where(is_finite("tons") & is_finite("rain"))
     rows = (
-        spread_series(usable.select("mine_id", "date", "tons", "rain"), ["mine_id"])
+        spread_by(usable.select("mine_id", "date", "tons", "rain"), "mine_id")
         .withColumns(
             {
                 "days": F.count("*").over(mine),

@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``date_format`` and ``timestamp_diff`` take a zoneless t
 the session's zone, which moves times that fall into a daylight-saving gap. These don't.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +49,12 @@ def hour_start(time: ColumnOrName) -> Column:
     return midnight(time) + F.make_dt_interval(hours=F.hour(time))
 
 
+def time_slice(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the period of ``length`` in which a time lies. Later ones are higher."""
+    seconds = (as_column(time) - timestamp_literal(_UNIX_EPOCH)).cast("bigint")
+    return F.floor(seconds / length.total_seconds())
+
+
 def in_seconds(duration: ColumnOrName) -> Column:
     """A day-time interval in seconds, fractions included."""
     return as_column(duration).cast(_EXACT_SECONDS).cast("double")

@@ -81,13 +81,17 @@ def current_extract_rows(warehouse: Warehouse) -> DataFrame:
         CASE WHEN key_positions IS NULL THEN array(string(row_id))
              ELSE transform(key_positions, position -> get(cells, position - 1))
         END"""
-    newest = F.max(F.struct("load_version", "row_id", "cells")).alias("newest")
+    age = F.struct("load_version", "row_id")
     return (
         salted_join(staged, keys, ["source_table"], ["row_id"])
         .fillna({"key_rule": "none"})
         .groupBy("source_table", "key_rule", F.expr(key_value).alias("key_value"))
-        .agg(newest, F.count_distinct("row_id").alias("versions"))
-        .select("source_table", "key_rule", "newest.*", "versions")
+        .agg(
+            F.max(age).alias("newest"),
+            F.max_by("cells", age).alias("cells"),
+            F.count_distinct("row_id").alias("versions"),
+        )
+        .select("source_table", "key_rule", "newest.*", "cells", "versions")
     )
 
 

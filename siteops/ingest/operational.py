@@ -4,6 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from siteops.clock import Clock
 from siteops.concurrency import run_together
 from siteops.ingest.staging import append_batch
@@ -15,16 +17,26 @@ from siteops.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table to load. ``renames`` maps its column names to the warehouse's, where they differ."""
+    """A table to load. Its column names are staged in lower case.
+
+    ``renames`` maps them to the warehouse's where these differ, and ``ids`` are widened to 64 bits,
+    so that staging outlives the day on which the source has to do the same.
+    """
 
     name: str
     split_on: str | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
+    ids: tuple[str, ...] = ()
+
+    def read(self, database: Database) -> DataFrame:
+        rows = to_warehouse_types(database.table(self.name, self.split_on))
+        named = rows.toDF(*(self.renames.get(name, name) for name in map(str.lower, rows.columns)))
+        return named.withColumns({name: named[name].cast("bigint") for name in self.ids})
 
 
 OPERATIONAL_TABLES = (
-    SourceTable("mines", split_on="mine_id", renames={"location": "site"}),
-    SourceTable("production_logs", split_on="log_id", renames={"date": "log_date"}),
+    SourceTable("mines", "mine_id", {"location": "site"}, ids=("mine_id",)),
+    SourceTable("production_logs", "log_id", {"date": "log_date"}, ids=("log_id", "mine_id")),
 )
 
 
@@ -41,8 +53,7 @@ def load_snapshots(
     """
 
     def load(source: SourceTable) -> None:
-        rows = database.table(source.name, source.split_on).withColumnsRenamed(dict(source.renames))
         staging = warehouse.table(TableSpec("staging", source.name))
-        append_batch(staging, to_warehouse_types(rows), clock)
+        append_batch(staging, source.read(database), clock)
 
     run_together(warehouse.spark, [partial(load, source) for source in sources])

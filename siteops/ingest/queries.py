@@ -14,9 +14,9 @@ from siteops.ingest.staging import adopt_history
 from siteops.models import bronze
 from siteops.models.folder import DataFolder
 from siteops.operators.joins import salted_join
-from siteops.sources.database import Database, ExportedDatabase, Parameters
+from siteops.sources.database import Database, Parameters
 from siteops.sources.inference import infer_file_columns
-from siteops.sources.parquet import read_table
+from siteops.sources.parquet import exported_database, read_table
 from siteops.sources.sensor_csv import audit_sensor_files
 from siteops.sources.types import to_warehouse_types
 from siteops.sources.weather_service import REQUEST_KEY, RecordedWeatherService
@@ -29,14 +29,6 @@ LOGS_BY_MINE_STATUS = """
     WHERE m.operational_status = :status"""
 
 
-def exported_database(spark: SparkSession, data_dir: str) -> ExportedDatabase:
-    """The operational database as exported to ``source_mines`` and ``source_logs``."""
-    exports = {"mines": "source_mines", "production_logs": "source_logs"}
-    return ExportedDatabase(
-        spark, {name: read_table(spark, data_dir, export) for name, export in exports.items()}
-    )
-
-
 def load_sensor_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = FIXED_CLOCK
 ) -> DataFrame:

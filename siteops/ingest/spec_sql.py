@@ -15,8 +15,7 @@ WITH split AS (SELECT file_id, regexp_split_to_array(csv_text, '\r?\n') AS lines
 numbered AS (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
 parsed AS (
-    SELECT *, [nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END,
-                      '')
+    SELECT *, [nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
                FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
     FROM numbered)
 SELECT l.*, h.line AS header_line, h.fields AS header,
@@ -74,7 +73,7 @@ GROUP BY file_id, column_no, field_name
 
 _NUMBER_TYPES = "['UBIGINT', 'BIGINT', 'DOUBLE', 'NULL']"
 
-JUDGED_RESPONSES = f"""
+CHECKED_RESPONSES = f"""
 SELECT *, daily ->> '$.time[*]' AS times,
        daily ->> '$.temperature_2m_mean[*]' AS temperatures,
        daily ->> '$.precipitation_sum[*]' AS rains,
@@ -95,7 +94,7 @@ LOADED_WEATHER = f"""
 SELECT response_id, CAST(generate_subscripts(times, 1) AS INT) AS entry_no, site,
        unnest(times) AS time_text, CAST(unnest(temperatures) AS DOUBLE) AS temperature_2m_mean,
        CAST(unnest(rains) AS DOUBLE) AS precipitation_sum, {CLOCK} AS ingested_at
-FROM ({JUDGED_RESPONSES}) WHERE accepted
+FROM ({CHECKED_RESPONSES}) WHERE accepted
 """
 
 REQUEST_OUTCOMES = f"""
@@ -104,7 +103,7 @@ SELECT site, start_date, end_date, CAST(attempt AS INT) AS attempts, response_id
 FROM (SELECT *, row_number() OVER (
                     PARTITION BY site, start_date, end_date ORDER BY fetched_at, response_id)
                 AS attempt
-      FROM ({JUDGED_RESPONSES}))
+      FROM ({CHECKED_RESPONSES}))
 WHERE attempt <= 3
 QUALIFY row_number() OVER (
     PARTITION BY site, start_date, end_date

@@ -1,7 +1,5 @@
 """Fetching weather, loading it into staging and backfilling past dates."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +8,11 @@ from siteops.clock import Clock
 from siteops.functions.parsing import leading_date
 from siteops.ingest.staging import append_batch, quarantine
 from siteops.models.silver import WEATHER_MEASURES
+from siteops.operators.parallelism import use_all_cores
+from siteops.operators.unions import stack
 from siteops.operators.versions import latest_by_key
 from siteops.sources.weather_json import failed_responses, parse_responses, weather_entries
-from siteops.sources.weather_service import REQUEST_KEY, WeatherService
+from siteops.sources.weather_service import REQUEST_KEY, RESPONSE_COLUMNS, WeatherService
 from siteops.storage.scratch import cached
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
@@ -51,21 +51,22 @@ def fetch_weather(
     landing = warehouse.table(FETCHED_RESPONSES)
     pending, stored = requests, []
     for attempt in range(1, max_attempts + 1):
-        verdict = {
-            "attempts": F.lit(attempt),
-            "succeeded": F.isnull("reason"),
-            "entries": F.array_size("entries"),
-        }
-        answers = parse_responses(service.answer(pending, attempt)).withColumns(verdict)
+        answers = parse_responses(service.answer(pending, attempt)).select(
+            *RESPONSE_COLUMNS,
+            F.lit(attempt).alias("attempts"),
+            F.isnull("reason").alias("succeeded"),
+            F.array_size("entries").alias("entries"),
+        )
         stored.append(landing.append(answers))
-        pending = stored[-1].where("NOT succeeded").select(requests.columns)
-        if attempt < max_attempts and pending.isEmpty():
+        failed = stored[-1].where("NOT succeeded")
+        pending = requests.join(failed, list(REQUEST_KEY), "left_semi")
+        if attempt < max_attempts and failed.isEmpty():
             break
 
-    last = latest_by_key(reduce(DataFrame.unionByName, stored), REQUEST_KEY, ["attempts"])
+    last = latest_by_key(stack(stored), REQUEST_KEY, ["attempts"])
     if strict and (failures := last.where("NOT succeeded").count()):
         raise RequestsFailed(f"{failures} weather requests failed; see {landing.folder}")
-    return last.drop("reason")
+    return last
 
 
 def load_responses(
@@ -80,9 +81,10 @@ def load_responses(
     The entries go to ``site_weather``. With ``home_site``, only that site's responses are taken,
     and go to ``weather``. In strict mode any failure stops the load before it appends.
     """
+    responses = responses.select(*RESPONSE_COLUMNS)
     if home_site is not None:
         responses = responses.where(F.col("site") == home_site)
-    with cached(parse_responses(responses)) as parsed:
+    with cached(parse_responses(use_all_cores(responses, "response_id"))) as parsed:
         rejects = warehouse.table(tables.REJECTED_RESPONSES)
         quarantine(rejects, failed_responses(parsed), clock, strict)
         entries = weather_entries(parsed)

@@ -50,7 +50,7 @@ def impute_fuel(readings: DataFrame, held_back: Column | None = None) -> DataFra
 
 def _estimate_cells(cells: DataFrame) -> DataFrame:
     by_state = cells.groupBy("state").agg(F.percentile_approx("rate", 0.5).alias("rate")).dropna()
-    fleet_rates = by_state.selectExpr("map_from_entries(collect_list(struct(state, rate)))").scalar()
+    fleet_rates = by_state.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
 
     machine = Window.partitionBy("equipment_id")
     in_state = Window.partitionBy("equipment_id", "state")

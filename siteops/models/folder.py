@@ -39,7 +39,7 @@ class DataFolder:
         return silver.mine_days(self.logs())
 
     def machine_days(self) -> DataFrame:
-        return silver.fill_fuel(silver.machine_days(self.readings()))
+        return silver.filled_machine_days(self.readings())
 
     def weather_days(self) -> DataFrame:
         return silver.weather_days(self.weather())

@@ -43,7 +43,7 @@ def daily_mine_production(
 ) -> DataFrame:
     """Tonnage, anomaly flag and weighted quality per mine and day, upserted into silver."""
     data = DataFolder(spark, data_dir)
-    rows = silver.daily_mine_production(data.logs(), data.mines(), clock)
+    rows = silver.daily_mine_production(data.mine_days(), data.mines(), clock)
     return Warehouse(spark, warehouse_dir).upsert(tables.DAILY_MINE_PRODUCTION, rows)
 
 
@@ -51,7 +51,7 @@ def daily_equipment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = FIXED_CLOCK
 ) -> DataFrame:
     """Share of active readings and filled fuel use per machine and day, upserted into silver."""
-    rows = silver.daily_equipment(DataFolder(spark, data_dir).readings(), clock)
+    rows = silver.daily_equipment(DataFolder(spark, data_dir).machine_days(), clock)
     return Warehouse(spark, warehouse_dir).upsert(tables.DAILY_EQUIPMENT, rows)
 
 

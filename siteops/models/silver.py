@@ -31,14 +31,13 @@ def mine_days(logs: DataFrame) -> DataFrame:
     )
 
 
-def daily_mine_production(logs: DataFrame, mines: DataFrame, clock: Clock) -> DataFrame:
+def daily_mine_production(days: DataFrame, mines: DataFrame, clock: Clock) -> DataFrame:
     """``mine_days`` with each mine's code and name, which are null for an unknown mine.
 
     The mines are joined after totalling, when the busiest has no more rows than any other.
     """
     names = mines.select("mine_id", "mine_code", "mine_name")
-    named = mine_days(logs).join(names, "mine_id", "left")
-    return named.select(
+    return days.join(names, "mine_id", "left").select(
         "date",
         "mine_id",
         "mine_code",
@@ -75,11 +74,14 @@ def fill_fuel(days: DataFrame) -> DataFrame:
     )
 
 
-def daily_equipment(readings: DataFrame, clock: Clock) -> DataFrame:
+def filled_machine_days(readings: DataFrame) -> DataFrame:
     """Share of active readings and filled mean fuel use per machine and day with readings."""
-    return fill_fuel(machine_days(readings)).select(
-        "date", "equipment_id", *EQUIPMENT_MEASURES, "ingested_at", clock.version()
-    )
+    return fill_fuel(machine_days(readings))
+
+
+def daily_equipment(days: DataFrame, clock: Clock) -> DataFrame:
+    """``filled_machine_days`` as they are published."""
+    return days.select("date", "equipment_id", *EQUIPMENT_MEASURES, "ingested_at", clock.version())
 
 
 def weather_days(entries: DataFrame, *by: str) -> DataFrame:

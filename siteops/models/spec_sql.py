@@ -3,9 +3,14 @@
 VERSION = "CAST(1720396800 AS BIGINT)"
 
 
+def is_nan(column: str) -> str:
+    """DuckDB's ``isnan`` can miss a NaN that a Parquet file's statistics leave out; text can't."""
+    return f"CAST({column} AS TEXT) LIKE '%nan'"
+
+
 def without_nan(*columns: str) -> str:
     """A select list of all columns, with NaN as null in the given ones."""
-    return f"* REPLACE ({', '.join(f'if(isnan({c}), NULL, {c}) AS {c}' for c in columns)})"
+    return f"* REPLACE ({', '.join(f'if({is_nan(c)}, NULL, {c}) AS {c}' for c in columns)})"
 
 
 CURRENT_MINES = """

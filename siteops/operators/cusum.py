@@ -1,7 +1,7 @@
 """Page's cumulative-sum alarm with restarts, in parallel even within one entity.
 
 The recurrence is sequential: add a step, never fall below 0, and start again from 0 after
-exceeding the limit. To spread a long history, it is cut into blocks of whole days, and
+exceeding the limit. To spread a long history, it is cut into blocks of time, and
 
 1. each block is reduced to the total that it ends with, for every total that it could begin with;
 2. these small functions are chained to find the total with which each block does begin;
@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siteops.functions.dates import time_slice
+from siteops.operators.parallelism import slice_length
+
+# Blocks aim at this many rows, and grow as needed to keep their number per entity within bounds.
 BLOCK_ROWS = 50_000
+MAX_BLOCKS = 10_000
 
-_LIMIT = 10**12
+LIMIT_UNITS = 10**12
 _OUTCOMES = "_outcomes array<struct<start: bigint, keeps: bigint, adds: bigint>>"
 
 # The totals with which an entity's blocks begin, from the outcomes of all but its last block.
@@ -45,46 +50,48 @@ def cusum_alarms(
 
     The total before the restart is added as ``excess``. The input is read several times.
     """
-    units = F.rint(F.least(F.greatest(F.col(step) / limit, F.lit(-1.0)), F.lit(2.0)) * _LIMIT)
-    steps = rows.withColumns({"_day": F.col(time).cast("date"), "_units": units.cast("bigint")})
-    days = _days_in_blocks(steps, entity, block_rows)
+    units = F.rint(F.least(F.greatest(F.col(step) / limit, F.lit(-1.0)), F.lit(2.0)) * LIMIT_UNITS)
+    period = time_slice(time, slice_length(rows.sparkSession))
+    steps = rows.withColumns({"_slice": period, "_units": units.cast("bigint")})
+    slices = _slices_in_blocks(steps, entity, block_rows)
 
-    def in_block_order(chosen_days: DataFrame) -> DataFrame:
+    def in_block_order(chosen: DataFrame) -> DataFrame:
         block = Window.partitionBy(entity, "_block").orderBy(time)
         return (
-            steps.join(chosen_days, ["_day", entity])
+            steps.join(chosen, ["_slice", entity])
             .withColumn("_closes", F.isnull(F.lead(time).over(block)))
             .sortWithinPartitions(entity, "_block", time)
         )
 
-    leading = in_block_order(days.where("NOT _in_last_block"))
+    leading = in_block_order(slices.where("NOT _in_last_block"))
     beginnings = (
         _block_outcomes(leading.select(entity, "_block", "_units", "_closes"))
         .groupBy(entity)
         .agg(F.expr(_CHAIN).alias("_totals"))
         .select(entity, F.posexplode("_totals").alias("_block", "_begins_with"))
     )
-    primed = days.join(beginnings, [entity, "_block"], "left").fillna({"_begins_with": 0})
+    primed = slices.join(beginnings, [entity, "_block"], "left").fillna({"_begins_with": 0})
     ordered = in_block_order(primed).select(*rows.columns, "_begins_with", "_units", "_closes")
-    excess = F.col("_before") / _LIMIT * limit + F.col(step)
+    excess = F.col("_before") / LIMIT_UNITS * limit + F.col(step)
     return _run_blocks(ordered).select(*rows.columns, excess.alias("excess"))
 
 
-def _days_in_blocks(steps: DataFrame, entity: str, block_rows: int) -> DataFrame:
-    """Pack each entity's days into blocks of about ``block_rows`` rows, numbered from 0."""
+def _slices_in_blocks(steps: DataFrame, entity: str, block_rows: int) -> DataFrame:
+    """Pack each entity's time slices into blocks of about ``block_rows`` rows, numbered from 0."""
     whole = Window.partitionBy(entity)
-    earlier_rows = F.sum("count").over(whole.orderBy("_day")) - F.col("count")
+    earlier_rows = F.sum("count").over(whole.orderBy("_slice")) - F.col("count")
+    size = F.greatest(F.lit(block_rows), F.sum("count").over(whole) / MAX_BLOCKS)
     return (
-        steps.groupBy("_day", entity)
+        steps.groupBy("_slice", entity)
         .count()
-        .withColumn("_block", F.floor(earlier_rows / block_rows))
+        .withColumn("_block", F.floor(earlier_rows / size))
         .withColumn("_block", F.dense_rank().over(whole.orderBy("_block")) - 1)
         .withColumn("_in_last_block", F.col("_block") == F.max("_block").over(whole))
         .drop("count")
     )
 
 
-class _Outcomes:
+class BlockOutcomes:
     """What a series of steps makes of every possible beginning total.
 
     The beginnings from ``low`` to ``high`` have not been reset yet, and have moved by ``drift``.
@@ -93,19 +100,19 @@ class _Outcomes:
     """
 
     def __init__(self) -> None:
-        self.low, self.high, self.drift = 0, _LIMIT, 0
+        self.low, self.high, self.drift = 0, LIMIT_UNITS, 0
         self.range_starts_by_total: dict[int, list[int]] = {}
 
     def add(self, step: int) -> None:
         moved = defaultdict(list)
         for total, starts in self.range_starts_by_total.items():
-            if 0 < total + step <= _LIMIT:
+            if 0 < total + step <= LIMIT_UNITS:
                 moved[total + step] = starts
             else:
                 moved[0] += starts
         if self.low <= self.high:
             self.drift += step
-            low, high = max(self.low, 1 - self.drift), min(self.high, _LIMIT - self.drift)
+            low, high = max(self.low, 1 - self.drift), min(self.high, LIMIT_UNITS - self.drift)
             if low > self.low or high < self.low:
                 moved[0].append(self.low)
             elif high < self.high:
@@ -126,14 +133,14 @@ def _block_outcomes(ordered: DataFrame) -> DataFrame:
     added = to_arrow_schema(schema).field("_outcomes")
 
     def reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = _Outcomes()
+        outcomes = BlockOutcomes()
         for batch in batches:
             finished = []
             for step, closes in zip(*_lists(batch, "_units", "_closes")):
                 outcomes.add(step)
                 if closes:
                     finished.append(outcomes.pieces())
-                    outcomes = _Outcomes()
+                    outcomes = BlockOutcomes()
             closing = batch.filter(batch["_closes"])
             yield closing.append_column(added, pa.array(finished, added.type))
 
@@ -151,7 +158,7 @@ def _run_blocks(ordered: DataFrame) -> DataFrame:
             for row, (begins_with, step, closes) in enumerate(values):
                 before = begins_with if total is None else total
                 total = max(before + step, 0)
-                if total > _LIMIT:
+                if total > LIMIT_UNITS:
                     alarms[row], total = before, 0
                 if closes:
                     total = None

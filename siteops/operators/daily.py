@@ -44,15 +44,6 @@ def repeat_over_gaps(series: DataFrame, entity: str) -> DataFrame:
     return repeated.withColumns({"is_gap": day > F.col("date"), "date": day}).drop("_until", "_day")
 
 
-def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by series for work that is heavy in time but light in bytes.
-
-    Naming the number of partitions stops adaptive execution from merging them by size.
-    """
-    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return series.repartition(partitions, *keys)
-
-
 def solve_per_series(
     series: DataFrame,
     keys: Sequence[str],

@@ -15,21 +15,18 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
-    how: str = "left",
     salts: int = SALTS,
 ) -> DataFrame:
-    """Attach a per-key lookup to facts of which one key may hold a large share.
+    """Left-join a per-key lookup to facts of which one key may hold a large share.
 
     Each key's facts are divided by a hash of ``spread_by``, and its lookup row is repeated for
     every part. The hash is repeatable, so a retried task sends its rows the same way. As no later
     step relies on the salted partitioning, adaptive execution is free to split the parts further,
     or to broadcast a lookup that it measures to be small.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a {how} join would return the repeated lookup rows")
     parts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return parts.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return parts.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,47 +1,85 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size. Keys and values must be non-null.
+
+Spark's own ``median`` holds all of a group's distinct values in one task's memory, so it is used
+only on groups that were counted and found small.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteops.operators.joins import salted_join
+from siteops.storage.scratch import materialize
 
+MAX_ROWS_PER_TASK = 100_000
 SKETCH_ACCURACY = 10_000
 
 
-def exact_median(
+def with_median_deviation(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     spread_by: Sequence[str],
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """Add the ``size``, ``median`` and median absolute deviation (``mad``) of each row's group.
+
+    Ordinary groups take one shuffle. Only the few that are too large for a task go through the
+    several passes of ``exact_median``. ``spread_by`` names columns that vary within a group.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > max_rows_per_task))
+    if oversized.isEmpty():
+        return _in_one_task(rows, keys, value)
+
+    marked = salted_join(rows, oversized, keys, spread_by)
+    large = materialize(marked.where(F.isnotnull("size")))
+    for name, measure in (("median", F.col(value)), ("mad", _deviation(value))):
+        middles = exact_median(large, keys, measure, spread_by).withColumnRenamed("median", name)
+        large = salted_join(large, materialize(middles), keys, spread_by)
+    return _in_one_task(marked.where(F.isnull("size")), keys, value).unionByName(large)
+
+
+def exact_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    spread_by: Sequence[str],
     accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """One row per group with its ``size`` and exact ``median``. Keys and values must be non-null.
+    """One row per group with its exact ``median``, in two passes and without gathering the group.
 
-    Spark's own ``median`` holds all of a group's distinct values in one task's memory. Here a
-    quantile sketch first finds two values that are certain to enclose the middle ranks. Moving
+    A quantile sketch first finds two values that are certain to enclose the middle ranks. Moving
     all other values onto these bounds leaves the median as it is, and shrinks a group's distinct
     values to about eight in ``accuracy``, which are then counted off in order.
-
-    ``spread_by`` names columns that vary within a group. The input is read twice.
     """
+    values = rows.select(*keys, *spread_by, value.alias("_value"))
     margin = 3 / accuracy
-    bounds = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    sketched = rows.groupBy(*keys).agg(bounds.alias("_bounds"), F.count("*").alias("size"))
-
-    low, high = F.col("_bounds")[0], F.col("_bounds")[1]
+    sketch = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy)
+    bounds = values.groupBy(*keys).agg(sketch.alias("_bounds"))
     tallies = (
-        salted_join(rows, sketched, keys, spread_by, "inner")
-        .groupBy(*keys, "size", F.least(F.greatest(value, low), high).alias("_value"))
+        salted_join(values, bounds, keys, spread_by)
+        .groupBy(*keys, F.expr("least(greatest(_value, _bounds[0]), _bounds[1]) AS _value"))
         .count()
     )
 
-    reached = F.sum("count").over(Window.partitionBy(*keys).orderBy("_value"))
-    lower_middle = F.expr("min(_value) FILTER (WHERE 2 * _reached >= size)")
-    upper_middle = F.expr("min(_value) FILTER (WHERE 2 * _reached > size)")
+    group = Window.partitionBy(*keys)
+    past_half = 2 * F.sum("count").over(group.orderBy("_value")) - F.sum("count").over(group)
+    lower_middle = F.expr("min(_value) FILTER (WHERE _past_half >= 0)")
+    upper_middle = F.expr("min(_value) FILTER (WHERE _past_half > 0)")
     return (
-        tallies.withColumn("_reached", reached)
-        .groupBy(*keys, "size")
+        tallies.withColumn("_past_half", past_half)
+        .groupBy(*keys)
         .agg(((lower_middle + upper_middle) / 2).alias("median"))
     )
+
+
+def _in_one_task(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    centre = {"size": F.count("*").over(group), "median": F.median(value).over(group)}
+    return rows.withColumns(centre).withColumn("mad", F.median(_deviation(value)).over(group))
+
+
+def _deviation(value: str) -> Column:
+    return F.abs(F.col(value) - F.col("median"))

@@ -1,22 +1,21 @@
 """Order-dependent operators on an entity's raw rows, of which there may be any number.
 
 A window over a whole entity would sort its busiest one in a single task. These operators work
-within time slices instead (days by default), and then connect the slices through their first and
-last rows alone. A task thus sees one slice of an entity, or two rows per slice.
+within time slices instead, and then connect the slices through their first and last rows alone. A
+window thus holds one slice of an entity, or two rows per slice. The length of the slices has no
+bearing on the result, and by default follows the session's number of shuffle partitions.
 
 Every entity and time must be non-null, and occur only once as a pair.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siteops.functions.dates import calendar_date
-
-# Maps a time column to its slice. Later times must never get earlier slices.
-Slicer = Callable[[str], Column]
+from siteops.functions.dates import time_slice
+from siteops.operators.parallelism import slice_length
 
 
 def with_next(
@@ -24,7 +23,7 @@ def with_next(
     entity: str,
     time: str,
     carry: Sequence[str] = (),
-    slicer: Slicer = calendar_date,
+    slices: timedelta | None = None,
 ) -> DataFrame:
     """Add the time and the ``carry`` columns of the entity's next row, as ``next_<name>``.
 
@@ -36,7 +35,7 @@ def with_next(
 
     within = Window.partitionBy("_slice", entity).orderBy(time)
     linked = (
-        rows.withColumn("_slice", slicer(time))
+        _sliced(rows, time, slices)
         .withColumns({**following(within), "_opens": F.isnull(F.lag(time).over(within))})
         .withColumn("_closes", F.isnull(f"next_{time}"))
     )
@@ -54,7 +53,7 @@ def find_runs(
     time: str,
     same: Sequence[str] = (),
     max_gap: timedelta | None = None,
-    slicer: Slicer = calendar_date,
+    slices: timedelta | None = None,
 ) -> DataFrame:
     """Collapse successive rows into runs.
 
@@ -75,7 +74,7 @@ def find_runs(
     within = Window.partitionBy("_slice", entity).orderBy(time)
     on_edge = F.isnull(F.lag(time).over(within)) | F.isnull(F.lead(time).over(within))
     pieces = (
-        rows.withColumn("_slice", slicer(time))
+        _sliced(rows, time, slices)
         .withColumns({"_starts": ~continues(within, time, time), "_on_edge": on_edge})
         .withColumn("_run", _starts_so_far(within))
         .groupBy("_slice", entity, "_run", *same)
@@ -113,6 +112,10 @@ def merge_sessions(sessions: DataFrame, entity: str, max_gap: timedelta) -> Data
     )
 
 
+def _sliced(rows: DataFrame, time: str, length: timedelta | None) -> DataFrame:
+    return rows.withColumn("_slice", time_slice(time, length or slice_length(rows.sparkSession)))
+
+
 def _starts_so_far(window: WindowSpec) -> Column:
     return F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0))
 

@@ -1,6 +1,7 @@
 """The transform job: from staging to bronze views, silver tables and gold tables."""
 
-from functools import partial, reduce
+from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from siteops import tables
 from siteops.clock import Clock
 from siteops.models import bronze, gold, silver
+from siteops.operators.unions import stack_labelled
+from siteops.plans import incremental
 from siteops.plans.steps import Steps
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
@@ -27,6 +30,17 @@ BUILT_TABLES = (
 )
 
 
+class Refresh(StrEnum):
+    """How a build brings the silver tables and the monthly table up to date."""
+
+    # Total all of staging and upsert. A key that the data no longer yields keeps its last values.
+    UPSERT = "upsert"
+    # Total all of staging and replace, which clears such keys.
+    FULL = "full"
+    # Give the tables of FULL, but total only the days that loads since the last such build touch.
+    INCREMENTAL = "incremental"
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Open an existing warehouse, with its bronze views and all its tables available to SQL."""
     warehouse = Warehouse(spark, folder)
@@ -49,16 +63,15 @@ def publish_bronze(warehouse: Warehouse) -> None:
 
 
 def build_layers(
-    warehouse: Warehouse, clock: Clock, full_refresh: bool = False, steps: Steps | None = None
+    warehouse: Warehouse,
+    clock: Clock,
+    refresh: Refresh = Refresh.UPSERT,
+    steps: Steps | None = None,
 ) -> None:
-    """Build every layer from the stored one below it.
-
-    Silver and the monthly table are upserted, so a key that the data no longer yields keeps its
-    last values. ``full_refresh`` replaces them instead, which clears such keys.
-    """
+    """Build every layer from the stored one below it. The daily metrics are always replaced."""
     steps = steps or Steps(warehouse.spark)
 
-    def store(spec: TableSpec, rows: DataFrame, replace: bool = full_refresh) -> None:
+    def store(spec: TableSpec, rows: DataFrame, replace: bool = refresh != Refresh.UPSERT) -> None:
         table = warehouse.table(spec)
         (table.replace if replace else table.upsert)(rows)
 
@@ -66,10 +79,14 @@ def build_layers(
         return warehouse.table(spec).read()
 
     publish_bronze(warehouse)
-    mines, logs, readings, weather = (warehouse.read("bronze", spec.name) for spec in BRONZE_VIEWS)
+    mines, logs, readings, weather = (view(stored(spec)) for spec, view in BRONZE_VIEWS.items())
+    if refresh == Refresh.INCREMENTAL:
+        by_mine, by_machine = _caught_up_days(warehouse, steps)
+    else:
+        by_mine, by_machine = silver.mine_days(logs), silver.filled_machine_days(readings)
     daily = {
-        tables.DAILY_MINE_PRODUCTION: silver.daily_mine_production(logs, mines, clock),
-        tables.DAILY_EQUIPMENT: silver.daily_equipment(readings, clock),
+        tables.DAILY_MINE_PRODUCTION: silver.daily_mine_production(by_mine, mines, clock),
+        tables.DAILY_EQUIPMENT: silver.daily_equipment(by_machine, clock),
         tables.DAILY_WEATHER: silver.daily_weather(weather, clock),
     }
     steps.run({spec.name: partial(store, spec, rows) for spec, rows in daily.items()})
@@ -83,17 +100,26 @@ def build_layers(
     steps.run({monthly.name: partial(store, monthly, months)})
 
 
+def _caught_up_days(warehouse: Warehouse, steps: Steps) -> list[DataFrame]:
+    """Apply new loads to the stored mine-days and machine-days, and return these two."""
+    logs = warehouse.table(tables.STAGED_LOGS).read()
+    readings = warehouse.table(tables.STAGED_SENSORS).read()
+    updates = {
+        "catch_up_mines": partial(incremental.catch_up_mine_days, warehouse, logs),
+        "catch_up_machines": partial(incremental.catch_up_machine_days, warehouse, readings),
+    }
+    steps.run(updates)
+    kept = (incremental.MINE_DAYS, incremental.MACHINE_DAYS)
+    return [warehouse.table(spec).read() for spec in kept]
+
+
 def summarize_layers(warehouse: Warehouse, *measures: Column) -> DataFrame:
     """Per built view and table: ``table_name``, ``layer``, ``row_count`` and further aggregates."""
     published = {f"bronze_{spec.name}": ("bronze", spec.name) for spec in BRONZE_VIEWS}
     published |= {spec.name: (spec.layer, spec.name) for spec in BUILT_TABLES}
-    summaries = [
-        warehouse.read(layer, name).agg(
-            F.lit(table_name).alias("table_name"),
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            *measures,
-        )
-        for table_name, (layer, name) in published.items()
-    ]
-    return reduce(DataFrame.unionByName, summaries)
+    row_count = F.count("*").alias("row_count")
+    summaries = {
+        label: warehouse.read(layer, name).agg(F.lit(layer).alias("layer"), row_count, *measures)
+        for label, (layer, name) in published.items()
+    }
+    return stack_labelled("table_name", summaries)

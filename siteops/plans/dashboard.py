@@ -1,8 +1,5 @@
 """The extract behind the management dashboard."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +7,7 @@ from siteops import tables
 from siteops.analytics.rain import rain_bands
 from siteops.functions.dates import iso_date, month_key
 from siteops.functions.measures import weighted_mean
+from siteops.operators.unions import stack_labelled
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
 
@@ -45,11 +43,11 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
         "rain_bands": rain_bands(days),
         "outlook": outlook,
     }
-    rows = reduce(DataFrame.unionByName, [_as_panel(*panel) for panel in panels.items()])
+    rows = stack_labelled("panel", {name: _as_panel(report) for name, report in panels.items()})
     return warehouse.replace(DASHBOARD, rows)
 
 
-def _period_totals() -> Sequence[Column]:
+def _period_totals() -> list[Column]:
     return [
         F.count("*").alias("days"),
         F.sum("total_production_daily").alias("tons"),
@@ -60,12 +58,9 @@ def _period_totals() -> Sequence[Column]:
     ]
 
 
-def _as_panel(name: str, report: DataFrame) -> DataFrame:
+def _as_panel(report: DataFrame) -> DataFrame:
     """A report whose first column labels its rows, as one row per label and measure."""
     label, *measures = report.columns
-    numbers = report.selectExpr(
-        f"'{name}' AS panel",
-        f"string({label}) AS label",
-        *(f"double({measure}) AS {measure}" for measure in measures),
-    )
-    return numbers.unpivot(["panel", "label"], measures, "measure", "value").dropna()
+    numbers = [F.col(measure).cast("double") for measure in measures]
+    labelled = report.select(F.col(label).cast("string").alias("label"), *numbers)
+    return labelled.unpivot("label", measures, "measure", "value").dropna()

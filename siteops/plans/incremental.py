@@ -8,46 +8,75 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteops.functions.dates import calendar_date, month_key, timestamp_literal
 from siteops.models import bronze, silver
+from siteops.operators.versions import latest_by_key, nans_to_null
 from siteops.storage.scratch import cached
 from siteops.storage.table import Notes, Table, TableSpec, by_month
+from siteops.storage.versioned import VersionedTable
 from siteops.storage.warehouse import Warehouse
 
-CURRENT_LOGS = TableSpec("state", "current_logs", ("log_id",), by_month("log_date"))
+LOG_LEDGER = TableSpec(
+    "state", "log_ledger", ("log_id", "log_date", "mine_id"), by_month("log_date")
+)
 MINE_DAYS = TableSpec("silver", "mine_days", ("date", "mine_id"), by_month("date"))
 MACHINE_DAYS = TableSpec("silver", "machine_days", ("date", "equipment_id"), by_month("date"))
 
+_LOG_COLUMNS = (*LOG_LEDGER.key, "tons_extracted", "quality_grade", "ingested_at", "load_version")
 _FILLED = ("avg_fuel_consumption", "fuel_date")
 
 
-def apply_logs(
+def record_logs(
     warehouse: Warehouse, staged: DataFrame, revision: int, notes: Notes | None = None
 ) -> None:
-    """Recompute the mine-days that staged logs touch, and mark them with ``revision``.
+    """Enter staged logs in the ledger, unless this revision is already there.
 
-    A row touches its own mine-day and the one that its log was in before, which disappears if
-    that leaves it empty. Only the months of touched days are rewritten.
+    The ledger has an entry for the mine-day of each row, and for the one that its log was in
+    before, which tells whether the log is now ``present`` there. A mine-day can thus be totalled
+    from its own entries, without a search for corrections that moved its logs elsewhere.
     """
-    logs, days = warehouse.table(CURRENT_LOGS), warehouse.table(MINE_DAYS)
-    logs.create_if_absent(bronze.current_logs(staged).schema)
-    place = ["log_date", "mine_id"]
-    displaced = logs.read().join(staged.select("log_id").distinct(), "log_id", "left_semi")
-
-    with cached(staged.select(place).union(displaced.select(place)).distinct()) as touched:
-        months = logs.parts_of(touched)
-        with cached(bronze.current_logs(logs.read(months).unionByName(staged))) as current:
-            recomputed = silver.mine_days(current.join(touched, place, "left_semi"))
-            recomputed = recomputed.withColumn("revision", F.lit(revision).cast("bigint"))
-            days.create_if_absent(recomputed.schema)
-            key = list(MINE_DAYS.key)
-            kept = days.read(months).join(touched.toDF(*key), key, "left_anti")
-            days.replace_parts(months, kept.unionByName(recomputed))
-            # The logs come last: until they are replaced, a retry finds the same days touched.
-            logs.replace_parts(months, current, notes)
+    ledger = _ledger(warehouse)
+    versions = nans_to_null(staged.select(*_LOG_COLUMNS))
+    if ledger.table.exists():
+        ids = versions.select("log_id").distinct()
+        known = ledger.table.read().where("present").join(ids, "log_id", "left_semi")
+        earlier = latest_by_key(known, ["log_id"], ["revision"])
+        versions = versions.unionByName(earlier.select(*_LOG_COLUMNS))
+
+    newest = F.max("load_version").over(Window.partitionBy("log_id"))
+    entries = latest_by_key(versions, LOG_LEDGER.key, ["load_version"]).withColumns(
+        {"present": F.col("load_version") == newest, "revision": F.lit(revision).cast("bigint")}
+    )
+    ledger.merge(entries, revision, notes)
+
+
+def refresh_mine_days(warehouse: Warehouse) -> None:
+    """Recompute the mine-days with new ledger entries, and mark them with the latest ``revision``.
+
+    A mine-day that all its logs have left is deleted. Only touched months are rewritten.
+    """
+    ledger, days = _ledger(warehouse), warehouse.table(MINE_DAYS)
+    revision = ledger.table.last_batch()
+    if revision == days.last_batch():
+        return
+
+    place, key = ["log_date", "mine_id"], list(MINE_DAYS.key)
+    changes = ledger.table.read().where(F.col("revision") > days.last_batch())
+    months, touched = ledger.table.parts_of(changes), changes.select(place).distinct()
+    entries = ledger.resolve(ledger.table.read(months).join(touched, place, "left_semi"))
+    totals = silver.mine_days(entries.where("present"))
+    recomputed = totals.withColumn("revision", F.lit(revision).cast("bigint"))
+
+    days.create_if_absent(recomputed.schema)
+    kept = days.read(months).join(touched.toDF(*key), key, "left_anti")
+    days.replace_parts(months, kept.unionByName(recomputed), {"batch": revision})
+
+
+def _ledger(warehouse: Warehouse) -> VersionedTable:
+    return VersionedTable(warehouse.table(LOG_LEDGER), ["revision"])
 
 
 def apply_readings(
@@ -63,7 +92,7 @@ def apply_readings(
     """
     days, key = warehouse.table(MACHINE_DAYS), list(MACHINE_DAYS.key)
     if not days.exists():
-        days.replace(silver.fill_fuel(silver.machine_days(bronze.current_readings(staged))), notes)
+        days.replace(silver.filled_machine_days(bronze.current_readings(staged)), notes)
         return
 
     def dated(readings: DataFrame) -> DataFrame:
@@ -91,12 +120,11 @@ def catch_up_mine_days(
 
     With ``before``, loads from that UTC time on are left for a later call.
     """
-    logs = warehouse.table(CURRENT_LOGS)
-    revision = logs.note("revision", 0)
-    if new := _unread(logs, loaded_before(staged, before)):
-        revision += 1
-        apply_logs(warehouse, new.rows, revision, {**new.position, "revision": revision})
-    return revision
+    ledger = warehouse.table(LOG_LEDGER)
+    if new := _unread(ledger, loaded_before(staged, before)):
+        record_logs(warehouse, new.rows, ledger.last_batch() + 1, new.position)
+    refresh_mine_days(warehouse)
+    return ledger.last_batch()
 
 
 def catch_up_machine_days(
@@ -128,12 +156,15 @@ class _Unread:
 
 
 def _unread(table: Table, staged: DataFrame) -> _Unread | None:
-    """The staged rows past the position noted on a table, or None if it is up to date."""
+    """The staged rows past the position noted on a table, or None if it is up to date.
+
+    A row is past it by its load time or by its version, as a rerun can repeat or turn back either.
+    """
     if read_to := table.note("read_to"):
-        time, version = F.lit(read_to[0]).cast("timestamp_ntz"), read_to[1]
-        later = (F.col("ingested_at") > time) | (F.col("load_version") > version)
-        staged = staged.where((F.col("ingested_at") >= time) & later)
-    loads = staged.select("ingested_at", "load_version").distinct()
-    if last := loads.agg(F.max(F.struct(*loads.columns))).first()[0]:
-        return _Unread(staged, {"read_to": [str(last.ingested_at), last.load_version]})
-    return None if table.exists() else _Unread(staged, {})
+        time, version = timestamp_literal(datetime.fromisoformat(read_to[0])), read_to[1]
+        staged = staged.where((F.col("ingested_at") > time) | (F.col("load_version") > version))
+    time, version = staged.agg(F.max("ingested_at"), F.max("load_version")).first()
+    if time is None:
+        return None if table.exists() else _Unread(staged, {})
+    reached = [time.isoformat(timespec="microseconds"), version]
+    return _Unread(staged, {"read_to": list(map(max, reached, read_to or reached))})

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from siteops import tables
 from siteops.clock import Clock
@@ -11,11 +11,12 @@ from siteops.forecast.production import publish_company_forecast
 from siteops.ingest.operational import load_snapshots
 from siteops.ingest.sensors import load_sensor_files
 from siteops.ingest.weather import load_responses
-from siteops.plans.build import build_layers
+from siteops.plans.build import Refresh, build_layers
 from siteops.plans.steps import Steps
 from siteops.quality.checks import publish_report, standard_checks
 from siteops.settings import HOME_SITE
 from siteops.sources.database import Database
+from siteops.sources.parquet import exported_database, read_table
 from siteops.storage.warehouse import Warehouse
 
 
@@ -29,11 +30,21 @@ class Sources:
     home_site: str = HOME_SITE
 
 
+def recorded_sources(spark: SparkSession, folder: str) -> Sources:
+    """One night's deliveries, as recorded in a folder of tables."""
+    return Sources(
+        database=exported_database(spark, folder),
+        sensor_files=read_table(spark, folder, "sensor_files"),
+        weather_responses=read_table(spark, folder, "weather_responses"),
+    )
+
+
 def run_nightly(
     sources: Sources,
     warehouse: Warehouse,
     clock: Clock,
     strict: bool = False,
+    refresh: Refresh = Refresh.UPSERT,
     stop_after: str | None = None,
 ) -> DataFrame:
     """Run the whole job and return the published daily metrics.
@@ -54,7 +65,7 @@ def run_nightly(
         ),
     }
     steps.run(loads)
-    build_layers(warehouse, clock, steps=steps)
+    build_layers(warehouse, clock, refresh, steps)
 
     metrics = warehouse.table(tables.DAILY_METRICS).read()
     steps.run({"check": partial(check_warehouse, warehouse, strict)})

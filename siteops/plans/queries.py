@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
 from siteops.forecast.production import publish_company_forecast
-from siteops.ingest.queries import exported_database
 from siteops.ingest.staging import adopt_history
 from siteops.models import bronze, silver
 from siteops.plans import incremental
-from siteops.plans.build import build_layers, summarize_layers
+from siteops.plans.build import Refresh, build_layers, summarize_layers
 from siteops.plans.compaction import compact_readings
 from siteops.plans.dashboard import refresh_dashboard
-from siteops.plans.nightly import Sources, run_nightly
+from siteops.plans.nightly import recorded_sources, run_nightly
 from siteops.plans.steps import RunStopped
 from siteops.sources.parquet import read_table
 from siteops.storage.table import TableSpec, by_month
@@ -28,15 +27,6 @@ from siteops.storage.warehouse import Warehouse
 MINE_TOTALS = TableSpec("silver", "mine_totals", ("date", "mine_id"), by_month("date"))
 
 
-def delivered_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """One night's deliveries, as recorded in a folder of tables."""
-    return Sources(
-        database=exported_database(spark, data_dir),
-        sensor_files=read_table(spark, data_dir, "sensor_files"),
-        weather_responses=read_table(spark, data_dir, "weather_responses"),
-    )
-
-
 def daily_run(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +36,7 @@ def daily_run(
 ) -> DataFrame:
     """Run the nightly job on top of the staged history, and return the daily metrics."""
     warehouse = _on_history(spark, data_dir, warehouse_dir)
-    return run_nightly(delivered_sources(spark, data_dir), warehouse, clock, strict).drop("version")
+    return run_nightly(recorded_sources(spark, data_dir), warehouse, clock, strict).drop("version")
 
 
 def daily_run_restart(
@@ -57,7 +47,7 @@ def daily_run_restart(
     Each attempt knows only what is stored in the folder. ``fresh_rows`` are those from this night.
     """
     folder = _on_history(spark, data_dir, warehouse_dir).folder
-    sources = delivered_sources(spark, data_dir)
+    sources = recorded_sources(spark, data_dir)
     for step in ("load_sensors", tables.DAILY_MINE_PRODUCTION.name):
         with suppress(RunStopped):
             run_nightly(sources, Warehouse(spark, folder), clock, stop_after=step)
@@ -73,11 +63,11 @@ def build_warehouse(
     data_dir: str,
     warehouse_dir: str | None = None,
     clock: Clock = FIXED_CLOCK,
-    full_refresh: bool = False,
+    refresh: Refresh = Refresh.UPSERT,
 ) -> DataFrame:
     """Build bronze, silver and gold from staging, and report what was published."""
     warehouse = _on_history(spark, data_dir, warehouse_dir)
-    build_layers(warehouse, clock, full_refresh)
+    build_layers(warehouse, clock, refresh)
     return summarize_layers(warehouse, F.max("ingested_at").alias("newest_ingested_at"))
 
 

@@ -1,13 +1,12 @@
 """Audits of staging: its loads, its columns, and its agreement with the operational database."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteops.functions.columns import changed_columns, quoted
-from siteops.functions.dates import epoch_seconds, format_in_zone
+from siteops.functions.dates import calendar_date, epoch_seconds, format_in_zone
 from siteops.quality.history import LOG_VALUES
 from siteops.settings import LOCAL_ZONE
 
@@ -18,6 +17,8 @@ STAGING_KEYS = {
     "weather": ("time_text",),
 }
 
+DELAY_BANDS = (1, 2, 3, 7, 30, 90, 365)
+
 
 def audit_loads(staged: DataFrame, key: Sequence[str], zone: str = LOCAL_ZONE) -> DataFrame:
     """Per load: its rows, how many keys it is still the newest for, and when it ran."""
@@ -81,10 +82,34 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return names.join(profile, "index", "left").drop("index").fillna(0, counts)
 
 
-def stack_by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack reports of one shape under a leading ``table_name``."""
-    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()]
-    return reduce(DataFrame.unionByName, named)
+def arrival_delays(staged: DataFrame, happened: str) -> DataFrame:
+    """How many rows were loaded within so many days of the day that they describe.
+
+    This is the evidence for choosing an allowance for late rows, or when to close a month.
+    """
+    delay = F.datediff(calendar_date("ingested_at"), calendar_date(happened))
+    bands = [
+        F.struct(F.lit(days).alias("within_days"), F.count_if(delay <= days).alias("rows"))
+        for days in DELAY_BANDS
+    ]
+    totals = staged.agg(F.count(happened).alias("total"), F.array(bands).alias("bands"))
+    return totals.select(F.inline("bands"), "total").selectExpr(
+        "within_days", "rows", "total - rows AS later_rows", "try_divide(rows, total) AS share"
+    )
+
+
+def summarize_rejects(parsed: DataFrame, delivery: str) -> DataFrame:
+    """Per ``reason``: the refused rows, the deliveries that they came in and the first of these."""
+    # Accepted rows are dropped by their count, as a filter on the reason would parse them again.
+    return (
+        parsed.groupBy("reason")
+        .agg(
+            F.count("reason").alias("rows"),
+            F.count_distinct(delivery).alias("deliveries"),
+            F.min(delivery).alias("first_delivery"),
+        )
+        .where(F.col("rows") > 0)
+    )
 
 
 def reconcile_logs(source_logs: DataFrame, logs: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Assertions on the published tables. Each check returns the rows that violate it."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteops import tables
+from siteops.operators.unions import stack_labelled
 from siteops.storage.warehouse import Warehouse
 
 
@@ -31,6 +31,17 @@ def mine_days_without_weather(mine_days: DataFrame, weather_days: DataFrame) ->
     return mine_days.select("date", "mine_id").join(weather_days, "date", "left_anti")
 
 
+def unknown_mines(mine_days: DataFrame, mines: DataFrame) -> DataFrame:
+    """Mines that have logs but aren't in the mine table, and so are missing from site totals."""
+    logged = mine_days.groupBy("mine_id").agg(
+        F.sum("logs").alias("logs"),
+        F.sum("total_tons_extracted").alias("tons"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    return logged.join(mines, "mine_id", "left_anti")
+
+
 def standard_checks(
     daily_metrics: DataFrame, mine_days: DataFrame, weather_days: DataFrame
 ) -> dict[str, DataFrame]:
@@ -44,11 +55,8 @@ def standard_checks(
 
 def count_violations(checks: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: ``check_name``, ``violations`` and ``passed``."""
-    counts = [
-        violations.agg(F.lit(name).alias("check_name"), F.count("*").alias("violations"))
-        for name, violations in checks.items()
-    ]
-    return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("violations") == 0)
+    counts = {name: rows.agg(F.count("*").alias("violations")) for name, rows in checks.items()}
+    return stack_labelled("check_name", counts).withColumn("passed", F.col("violations") == 0)
 
 
 def publish_report(

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteops import tables
 from siteops.models.folder import DataFolder
+from siteops.operators.unions import stack_labelled
 from siteops.quality import audits, checks, history
 from siteops.sources.parquet import read_table
+from siteops.sources.sensor_csv import parse_sensor_files
 from siteops.sources.types import to_warehouse_types
+from siteops.sources.weather_json import parse_responses
 from siteops.storage.warehouse import Warehouse
 
+# The two large staging tables, and the column that tells when each row happened.
+_FACTS = {"production_logs": "log_date", "equipment_sensors": "read_at"}
+
 
 def check_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine-days that have logs but no weather, and so are missing from the daily metrics."""
@@ -16,6 +22,12 @@ def check_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.mine_days_without_weather(data.mine_days(), data.weather_days())
 
 
+def check_known_mines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mines that have logs but no row in the mine table, with the production at stake."""
+    data = DataFolder(spark, data_dir)
+    return checks.unknown_mines(data.mine_days(), data.mines())
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -28,22 +40,38 @@ def quality_report(
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load into staging: its local time, its size and how much of it is still current."""
-    return audits.stack_by_table(
-        {
-            name: audits.audit_loads(read_table(spark, data_dir, name), key)
-            for name, key in audits.STAGING_KEYS.items()
-        }
-    )
+    loads = {
+        name: audits.audit_loads(read_table(spark, data_dir, name), key)
+        for name, key in audits.STAGING_KEYS.items()
+    }
+    return stack_labelled("table_name", loads)
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values in every column of the two large staging tables."""
-    return audits.stack_by_table(
-        {
-            name: audits.profile_columns(read_table(spark, data_dir, name))
-            for name in ("production_logs", "equipment_sensors")
-        }
-    )
+    profiles = {name: audits.profile_columns(read_table(spark, data_dir, name)) for name in _FACTS}
+    return stack_labelled("table_name", profiles)
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of logs and readings that reach staging within a day, a week, a month and so on."""
+    delays = {
+        name: audits.arrival_delays(read_table(spark, data_dir, name), happened)
+        for name, happened in _FACTS.items()
+    }
+    return stack_labelled("table_name", delays)
+
+
+def rejected_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the sensor and weather loads: what they would set aside, by reason."""
+    data = DataFolder(spark, data_dir)
+    lines = parse_sensor_files(data.table("sensor_files"))
+    responses = parse_responses(data.table("weather_responses"))
+    summaries = {
+        "sensor_files": audits.summarize_rejects(lines, "file_id"),
+        "weather_responses": audits.summarize_rejects(responses, "response_id"),
+    }
+    return stack_labelled("source", summaries)
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from siteops.models.spec_sql import (
     CLAMPED_LOGS,
     CURRENT_LOGS,
     DAILY_PRODUCTION_METRICS,
+    is_nan,
     without_nan,
 )
 
@@ -12,6 +13,25 @@ SELECT DISTINCT log_date AS date, mine_id FROM ({CURRENT_LOGS})
 WHERE strftime(log_date, '%Y-%m-%d') NOT IN (SELECT left(time_text, 10) FROM weather)
 """
 
+UNKNOWN_MINES = f"""
+SELECT mine_id, count(*) AS logs, sum(tons) AS tons, min(log_date) AS first_date,
+       max(log_date) AS last_date
+FROM ({CLAMPED_LOGS}) ANTI JOIN mines USING (mine_id) GROUP BY mine_id
+"""
+
+ARRIVAL_DELAYS = """
+WITH delays AS (
+    SELECT 'production_logs' AS table_name, CAST(ingested_at AS DATE) - log_date AS delay
+    FROM production_logs
+    UNION ALL
+    SELECT 'equipment_sensors', CAST(ingested_at AS DATE) - CAST(read_at AS DATE)
+    FROM equipment_sensors)
+SELECT table_name, within_days, count(*) FILTER (delay <= within_days) AS rows,
+       count(*) FILTER (delay > within_days) AS later_rows,
+       avg(CAST(delay <= within_days AS INT)) AS share
+FROM (SELECT *, unnest([1, 2, 3, 7, 30, 90, 365]) AS within_days FROM delays) GROUP BY ALL
+"""
+
 QUALITY_REPORT = f"""
 WITH metrics AS ({DAILY_PRODUCTION_METRICS})
 SELECT *, violations = 0 AS passed FROM (
@@ -50,12 +70,13 @@ _DOUBLES = ("tons_extracted", "quality_grade", "fuel_consumption")
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-           count(*) - count(value) AS null_count, count(*) FILTER (isnan(number)) AS nan_count,
-           count(DISTINCT value) FILTER (isnan(number) IS NOT TRUE) AS distinct_count,
-           min(number) FILTER (NOT isnan(number)) AS min_value,
-           max(number) FILTER (NOT isnan(number)) AS max_value
+           count(*) - count(value) AS null_count, count(*) FILTER (is_nan) AS nan_count,
+           count(DISTINCT value) FILTER (is_nan IS NOT TRUE) AS distinct_count,
+           min(number) FILTER (NOT is_nan) AS min_value,
+           max(number) FILTER (NOT is_nan) AS max_value
     FROM (SELECT {column} AS value,
-                 CAST({column if column in _DOUBLES else "NULL"} AS DOUBLE) AS number
+                 CAST({column if column in _DOUBLES else "NULL"} AS DOUBLE) AS number,
+                 {is_nan("number")} AS is_nan
           FROM {table})"""
     for table, columns in _PROFILED.items()
     for column in [*columns.split(), "ingested_at", "load_version"]
@@ -117,7 +138,7 @@ RESTATED_MONTHS = f"""
 WITH closes AS (
     SELECT DISTINCT log_id, date_trunc('month', log_date) AS month_start FROM production_logs),
 at_close AS (
-    SELECT l.*, month_start, if(isnan(tons_extracted), NULL, tons_extracted) AS tons
+    SELECT l.*, month_start, if({is_nan("tons_extracted")}, NULL, tons_extracted) AS tons
     FROM closes JOIN production_logs l USING (log_id)
     WHERE ingested_at < month_start + INTERVAL 1 MONTH + INTERVAL 1 DAY
     QUALIFY row_number() OVER (PARTITION BY log_id, month_start ORDER BY load_version DESC) = 1),

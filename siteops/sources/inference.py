@@ -17,6 +17,7 @@ from siteops.functions.parsing import (
     parse_whole,
     text_lines,
 )
+from siteops.operators.parallelism import use_all_cores
 
 # One bit per kind of cell, so that a column's kinds add up in a single fixed-size aggregate.
 _WHOLE, _DECIMAL, _BOOLEAN, _TIMESTAMP, _TEXT = 1, 2, 4, 8, 16
@@ -29,7 +30,8 @@ def infer_file_columns(files: DataFrame) -> DataFrame:
     """
     header = F.col("lines")[0]
     lines = (
-        files.select("file_id", text_lines("csv_text").alias("lines"))
+        use_all_cores(files, "file_id")
+        .select("file_id", text_lines("csv_text").alias("lines"))
         .withColumn("width", F.when(header != "", F.size(csv_fields(header))))
         .select("file_id", "width", F.posexplode("lines").alias("position", "line"))
         .withColumn("fields", csv_fields("line"))

@@ -1,8 +1,11 @@
-"""A folder that holds each table as ``<name>.parquet``, a single file or a folder of files."""
+"""Known tables in a folder, each as ``<name>.parquet`` or as a warehouse's staging table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siteops.schemas import SCHEMAS
+from siteops.sources.database import ExportedDatabase
+from siteops.storage.table import TableSpec
+from siteops.storage.warehouse import Warehouse
 
 
 def table_path(folder: str, name: str) -> str:
@@ -10,5 +13,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a known table against its declared schema, which also spares a job to infer it."""
+    """Read a table against its declared schema, which also spares a job to infer it."""
+    staged = Warehouse(spark, folder).table(TableSpec("staging", name))
+    if staged.exists():
+        return staged.read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def exported_database(spark: SparkSession, folder: str) -> ExportedDatabase:
+    """The operational database as exported to ``source_mines`` and ``source_logs``."""
+    exports = {"mines": "source_mines", "production_logs": "source_logs"}
+    return ExportedDatabase(
+        spark, {name: read_table(spark, folder, export) for name, export in exports.items()}
+    )

@@ -11,6 +11,7 @@ from siteops.functions.parsing import (
     text_lines,
 )
 from siteops.operators.joins import salted_join
+from siteops.operators.parallelism import use_all_cores
 
 # The columns that a file's header must name, case included, in any order.
 SENSOR_CSV_COLUMNS = ("timestamp", "equipment_id", "status", "fuel_consumption")
@@ -18,7 +19,7 @@ READING_COLUMNS = ("read_at", "equipment_id", "status", "fuel_consumption")
 
 
 def parse_sensor_files(files: DataFrame) -> DataFrame:
-    """Judge every file's first line and each later line that isn't blank.
+    """Parse every file's first line and each later line that isn't blank.
 
     The result keeps the files' columns other than ``csv_text``, and adds the file's ``outcome``,
     ``line_no``, the ``line``, its typed values and the ``reason`` for refusing it, if any. All
@@ -34,8 +35,9 @@ def parse_sensor_files(files: DataFrame) -> DataFrame:
     )
     positions = [F.array_position("header", name).cast("int") - 1 for name in SENSOR_CSV_COLUMNS]
     lines = (
-        files.withColumn("lines", text_lines(F.coalesce("csv_text", F.lit(""))))
-        .withColumn("header", F.transform(csv_fields(F.col("lines")[0]), lambda f: csv_value(f)))
+        use_all_cores(files, "file_id")
+        .withColumn("lines", text_lines(F.coalesce("csv_text", F.lit(""))))
+        .withColumn("header", F.transform(csv_fields(F.col("lines")[0]), csv_value))
         .select(*kept, "lines", outcome.alias("outcome"), F.array(positions).alias("positions"))
         .select(*kept, "outcome", "positions", F.posexplode("lines").alias("index", "line"))
         .where("index = 0 OR line != ''")

@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 # The arrays are read as variants, which keep each value's JSON type. Declaring them as typed
 # arrays would let Spark accept a number as a time, or the text "NaN" as a measure.
 _ENVELOPE = """
-    answer struct<daily: struct<
-        time: variant, temperature_2m_mean: variant, precipitation_sum: variant>>,
-    complete boolean"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    answers array<struct<daily: struct<
+        time: variant, temperature_2m_mean: variant, precipitation_sum: variant>>>,
+    complete boolean,
+    unparsed string"""
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 _NUMBERS = "^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL[(0-9,)]+)>$"
 
 _REASON = f"""
     CASE WHEN status_code IS NULL THEN 'no_answer'
          WHEN status_code != 200 THEN 'bad_status'
-         WHEN json.complete IS NULL OR try_parse_json(body) IS NULL THEN 'invalid_json'
+         WHEN json.unparsed IS NOT NULL OR json.complete IS NULL OR size(json.answers) != 1
+         THEN 'invalid_json'
          WHEN schema_of_variant(daily.time) IN ('ARRAY<STRING>', 'ARRAY<VOID>')
           AND schema_of_variant(daily.temperature_2m_mean) RLIKE '{_NUMBERS}'
           AND schema_of_variant(daily.precipitation_sum) RLIKE '{_NUMBERS}'
@@ -37,11 +43,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Cache the result before filtering it: Spark would otherwise repeat the parsing in the filter.
     """
-    # Spark ignores whatever follows a JSON value. A field after the body makes it read that too.
-    enveloped = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
+    # Spark ignores whatever follows a JSON value. An envelope makes it read the body to its end.
+    enveloped = F.concat(F.lit('{"answers":['), "body", F.lit('],"complete":true}'))
     return (
         responses.withColumn("json", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-        .selectExpr("*", "json.answer.daily AS daily")
+        .selectExpr("*", "get(json.answers, 0).daily AS daily")
         .selectExpr(
             "*",
             "try_cast(daily.time AS array<string>) AS time_text",

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from string import Formatter
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -24,6 +25,7 @@ from siteops.functions.dates import arrival_id
 from siteops.operators.ranking import first_rows
 
 REQUEST_KEY = ("site", "start_date", "end_date")
+RESPONSE_COLUMNS = ("response_id", *REQUEST_KEY, "fetched_at", "status_code", "body")
 _ANSWER = "fetched_at timestamp_ntz, status_code int, body string"
 
 
@@ -47,6 +49,9 @@ class HttpWeatherService:
     backoff_seconds: float = 2.0
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
+        wanted = {name for _, name, _, _ in Formatter().parse(self.url_template) if name}
+        if missing := sorted(wanted - set(requests.columns)):
+            raise ValueError(f"the address needs columns that the requests lack: {missing}")
         schema = StructType(requests.schema.fields + StructType.fromDDL(_ANSWER).fields)
         arrow_schema = to_arrow_schema(schema)
         template, timeout = self.url_template, self.timeout_seconds
@@ -55,7 +60,7 @@ class HttpWeatherService:
             for batch in batches:
                 for request in batch.to_pylist():
                     values = {name: quote(str(value), safe="") for name, value in request.items()}
-                    answer = _get(template.format_map(values), timeout)
+                    answer = get(template.format_map(values), timeout)
                     yield pa.RecordBatch.from_pylist([request | answer], schema=arrow_schema)
 
         time.sleep(self.backoff_seconds * (attempt - 1))
@@ -89,7 +94,8 @@ def split_requests(requests: DataFrame, max_days: int = 366) -> DataFrame:
     )
 
 
-def _get(url: str, timeout: float) -> dict:
+def get(url: str, timeout: float) -> dict:
+    """Make one request, and return its time, status and body however it ends."""
     try:
         with urlopen(url, timeout=timeout) as reply:
             # Local files have no status; being readable is their success.

@@ -18,9 +18,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of the files and folders that match a glob pattern."""
         return [match.getPath().getName() for match in self._matches(pattern)]

@@ -14,7 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the folder that the cluster shares.
 
-    Only a single-process session without that setting falls back to a local temporary folder.
+    All of an application's paths lie under ``siteops-<application id>``, which can be cleared once
+    it has ended. Only a single-process session falls back to a local temporary folder.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
@@ -22,7 +23,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="siteops-")
         spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{purpose}_{uuid.uuid4().hex[:12]}"
+    application = f"siteops-{spark.sparkContext.applicationId}"
+    return f"{shared.rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ class Table:
         """The table, or some of its parts, as it is now. Later writes don't alter the result."""
         manifest = self._manifest()
         if manifest.schema is None:
-            raise TableNotFound(self.folder)
+            raise TableNotFound(f"there is no table at {self.folder}")
         chosen = {
             part: folders
             for part, folders in manifest.parts.items()
@@ -104,9 +104,18 @@ class Table:
         """The numbers of the parts into which the rows fall."""
         return {row[0] for row in rows.select(self._part()).distinct().collect()}
 
-    def within(self, parts: Collection[int], rows: DataFrame) -> DataFrame:
-        """Those of the rows that fall into the given parts."""
-        return rows.where(self._part().isin(list(parts)))
+    def parts(self) -> set[int]:
+        """The numbers of the stored parts."""
+        return set(map(int, self._manifest().parts))
+
+    def crowded_parts(self, writes: int) -> set[int]:
+        """The parts that are made up of at least so many separate writes."""
+        parts = self._manifest().parts
+        return {int(part) for part, folders in parts.items() if len(folders) >= writes}
+
+    def last_batch(self) -> int:
+        """The number of the last batch written with the note "batch", or -1 if there is none."""
+        return self.note("batch", -1)
 
     def create_if_absent(self, schema: StructType, history: str | None = None) -> None:
         """Start the table empty, or on existing Parquet data, which is used where it lies.
@@ -131,6 +140,11 @@ class Table:
         self._commit(before, rows.schema, before.parts | grown, notes)
         return self._load(rows.schema, written)
 
+    def append_once(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
+        """Append a numbered batch, unless this is a retry of one that is already there."""
+        if batch_id > self.last_batch():
+            self.append(rows, {**(notes or {}), "batch": batch_id})
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make these rows, and their schema, the table's whole contents."""
         self._commit(self._manifest(), rows.schema, self._write(rows, ordered=True), notes)
@@ -147,18 +161,6 @@ class Table:
             raise ValueError(f"rows fall outside the parts being replaced: {stray}")
         self._commit(before, rows.schema, kept | written, notes)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Notes | None = None,
-    ) -> None:
-        """Rewrite the parts into which the rows fall as ``combine(stored rows, rows)``."""
-        self.create_if_absent(rows.schema)
-        with cached(self._aligned(rows, self._manifest())) as batch:
-            parts = self.parts_of(batch)
-            self.replace_parts(parts, combine(self.read(parts), batch), notes)
-
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the stored rows whose key is among ``rows``, add new keys and keep the rest.
 
@@ -167,10 +169,13 @@ class Table:
         key = self.spec.key
         if not key:
             raise ValueError(f"{self.spec.name} has no key to upsert by")
-        if self.exists():
-            self.merge(rows, lambda old, new: without_keys(old, new, key).unionByName(new), notes)
-        else:
+        if not self.exists():
             self.replace(rows, notes)
+            return
+        with cached(self._aligned(rows, self._manifest())) as batch:
+            parts = self.parts_of(batch) if self.spec.partition else {_DEFAULT_PART}
+            kept = without_keys(self.read(parts), batch, key)
+            self.replace_parts(parts, kept.unionByName(batch), notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention job to clear."""

@@ -12,13 +12,11 @@ from siteops.storage.files import Files
 from siteops.storage.scratch import scratch_folder
 from siteops.storage.table import Table, TableSpec
 
+_UNNAMED = "%"
 
-class Warehouse:
-    """The tables under ``folder``, or under a new path in the cluster's shared folder.
 
-    In SQL a view is called ``<folder name>_<layer>_<name>``, which keeps several warehouses in
-    one session apart.
-    """
+class Warehouse:
+    """The tables under ``folder``, or under a new path in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -27,7 +25,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         # Names can come from a source database, and must not be able to leave the layer's folder.
-        name = quote(spec.name, safe="").replace(".", "%2E")
+        name = quote(spec.name, safe="").replace(".", "%2E") or _UNNAMED
         return Table(self.spark, f"{self.folder}/{spec.layer}/{name}", spec)
 
     def layers(self) -> list[str]:
@@ -35,7 +33,8 @@ class Warehouse:
 
     def table_names(self, layer: str) -> list[str]:
         """The stored tables of a layer."""
-        names = map(unquote, Files(self.spark, self.folder).names(f"{self.folder}/{layer}/*"))
+        folders = Files(self.spark, self.folder).names(f"{self.folder}/{layer}/*")
+        names = ["" if folder == _UNNAMED else unquote(folder) for folder in folders]
         return [name for name in names if self.table(TableSpec(layer, name)).exists()]
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -45,14 +44,13 @@ class Warehouse:
         return self.table(TableSpec(layer, name)).read()
 
     def publish_view(self, layer: str, name: str, query: Callable[[], DataFrame]) -> str:
-        """Give a query a name without storing its rows, and return the name that it has in SQL.
+        """Name a query without storing its rows; return its name in SQL, ``<layer>_<name>``.
 
-        ``read`` always evaluates it on the present tables. The SQL view keeps to the tables as
-        they are now, until it is published again.
+        ``read`` always evaluates it on the present tables. The session's SQL view keeps to the
+        tables as they are now, until it is published again.
         """
         self._views[layer, name] = query
-        folder_name = self.folder.rpartition("/")[2]
-        sql_name = re.sub(r"[^0-9A-Za-z]", "_", f"{folder_name}_{layer}_{name}")
+        sql_name = re.sub(r"[^0-9A-Za-z]", "_", f"{layer}_{name}")
         query().createOrReplaceTempView(sql_name)
         return sql_name
 

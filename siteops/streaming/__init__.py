@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current between the nightly runs.
 
 Corrections can come more than a year late and withdraw earlier rows, which watermarked
-aggregation can't follow. So most jobs keep their state in warehouse tables, partitioned by month,
-and each batch rewrites only the months that it touches.
+aggregation can't follow. So most jobs keep their state in warehouse tables, partitioned by month.
+A batch appends to the row-level tables, and rewrites aggregates only in the months it touches.
 """

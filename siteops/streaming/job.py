@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siteops.concurrency import run_together
 from siteops.functions.dates import timestamp_literal
+from siteops.operators.unions import stack
 from siteops.storage.scratch import scratch_folder
-from siteops.storage.table import Table
 from siteops.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
@@ -46,26 +46,13 @@ class TableUpdateJob(StreamJob):
     """A job that applies each batch to stored tables. Several streams are stacked into one."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        stacked = streams[0]
-        for stream in streams[1:]:
-            stacked = stacked.unionByName(stream, allowMissingColumns=True)
-        return stacked.writeStream.foreachBatch(self.apply)
+        return stack(streams).writeStream.foreachBatch(self.apply)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. After a failure at any point, Spark calls this again with the same."""
 
 
-def has_applied(table: Table, batch_id: int) -> bool:
-    """Whether a write with the notes ``{"batch": batch_id}`` has already taken effect."""
-    return table.note("batch", -1) >= batch_id
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if not has_applied(table, batch_id):
-        table.append(rows, {"batch": batch_id})
-
-
 def replay(
     job: StreamJob,
     inputs: Sequence[DataFrame],

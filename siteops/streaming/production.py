@@ -6,15 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from siteops.functions.dates import month_key
 from siteops.functions.parsing import leading_date
-from siteops.models import bronze, silver, sites
+from siteops.models import silver
 from siteops.operators.joins import salted_join
-from siteops.plans.incremental import MINE_DAYS, apply_logs
+from siteops.operators.versions import latest_by_key, nans_to_null
+from siteops.plans.incremental import MINE_DAYS, record_logs, refresh_mine_days
 from siteops.settings import RAINY_MM
 from siteops.storage.table import TableSpec, by_month
+from siteops.storage.versioned import VersionedTable
 from siteops.storage.warehouse import Warehouse
 from siteops.streaming.job import StreamJob, TableUpdateJob
 
 _LOG = ("log_id", "log_date", "mine_id", "tons_extracted")
+_ALERT = "log_id bigint, log_date date, mine_id bigint, tons_extracted double, mine_name string"
 
 
 def _entry_month() -> Column:
@@ -27,7 +30,8 @@ class DailyMineProduction(TableUpdateJob):
     name = "daily_mine_production"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        apply_logs(self.warehouse, batch, revision=batch_id)
+        record_logs(self.warehouse, batch, revision=batch_id)
+        refresh_mine_days(self.warehouse)
 
     def result(self) -> DataFrame:
         days = self.warehouse.table(MINE_DAYS).read()
@@ -42,7 +46,6 @@ class NegativeTonnageAlerts(StreamJob):
     """
 
     name = "negative_tonnage_alerts"
-    _SCHEMA = "log_id bigint, log_date date, mine_id bigint, tons_extracted double, mine_name string"
 
     def __init__(self, warehouse: Warehouse, mines: DataFrame):
         super().__init__(warehouse)
@@ -56,14 +59,14 @@ class NegativeTonnageAlerts(StreamJob):
         return named.writeStream.format("parquet").option("path", self.folder)
 
     def result(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(self._SCHEMA).parquet(self.folder)
+        return self.warehouse.spark.read.schema(_ALERT).parquet(self.folder)
 
 
 class ProductionWithWeather(TableUpdateJob):
     """Joins a stream of logs with a stream of site weather, whichever of the two comes first.
 
-    A log is written at once, with or without rain, and again whenever it is corrected or the
-    weather of its month changes.
+    A log is written at once, with or without rain, and again whenever it is corrected or weather
+    arrives for its site and date.
     """
 
     name = "production_with_weather"
@@ -73,29 +76,31 @@ class ProductionWithWeather(TableUpdateJob):
     def __init__(self, warehouse: Warehouse, mines: DataFrame):
         super().__init__(warehouse)
         self.mine_sites = mines.select("mine_id", "site")
+        self.weather = VersionedTable(warehouse.table(self.WEATHER), ["load_version"])
+        self.joined = VersionedTable(warehouse.table(self.JOINED), ["load_version", "batch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weather, joined = map(self.warehouse.table, (self.WEATHER, self.JOINED))
-        logs = batch.where(F.isnotnull("log_id")).select(*_LOG, "load_version")
+        day = ["log_date", "site"]
         entries = batch.where(F.isnotnull(leading_date("time_text"))).select(
             "site", "time_text", *silver.WEATHER_MEASURES, "ingested_at", "load_version"
         )
-        weather.merge(entries, lambda old, new: bronze.current_site_weather(old.unionByName(new)))
-
-        joined.create_if_absent(self._with_rain(logs, entries).schema)
-        displaced = joined.read().join(logs.select("log_id").distinct(), "log_id", "left_semi")
-        dates = logs.select("log_date").union(displaced.select("log_date"))
-        months = joined.parts_of(dates.union(entries.select(leading_date("time_text"))))
-        current = bronze.current_logs(joined.read(months).select(logs.columns).union(logs))
-        joined.replace_parts(months, self._with_rain(current, weather.read(months)))
-
-    def _with_rain(self, logs: DataFrame, entries: DataFrame) -> DataFrame:
-        rain = sites.site_daily_weather(entries).selectExpr(
-            "site", "date AS log_date", "precipitation_sum AS rain"
-        )
-        located = salted_join(logs, self.mine_sites, ["mine_id"], ["log_id"])
-        rows = located.join(rain, ["log_date", "site"], "left")
-        return rows.withColumn("is_rainy", F.col("rain") >= RAINY_MM)
+        self.weather.merge(nans_to_null(entries), batch_id)
+        revised = entries.select(leading_date("time_text"), "site").toDF(*day).distinct()
+
+        arrived = nans_to_null(batch.where(F.isnotnull("log_id")).select(*_LOG, "load_version"))
+        logs = salted_join(arrived, self.mine_sites, ["mine_id"], ["log_id"])
+        dates = arrived.select("log_date").union(revised.select("log_date"))
+        months = self.joined.table.parts_of(dates)
+        if self.joined.table.exists():
+            # A version that has since moved to another day is rejoined too, but stays outranked.
+            stale = self.joined.table.read(months).join(revised, day, "left_semi")
+            logs = logs.unionByName(stale.select(logs.columns))
+
+        site_days = silver.weather_days(self.weather.current(months), "site")
+        rain = site_days.select("date", "site", "precipitation_sum").toDF(*day, "rain")
+        marks = {"is_rainy": F.col("rain") >= RAINY_MM, "batch_id": F.lit(batch_id).cast("bigint")}
+        current = latest_by_key(logs, ["log_id"], ["load_version"])
+        self.joined.merge(current.join(rain, day, "left").withColumns(marks), batch_id)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(self.JOINED).read().select(*_LOG, "site", "rain", "is_rainy")
+        return self.joined.current().select(*_LOG, "site", "rain", "is_rainy")

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a folder's stored tables in several batches with restarts between."""
+"""The streaming jobs, each fed a folder's tables in several batches with restarts between."""
 
 from pyspark.sql import DataFrame, SparkSession
 

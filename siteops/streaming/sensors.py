@@ -10,13 +10,14 @@ from siteops.concurrency import run_together
 from siteops.functions.dates import hour_start
 from siteops.models import bronze, silver
 from siteops.operators.sequences import find_runs, merge_sessions
-from siteops.operators.versions import latest_by_key
 from siteops.plans.incremental import MACHINE_DAYS, apply_readings
 from siteops.settings import ACTIVE, MAX_SILENCE
 from siteops.sources.sensor_csv import accepted_readings, parse_sensor_files, rejected_lines
 from siteops.storage.scratch import cached
 from siteops.storage.table import TableSpec, by_month
-from siteops.streaming.job import TableUpdateJob, append_once, has_applied
+from siteops.storage.versioned import VersionedTable
+from siteops.storage.warehouse import Warehouse
+from siteops.streaming.job import TableUpdateJob
 
 _KEY = list(bronze.READING_KEY)
 
@@ -31,17 +32,18 @@ class SensorIngest(TableUpdateJob):
     READINGS = TableSpec("silver", "newest_readings", bronze.READING_KEY, by_month("read_at"))
     REJECTS = TableSpec("quarantine", "streamed_sensor_input")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return latest_by_key(stored.unionByName(arrived), _KEY, ["file_id", "line_no"])
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.readings = VersionedTable(warehouse.table(self.READINGS), ["file_id", "line_no"])
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_sensor_files(batch)) as parsed:
-            append_once(self.warehouse.table(self.REJECTS), rejected_lines(parsed), batch_id)
-            self.warehouse.table(self.READINGS).merge(accepted_readings(parsed), newest)
+            self.warehouse.table(self.REJECTS).append_once(rejected_lines(parsed), batch_id)
+            self.readings.merge(accepted_readings(parsed), batch_id)
 
     def result(self) -> DataFrame:
         columns = ["equipment_id", "read_at", "status", "fuel_consumption", "file_id", "line_no"]
-        return self.warehouse.table(self.READINGS).read().select(columns)
+        return self.readings.current().select(columns)
 
 
 class DailyEquipment(TableUpdateJob):
@@ -52,7 +54,7 @@ class DailyEquipment(TableUpdateJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         history = self.warehouse.table(self.HISTORY)
-        append_once(history, batch.where(bronze.has_reading_key()), batch_id)
+        history.append_once(batch.where(bronze.has_reading_key()), batch_id)
         apply_readings(self.warehouse, batch, history.read)
 
     def result(self) -> DataFrame:
@@ -70,33 +72,34 @@ class EquipmentSessions(TableUpdateJob):
     name = "equipment_sessions"
     SEEN = TableSpec("state", "seen_times", partition=by_month("read_at"))
     SESSIONS = TableSpec(
-        "silver", "equipment_sessions", ("started_at", "equipment_id"), by_month("started_at")
+        "silver", "equipment_sessions", ("equipment_id", "started_at"), by_month("ended_at")
     )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.warehouse.table(self.SEEN)
-        times = batch.where(bronze.has_reading_key()).select(_KEY)
+        seen, sessions = map(self.warehouse.table, (self.SEEN, self.SESSIONS))
+        number = F.lit(batch_id).cast("bigint").alias("batch_id")
+        times = batch.where(bronze.has_reading_key()).select(*_KEY, number)
+        months = seen.parts_of(times)
         seen.create_if_absent(times.schema)
-        known = seen.read(seen.parts_of(times))
-        with cached(times.distinct().join(known, _KEY, "left_anti")) as unseen:
-            self._add(find_runs(unseen, "equipment_id", "read_at", max_gap=MAX_SILENCE), batch_id)
-            append_once(seen, unseen, batch_id)
-
-    def _add(self, arrived: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(self.SESSIONS)
-        if has_applied(table, batch_id):
+        seen.append_once(times.distinct().join(seen.read(months), _KEY, "left_anti"), batch_id)
+        if batch_id <= sessions.last_batch():
             return
-        table.create_if_absent(arrived.schema)
-        with cached(arrived):
-            machines = arrived.select("equipment_id").distinct()
-            before = table.read().join(machines, "equipment_id", "left_semi")
-            merged = merge_sessions(before.unionByName(arrived), "equipment_id", MAX_SILENCE)
-            with cached(merged):
-                changed = before.unionByName(merged).groupBy(merged.columns).count()
-                months = table.parts_of(changed.where("count = 1"))
-                others = table.read(months).join(machines, "equipment_id", "left_anti")
-                rows = others.unionByName(table.within(months, merged))
-                table.replace_parts(months, rows, {"batch": batch_id})
+
+        unseen = seen.read(months).where(F.col("batch_id") == batch_id)
+        arrived = find_runs(unseen, "equipment_id", "read_at", max_gap=MAX_SILENCE)
+        sessions.create_if_absent(arrived.schema)
+        parts = self._within_reach(months, sessions.parts())
+        both = sessions.read(parts).unionByName(arrived)
+        merged = merge_sessions(both, "equipment_id", MAX_SILENCE)
+        sessions.replace_parts(parts, merged, {"batch": batch_id})
+
+    @staticmethod
+    def _within_reach(months: set[int], stored: set[int]) -> set[int]:
+        """The months in which a session can end that meets a time in one of ``months``."""
+        if not months:
+            return set()
+        just_before = max((month for month in stored if month < min(months)), default=min(months))
+        return months | {month for month in stored if month >= just_before}
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.SESSIONS).read()
@@ -118,7 +121,7 @@ class HourlyFleet(TableUpdateJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self.warehouse.table(self.OPEN_READINGS)
-        if has_applied(state, batch_id):
+        if batch_id <= state.last_batch():
             return
         state.create_if_absent(batch.schema)
         reached = F.lit(state.note("reached")).cast("timestamp_ntz")
@@ -132,7 +135,7 @@ class HourlyFleet(TableUpdateJob):
             progress = batch.agg(F.greatest(F.max("ingested_at"), reached).cast("string"))
             actions = [
                 progress.first,
-                partial(append_once, late_rows, keyed.where(late), batch_id),
+                partial(late_rows.append_once, keyed.where(late), batch_id),
                 partial(hours.upsert, hourly_activity(readings)),
             ]
             (now,), *_ = run_together(self.warehouse.spark, actions)

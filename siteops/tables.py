@@ -12,6 +12,7 @@ STAGED_LOGS = TableSpec("staging", "production_logs")
 STAGED_SENSORS = TableSpec("staging", "equipment_sensors")
 STAGED_WEATHER = TableSpec("staging", "weather")
 STAGED_SITE_WEATHER = TableSpec("staging", "site_weather")
+STAGING = (STAGED_MINES, STAGED_LOGS, STAGED_SENSORS, STAGED_WEATHER, STAGED_SITE_WEATHER)
 
 REJECTED_SENSOR_INPUT = TableSpec("quarantine", "sensor_input")
 REJECTED_RESPONSES = TableSpec("quarantine", "weather_responses")
