@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteops.forecast.posterior import TREND_SCALE
+from siteops.forecast.posterior import COVERAGE, TREND_SCALE
 from siteops.forecast.production import MINE_MODEL, by_mine
 from siteops.functions.measures import last_observed
 
@@ -15,6 +16,12 @@ CUTOFF_DAYS = (30, 60, 90)
 MIN_TRAINING_DAYS = 180
 TREND_SCALES = (0.005, 0.05, 0.5)
 
+# How far the trend may have strayed by a date, if it goes on bending as much as it has so far.
+_TREND_VARIANCE = """
+    aggregate(bends, 0D, (total, bend) -> total + bend.slope * bend.slope) / span_days
+    * pow(unix_date(date) - first_day - span_days, 3) / 3"""
+_TREND_ERROR = f"{NormalDist().inv_cdf((1 + COVERAGE) / 2)}D * sqrt({_TREND_VARIANCE})"
+
 _FOLD_MODEL = replace(MINE_MODEL, keys=("mine_id", "cutoff"))
 
 
@@ -73,7 +80,8 @@ def prediction_ranges(series: DataFrame, days: int = TEST_DAYS) -> DataFrame:
 
     The 'holdout' phase is predicted without its own days, so its real tons show how often such
     ranges hold. A range spans the 10th to 90th percentile of the model's errors, which, unlike a
-    multiple of their standard deviation, a few tenfold entries don't inflate.
+    multiple of their standard deviation, a few tenfold entries don't inflate. It widens with the
+    days ahead, for the bends that the trend may yet take.
     """
     mine, usable = Window.partitionBy("mine_id"), MINE_MODEL.usable()
     training = usable & (F.col("date") <= F.col("cutoff"))
@@ -88,15 +96,15 @@ def prediction_ranges(series: DataFrame, days: int = TEST_DAYS) -> DataFrame:
     future = MINE_MODEL.forecast(MINE_MODEL.fit(rows), days)
 
     def ranges(predictions: DataFrame, phase: str, tons: str) -> DataFrame:
-        return predictions.selectExpr(
+        return predictions.withColumn("trend_error", F.expr(_TREND_ERROR)).selectExpr(
             "mine_id",
             "date",
             f"'{phase}' AS phase",
             f"double({tons}) AS tons",
             "rain",
-            "predicted + low_error AS lower_tons",
+            "predicted - hypot(low_error, trend_error) AS lower_tons",
             "predicted AS predicted_tons",
-            "predicted + high_error AS upper_tons",
+            "predicted + hypot(high_error, trend_error) AS upper_tons",
         )
 
     return ranges(holdout, "holdout", "tons").unionByName(ranges(future, "future", "NULL"))

@@ -6,7 +6,7 @@ Tables go to ``warehouse_dir``, or to a new folder in the cluster's shared folde
 from pyspark.sql import DataFrame, SparkSession
 
 from siteops.clock import FIXED_CLOCK, Clock
-from siteops.forecast import evaluation, production, reconciliation, weather_effects
+from siteops.forecast import evaluation, production, reconciliation, scenarios, weather_effects
 from siteops.forecast.additive import extend_calendar
 from siteops.models.folder import DataFolder
 from siteops.storage.table import TableSpec
@@ -65,7 +65,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_rain_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mine's monthly output over the next year under held, dry and typical rainfall."""
-    return weather_effects.rain_scenarios(DataFolder(spark, data_dir).mine_series())
+    return scenarios.rain_scenarios(DataFolder(spark, data_dir).mine_series())
 
 
 def weather_effect_by_mine(spark: SparkSession, data_dir: str) -> DataFrame:

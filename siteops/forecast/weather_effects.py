@@ -1,151 +1,94 @@
-"""Per-mine regressions of daily tons on the weather.
+"""Per-mine regressions of daily tons on the weather."""
 
-The least-squares fits have closed forms in a few sums, so they are plain aggregates.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteops.functions.measures import is_finite, last_observed, varies
+from siteops.functions.measures import is_finite
 from siteops.operators.daily import solve_per_series
 from siteops.operators.parallelism import spread_by
-from siteops.settings import FORECAST_DAYS
 
 MIN_DAYS = 60
 
 # A variable counts as a combination of others if they leave less than this share of its variance.
-_COLLINEAR = 1e-11
-_MAX_STEPS = 10_000
+COLLINEAR = 1e-11
 
+_VARIABLES = ("day", "temperature", "rain", "tons")
+_MAX_STEPS = 10_000
 
-def rain_scenarios(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Project each mine's coming months from a straight trend and a linear effect of rain.
 
-    The scenarios are 'held' (the last known rainfall), 'dry' and 'typical' (the mine's mean
-    rainfall in that month of the year, else its overall mean). Rain that can't be told from the
-    trend gets no effect.
-    """
-    usable = is_finite("tons") & is_finite("rain")
-    observed = {"x": F.unix_date("date"), "r": F.col("rain"), "y": F.col("tons")}
-    by_month = ", ".join(f"avg(r) FILTER (WHERE month(date) = {n})" for n in range(1, 13))
-    moments = (
-        series.withColumns({name: F.when(usable, value) for name, value in observed.items()})
-        .groupBy("mine_id")
-        .agg(
-            F.count("y").alias("usable_days"),
-            F.max("date").alias("last_date"),
-            last_observed("rain", "date").alias("held_rain"),
-            F.expr(f"array({by_month}) AS monthly_rain"),
-            varies("r").alias("rain_varies"),
-            *(F.expr(f"avg({a}) AS mean_{a}") for a in observed),
-            *(F.expr(f"covar_pop({a}, {b}) AS {a}_{b}") for a, b in _pairs(list(observed))),
-        )
-        .where(F.col("usable_days") >= MIN_DAYS)
-    )
-    lines = (
-        moments.selectExpr("*", "r_r - x_r * x_r / x_x AS own_r_r")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN rain_varies AND own_r_r > {_COLLINEAR} * r_r
-                     THEN (r_y - x_r * x_y / x_x) / own_r_r ELSE 0D END AS per_mm""",
-        )
-        .selectExpr("*", "(x_y - per_mm * x_r) / x_x AS per_day")
-        .selectExpr("*", "last_date + 1 AS first_day", f"last_date + {days:d} AS last_day")
-    )
-
-    # The line's sum over a month is its value at mid-month times the days, so no day is listed.
-    months = lines.selectExpr(
-        "*", "explode(sequence(trunc(first_day, 'month'), last_day, INTERVAL 1 MONTH)) AS month"
-    ).selectExpr(
-        "*",
-        "unix_date(greatest(month, first_day)) AS from_x",
-        "unix_date(least(last_day(month), last_day)) AS to_x",
-    )
-    scenarios = months.selectExpr(
-        "*",
-        "to_x - from_x + 1 AS days",
-        """stack(3, 'held', held_rain, 'dry', 0D,
-                    'typical', coalesce(monthly_rain[month(month) - 1], mean_r))
-           AS (scenario, rain)""",
-    )
-    return scenarios.selectExpr(
-        "mine_id",
-        "scenario",
-        "year(month) * 100 + month(month) AS month",
-        "days",
-        "rain",
-        """days * (mean_y + per_day * ((from_x + to_x) / 2 - mean_x) + per_mm * (rain - mean_r))
-           AS predicted_tons""",
-    )
+def pairs(names: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """The pairs of variables whose products are kept, each in a column named ``<a>_<b>``."""
+    return combinations_with_replacement(names, 2)
 
 
 def weather_effects(series: DataFrame) -> DataFrame:
     """Each mine's tons per millimetre of rain and per degree, allowing for trend and weekday.
 
-    By the Frisch-Waugh-Lovell theorem, subtracting weekday means stands in for an intercept per
-    weekday, and the trend can then be taken out of the remaining sums. The estimates are null
-    where the coefficients aren't unique or the tons never vary.
+    This is ordinary least squares in plain aggregates. By the Frisch-Waugh-Lovell theorem,
+    weekday, trend and temperature can be taken out of the sums of products one after another,
+    which leaves a simple regression on rain. The estimates are null where the coefficients aren't
+    unique or the tons never vary.
     """
-    variables = ["day", "temperature", "rain", "tons"]
-    rows = (
-        series.where(is_finite("tons") & is_finite("rain") & is_finite("temperature"))
-        .withColumns({"day": F.unix_date("date"), "weekday": F.dayofweek("date")})
-        .groupBy("mine_id", "weekday")
-    )
-    weekdays = rows.agg(
-        F.count("*").alias("days"),
-        *(F.expr(f"{total}(tons) AS {total}_tons") for total in ("min", "max", "avg")),
-        F.sum("rain").alias("total_rain"),
-        *(F.expr(f"covar_pop({a}, {b}) * count(*) AS {a}_{b}") for a, b in _pairs(variables)),
+    sums = _products_within_weekdays(series).where(F.col("days") >= MIN_DAYS)
+    for position, name in enumerate(_VARIABLES[:-1], start=1):
+        sums = _take_out(sums, name, _VARIABLES[position:])
+
+    per_mm = "rain_tons / rain_rain"
+    estimates = {
+        "tons_per_mm": per_mm,
+        "tons_per_mm_error": "sqrt(abs(tons_tons) / (days - weekdays - 3) / rain_rain)",
+        "tons_per_degree": (
+            f"(temperature_tons - {per_mm} * temperature_rain) / temperature_temperature"
+        ),
+        "r_squared": "1 - try_divide(abs(tons_tons), total_squares)",
+        "lost_tons": f"-{per_mm} * total_rain",
+    }
+    columns = [f"CASE WHEN solvable THEN {sql} END AS {name}" for name, sql in estimates.items()]
+    return sums.selectExpr("mine_id", "days", *columns)
+
+
+def _products_within_weekdays(series: DataFrame) -> DataFrame:
+    """Per mine: the sums of products of the variables' differences from their weekday means."""
+    usable = series.where(is_finite("tons") & is_finite("rain") & is_finite("temperature"))
+    weekdays = (
+        usable.withColumn("day", F.unix_date("date"))
+        .groupBy("mine_id", F.dayofweek("date"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("rain").alias("total_rain"),
+            *(F.expr(f"{total}(tons) AS {total}_tons") for total in ("min", "max", "avg")),
+            *(F.expr(f"covar_pop({a}, {b}) * count(*) AS {a}_{b}") for a, b in pairs(_VARIABLES)),
+        )
     )
-    mine = "OVER (PARTITION BY mine_id)"
-    sums = (
-        weekdays.selectExpr("*", f"sum(avg_tons * days) {mine} / sum(days) {mine} AS mean_tons")
+    mine = Window.partitionBy("mine_id")
+    mean_tons = F.sum(F.expr("avg_tons * days")).over(mine) / F.sum("days").over(mine)
+    return (
+        weekdays.withColumn("mean_tons", mean_tons)
         .groupBy("mine_id")
         .agg(
             F.sum("days").alias("days"),
+            F.count("*").alias("weekdays"),
             F.sum("total_rain").alias("total_rain"),
-            F.expr("count(*) + 3 AS coefficients"),
-            F.expr("min(min_tons) < max(max_tons) AS tons_vary"),
+            F.expr("min(min_tons) < max(max_tons) AS solvable"),
             F.expr("sum(tons_tons + days * pow(avg_tons - mean_tons, 2)) AS total_squares"),
-            *(F.expr(f"sum({a}_{b}) AS {a}_{b}") for a, b in _pairs(variables)),
+            *(F.expr(f"sum({a}_{a}) AS {a}_squares") for a in _VARIABLES),
+            *(F.expr(f"sum({a}_{b}) AS {a}_{b}") for a, b in pairs(_VARIABLES)),
         )
-        .where(F.col("days") >= MIN_DAYS)
     )
 
-    # What the trend leaves of the sums of t(emperature), r(ain) and y (tons).
-    short = dict(zip(variables[1:], "try"))
-    detrended = [
-        f"{a}_{b} - day_{a} * day_{b} / day_day AS {short[a]}{short[b]}"
-        for a, b in _pairs(variables[1:])
-    ]
-    determinant = f"""
-        CASE WHEN tons_vary AND tt > {_COLLINEAR} * temperature_temperature
-              AND tt * rr - tr * tr > {_COLLINEAR} * tt * rain_rain
-             THEN tt * rr - tr * tr END AS determinant"""
-    return (
-        sums.selectExpr("*", *detrended)
-        .selectExpr("*", determinant)
-        .selectExpr(
-            "*",
-            "(ry * tt - ty * tr) / determinant AS tons_per_mm",
-            "(ty * rr - ry * tr) / determinant AS tons_per_degree",
-        )
-        .selectExpr("*", "abs(yy - tons_per_mm * ry - tons_per_degree * ty) AS unexplained")
-        .selectExpr(
-            "mine_id",
-            "days",
-            "tons_per_mm",
-            "sqrt(unexplained / (days - coefficients) * tt / determinant) AS tons_per_mm_error",
-            "tons_per_degree",
-            "1 - try_divide(unexplained, total_squares) AS r_squared",
-            "-tons_per_mm * total_rain AS lost_tons",
-        )
-    )
+
+def _take_out(sums: DataFrame, name: str, remaining: Iterable[str]) -> DataFrame:
+    """Reduce the remaining variables' products to the part that this variable doesn't explain."""
+    unexplained = {
+        f"{a}_{b}": F.expr(f"{a}_{b} - try_divide({name}_{a} * {name}_{b}, {name}_{name})")
+        for a, b in pairs(remaining)
+    }
+    distinct = F.expr(f"solvable AND {name}_{name} > {COLLINEAR} * {name}_squares")
+    return sums.withColumns({**unexplained, "solvable": distinct})
 
 
 def robust_rain_effects(series: DataFrame) -> DataFrame:
@@ -184,7 +127,3 @@ def _huber_line(rain: np.ndarray, tons: np.ndarray, threshold: np.ndarray) -> It
         if np.abs(fitted - previous).max() <= 1e-13 * (threshold[0] + np.abs(fitted).max()):
             break
     yield {"dry_tons": mean_tons - slope * mean_rain, "tons_per_mm": slope}
-
-
-def _pairs(names: Sequence[str]) -> Iterator[tuple[str, str]]:
-    return combinations_with_replacement(names, 2)

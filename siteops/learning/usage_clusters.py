@@ -1,11 +1,12 @@
 """Grouping machines by the times of day at which they work.
 
 A single k-means run often ends in a poor local optimum, and many runs over the whole fleet are
-costly. So the restarts work on a grid summary of fixed size, and only the best result is refined
-by passes over all machines.
+costly. So the restarts work on a grid summary of bounded size, and only the best result is
+refined by passes over all machines.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ CLUSTERS = 4
 
 MAX_CELLS = 4096
 _FINEST_GRID_BITS = 52
-_RESTARTS = 40
+_RESTARTS = 32
 _MAX_ITERATIONS = 100
 _MAX_PASSES = 5
 
@@ -45,14 +46,10 @@ def cluster_profiles(
     There are fewer clusters only if there are fewer different profiles.
     """
     profiles = materialize(profiles)
-    points, weights = _grid_summary(profiles, max_cells)
-    if not len(points):
+    means = _best_centres(_grid_summary(profiles, max_cells), clusters, seed)
+    if means is None:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
-    random = np.random.default_rng(seed)
-    runs = [_k_means(points, weights, min(clusters, len(points)), random) for _ in range(_RESTARTS)]
-    means = np.unique(min(runs, key=lambda run: run[0])[1], axis=0)
-
     for _ in range(_MAX_PASSES):
         centres, distances = means.copy(), _squared_distances(means)
         nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
@@ -64,7 +61,7 @@ def cluster_profiles(
     return assigned.withColumn("distance", F.sqrt(_squared_distances(means)[F.col("cluster_no")]))
 
 
-def _grid_summary(profiles: DataFrame, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _grid_summary(profiles: DataFrame, max_cells: int) -> DataFrame:
     """Mean profile and machines per cell, on the finest grid with about ``max_cells`` in use."""
 
     def cell(bits: str | int) -> str:
@@ -79,9 +76,25 @@ def _grid_summary(profiles: DataFrame, max_cells: int) -> tuple[np.ndarray, np.n
         .first()[0]
     )
     cells = profiles.groupBy(F.expr(f"{cell(bits or 0)} AS cell"))
-    summary = cells.agg(*map(F.avg, PROFILE), F.count("*")).drop("cell").collect()
-    table = np.array(sorted(summary), dtype=float).reshape(-1, len(PROFILE) + 1)
-    return table[:, :-1], table[:, -1]
+    means = [F.avg(name).alias(name) for name in PROFILE]
+    return cells.agg(*means, F.count("*").alias("machines")).drop("cell")
+
+
+def _best_centres(summary: DataFrame, clusters: int, seed: int) -> np.ndarray | None:
+    """The centres of the cheapest of many k-means runs, each on its own copy of the summary."""
+
+    def run(key: tuple[pa.Scalar], cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([(name, "ascending") for name in PROFILE])
+        points = np.column_stack([cells[name] for name in PROFILE])
+        random = np.random.default_rng([seed, key[0].as_py()])
+        wanted = min(clusters, len(points))
+        cost, centres = _k_means(points, cells["machines"].to_numpy(), wanted, random)
+        return pa.table({"cost": [cost], "centres": [sorted(centres.tolist())]})
+
+    copies = summary.withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(_RESTARTS))))
+    runs = copies.groupBy("restart").applyInArrow(run, "cost double, centres array<array<double>>")
+    best = runs.orderBy("cost", "centres").first()
+    return np.array(best.centres) if best else None
 
 
 def _k_means(

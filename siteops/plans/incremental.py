@@ -42,8 +42,10 @@ def record_logs(
     versions = nans_to_null(staged.select(*_LOG_COLUMNS))
     if ledger.table.exists():
         ids = versions.select("log_id").distinct()
-        known = ledger.table.read().where("present").join(ids, "log_id", "left_semi")
-        earlier = latest_by_key(known, ["log_id"], ["revision"])
+        # Ids rise with time, so the lowest lets the scan skip the files of older logs.
+        recent = F.col("log_id") >= versions.agg(F.min("log_id")).scalar()
+        known = ledger.table.read().where(F.col("present") & recent)
+        earlier = latest_by_key(known.join(ids, "log_id", "left_semi"), ["log_id"], ["revision"])
         versions = versions.unionByName(earlier.select(*_LOG_COLUMNS))
 
     newest = F.max("load_version").over(Window.partitionBy("log_id"))

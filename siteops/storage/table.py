@@ -28,8 +28,12 @@ from siteops.operators.joins import without_keys
 from siteops.storage.files import Files
 from siteops.storage.scratch import cached
 
+APPENDS_PER_COMPACTION = 48
+
 _PART = "part"
 _DEFAULT_PART = 0
+_APPENDED = "data/appended-"
+_ORDERED = "data/ordered-"
 
 Notes = Mapping[str, Any]
 
@@ -108,11 +112,6 @@ class Table:
         """The numbers of the stored parts."""
         return set(map(int, self._manifest().parts))
 
-    def crowded_parts(self, writes: int) -> set[int]:
-        """The parts that are made up of at least so many separate writes."""
-        parts = self._manifest().parts
-        return {int(part) for part, folders in parts.items() if len(folders) >= writes}
-
     def last_batch(self) -> int:
         """The number of the last batch written with the note "batch", or -1 if there is none."""
         return self.note("batch", -1)
@@ -143,8 +142,29 @@ class Table:
     def append_once(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Append a numbered batch, unless this is a retry of one that is already there."""
         if batch_id > self.last_batch():
+            self.compact()
             self.append(rows, {**(notes or {}), "batch": batch_id})
 
+    def compact(self, thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold the appends of each part that has gathered many into one ordered write.
+
+        Earlier folds are left alone, so a row is rewritten only once however long a stream runs.
+        """
+        before = self._manifest()
+        appends = {
+            part: [folder for folder in folders if folder.startswith(_APPENDED)]
+            for part, folders in before.parts.items()
+        }
+        ripe = {part: many for part, many in appends.items() if len(many) >= APPENDS_PER_COMPACTION}
+        if not ripe:
+            return
+        schema = StructType.fromJson(before.schema)
+        written = self._write(thin_out(self._load(schema, ripe)), ordered=True)
+        parts = dict(before.parts)
+        for part, folded in ripe.items():
+            parts[part] = [f for f in parts[part] if f not in folded] + written.get(part, [])
+        self._commit(before, schema, parts, None)
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make these rows, and their schema, the table's whole contents."""
         self._commit(self._manifest(), rows.schema, self._write(rows, ordered=True), notes)
@@ -209,7 +229,7 @@ class Table:
 
     def _write(self, rows: DataFrame, ordered: bool) -> dict[str, list[str]]:
         """Write to a new folder and return where each part went."""
-        path = f"data/{uuid.uuid4().hex}"
+        path = (_ORDERED if ordered else _APPENDED) + uuid.uuid4().hex
         part = [_PART] if self.spec.partition else []
         if part:
             rows = rows.withColumn(_PART, self._part())

@@ -1,32 +1,28 @@
 """A keyed table for row-level data that changes in small, scattered batches."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from siteops.operators.versions import latest_by_key
 from siteops.storage.table import Notes, Table
 
-MAX_WRITES_PER_PART = 48
-
 
+@dataclass(frozen=True)
 class VersionedTable:
     """Shows the row of each key that is highest in the ``newest`` columns.
 
     One late correction would make an upsert rewrite a whole month. Here a merge only adds the
     batch's rows, at a cost that doesn't grow with the table, and reading resolves the versions.
-    A part is compacted once it has gathered many writes, which bounds the cost of reading.
     """
 
-    def __init__(self, table: Table, newest: Sequence[str], max_writes: int = MAX_WRITES_PER_PART):
-        self.table = table
-        self.newest = newest
-        self.max_writes = max_writes
+    table: Table
+    newest: Sequence[str]
 
     def merge(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Merge a numbered batch, unless it has been merged before."""
-        if crowded := self.table.crowded_parts(self.max_writes):
-            self.table.replace_parts(crowded, self.current(crowded))
+        self.table.compact(self.resolve)
         self.table.append_once(rows, batch_id, notes)
 
     def current(self, parts: Collection[int] | None = None) -> DataFrame:

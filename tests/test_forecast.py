@@ -7,6 +7,7 @@ import pytest
 
 from siteops.forecast import production, queries, reconciliation, weather_effects
 from siteops.forecast.additive import AdditiveModel
+from siteops.forecast.scenarios import rain_scenarios
 from siteops.models.spec_sql import DAILY_PRODUCTION_METRICS, MINE_DAILY_SERIES
 from siteops.recipes import forecasting
 from tests import plain_forecast
@@ -220,7 +221,7 @@ def test_effects_that_cannot_be_told_apart_are_not_estimated(spark):
     )
     unestimated = [(mine_id, 70, *[None] * 5) for mine_id in range(1, 6)]
     assert_rows(weather_effects.weather_effects(series), unestimated)
-    scenarios = to_pandas(weather_effects.rain_scenarios(series.where("mine_id < 3")))
+    scenarios = to_pandas(rain_scenarios(series.where("mine_id < 3")))
     assert (scenarios.groupby(["mine_id", "month"]).predicted_tons.nunique() == 1).all()
     robust = weather_effects.robust_rain_effects(series)
     assert_rows(robust.select("mine_id"), [(2,), (3,), (4,)])

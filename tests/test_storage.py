@@ -142,13 +142,15 @@ def test_a_view_follows_its_table_and_stores_nothing(spark, warehouse, things):
     assert warehouse.layers() == ["silver"]
 
 
-def test_versioned_table_merges_each_batch_once_and_compacts_crowded_parts(warehouse, things):
-    versions = VersionedTable(warehouse.table(SPEC), ["value"], max_writes=3)
-    for batch_id, value in enumerate([5, 9, 7, 8]):
+def test_versions_are_merged_once_and_folded_once(warehouse, things, monkeypatch):
+    monkeypatch.setattr("siteops.storage.table.APPENDS_PER_COMPACTION", 2)
+    versions = VersionedTable(warehouse.table(SPEC), ["value"])
+    versions.merge(things((JUNE, "a", 1)), 0)
+    for batch_id, value in enumerate([5, 9, 7, 6, 8], start=1):
         for _ in range(2):
             versions.merge(things((MAY, "a", value)), batch_id)
-    assert_rows(versions.table.read(), [(MAY, "a", 9), (MAY, "a", 8)])
-    assert_rows(versions.current(), [(MAY, "a", 9)])
+    assert_rows(versions.table.read({202405}).select("value"), [(9,), (7,), (8,)])
+    assert_rows(versions.current(), [(MAY, "a", 9), (JUNE, "a", 1)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

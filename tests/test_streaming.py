@@ -38,6 +38,7 @@ def crash_after_each_write(monkeypatch):
                 return job.apply(batch, batch_id)
 
     monkeypatch.setattr(Files, "create_text", create_then_die)
+    monkeypatch.setattr("siteops.storage.table.APPENDS_PER_COMPACTION", 2)
     return apply
 
 
