@@ -10,7 +10,7 @@ from siteops import tables
 from siteops.clock import Clock
 from siteops.models import bronze, gold, silver
 from siteops.operators.unions import stack_labelled
-from siteops.plans import incremental
+from siteops.plans.incremental import MachineDays, MineDays
 from siteops.plans.steps import Steps
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
@@ -100,17 +100,17 @@ def build_layers(
     steps.run({monthly.name: partial(store, monthly, months)})
 
 
-def _caught_up_days(warehouse: Warehouse, steps: Steps) -> list[DataFrame]:
+def _caught_up_days(warehouse: Warehouse, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """Apply new loads to the stored mine-days and machine-days, and return these two."""
     logs = warehouse.table(tables.STAGED_LOGS).read()
     readings = warehouse.table(tables.STAGED_SENSORS).read()
+    by_mine, by_machine = MineDays(warehouse), MachineDays(warehouse)
     updates = {
-        "catch_up_mines": partial(incremental.catch_up_mine_days, warehouse, logs),
-        "catch_up_machines": partial(incremental.catch_up_machine_days, warehouse, readings),
+        "catch_up_mines": partial(by_mine.catch_up, logs),
+        "catch_up_machines": partial(by_machine.catch_up, readings),
     }
     steps.run(updates)
-    kept = (incremental.MINE_DAYS, incremental.MACHINE_DAYS)
-    return [warehouse.table(spec).read() for spec in kept]
+    return by_mine.table.read(), by_machine.table.read()
 
 
 def summarize_layers(warehouse: Warehouse, *measures: Column) -> DataFrame:

@@ -1,7 +1,9 @@
 """Keeping daily tables current by applying only the staged rows that are new.
 
-Both updates give the table that a full rebuild would, in whatever order and portions the rows
-come, and applying the same rows again changes no measure. The streaming jobs use them too.
+Both tables end up as a full rebuild would leave them, in whatever order and portions the rows
+come, and applying the same rows again changes no measure. Rows come either from ``catch_up``,
+which notes how far it has read in staging, or from a stream through ``apply``. A table has only
+one such feeder, so each needs a ``name`` of its own.
 """
 
 from collections.abc import Callable, Collection
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteops.functions.dates import calendar_date, month_key, timestamp_literal
+from siteops.ingest.staging import loaded_before
 from siteops.models import bronze, silver
 from siteops.operators.versions import latest_by_key, nans_to_null
 from siteops.storage.scratch import cached
@@ -19,136 +22,125 @@ from siteops.storage.table import Notes, Table, TableSpec, by_month
 from siteops.storage.versioned import VersionedTable
 from siteops.storage.warehouse import Warehouse
 
-LOG_LEDGER = TableSpec(
-    "state", "log_ledger", ("log_id", "log_date", "mine_id"), by_month("log_date")
-)
-MINE_DAYS = TableSpec("silver", "mine_days", ("date", "mine_id"), by_month("date"))
-MACHINE_DAYS = TableSpec("silver", "machine_days", ("date", "equipment_id"), by_month("date"))
+_PLACE = ["log_date", "mine_id"]
+_LOG_COLUMNS = ["log_id", *_PLACE, "tons_extracted", "quality_grade", "ingested_at", "load_version"]
+_FILLED = ["avg_fuel_consumption", "fuel_date"]
 
-_LOG_COLUMNS = (*LOG_LEDGER.key, "tons_extracted", "quality_grade", "ingested_at", "load_version")
-_FILLED = ("avg_fuel_consumption", "fuel_date")
 
+class MineDays:
+    """Stored mine-days, each marked with the ``revision`` that last recomputed it.
 
-def record_logs(
-    warehouse: Warehouse, staged: DataFrame, revision: int, notes: Notes | None = None
-) -> None:
-    """Enter staged logs in the ledger, unless this revision is already there.
-
-    The ledger has an entry for the mine-day of each row, and for the one that its log was in
+    A ledger has an entry for the mine-day of each applied row, and for the one that its log was in
     before, which tells whether the log is now ``present`` there. A mine-day can thus be totalled
     from its own entries, without a search for corrections that moved its logs elsewhere.
     """
-    ledger = _ledger(warehouse)
-    versions = nans_to_null(staged.select(*_LOG_COLUMNS))
-    if ledger.table.exists():
-        ids = versions.select("log_id").distinct()
-        # Ids rise with time, so the lowest lets the scan skip the files of older logs.
-        recent = F.col("log_id") >= versions.agg(F.min("log_id")).scalar()
-        known = ledger.table.read().where(F.col("present") & recent)
-        earlier = latest_by_key(known.join(ids, "log_id", "left_semi"), ["log_id"], ["revision"])
-        versions = versions.unionByName(earlier.select(*_LOG_COLUMNS))
-
-    newest = F.max("load_version").over(Window.partitionBy("log_id"))
-    entries = latest_by_key(versions, LOG_LEDGER.key, ["load_version"]).withColumns(
-        {"present": F.col("load_version") == newest, "revision": F.lit(revision).cast("bigint")}
-    )
-    ledger.merge(entries, revision, notes)
-
-
-def refresh_mine_days(warehouse: Warehouse) -> None:
-    """Recompute the mine-days with new ledger entries, and mark them with the latest ``revision``.
-
-    A mine-day that all its logs have left is deleted. Only touched months are rewritten.
-    """
-    ledger, days = _ledger(warehouse), warehouse.table(MINE_DAYS)
-    revision = ledger.table.last_batch()
-    if revision == days.last_batch():
-        return
-
-    place, key = ["log_date", "mine_id"], list(MINE_DAYS.key)
-    changes = ledger.table.read().where(F.col("revision") > days.last_batch())
-    months, touched = ledger.table.parts_of(changes), changes.select(place).distinct()
-    entries = ledger.resolve(ledger.table.read(months).join(touched, place, "left_semi"))
-    totals = silver.mine_days(entries.where("present"))
-    recomputed = totals.withColumn("revision", F.lit(revision).cast("bigint"))
-
-    days.create_if_absent(recomputed.schema)
-    kept = days.read(months).join(touched.toDF(*key), key, "left_anti")
-    days.replace_parts(months, kept.unionByName(recomputed), {"batch": revision})
-
-
-def _ledger(warehouse: Warehouse) -> VersionedTable:
-    return VersionedTable(warehouse.table(LOG_LEDGER), ["revision"])
 
-
-def apply_readings(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    history: Callable[[Collection[int]], DataFrame],
-    notes: Notes | None = None,
-) -> None:
-    """Recompute the machine-days that staged readings touch, and refill those machines' fuel.
-
-    ``history`` gives all staged readings of some months, the new ones included. The refill works
-    on stored machine-days, so readings of untouched days are not aggregated again.
-    """
-    days, key = warehouse.table(MACHINE_DAYS), list(MACHINE_DAYS.key)
-    if not days.exists():
-        days.replace(silver.filled_machine_days(bronze.current_readings(staged)), notes)
-        return
-
-    def dated(readings: DataFrame) -> DataFrame:
-        return readings.where(bronze.has_reading_key()).withColumn("date", calendar_date("read_at"))
-
-    with cached(dated(staged).select(key).distinct()) as touched:
-        # A reading's day follows from its key, so this filter can't hide a newer version.
-        relevant = dated(history(days.parts_of(touched))).join(touched, key, "left_semi")
-        recomputed = silver.machine_days(bronze.current_readings(relevant))
-        others = (
-            days.read()
-            .join(touched.select("equipment_id").distinct(), "equipment_id", "left_semi")
-            .join(touched, key, "left_anti")
-            .withColumn("stored_fill", F.struct(*_FILLED))
+    def __init__(self, warehouse: Warehouse, name: str = "mine_days"):
+        days = TableSpec("silver", name, ("date", "mine_id"), by_month("date"))
+        ledger = TableSpec("state", f"{name}_ledger", ("log_id", *_PLACE), by_month("log_date"))
+        self.table = warehouse.table(days)
+        self._ledger = VersionedTable(warehouse.table(ledger), ["revision"])
+
+    def catch_up(self, staged: DataFrame, before: datetime | None = None) -> None:
+        """Apply the logs that earlier calls haven't read, if loaded ``before`` that UTC time."""
+        if new := _unread(self._ledger.table, loaded_before(staged, before)):
+            self._record(new.rows, self._ledger.table.last_batch() + 1, new.position)
+        self._recompute()
+
+    def apply(self, staged: DataFrame, revision: int) -> None:
+        """Apply a numbered batch of staged logs, or finish doing so."""
+        self._record(staged, revision)
+        self._recompute()
+
+    def _record(self, staged: DataFrame, revision: int, notes: Notes | None = None) -> None:
+        versions = nans_to_null(staged.select(_LOG_COLUMNS))
+        if self._ledger.table.exists():
+            # Ids rise with time, so the lowest lets the scan skip the files of older logs.
+            recent = F.col("log_id") >= versions.agg(F.min("log_id")).scalar()
+            known = self._ledger.table.read().where(F.col("present") & recent)
+            revised = known.join(versions.select("log_id").distinct(), "log_id", "left_semi")
+            earlier = latest_by_key(revised, ["log_id"], ["revision"])
+            versions = versions.unionByName(earlier.select(_LOG_COLUMNS))
+
+        newest = F.max("load_version").over(Window.partitionBy("log_id"))
+        entries = latest_by_key(versions, ["log_id", *_PLACE], ["load_version"]).withColumns(
+            {"present": F.col("load_version") == newest, "revision": F.lit(revision).cast("bigint")}
         )
-        refilled = silver.fill_fuel(others.unionByName(recomputed, allowMissingColumns=True))
-        changed = refilled.where(~F.equal_null("stored_fill", F.struct(*_FILLED)))
-        days.upsert(changed.drop("stored_fill"), notes)
-
-
-def catch_up_mine_days(
-    warehouse: Warehouse, staged: DataFrame, before: datetime | None = None
-) -> int:
-    """Apply the staged logs that earlier calls haven't read; return the table's last revision.
-
-    With ``before``, loads from that UTC time on are left for a later call.
-    """
-    ledger = warehouse.table(LOG_LEDGER)
-    if new := _unread(ledger, loaded_before(staged, before)):
-        record_logs(warehouse, new.rows, ledger.last_batch() + 1, new.position)
-    refresh_mine_days(warehouse)
-    return ledger.last_batch()
-
-
-def catch_up_machine_days(
-    warehouse: Warehouse, staged: DataFrame, before: datetime | None = None
-) -> None:
-    """Apply the staged readings that earlier calls haven't read, whatever day they describe."""
-    staged = loaded_before(staged, before)
-
-    def history(months: Collection[int]) -> DataFrame:
-        if not months:
-            return staged.limit(0)
-        # Unlike the list of months, the lower bound reaches the scan and skips old files.
-        start = timestamp_literal(datetime(*divmod(min(months), 100), 1))
-        return staged.where((F.col("read_at") >= start) & month_key("read_at").isin(*months))
-
-    if new := _unread(warehouse.table(MACHINE_DAYS), staged):
-        apply_readings(warehouse, new.rows, history, new.position)
-
-
-def loaded_before(staged: DataFrame, utc_time: datetime | None) -> DataFrame:
-    """Staging as it was just before a UTC time, or all of it."""
-    return staged.where(F.col("ingested_at") < timestamp_literal(utc_time)) if utc_time else staged
+        self._ledger.merge(entries, revision, notes)
+
+    def _recompute(self) -> None:
+        """Total the mine-days with new entries. One that all its logs have left is deleted."""
+        entries, days = self._ledger.table, self.table
+        revision = entries.last_batch()
+        if days.has_applied(revision):
+            return
+
+        def totals(selected: DataFrame) -> DataFrame:
+            logs = self._ledger.resolve(selected).where("present")
+            return silver.mine_days(logs).withColumn("revision", F.lit(revision).cast("bigint"))
+
+        if not days.exists():
+            days.replace(totals(entries.read()), {"batch": revision})
+            return
+
+        key = list(days.spec.key)
+        changes = entries.read().where(F.col("revision") > days.last_batch())
+        months, touched = entries.parts_of(changes), changes.select(_PLACE).distinct()
+        recomputed = totals(entries.read(months).join(touched, _PLACE, "left_semi"))
+        kept = days.read(months).join(touched.toDF(*key), key, "left_anti")
+        days.replace_parts(months, kept.unionByName(recomputed), {"batch": revision})
+
+
+class MachineDays:
+    """Stored machine-days with filled fuel."""
+
+    def __init__(self, warehouse: Warehouse, name: str = "machine_days"):
+        spec = TableSpec("silver", name, ("date", "equipment_id"), by_month("date"))
+        self.table = warehouse.table(spec)
+
+    def catch_up(self, staged: DataFrame, before: datetime | None = None) -> None:
+        """Apply the readings that earlier calls haven't read, if loaded ``before`` that time."""
+        staged = loaded_before(staged, before)
+
+        def history(months: Collection[int]) -> DataFrame:
+            if not months:
+                return staged.limit(0)
+            # Unlike the list of months, the lower bound reaches the scan and skips old files.
+            begun = F.col("read_at") >= timestamp_literal(datetime(*divmod(min(months), 100), 1))
+            return staged.where(begun & month_key("read_at").isin(*months))
+
+        if new := _unread(self.table, staged):
+            self.apply(new.rows, history, new.position)
+
+    def apply(
+        self,
+        staged: DataFrame,
+        history: Callable[[Collection[int]], DataFrame],
+        notes: Notes | None = None,
+    ) -> None:
+        """Recompute the machine-days that staged readings touch, and refill those machines' fuel.
+
+        ``history`` gives all staged readings of some months, the new ones included. The refill
+        works on stored machine-days, so readings of untouched days are not totalled again.
+        """
+        days, key = self.table, list(self.table.spec.key)
+        if not days.exists():
+            days.replace(silver.filled_machine_days(bronze.current_readings(staged)), notes)
+            return
+
+        with cached(_dated(staged).select(key).distinct()) as touched:
+            # A reading's day follows from its key, so this filter can't hide a newer version.
+            relevant = _dated(history(days.parts_of(touched))).join(touched, key, "left_semi")
+            recomputed = silver.machine_days(bronze.current_readings(relevant))
+            others = (
+                days.read()
+                .join(touched.select("equipment_id").distinct(), "equipment_id", "left_semi")
+                .join(touched, key, "left_anti")
+                .withColumn("stored_fill", F.struct(_FILLED))
+            )
+            refilled = silver.fill_fuel(others.unionByName(recomputed, allowMissingColumns=True))
+            changed = refilled.where(~F.equal_null("stored_fill", F.struct(_FILLED)))
+            days.upsert(changed.drop("stored_fill"), notes)
 
 
 @dataclass(frozen=True)
@@ -170,3 +162,7 @@ def _unread(table: Table, staged: DataFrame) -> _Unread | None:
         return None if table.exists() else _Unread(staged, {})
     reached = [time.isoformat(timespec="microseconds"), version]
     return _Unread(staged, {"read_to": list(map(max, reached, read_to or reached))})
+
+
+def _dated(readings: DataFrame) -> DataFrame:
+    return readings.where(bronze.has_reading_key()).withColumn("date", calendar_date("read_at"))

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
 from siteops.forecast.production import publish_company_forecast
-from siteops.ingest.staging import adopt_history
+from siteops.ingest.staging import adopt_history, loaded_before
 from siteops.models import bronze, silver
-from siteops.plans import incremental
 from siteops.plans.build import Refresh, build_layers, summarize_layers
 from siteops.plans.compaction import compact_readings
 from siteops.plans.dashboard import refresh_dashboard
+from siteops.plans.incremental import MachineDays, MineDays
 from siteops.plans.nightly import recorded_sources, run_nightly
 from siteops.plans.steps import RunStopped
 from siteops.sources.parquet import read_table
@@ -101,7 +101,7 @@ def upsert_mine_production(
     key, table = list(MINE_TOTALS.key), Warehouse(spark).table(MINE_TOTALS)
 
     def totals(before: datetime | None) -> DataFrame:
-        logs = bronze.current_logs(incremental.loaded_before(staged, before))
+        logs = bronze.current_logs(loaded_before(staged, before))
         return silver.mine_days(logs).select(*key, *silver.PRODUCTION_MEASURES)
 
     table.upsert(totals(first_run_at).withColumn("outcome", F.lit("kept")))
@@ -114,23 +114,21 @@ def incremental_mine_production(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
     """Build the mine-days as of an earlier run, then catch up; ``touched`` ones were redone."""
-    staged, warehouse = read_table(spark, data_dir, "production_logs"), Warehouse(spark)
-    first_revision = incremental.catch_up_mine_days(warehouse, staged, before=first_run_at)
-    incremental.catch_up_mine_days(warehouse, staged)
-    touched = (F.col("revision") > first_revision).alias("touched")
-    days = warehouse.table(incremental.MINE_DAYS).read()
-    return days.select("date", "mine_id", *silver.PRODUCTION_MEASURES, touched)
+    staged, days = read_table(spark, data_dir, "production_logs"), MineDays(Warehouse(spark))
+    days.catch_up(staged, before=first_run_at)
+    touched = (F.col("revision") > days.table.last_batch()).alias("touched")
+    days.catch_up(staged)
+    return days.table.read().select("date", "mine_id", *silver.PRODUCTION_MEASURES, touched)
 
 
 def incremental_daily_equipment(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
     """Build the machine-days as of an earlier run, then catch up and repair filled fuel."""
-    staged, warehouse = read_table(spark, data_dir, "equipment_sensors"), Warehouse(spark)
-    incremental.catch_up_machine_days(warehouse, staged, before=first_run_at)
-    incremental.catch_up_machine_days(warehouse, staged)
-    days = warehouse.table(incremental.MACHINE_DAYS).read()
-    return days.select("date", "equipment_id", *silver.EQUIPMENT_MEASURES, "fuel_date")
+    staged, days = read_table(spark, data_dir, "equipment_sensors"), MachineDays(Warehouse(spark))
+    days.catch_up(staged, before=first_run_at)
+    days.catch_up(staged)
+    return days.table.read().select("date", "equipment_id", *silver.EQUIPMENT_MEASURES, "fuel_date")
 
 
 def _on_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from siteops import tables
 from siteops.analytics.production import mine_months
 from siteops.clock import FIXED_CLOCK, Clock
-from siteops.ingest.staging import adopt_history, append_batch, stamp
+from siteops.ingest.staging import adopt_history, append_batch, loaded_before, stamp
 from siteops.models import bronze
 from siteops.models.folder import DataFolder
-from siteops.plans.incremental import loaded_before
 from siteops.sources.parquet import read_table
 from siteops.sources.types import to_warehouse_types
 from siteops.storage.table import TableSpec, by_month

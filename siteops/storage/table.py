@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from siteops.functions.columns import quoted
 from siteops.functions.dates import month_key
 from siteops.operators.joins import without_keys
+from siteops.operators.unions import stack
 from siteops.storage.files import Files
 from siteops.storage.scratch import cached
 
@@ -34,6 +35,7 @@ _PART = "part"
 _DEFAULT_PART = 0
 _APPENDED = "data/appended-"
 _ORDERED = "data/ordered-"
+_OWN = (_APPENDED, _ORDERED)
 
 Notes = Mapping[str, Any]
 
@@ -116,6 +118,13 @@ class Table:
         """The number of the last batch written with the note "batch", or -1 if there is none."""
         return self.note("batch", -1)
 
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether this is a retry of the last batch. An earlier number can't be, and is refused."""
+        last = self.last_batch()
+        if batch_id < last:
+            raise ValueError(f"{self.folder} is past batch {batch_id}; was its checkpoint lost?")
+        return batch_id == last
+
     def create_if_absent(self, schema: StructType, history: str | None = None) -> None:
         """Start the table empty, or on existing Parquet data, which is used where it lies.
 
@@ -128,7 +137,7 @@ class Table:
             self._commit(_Manifest(), schema, {str(_DEFAULT_PART): folders}, None)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Add rows by column name, without a shuffle, and read just those rows back.
+        """Add rows by column name, and read just those rows back.
 
         The first write fixes the table's schema.
         """
@@ -141,7 +150,7 @@ class Table:
 
     def append_once(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Append a numbered batch, unless this is a retry of one that is already there."""
-        if batch_id > self.last_batch():
+        if not self.has_applied(batch_id):
             self.compact()
             self.append(rows, {**(notes or {}), "batch": batch_id})
 
@@ -200,7 +209,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention job to clear."""
         paths = [path for folders in self._manifest().parts.values() for path in folders]
-        used = {path.split("/")[1] for path in paths if path.startswith("data/")}
+        used = {path.split("/")[1] for path in paths if path.startswith(_OWN)}
         writes = self._files.names(f"{self.folder}/data/*")
         return [f"{self.folder}/data/{name}" for name in writes if name not in used]
 
@@ -217,15 +226,16 @@ class Table:
         return rows.select(*map(quoted, stored))
 
     def _load(self, schema: StructType, parts: dict[str, list[str]]) -> DataFrame:
-        paths = [
-            f"{self.folder}/{path}" if path.startswith("data/") else path
-            for folders in parts.values()
-            for path in folders
-        ]
+        paths = [path for folders in parts.values() for path in folders]
         if not paths:
             no_rows = self.spark.range(0).limit(0)
             return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Adopted history is read on its own, as it may have partition folders of any layout.
+        own = [f"{self.folder}/{path}" for path in paths if path.startswith(_OWN)]
+        adopted = [[path] for path in paths if not path.startswith(_OWN)]
+        reader = self.spark.read.schema(schema)
+        rows = stack(reader.parquet(*group) for group in [own, *adopted] if group)
+        return rows.select(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, ordered: bool) -> dict[str, list[str]]:
         """Write to a new folder and return where each part went."""
@@ -236,6 +246,9 @@ class Table:
         if ordered and self.spec.key:
             order = [*part, *map(quoted, self.spec.key)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif part:
+            # Otherwise every task would write a small file into every part.
+            rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(part).parquet(f"{self.folder}/{path}")
         if not part:
             return {str(_DEFAULT_PART): [path]}

@@ -9,7 +9,7 @@ from siteops.functions.parsing import leading_date
 from siteops.models import silver
 from siteops.operators.joins import salted_join
 from siteops.operators.versions import latest_by_key, nans_to_null
-from siteops.plans.incremental import MINE_DAYS, record_logs, refresh_mine_days
+from siteops.plans.incremental import MineDays
 from siteops.settings import RAINY_MM
 from siteops.storage.table import TableSpec, by_month
 from siteops.storage.versioned import VersionedTable
@@ -29,13 +29,15 @@ class DailyMineProduction(TableUpdateJob):
 
     name = "daily_mine_production"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.days = MineDays(warehouse, "streamed_mine_days")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        record_logs(self.warehouse, batch, revision=batch_id)
-        refresh_mine_days(self.warehouse)
+        self.days.apply(batch, revision=batch_id)
 
     def result(self) -> DataFrame:
-        days = self.warehouse.table(MINE_DAYS).read()
-        return days.select(*MINE_DAYS.key, "logs", *silver.PRODUCTION_MEASURES)
+        return self.days.table.read().select("date", "mine_id", "logs", *silver.PRODUCTION_MEASURES)
 
 
 class NegativeTonnageAlerts(StreamJob):

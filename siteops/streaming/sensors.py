@@ -10,7 +10,7 @@ from siteops.concurrency import run_together
 from siteops.functions.dates import hour_start
 from siteops.models import bronze, silver
 from siteops.operators.sequences import find_runs, merge_sessions
-from siteops.plans.incremental import MACHINE_DAYS, apply_readings
+from siteops.plans.incremental import MachineDays
 from siteops.settings import ACTIVE, MAX_SILENCE
 from siteops.sources.sensor_csv import accepted_readings, parse_sensor_files, rejected_lines
 from siteops.storage.scratch import cached
@@ -52,14 +52,17 @@ class DailyEquipment(TableUpdateJob):
     name = "daily_equipment"
     HISTORY = TableSpec("state", "streamed_readings", partition=by_month("read_at"))
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.days = MachineDays(warehouse, "streamed_machine_days")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         history = self.warehouse.table(self.HISTORY)
         history.append_once(batch.where(bronze.has_reading_key()), batch_id)
-        apply_readings(self.warehouse, batch, history.read)
+        self.days.apply(batch, history.read)
 
     def result(self) -> DataFrame:
-        days = self.warehouse.table(MACHINE_DAYS).read()
-        return days.select(*MACHINE_DAYS.key, *silver.EQUIPMENT_MEASURES)
+        return self.days.table.read().select("date", "equipment_id", *silver.EQUIPMENT_MEASURES)
 
 
 class EquipmentSessions(TableUpdateJob):
@@ -82,7 +85,7 @@ class EquipmentSessions(TableUpdateJob):
         months = seen.parts_of(times)
         seen.create_if_absent(times.schema)
         seen.append_once(times.distinct().join(seen.read(months), _KEY, "left_anti"), batch_id)
-        if batch_id <= sessions.last_batch():
+        if sessions.has_applied(batch_id):
             return
 
         unseen = seen.read(months).where(F.col("batch_id") == batch_id)
@@ -121,7 +124,7 @@ class HourlyFleet(TableUpdateJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self.warehouse.table(self.OPEN_READINGS)
-        if batch_id <= state.last_batch():
+        if state.has_applied(batch_id):
             return
         state.create_if_absent(batch.schema)
         reached = F.lit(state.note("reached")).cast("timestamp_ntz")

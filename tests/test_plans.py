@@ -1,5 +1,7 @@
 """The whole jobs: rerunning, restarting, strict mode and incremental updates."""
 
+from unittest.mock import patch
+
 import pytest
 
 from siteops import tables
@@ -7,13 +9,15 @@ from siteops.clock import FIXED_CLOCK, Clock
 from siteops.ingest.staging import adopt_history, append_batch
 from siteops.models import bronze, silver
 from siteops.models.spec_sql import DAILY_PRODUCTION_METRICS
-from siteops.plans import incremental, queries
+from siteops.plans import queries
 from siteops.plans.build import BUILT_TABLES, Refresh, build_layers, open_warehouse
 from siteops.plans.compaction import COMPACTED_SENSORS, KEYLESS_READINGS, compact_readings
+from siteops.plans.incremental import MachineDays, MineDays
 from siteops.plans.nightly import recorded_sources, run_nightly
 from siteops.plans.steps import RunStopped
 from siteops.quality.checks import ChecksFailed
 from siteops.storage.warehouse import Warehouse
+from siteops.streaming.production import DailyMineProduction
 from tests.odd_rows import EARLY, LATE, LOGS, MIDDLE, READINGS
 from tests.support import assert_rows, day, frame, rows_of, write_tables
 
@@ -84,28 +88,38 @@ def test_compacting_twice_removes_nothing_more(spark, warehouse):
 def test_catching_up_twice_writes_nothing_the_second_time(spark, warehouse):
     logs = frame(spark, LOGS, "production_logs")
     readings = frame(spark, READINGS, "equipment_sensors")
-    specs, files = (incremental.MINE_DAYS, incremental.MACHINE_DAYS), []
+    mines, machines, files = MineDays(warehouse), MachineDays(warehouse), []
     for before in (EARLY[0], LATE[0], None, None):
-        incremental.catch_up_mine_days(warehouse, logs, before)
-        incremental.catch_up_machine_days(warehouse, readings, before)
-        files.append([sorted(warehouse.table(spec).read().inputFiles()) for spec in specs])
+        mines.catch_up(logs, before)
+        machines.catch_up(readings, before)
+        files.append([sorted(days.table.read().inputFiles()) for days in (mines, machines)])
     assert files[-1] == files[-2] != files[-3]
 
-    mine_days, machine_days = (warehouse.table(spec).read() for spec in specs)
-    assert_rows(mine_days.drop("revision"), silver.mine_days(bronze.current_logs(logs)))
+    assert_rows(mines.table.read().drop("revision"), silver.mine_days(bronze.current_logs(logs)))
     rebuilt = silver.filled_machine_days(bronze.current_readings(readings))
-    assert_rows(machine_days, rebuilt)
+    assert_rows(machines.table.read(), rebuilt)
 
 
-def test_a_catch_up_that_stopped_halfway_is_finished_by_the_next(spark, warehouse, monkeypatch):
+def test_a_catch_up_that_stopped_halfway_is_finished_by_the_next(spark, warehouse):
     logs = frame(spark, LOGS, "production_logs")
-    incremental.catch_up_mine_days(warehouse, logs, before=MIDDLE[0])
-    with monkeypatch.context() as patch:
-        patch.setattr(incremental, "refresh_mine_days", lambda warehouse: None)
-        incremental.catch_up_mine_days(warehouse, logs, before=LATE[0])
-    incremental.catch_up_mine_days(warehouse, logs)
-    days = warehouse.table(incremental.MINE_DAYS).read().drop("revision")
-    assert_rows(days, silver.mine_days(bronze.current_logs(logs)))
+    failing = MineDays(warehouse)
+    failing.catch_up(logs, before=MIDDLE[0])
+    with patch.object(failing.table, "replace_parts", side_effect=OSError), pytest.raises(OSError):
+        failing.catch_up(logs, before=LATE[0])
+
+    days = MineDays(warehouse)
+    days.catch_up(logs)
+    assert_rows(days.table.read().drop("revision"), silver.mine_days(bronze.current_logs(logs)))
+
+
+def test_a_stream_and_a_catch_up_can_share_a_warehouse(spark, warehouse):
+    nightly, streamed = (frame(spark, rows, "production_logs") for rows in (LOGS[:4], LOGS[4:]))
+    days, job = MineDays(warehouse), DailyMineProduction(warehouse)
+    days.catch_up(nightly)
+    job.apply(streamed, 0)
+    for found, staged in ((days.table.read(), nightly), (job.result(), streamed)):
+        expected = silver.mine_days(bronze.current_logs(staged)).drop("ingested_at")
+        assert_rows(found.select(expected.columns), expected)
 
 
 def test_the_dashboards_panels_agree_with_gold(spark, small_dir, small_sql):

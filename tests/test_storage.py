@@ -114,7 +114,7 @@ def test_files_are_sorted_and_their_key_ranges_do_not_overlap(spark, warehouse):
 
 def test_history_is_used_in_place_and_never_changed(warehouse, things, tmp_path):
     history = tmp_path / "history"
-    things((MAY, "a", 1)).drop("value").write.parquet(str(history))
+    things((MAY, "a", 1)).drop("value").write.partitionBy("date").parquet(str(history))
     files = sorted(history.iterdir())
     table = warehouse.table(TableSpec("staging", "things"))
     table.create_if_absent(things().schema, str(history))
@@ -153,6 +153,13 @@ def test_versions_are_merged_once_and_folded_once(warehouse, things, monkeypatch
     assert_rows(versions.current(), [(MAY, "a", 9), (JUNE, "a", 1)])
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(warehouse, things):
+    table = warehouse.table(SPEC)
+    table.append_once(things((MAY, "a", 1)), 5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.append_once(things((MAY, "b", 1)), 0)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = urlparse(scratch_folder(spark, "probe")).path.rpartition("/")[0]
     written = materialize(spark.range(3))
