@@ -11,6 +11,7 @@ from siteops.operators.joins import salted_join
 from siteops.operators.medians import with_median_deviation
 from siteops.operators.ranking import first_rows
 from siteops.operators.sequences import find_runs
+from siteops.operators.slices import SLICE, with_slices
 from siteops.settings import ACTIVE, IDLE
 from siteops.storage.scratch import materialize
 
@@ -107,11 +108,10 @@ def drift_alarms(readings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     Small surpluses add up over successive readings, which catches wear long before any single
     reading looks unusual. Later readings never change earlier alarms.
     """
-    working = materialize(
-        readings.where((F.col("status") == ACTIVE) & (F.col("fuel_consumption") > 0)).select(
-            "equipment_id", "read_at", "fuel_consumption"
-        )
-    )
+    columns = ["equipment_id", "read_at", SLICE]
+    burning = (F.col("status") == ACTIVE) & (F.col("fuel_consumption") > 0)
+    sliced = with_slices(readings.where(burning), "equipment_id", "read_at")
+    working = materialize(sliced.select(*columns, "fuel_consumption"))
     baselines = materialize(
         first_rows(working, ["equipment_id"], ["read_at"], BASELINE_READINGS)
         .groupBy("equipment_id")
@@ -121,10 +121,10 @@ def drift_alarms(readings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     watched = (
         salted_join(working, baselines, ["equipment_id"], ["read_at"])
         .where("read_at > baseline_until")
-        .select("equipment_id", "read_at", "baseline", surplus.alias("surplus"))
+        .select(*columns, "baseline", surplus.alias("surplus"))
     )
     alarms = cusum_alarms(watched, "equipment_id", "read_at", "surplus", DRIFT_LIMIT, block_rows)
-    return alarms.drop("surplus")
+    return alarms.drop(SLICE, "surplus")
 
 
 def _with_litres(readings: DataFrame) -> DataFrame:

@@ -88,27 +88,27 @@ def weather_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equipment_status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's episodes of unchanged status."""
-    return fleet.status_episodes(DataFolder(spark, data_dir).readings())
+    return fleet.status_episodes(DataFolder(spark, data_dir).sliced_readings())
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of over six hours in which a machine sent no readings."""
-    return fleet.outages(DataFolder(spark, data_dir).readings())
+    return fleet.outages(DataFolder(spark, data_dir).sliced_readings())
 
 
 def time_weighted_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily utilisation per machine by elapsed time instead of by number of readings."""
-    return fleet.time_weighted_utilization(DataFolder(spark, data_dir).readings())
+    return fleet.time_weighted_utilization(DataFolder(spark, data_dir).sliced_readings())
 
 
 def equipment_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance stops, mean working time between them and mean repair time per machine."""
-    return fleet.reliability(DataFolder(spark, data_dir).readings())
+    return fleet.reliability(DataFolder(spark, data_dir).sliced_readings())
 
 
 def fleet_peak_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most machines working at the same moment on each day, for sizing the fleet."""
-    return fleet.peak_activity(DataFolder(spark, data_dir).readings())
+    return fleet.peak_activity(DataFolder(spark, data_dir).sliced_readings())
 
 
 def equipment_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +129,12 @@ def sample_equipment_readings(spark: SparkSession, data_dir: str, seed: int = 0)
 def fuel_per_ton(spark: SparkSession, data_dir: str) -> DataFrame:
     """Litres of fuel that the fleet burns per ton produced, by day."""
     data = DataFolder(spark, data_dir)
-    return fuel.fuel_per_ton(data.readings(), data.logs())
+    return fuel.fuel_per_ton(data.sliced_readings(), data.logs())
 
 
 def idle_fuel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten machines that burn most fuel while idle, per month."""
-    return fuel.idle_fuel_ranking(DataFolder(spark, data_dir).readings())
+    return fuel.idle_fuel_ranking(DataFolder(spark, data_dir).sliced_readings())
 
 
 def approx_fuel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def approx_fuel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_fuel_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel meters that keep repeating one value."""
-    return fuel.stuck_meters(DataFolder(spark, data_dir).readings())
+    return fuel.stuck_meters(DataFolder(spark, data_dir).sliced_readings())
 
 
 def fuel_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,4 +154,4 @@ def fuel_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms for machines whose fuel use while working has crept above its usual level."""
-    return fuel.drift_alarms(DataFolder(spark, data_dir).readings())
+    return fuel.drift_alarms(DataFolder(spark, data_dir).sliced_readings())

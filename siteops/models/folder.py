@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteops.clock import FIXED_CLOCK, Clock
 from siteops.models import bronze, gold, silver, sites
+from siteops.operators.slices import with_slices
 from siteops.sources.parquet import read_table
 
 
@@ -29,6 +30,11 @@ class DataFolder:
     def readings(self) -> DataFrame:
         return bronze.current_readings(self.table("equipment_sensors"))
 
+    def sliced_readings(self) -> DataFrame:
+        """``readings`` for work in order of time, sliced by a cheap count of staging."""
+        staged = self.table("equipment_sensors")
+        return with_slices(bronze.current_readings(staged), "equipment_id", "read_at", staged)
+
     def weather(self) -> DataFrame:
         return bronze.current_weather(self.table("weather"))
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siteops.functions.dates import time_slice
-from siteops.operators.parallelism import slice_length
+from siteops.operators.slices import SLICE, with_slices
+from siteops.storage.scratch import materialize
 
 # Blocks aim at this many rows, and grow as needed to keep their number per entity within bounds.
 BLOCK_ROWS = 50_000
@@ -51,46 +51,52 @@ def cusum_alarms(
     The total before the restart is added as ``excess``. The input is read several times.
     """
     units = F.rint(F.least(F.greatest(F.col(step) / limit, F.lit(-1.0)), F.lit(2.0)) * LIMIT_UNITS)
-    period = time_slice(time, slice_length(rows.sparkSession))
-    steps = rows.withColumns({"_slice": period, "_units": units.cast("bigint")})
-    slices = _slices_in_blocks(steps, entity, block_rows)
-
-    def in_block_order(chosen: DataFrame) -> DataFrame:
-        block = Window.partitionBy(entity, "_block").orderBy(time)
-        return (
-            steps.join(chosen, ["_slice", entity])
-            .withColumn("_closes", F.isnull(F.lead(time).over(block)))
-            .sortWithinPartitions(entity, "_block", time)
+    steps = with_slices(rows, entity, time).withColumn("_units", units.cast("bigint"))
+    divided = materialize(_slices_in_blocks(steps, entity, block_rows))
+    if divided.isEmpty():
+        blocks = steps.withColumns({"_block": F.lit(0), "_begins_with": F.lit(0)})
+    else:
+        leading = steps.join(divided.where("_block < _last_block"), [SLICE, entity])
+        beginnings = (
+            _block_outcomes(_in_block_order(leading, entity, time, [entity, "_block"]))
+            .groupBy(entity)
+            .agg(F.expr(_CHAIN).alias("_totals"))
+            .select(entity, F.posexplode("_totals").alias("_block", "_begins_with"))
         )
+        primed = materialize(divided.join(beginnings, [entity, "_block"]))
+        blocks = steps.join(primed, [SLICE, entity], "left").fillna(0, ["_block", "_begins_with"])
 
-    leading = in_block_order(slices.where("NOT _in_last_block"))
-    beginnings = (
-        _block_outcomes(leading.select(entity, "_block", "_units", "_closes"))
-        .groupBy(entity)
-        .agg(F.expr(_CHAIN).alias("_totals"))
-        .select(entity, F.posexplode("_totals").alias("_block", "_begins_with"))
-    )
-    primed = slices.join(beginnings, [entity, "_block"], "left").fillna({"_begins_with": 0})
-    ordered = in_block_order(primed).select(*rows.columns, "_begins_with", "_units", "_closes")
+    alarms = _run_blocks(_in_block_order(blocks, entity, time, [*rows.columns, "_begins_with"]))
     excess = F.col("_before") / LIMIT_UNITS * limit + F.col(step)
-    return _run_blocks(ordered).select(*rows.columns, excess.alias("excess"))
+    return alarms.select(*rows.columns, excess.alias("excess"))
 
 
 def _slices_in_blocks(steps: DataFrame, entity: str, block_rows: int) -> DataFrame:
-    """Pack each entity's time slices into blocks of about ``block_rows`` rows, numbered from 0."""
+    """The slices of entities that need several blocks, with their block's number from 0."""
     whole = Window.partitionBy(entity)
-    earlier_rows = F.sum("count").over(whole.orderBy("_slice")) - F.col("count")
+    earlier_rows = F.sum("count").over(whole.orderBy(SLICE)) - F.col("count")
     size = F.greatest(F.lit(block_rows), F.sum("count").over(whole) / MAX_BLOCKS)
     return (
-        steps.groupBy("_slice", entity)
+        steps.groupBy(SLICE, entity)
         .count()
         .withColumn("_block", F.floor(earlier_rows / size))
         .withColumn("_block", F.dense_rank().over(whole.orderBy("_block")) - 1)
-        .withColumn("_in_last_block", F.col("_block") == F.max("_block").over(whole))
+        .withColumn("_last_block", F.max("_block").over(whole))
+        .where("_last_block > 0")
         .drop("count")
     )
 
 
+def _in_block_order(steps: DataFrame, entity: str, time: str, columns: list[str]) -> DataFrame:
+    """The columns and ``_units``, each block together and in order, its last row ``_closes``."""
+    block = Window.partitionBy(entity, "_block").orderBy(time)
+    return (
+        steps.withColumn("_closes", F.isnull(F.lead(time).over(block)))
+        .sortWithinPartitions(entity, "_block", time)
+        .select(*columns, "_units", "_closes")
+    )
+
+
 class BlockOutcomes:
     """What a series of steps makes of every possible beginning total.
 

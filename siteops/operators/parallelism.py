@@ -1,16 +1,12 @@
-"""Dividing work where Spark's own sizing, which goes by bytes and by key, would not."""
+"""Partitioning for work that is heavy in time but light in bytes."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by the keys into a number of partitions that adaptive execution won't reduce.
-
-    This is for work that is heavy in time but light in bytes, such as fitting models.
-    """
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *keys)
+    """Shuffle by the keys into a number of partitions that adaptive execution won't reduce."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -20,16 +16,3 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
-
-
-def slice_length(spark: SparkSession) -> timedelta:
-    """How finely to cut time so that a year of one entity's rows reaches every shuffle partition.
-
-    It is a day for up to 365 partitions, and about an hour for 10,000.
-    """
-    return min(timedelta(days=1), timedelta(days=365) / _shuffle_partitions(spark))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,8 +2,8 @@
 
 A window over a whole entity would sort its busiest one in a single task. These operators work
 within time slices instead, and then connect the slices through their first and last rows alone. A
-window thus holds one slice of an entity, or two rows per slice. The length of the slices has no
-bearing on the result, and by default follows the session's number of shuffle partitions.
+window thus holds one slice of an entity, or two rows per slice. Where the slices are cut has no
+bearing on the result. Rows may bring their own ``SLICE``, and then ``time`` can be any order.
 
 Every entity and time must be non-null, and occur only once as a pair.
 """
@@ -14,17 +14,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siteops.functions.dates import time_slice
-from siteops.operators.parallelism import slice_length
+from siteops.operators.slices import SLICE, with_slices
 
 
-def with_next(
-    rows: DataFrame,
-    entity: str,
-    time: str,
-    carry: Sequence[str] = (),
-    slices: timedelta | None = None,
-) -> DataFrame:
+def with_next(rows: DataFrame, entity: str, time: str, carry: Sequence[str] = ()) -> DataFrame:
     """Add the time and the ``carry`` columns of the entity's next row, as ``next_<name>``.
 
     They are null on the entity's last row.
@@ -33,9 +26,9 @@ def with_next(
     def following(window: WindowSpec) -> dict[str, Column]:
         return {f"next_{name}": F.lead(name).over(window) for name in (time, *carry)}
 
-    within = Window.partitionBy("_slice", entity).orderBy(time)
+    within = Window.partitionBy(SLICE, entity).orderBy(time)
     linked = (
-        _sliced(rows, time, slices)
+        with_slices(rows, entity, time)
         .withColumns({**following(within), "_opens": F.isnull(F.lag(time).over(within))})
         .withColumn("_closes", F.isnull(f"next_{time}"))
     )
@@ -44,7 +37,7 @@ def with_next(
         .withColumns(following(Window.partitionBy(entity).orderBy(time)))
         .where("_closes")
     )
-    return linked.where("NOT _closes").unionByName(closing).drop("_slice", "_opens", "_closes")
+    return linked.where("NOT _closes").unionByName(closing).drop(SLICE, "_opens", "_closes")
 
 
 def find_runs(
@@ -53,7 +46,6 @@ def find_runs(
     time: str,
     same: Sequence[str] = (),
     max_gap: timedelta | None = None,
-    slices: timedelta | None = None,
 ) -> DataFrame:
     """Collapse successive rows into runs.
 
@@ -71,18 +63,18 @@ def find_runs(
             joined &= F.equal_null(name, F.lag(name).over(window))
         return joined
 
-    within = Window.partitionBy("_slice", entity).orderBy(time)
+    within = Window.partitionBy(SLICE, entity).orderBy(time)
     on_edge = F.isnull(F.lag(time).over(within)) | F.isnull(F.lead(time).over(within))
     pieces = (
-        _sliced(rows, time, slices)
+        with_slices(rows, entity, time)
         .withColumns({"_starts": ~continues(within, time, time), "_on_edge": on_edge})
         .withColumn("_run", _starts_so_far(within))
-        .groupBy("_slice", entity, "_run", *same)
+        .groupBy(SLICE, entity, "_run", *same)
         .agg(*_extent(time, time, F.lit(1)), F.bool_or("_on_edge").alias("_on_edge"))
     )
 
     across = Window.partitionBy(entity).orderBy("started_at")
-    same_slice = F.equal_null("_slice", F.lag("_slice").over(across))
+    same_slice = F.equal_null(SLICE, F.lag(SLICE).over(across))
     stitched = (
         pieces.where("_on_edge")
         .withColumn("_starts", same_slice | ~continues(across, "started_at", "ended_at"))
@@ -112,10 +104,6 @@ def merge_sessions(sessions: DataFrame, entity: str, max_gap: timedelta) -> Data
     )
 
 
-def _sliced(rows: DataFrame, time: str, length: timedelta | None) -> DataFrame:
-    return rows.withColumn("_slice", time_slice(time, length or slice_length(rows.sparkSession)))
-
-
 def _starts_so_far(window: WindowSpec) -> Column:
     return F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0))
 

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from siteops.operators import slices
 from siteops.operators.cusum import LIMIT_UNITS, BlockOutcomes, cusum_alarms
 from siteops.operators.daily import forward_fill, repeat_over_gaps
 from siteops.operators.joins import salted_join, without_keys
@@ -20,7 +21,7 @@ from siteops.operators.versions import latest_by_key
 from tests.support import assert_rows, at, configured, day, frame
 
 EVENTS = "machine string, time timestamp_ntz, state string"
-GAP, DAY, MINUTES = timedelta(hours=6), timedelta(days=1), timedelta(minutes=52.56)
+GAP = timedelta(hours=6)
 
 
 def by_machine(rows):
@@ -53,28 +54,27 @@ def sequential_runs(rows, same_state, max_gap):
     return runs
 
 
-@pytest.mark.parametrize("slices", [DAY, MINUTES])
-def test_with_next_links_rows_across_slices(spark, events, slices):
+@pytest.fixture(params=["whole days", "cut days"])
+def either_slicing(request, monkeypatch):
+    if request.param == "cut days":
+        monkeypatch.setattr(slices, "CROWDED_ROWS", 4)
+        monkeypatch.setattr(slices, "ROWS_PER_CUT", 3)
+        monkeypatch.setattr(slices, "MAX_CROWDED_DAYS", 40)
+
+
+def test_with_next_links_rows_across_slices(spark, events, either_slicing):
     expected = [
         (*row, *following[1:])
         for group in by_machine(events)
         for row, following in zip_longest(group, group[1:], fillvalue=(None,) * 3)
     ]
-    linked = with_next(frame(spark, events, EVENTS), "machine", "time", ["state"], slices)
+    linked = with_next(frame(spark, events, EVENTS), "machine", "time", ["state"])
     assert_rows(linked, expected)
 
 
-@pytest.mark.parametrize(
-    "same, max_gap, slices",
-    [
-        (["state"], GAP, DAY),
-        (["state"], GAP, MINUTES),
-        (["state"], None, DAY),
-        ([], GAP, DAY),
-    ],
-)
-def test_runs_are_stitched_across_slices(spark, events, same, max_gap, slices):
-    runs = find_runs(frame(spark, events, EVENTS), "machine", "time", same, max_gap, slices)
+@pytest.mark.parametrize("same, max_gap", [(["state"], GAP), (["state"], None), ([], GAP)])
+def test_runs_are_stitched_across_slices(spark, events, either_slicing, same, max_gap):
+    runs = find_runs(frame(spark, events, EVENTS), "machine", "time", same, max_gap)
     assert_rows(runs, sequential_runs(events, same, max_gap))
 
 
@@ -173,7 +173,7 @@ def test_block_outcomes_hold_for_every_beginning(beginning, steps):
 
 
 @pytest.mark.parametrize("block_rows", [1, 100, 10_000])
-def test_cusum_alarms_do_not_depend_on_the_blocks(spark, block_rows):
+def test_cusum_alarms_do_not_depend_on_the_blocks(spark, either_slicing, block_rows):
     rng = random.Random(3)
     steps = {
         "noisy": lambda: rng.gauss(0.05, 0.4),

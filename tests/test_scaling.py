@@ -1,7 +1,6 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from siteops.analytics import queries as analytics
 from siteops.forecast import queries as forecast
 from siteops.models.folder import DataFolder
 from siteops.operators.joins import salted_join
-from siteops.operators.parallelism import slice_length
 from siteops.operators.sequences import find_runs, with_next
+from siteops.operators.slices import MAX_CROWDED_DAYS
 from tests.support import configured
 
 ROWS = 60_000
@@ -48,8 +47,17 @@ def test_the_daily_metrics_stay_parallel_and_in_the_jvm(spark, small_dir, capsys
         (forecast.forecast_intervals, 3),
     ],
 )
-def test_plans_that_branch_scan_each_table_once(spark, small_dir, capsys, query, tables):
-    assert plan_of(query(spark, small_dir), capsys).count("FileScan") == tables
+def test_plans_that_branch_resolve_each_table_once(spark, small_dir, capsys, query, tables):
+    plan = plan_of(query(spark, small_dir), capsys)
+    assert len(re.findall(r"WindowGroupLimit .*load_version.*Partial", plan)) == tables
+    assert plan.count("FileScan") == tables
+
+
+def test_slices_are_sized_from_the_key_columns_alone(spark, small_dir, capsys):
+    DataFolder(spark, small_dir).sliced_readings().explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<equipment_id:string,read_at:timestamp_ntz>" in plan
+    assert f"TakeOrderedAndProject(limit={MAX_CROWDED_DAYS}," in plan
 
 
 @pytest.mark.parametrize(
@@ -61,11 +69,12 @@ def test_plans_that_branch_scan_each_table_once(spark, small_dir, capsys, query,
     ],
     ids=["with_next", "find_runs", "salted_join"],
 )
-def test_one_machine_with_nearly_all_rows_is_spread_over_the_tasks(spark, operator):
+@pytest.mark.parametrize("step", ["5 MINUTES", "1 SECOND"], ids=["over months", "in one day"])
+def test_one_machine_with_nearly_all_rows_is_spread_over_the_tasks(spark, operator, step):
     rows = spark.range(ROWS).selectExpr(
         "id",
         "IF(id % 100 = 0, 'other', 'busy') AS machine",
-        "timestamp_ntz'2024-01-01' + id * INTERVAL 5 MINUTES AS time",
+        f"timestamp_ntz'2024-01-01' + id * INTERVAL {step} AS time",
     )
     as_if_large = {
         "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -75,9 +84,3 @@ def test_one_machine_with_nearly_all_rows_is_spread_over_the_tasks(spark, operat
         tasks = operator(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert len(tasks) == ROWS
     assert tasks.to_pandas().value_counts().max() < ROWS / 3
-
-
-def test_slices_get_shorter_as_the_cluster_grows(spark):
-    assert slice_length(spark) == timedelta(days=1)
-    with configured(spark, {"spark.sql.shuffle.partitions": 8760}):
-        assert slice_length(spark) == timedelta(hours=1)
