@@ -26,6 +26,7 @@ THRESHOLD = 0.7
 
 # The G statistic that one term in a thousand reaches by chance.
 _SIGNIFICANT = 10.83
+_TYPICAL_ERROR = 0.25
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,9 @@ class ToxicityModel:
 
         features = F.arrow_udf(known_only, "array<int>")("terms").alias("features")
         matrix = examples.select("example", "label", features).toArrow().sort_by("example")
-        # Chance moves a term's gradient by about the root of its count. That is its penalty, which
-        # is relaxed as far as the term's association exceeds chance.
-        penalties = np.sqrt(n_docs) * (_SIGNIFICANT / g) ** 2
+        # Chance moves a term's gradient by a typical error times the root of its count. That is its
+        # penalty, which is relaxed as far as the term's association exceeds chance.
+        penalties = _TYPICAL_ERROR * np.sqrt(n_docs) * (_SIGNIFICANT / g) ** 2
         rows = *from_lists(matrix["features"]), matrix["label"].to_numpy()
         return cls(terms, FactorizationMachine.fit(*rows, penalties, n_factors, steps))
 

@@ -65,7 +65,9 @@ def test_without_labels_every_score_is_one_half(spark):
     assert model.drop_toxic(documents(spark, [])).collect() == []
 
 
-def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, corpus_dir):
+def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, data_root):
+    # The smaller samples have fewer toxic examples than the corpus has insults.
+    corpus_dir = str(data_root / "sf0.1")
     scores = duckdb.from_arrow(queries.toxicity_scores(spark, corpus_dir).toArrow())
     judged = scores.join(duckdb.read_parquet(f"{corpus_dir}/labels.parquet"), "doc_id")
     [(precision, recall)] = (
