@@ -32,15 +32,26 @@ def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="siteops-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed after the block, with whatever was put there."""
+    folder = scratch_folder(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        yield folder
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(rows: DataFrame, *partition_by: str, within: str | None = None) -> DataFrame:
+    """Write the rows to the shared folder, or ``within`` a temporary one, and read them back.
 
     This is for a costly result that a lazy plan reads several times. It cuts the lineage, and
     unlike a checkpoint it lets later steps skip columns and know the true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    folder = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "intermediate")
+    rows.write.partitionBy(list(partition_by)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
