@@ -5,5 +5,7 @@ row, with ``doc_id`` and the operator's own columns. A *filter* or *rewrite* ret
 input's columns, whatever they are called. A null text is an empty one.
 
 Intermediate results go to the folder in ``spark.checkpoint.dir``, so they outlive an executor.
+Those that are about as large as the corpus are removed as soon as their operator is done.
+
 The rest of the library doesn't depend on this package.
 """

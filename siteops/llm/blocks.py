@@ -61,8 +61,8 @@ class Block:
         return unpack(self[name], np.int64)
 
 
-def store_blocks(docs: DataFrame, kind: Column | None = None) -> DataFrame:
-    """Split all texts at white space, lower-casing A-Z, and store a few megabytes per row.
+def store_blocks(docs: DataFrame, work: str, kind: Column | None = None) -> DataFrame:
+    """Split texts at white space, lower-casing A-Z, and store a few megabytes per row in ``work``.
 
     Each ``block`` holds whole documents of one ``kind``, and counts ``n_docs`` and ``n_words``.
     """
@@ -76,7 +76,7 @@ def store_blocks(docs: DataFrame, kind: Column | None = None) -> DataFrame:
 
     kind = F.lit(0) if kind is None else kind
     blocks = docs.select(kind.alias("kind"), row_key(), "text").mapInArrow(encode, _BLOCK)
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()), work)
 
 
 def _encode_block(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -130,7 +130,7 @@ def count_in_corpus(
         }
 
     asking = blocks.withColumn("counted", F.lit(True) if counted is None else counted)
-    return store(
+    return (
         map_blocks(asking, ask, "bucket long, block long, keys binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(_answer, "bucket long, block long, totals binary, n_distinct long")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from siteops.llm.frames import look_up, store
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, work: str | None = None) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with the smallest ``root`` that it reaches.
 
     Roots themselves aren't listed. Every step is stored, and the steps run until none is needed.
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     directed = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = directed.where(F.col("node") != F.col("root"))
     while True:
-        edges = store(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)), work)
         if _is_stars(edges):
             return edges
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from siteops.llm.arrays import portions, to_lists, to_structs
 from siteops.llm.frames import ROW_KEY, keep_rows, row_key, shuffle_partitions, store, whole_text
+from siteops.storage.scratch import temporary_folder
 
 BUCKET_BYTES = 32 << 20
 
@@ -71,18 +72,19 @@ def _verdicts(docs: DataFrame, content: Column | None, bucket_bytes: int) -> Dat
             for portion in portions(batch["content"], bucket_bytes):
                 yield from _merge_equal(pa.table(batch[portion])).to_batches()
 
-    spill = _spill(rows.mapInArrow(merge_neighbours, _RECORD), bucket_bytes)
-    kept = F.col("record") == F.col("outcome.winner")
-    return _resolve(spill, 0, bucket_bytes).select("key", "outcome.*", kept.alias("kept"))
+    kept = (F.col("record") == F.col("outcome.winner")).alias("kept")
+    with temporary_folder(docs.sparkSession, "spills") as work:
+        spill = _spill(rows.mapInArrow(merge_neighbours, _RECORD), bucket_bytes, work)
+        return store(_resolve(spill, 0, bucket_bytes, work).select("key", "outcome.*", kept))
 
 
-def _spill(records: DataFrame, bucket_bytes: int) -> DataFrame:
+def _spill(records: DataFrame, bucket_bytes: int, work: str) -> DataFrame:
     # A bucket takes eight records however long they are, or the recursion might never end.
     weight = F.least(F.octet_length("content") + _RECORD_OVERHEAD, F.lit(bucket_bytes // 8))
-    return store(records.withColumn("weight", weight))
+    return store(records.withColumn("weight", weight), work)
 
 
-def _resolve(spill: DataFrame, level: int, bucket_bytes: int) -> DataFrame:
+def _resolve(spill: DataFrame, level: int, bucket_bytes: int, work: str) -> DataFrame:
     """The ``outcome`` of its group for every member of the spilled records."""
     half_full = bucket_bytes / 2
     total = spill.agg(F.sum("weight")).first()[0] or 0
@@ -94,12 +96,12 @@ def _resolve(spill: DataFrame, level: int, bucket_bytes: int) -> DataFrame:
     if overfull.isEmpty():
         outcomes = _settle(records)
     else:
-        overfull = store(overfull)
+        overfull = store(overfull, work)
         portion = F.pmod(F.xxhash64("record", F.lit(level)), F.ceil(F.col("load") / half_full))
         crowded = records.join(overfull, "bucket").withColumn("portion", portion)
-        thinned = _spill(_merge_within(crowded, "bucket", "portion"), bucket_bytes)
+        thinned = _spill(_merge_within(crowded, "bucket", "portion"), bucket_bytes, work)
         outcomes = _settle(records.join(overfull, "bucket", "left_anti")).unionByName(
-            _resolve(thinned, level + 1, bucket_bytes).drop("key")
+            _resolve(thinned, level + 1, bucket_bytes, work).drop("key")
         )
     members = spill.select("record", "members")
     return members.join(outcomes, "record").select(F.inline("members"), "outcome")

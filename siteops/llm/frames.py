@@ -19,13 +19,13 @@ MAX_BROADCAST_KEYS = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, within: str | None = None) -> DataFrame:
     """``materialize`` the rows, and release the shuffle files that nothing needs afterwards."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, within=within)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 

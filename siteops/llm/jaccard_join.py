@@ -24,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,6 +35,7 @@ from siteops.llm.frames import ROW_KEY, keep_rows, look_up, store
 from siteops.llm.token_groups import GROUP, TokenGroup, form_groups, link_groups
 from siteops.llm.words import shingles
 from siteops.operators.parallelism import spread_by
+from siteops.storage.scratch import temporary_folder
 
 _PROFILE = f"key {ROW_KEY}, digest binary, n_shingles long, n_probes long, tokens array<long>"
 # Groups that share a probe are paired in portions of this many.
@@ -78,12 +79,15 @@ class JaccardJoin:
 
     def _join(self, docs: DataFrame) -> DataFrame:
         """Each row's ``key``, size and links, and the ``first`` row of its component."""
-        blocks = store_blocks(docs)
-        counts = count_in_corpus(blocks, lambda block: self._token_sets(block)[1])
-        profiles = store(map_blocks(blocks.join(counts, "block", "left"), self._profile, _PROFILE))
-        groups = self._groups(profiles)
-        links = store(self._open(groups, self._candidate_pairs(groups)))
-        return _label_rows(profiles, links)
+        with temporary_folder(docs.sparkSession, "jaccard") as work:
+            blocks = store_blocks(docs, work)
+            counts = store(count_in_corpus(blocks, lambda block: self._token_sets(block)[1]), work)
+            counted = blocks.join(counts, "block", "left")
+            profiles = store(map_blocks(counted, self._profile, _PROFILE), work)
+            sets = store(_distinct_sets(profiles), work)
+            groups = store(self._groups(sets, work), work)
+            links = store(self._open(groups, self._candidate_pairs(groups, work)), work)
+            return store(_label_rows(profiles, sets, links, work))
 
     def _token_sets(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         bounds, words = block.words()
@@ -115,17 +119,8 @@ class JaccardJoin:
             "tokens": to_lists(shared_bounds, np.concatenate(shared).view(np.int64)),
         }
 
-    def _groups(self, profiles: DataFrame) -> DataFrame:
-        """Partition the distinct sets by two min-hashes: their lowest and their highest token."""
-        candidates = profiles.where(F.col("n_probes") > 0).withColumn(
-            "family", F.xxhash64(F.array_min("tokens"), F.array_max("tokens"))
-        )
-        alike = ("family", "n_shingles", "n_probes", "tokens")
-        sets = store(
-            candidates.groupBy("digest").agg(
-                F.count("*").alias("copies"), *(F.first(name).alias(name) for name in alike)
-            )
-        )
+    def _groups(self, sets: DataFrame, work: str) -> DataFrame:
+        """Form groups within each family. A large family is first divided among several tasks."""
         tokens_per_task = max(1, self.group_cells // 4)
         large = (
             sets.groupBy("family")
@@ -139,11 +134,12 @@ class JaccardJoin:
             by_size = family.sort_by([("n_shingles", "ascending"), ("digest", "ascending")])
             return pa.Table.from_pylist(list(form_groups(by_size, max_cells)), GROUP)
 
-        divided = sets.join(store(large), "family", "left").withColumn("part", part)
-        groups = divided.groupBy("family", "part").applyInArrow(form, from_arrow_schema(GROUP))
-        return store(groups.withColumn("group", F.monotonically_increasing_id()))
+        divided = sets.drop("first").join(store(large, work), "family", "left")
+        parts = divided.withColumn("part", part).groupBy("family", "part")
+        groups = parts.applyInArrow(form, from_arrow_schema(GROUP))
+        return groups.withColumn("group", F.monotonically_increasing_id())
 
-    def _candidate_pairs(self, groups: DataFrame) -> DataFrame:
+    def _candidate_pairs(self, groups: DataFrame, work: str) -> DataFrame:
         """The pairs of different groups that share a probe and hold sets of comparable size."""
         matrix = groups.select("group", "min_size", "max_size", F.explode("probes").alias("token"))
         # The tokens of a shared passage have equal columns, and one of them stands for all.
@@ -155,7 +151,7 @@ class JaccardJoin:
             .agg(F.min("token").alias("token"))
             .select("token", F.ceil(F.col("groups") / _GROUPS_PER_PORTION).alias("portions"))
         )
-        entries = store(matrix.join(columns, "token"))
+        entries = store(matrix.join(columns, "token"), work)
         side = F.struct("group", "min_size", "max_size")
         own_portion = F.pmod(F.xxhash64("group"), "portions")
         every_portion = F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
@@ -198,15 +194,27 @@ class JaccardJoin:
         return spread.mapInArrow(compare, "digest binary, reaches binary, n_links long")
 
 
-def _label_rows(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """Carry the links and components of the distinct sets over to the rows that have them."""
-    rank = F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
-    sets = (
+def _rank() -> Column:
+    return F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
+
+
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """Each set that may have a link, once: its ``copies``, their ``first`` row, and its ``family``.
+
+    A family shares two min-hashes, the lowest and the highest of the tokens that others have too.
+    """
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "n_probes", "tokens")]
+    return (
         profiles.where(F.col("n_probes") > 0)
         .groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
+        .agg(F.count("*").alias("copies"), F.min(_rank()).alias("first"), *alike)
+        .withColumn("family", F.xxhash64(F.array_min("tokens"), F.array_max("tokens")))
     )
-    roots = connected_components(links.select("digest", "reaches")).toDF("digest", "root")
+
+
+def _label_rows(profiles: DataFrame, sets: DataFrame, links: DataFrame, work: str) -> DataFrame:
+    """Carry the links and components of the distinct sets over to the rows that have them."""
+    roots = connected_components(links.select("digest", "reaches"), work).toDF("digest", "root")
     link_counts = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
     sets = store(
         sets.join(roots, "digest", "left")
@@ -216,7 +224,8 @@ def _label_rows(profiles: DataFrame, links: DataFrame) -> DataFrame:
             "first",
             F.coalesce("root", "digest").alias("root"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
+        ),
+        work,
     )
     firsts = sets.groupBy("root").agg(F.min("first").alias("first"))
     labels = look_up(sets.drop("first"), firsts, "root", spread_by="digest")
@@ -225,5 +234,5 @@ def _label_rows(profiles: DataFrame, links: DataFrame) -> DataFrame:
         "key",
         "n_shingles",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("first", rank).alias("first"),
+        F.coalesce("first", _rank()).alias("first"),
     )

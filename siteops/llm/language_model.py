@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteops.llm.blocks import Block, count_in_corpus, map_blocks, store_blocks
+from siteops.llm.frames import store
 from siteops.llm.words import extend_hash, hash_strings
+from siteops.storage.scratch import temporary_folder
 
 _UNSEEN, _RETAINED, _DELETED = range(3)
 _FOLDS = 10
@@ -30,7 +32,9 @@ _LEVELS = 64
 _STEPS_PER_BIT, _IMPOSSIBLE = 2, 255
 _MAX_ORDER = 6
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -57,15 +61,20 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
         raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
     in_deleted_fold = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_FOLDS)) == 0
     role = F.when(held_out, _UNSEEN).when(in_deleted_fold, _DELETED).otherwise(_RETAINED)
-    blocks = store_blocks(docs, role)
+    with temporary_folder(docs.sparkSession, "ngrams") as work:
+        return store(_scores(store_blocks(docs, work, role), order, work))
+
+
+def _scores(blocks: DataFrame, order: int, work: str) -> DataFrame:
     is_training = F.col("kind") != _UNSEEN
     deleted = blocks.where(F.col("kind") == _DELETED)
 
     counted, tuning, vocabulary = blocks, deleted, 0
     for length in range(1, order + 1):
         keys_of = partial(_last_ngrams, length=length)
-        counts = count_in_corpus(blocks, keys_of, is_training)
-        own = count_in_corpus(deleted, keys_of).select("block", F.col("totals").alias(f"own{length}"))
+        counts = store(count_in_corpus(blocks, keys_of, is_training), work)
+        own = store(count_in_corpus(deleted, keys_of), work)
+        own = own.select("block", F.col("totals").alias(f"own{length}"))
         totals = counts.select("block", F.col("totals").alias(f"all{length}"))
         counted = counted.join(totals, "block")
         tuning = tuning.join(totals, "block").join(own, "block")

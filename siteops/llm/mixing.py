@@ -53,7 +53,7 @@ class Curriculum:
     def plan(
         cls, sizes: DataFrame, schedules: DataFrame, share: float = 1.0, max_epochs: int = 3
     ) -> "Curriculum":
-        """Share out ``share`` of all words by the ``weights`` that ``schedules`` gives a ``source``.
+        """Divide ``share`` of all words by the ``weights`` that ``schedules`` gives a ``source``.
 
         A target stops at ``max_epochs`` times its source's size, and the excess goes to the others
         by weight. Documents are taken whole, so a source misses its target by at most half of one.

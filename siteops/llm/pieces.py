@@ -21,7 +21,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _STOPS = b".,;:!?"
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
-_CACHE_BYTES, _ENTRY_BYTES = 160 << 20, 130
+_CACHE_BYTES, _ENTRY_BYTES = 100 << 20, 130
 
 Value = TypeVar("Value")
 

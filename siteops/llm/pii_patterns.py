@@ -78,6 +78,6 @@ def weak_spans(text: str) -> list[Span]:
             spans.append(Span(kind, *match.span(1)))
             cued_words |= dict.fromkeys(match[1].split(), kind)
     if cued_words:
-        words = regex.finditer(r"\w+", text)
-        spans += [Span(cued_words[word[0]], *word.span()) for word in words if word[0] in cued_words]
+        repeats = (word for word in regex.finditer(r"\w+", text) if word[0] in cued_words)
+        spans += [Span(cued_words[word[0]], *word.span()) for word in repeats]
     return in_order(set(spans))

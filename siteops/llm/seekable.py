@@ -43,7 +43,8 @@ class SeekableWriter:
         self._append(struct.pack(_HEADER, _NOTE_MAGIC, len(note)) + note, b"")
 
     def finish(self) -> None:
-        footer = struct.pack(_FOOTER, len(self._table) // _ENTRY_BYTES, _HAS_CHECKSUMS, _FOOTER_MAGIC)
+        frames = len(self._table) // _ENTRY_BYTES
+        footer = struct.pack(_FOOTER, frames, _HAS_CHECKSUMS, _FOOTER_MAGIC)
         header = struct.pack(_HEADER, _TABLE_MAGIC, len(self._table) + len(footer))
         self._stream.write(header + self._table + footer)
 

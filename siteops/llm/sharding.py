@@ -62,7 +62,8 @@ def assign_shards(
         return to_structs(shard=shard.astype(np.int32), slot=numbers.to_numpy() - first_rows[shard])
 
     place = F.arrow_udf(locate, "struct<shard: int, slot: long>")("offset", "row")
-    return rows.withColumn("place", place).select("doc_id", "group", "size", "text_crc32", "place.*")
+    placed = rows.withColumn("place", place)
+    return placed.select("doc_id", "group", "size", "text_crc32", "place.*")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, group: Column | None = None) -> None:

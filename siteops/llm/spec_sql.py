@@ -7,7 +7,8 @@ _SPACED_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+')"
 
 CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
 windows AS (
     SELECT item_id::VARCHAR AS item, n,
         unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)])
@@ -26,7 +27,8 @@ totals AS (
         string_agg(DISTINCT item, ',' ORDER BY item) AS listed
     FROM hits GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
-    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    sha256(coalesce(listed, '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN totals USING (doc_id)
 """
 
@@ -46,11 +48,12 @@ NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-            AS shingle
+        unnest([array_to_string(words[i:i + 2], ' ')
+                FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    SELECT doc_id, count(shingle) AS n
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
 links AS (
     SELECT a.doc_id, b.doc_id AS other

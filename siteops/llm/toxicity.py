@@ -21,6 +21,7 @@ from siteops.llm.factorization import FactorizationMachine
 from siteops.llm.frames import bounded_sample, store
 from siteops.llm.tasks import text_udf
 from siteops.llm.words import NON_ALPHANUMERIC, hash_strings, split_words
+from siteops.storage.scratch import temporary_folder
 
 THRESHOLD = 0.7
 
@@ -54,22 +55,11 @@ class ToxicityModel:
         valid = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
         by_id = valid.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
         sample = bounded_sample(by_id, F.col("doc_id"), F.lit(1), sample_rows)
-        terms_of = text_udf(lambda texts: to_lists(*_hashed_terms(texts)), "array<int>")
-        examples = store(
-            docs.select("doc_id", "text")
-            .join(F.broadcast(sample), "doc_id")
-            .select("label", terms_of("text").alias("terms"))
-            .groupBy(F.xxhash64("terms").alias("example"))
-            .agg(F.avg("label").alias("label"), F.first("terms").alias("terms"))
-        )
-        telling = _telling_terms(examples, max_terms)
-        terms, n_docs, g = (telling[name].to_numpy() for name in ("term", "n_docs", "g"))
-
-        def known_only(term_lists: pa.Array) -> pa.Array:
-            return to_lists(*_features(terms, *from_lists(term_lists)))
-
-        features = F.arrow_udf(known_only, "array<int>")("terms").alias("features")
-        matrix = examples.select("example", "label", features).toArrow().sort_by("example")
+        with temporary_folder(docs.sparkSession, "examples") as work:
+            examples = store(_examples(docs, sample), work)
+            telling = _telling_terms(examples, max_terms)
+            terms, n_docs, g = (telling[name].to_numpy() for name in ("term", "n_docs", "g"))
+            matrix = _feature_matrix(examples, terms)
         # Chance moves a term's gradient by a typical error times the root of its count. That is its
         # penalty, which is relaxed as far as the term's association exceeds chance.
         penalties = _TYPICAL_ERROR * np.sqrt(n_docs) * (_SIGNIFICANT / g) ** 2
@@ -103,6 +93,26 @@ def _features(known: np.ndarray, bounds: np.ndarray, terms: np.ndarray):
     return np.searchsorted(found, bounds), places[found]
 
 
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """Each distinct set of ``terms`` among the sampled documents, with its mean ``label``."""
+    terms_of = text_udf(lambda texts: to_lists(*_hashed_terms(texts)), "array<int>")
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(sample), "doc_id")
+        .select("label", terms_of("text").alias("terms"))
+        .groupBy(F.xxhash64("terms").alias("example"))
+        .agg(F.avg("label").alias("label"), F.first("terms").alias("terms"))
+    )
+
+
+def _feature_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
+    def known_only(term_lists: pa.Array) -> pa.Array:
+        return to_lists(*_features(terms, *from_lists(term_lists)))
+
+    features = F.arrow_udf(known_only, "array<int>")("terms").alias("features")
+    return examples.select("example", "label", features).toArrow().sort_by("example")
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     """The terms whose presence depends most on the label, by the G-test of independence."""
     n_all, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()

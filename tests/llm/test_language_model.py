@@ -15,7 +15,8 @@ def patterned(seed):
     """Text in which a word mostly follows from the two before it."""
     draw, words = random.Random(seed), [seed % 5, seed % 11]
     while len(words) < 60:
-        words.append((words[-2] + 3 * words[-1]) % 17 if draw.random() < 0.8 else draw.randrange(40))
+        usual = (words[-2] + 3 * words[-1]) % 17
+        words.append(usual if draw.random() < 0.8 else draw.randrange(40))
     return " ".join(f"W{word}" for word in words)
 
 
