@@ -1,13 +1,14 @@
 """Grouping machines by the times of day at which they work.
 
-A single k-means run often ends in a poor local optimum, and many runs over the whole fleet are
-costly. So the restarts work on a grid summary of bounded size, and only the best result is
-refined by passes over all machines.
+A single k-means run often ends in a poor local optimum, so the cheapest of many is kept. Each runs
+on all profiles until it has converged. The runs advance together, so that one aggregation is a step
+of all of them, and only their centres are collected.
 """
 
+import json
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteops.settings import ACTIVE
@@ -17,12 +18,12 @@ BLOCK_HOURS = 6
 PROFILE = tuple(f"active_{hour:02d}" for hour in range(0, 24, BLOCK_HOURS))
 MIN_READINGS = 48
 CLUSTERS = 4
+RESTARTS = 64
+# Runs are compared once a step saves less than this share of their cost.
+TOLERANCE = 1e-3
 
-MAX_CELLS = 4096
-_FINEST_GRID_BITS = 52
-_RESTARTS = 32
-_MAX_ITERATIONS = 100
-_MAX_PASSES = 5
+# The centres of each run.
+Runs = dict[int, list[list[float]]]
 
 
 def usage_profiles(readings: DataFrame) -> DataFrame:
@@ -39,91 +40,65 @@ def usage_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 0, max_cells: int = MAX_CELLS
+    profiles: DataFrame, clusters: int = CLUSTERS, restarts: int = RESTARTS
 ) -> DataFrame:
     """Add each machine's ``cluster_no`` and its ``distance`` from the mean of that cluster.
 
     There are fewer clusters only if there are fewer different profiles.
     """
     profiles = materialize(profiles)
-    means = _best_centres(_grid_summary(profiles, max_cells), clusters, seed)
-    if means is None:
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
-    for _ in range(_MAX_PASSES):
-        centres, distances = means.copy(), _squared_distances(means)
-        nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-        assigned = profiles.withColumn("cluster_no", nearest)
-        for number, *mean in assigned.groupBy("cluster_no").avg(*PROFILE).collect():
-            means[number] = mean
-        if np.allclose(means, centres):
-            break
-    return assigned.withColumn("distance", F.sqrt(_squared_distances(means)[F.col("cluster_no")]))
-
-
-def _grid_summary(profiles: DataFrame, max_cells: int) -> DataFrame:
-    """Mean profile and machines per cell, on the finest grid with about ``max_cells`` in use."""
-
-    def cell(bits: str | int) -> str:
-        return "array(" + ", ".join(f"floor({name} * pow(2, {bits}))" for name in PROFILE) + ")"
-
-    bits = (
-        profiles.selectExpr("*", f"explode(sequence(0, {_FINEST_GRID_BITS})) AS bits")
-        .groupBy("bits")
-        .agg(F.expr(f"approx_count_distinct(xxhash64({cell('bits')})) AS cells"))
-        .where(F.col("cells") <= max_cells)
-        .agg(F.max("bits"))
-        .first()[0]
+    best = _cheapest(profiles, _starting_centres(profiles, clusters, restarts), TOLERANCE)
+    settled = {0: _cheapest(profiles, {0: best}, tolerance=0)}
+    distance = F.sqrt("cost").alias("distance")
+    return _assign(profiles, settled).select(*profiles.columns, "cluster_no", distance)
+
+
+def _cheapest(profiles: DataFrame, runs: Runs, tolerance: float) -> list[list[float]]:
+    """Take each run through Lloyd's steps while they gain enough, and return the best centres."""
+    finished, earlier = [], dict.fromkeys(runs, np.inf)
+    while runs:
+        means, costs = {run: list(centres) for run, centres in runs.items()}, dict.fromkeys(runs, 0)
+        members = _assign(profiles, runs).groupBy("run", "cluster_no")
+        for run, number, cost, *mean in members.agg(F.sum("cost"), *map(F.avg, PROFILE)).collect():
+            means[run][number] = mean
+            costs[run] += cost
+        for run, centres in runs.items():
+            stands_still = np.allclose(means[run], centres, rtol=0, atol=1e-12)
+            if stands_still or costs[run] > (1 - tolerance) * earlier[run]:
+                finished.append((costs[run], sorted(means.pop(run))))
+        runs, earlier = means, costs
+    return min(finished)[1]
+
+
+def _starting_centres(profiles: DataFrame, clusters: int, restarts: int) -> Runs:
+    """k-means++: each further centre is a profile drawn in proportion to its cost so far."""
+    runs = {run: [] for run in range(restarts)}
+    every_run = F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("run")
+    candidates = profiles.select("*", every_run, F.lit(1.0).alias("cost"))
+    for number in range(clusters):
+        lot = F.shiftrightunsigned(F.xxhash64("equipment_id", "run", F.lit(number)), 12)
+        wait = -F.log((lot + 0.5) / 2**52) / F.col("cost")
+        drawn = candidates.where("cost > 0").groupBy("run").agg(F.min_by(F.array(*PROFILE), wait))
+        for run, profile in drawn.collect():
+            runs[run].append(profile)
+        candidates = _assign(profiles, runs)
+    return runs
+
+
+def _assign(profiles: DataFrame, runs: Runs) -> DataFrame:
+    """Each profile once per ``run``, with its nearest ``cluster_no`` and squared distance to it."""
+    listed = json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()])
+    each_run = F.from_json(F.lit(listed), "array<struct<run: int, centres: array<array<double>>>>")
+    squares = ", ".join(
+        " + ".join(f"pow({name} - centres[{n}][{axis}], 2)" for axis, name in enumerate(PROFILE))
+        for n in range(max(map(len, runs.values())))
+    )
+    return (
+        profiles.select("*", F.inline(each_run))
+        .selectExpr(*profiles.columns, "run", f"array({squares}) AS squares")
+        .selectExpr("*", "array_min(squares) AS cost")
+        .selectExpr("*", "int(array_position(squares, cost)) - 1 AS cluster_no")
     )
-    cells = profiles.groupBy(F.expr(f"{cell(bits or 0)} AS cell"))
-    means = [F.avg(name).alias(name) for name in PROFILE]
-    return cells.agg(*means, F.count("*").alias("machines")).drop("cell")
-
-
-def _best_centres(summary: DataFrame, clusters: int, seed: int) -> np.ndarray | None:
-    """The centres of the cheapest of many k-means runs, each on its own copy of the summary."""
-
-    def run(key: tuple[pa.Scalar], cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([(name, "ascending") for name in PROFILE])
-        points = np.column_stack([cells[name] for name in PROFILE])
-        random = np.random.default_rng([seed, key[0].as_py()])
-        wanted = min(clusters, len(points))
-        cost, centres = _k_means(points, cells["machines"].to_numpy(), wanted, random)
-        return pa.table({"cost": [cost], "centres": [sorted(centres.tolist())]})
-
-    copies = summary.withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(_RESTARTS))))
-    runs = copies.groupBy("restart").applyInArrow(run, "cost double, centres array<array<double>>")
-    best = runs.orderBy("cost", "centres").first()
-    return np.array(best.centres) if best else None
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Cost and centres of one weighted run of Lloyd's algorithm from a k-means++ start."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, chances = points[:0], weights
-    while len(centres) < clusters:
-        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        chances = weights * distances(centres).min(axis=1)
-
-    labels = None
-    for _ in range(_MAX_ITERATIONS):
-        previous, labels = labels, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-        for number in np.unique(labels):
-            members = labels == number
-            centres[number] = np.average(points[members], axis=0, weights=weights[members])
-    return weights @ distances(centres).min(axis=1), centres
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    sums = [
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(PROFILE, centre))
-        for centre in centres.tolist()
-    ]
-    return F.expr(f"array({', '.join(sums)})")

@@ -40,11 +40,12 @@ def test_clusters_are_the_best_of_all_partitions(spark):
     assert (clustered(spark, points).distance ** 2).sum() == pytest.approx(best)
 
 
-def test_a_coarse_summary_still_finds_planted_clusters_of_unequal_size(spark):
+@pytest.mark.parametrize("spread", [0.04, 0.2], ids=["apart", "overlapping"])
+def test_a_large_fleet_is_clustered_at_least_as_well_as_it_was_planted(spark, spread):
     rng = np.random.default_rng(8)
-    labels = rng.choice(4, 3000, p=[0.85, 0.1, 0.03, 0.02])
-    points = (0.2 + 0.6 * np.eye(4))[labels] + rng.normal(0, 0.04, (3000, 4))
-    found = clustered(spark, points, max_cells=100)
+    labels = rng.choice(4, 6000, p=[0.85, 0.1, 0.03, 0.02])
+    points = (0.2 + 0.6 * np.eye(4))[labels] + rng.normal(0, spread, (6000, 4))
+    found = clustered(spark, points)
     assert (found.distance**2).sum() <= cost(points, labels) * 1.001
 
 
