@@ -4,7 +4,9 @@ Spark's ``date_trunc``, ``date_format`` and ``timestamp_diff`` take a zoneless t
 the session's zone, which moves times that fall into a daylight-saving gap. These don't.
 """
 
+from collections.abc import Collection
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +36,20 @@ def month_key(time: ColumnOrName) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def in_months(time: ColumnOrName, months: Collection[int], data_type: str) -> Column:
+    """Whether a date or timestamp lies in some ``month_key``s, as ranges that reach the scan."""
+
+    def start_of(index: int) -> Column:
+        return F.make_date(F.lit(index // 12), F.lit(index % 12 + 1), F.lit(1)).cast(data_type)
+
+    time, inside = as_column(time), F.lit(False)
+    indexes = sorted(month // 100 * 12 + month % 100 - 1 for month in months)
+    for _, run in groupby(enumerate(indexes), lambda placed: placed[1] - placed[0]):
+        successive = [index for _, index in run]
+        inside |= (time >= start_of(successive[0])) & (time < start_of(successive[-1] + 1))
+    return inside
+
+
 def month_index(key: ColumnOrName) -> Column:
     """A ``month_key`` on a scale where successive months differ by one, also across New Year."""
     month = as_column(key)

@@ -3,44 +3,31 @@
 The recurrence is sequential: add a step, never fall below 0, and start again from 0 after
 exceeding the limit. To spread a long history, it is cut into blocks of time, and
 
-1. each block is reduced to the total that it ends with, for every total that it could begin with;
-2. these small functions are chained to find the total with which each block does begin;
+1. each block but an entity's last is reduced to the total that it ends with, for every total that
+   it could begin with;
+2. these functions are applied one after the other to find the total with which each block begins;
 3. each block is run from that total.
 
-An entity that fits into one block needs only the last step. Totals are counted in whole units of
-a trillionth of the limit, so that the order of additions, and hence the cuts, can't matter.
+Totals are counted in whole units of a trillionth of the limit, so that the order of additions, and
+hence the cuts, can't matter.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siteops.operators.slices import SLICE, with_slices
 from siteops.storage.scratch import materialize
 
-# Blocks aim at this many rows, and grow as needed to keep their number per entity within bounds.
 BLOCK_ROWS = 50_000
-MAX_BLOCKS = 10_000
-
 LIMIT_UNITS = 10**12
-_OUTCOMES = "_outcomes array<struct<start: bigint, keeps: bigint, adds: bigint>>"
 
-# The totals with which an entity's blocks begin, from the outcomes of all but its last block.
-_CHAIN = """
-    aggregate(
-        sort_array(collect_list(struct(_block, _outcomes))),
-        array(0L),
-        (totals, block) -> array_append(totals, aggregate(
-            block._outcomes,
-            0L,
-            (found, outcome) -> IF(outcome.start <= element_at(totals, -1),
-                                   outcome.keeps * element_at(totals, -1) + outcome.adds,
-                                   found))))"""
+_FIRST_STRIDE = 128
 
 
 def cusum_alarms(
@@ -53,33 +40,27 @@ def cusum_alarms(
     units = F.rint(F.least(F.greatest(F.col(step) / limit, F.lit(-1.0)), F.lit(2.0)) * LIMIT_UNITS)
     steps = with_slices(rows, entity, time).withColumn("_units", units.cast("bigint"))
     divided = materialize(_slices_in_blocks(steps, entity, block_rows))
-    if divided.isEmpty():
-        blocks = steps.withColumns({"_block": F.lit(0), "_begins_with": F.lit(0)})
-    else:
-        leading = steps.join(divided.where("_block < _last_block"), [SLICE, entity])
-        beginnings = (
-            _block_outcomes(_in_block_order(leading, entity, time, [entity, "_block"]))
-            .groupBy(entity)
-            .agg(F.expr(_CHAIN).alias("_totals"))
-            .select(entity, F.posexplode("_totals").alias("_block", "_begins_with"))
-        )
-        primed = materialize(divided.join(beginnings, [entity, "_block"]))
-        blocks = steps.join(primed, [SLICE, entity], "left").fillna(0, ["_block", "_begins_with"])
-
-    alarms = _run_blocks(_in_block_order(blocks, entity, time, [*rows.columns, "_begins_with"]))
+    leading = steps.join(divided.where("_block < _last_block"), [SLICE, entity])
+    block = [entity, "_block"]
+    outcomes = _block_outcomes(_in_order(leading, block, time, *block, "_units"))
+    endings = _chain(_in_order(outcomes, [entity], "_block", *block, "_outcomes"))
+    beginnings = endings.select(entity, (F.col("_block") + 1).alias("_block"), "_total")
+    primed = materialize(divided.join(beginnings, block))
+    blocks = steps.join(primed, [SLICE, entity], "left").fillna(0, ["_block", "_total"])
+
+    ordered = _in_order(blocks, block, time, *rows.columns, "_total", "_units")
     excess = F.col("_before") / LIMIT_UNITS * limit + F.col(step)
-    return alarms.select(*rows.columns, excess.alias("excess"))
+    return _run_blocks(ordered).select(*rows.columns, excess.alias("excess"))
 
 
 def _slices_in_blocks(steps: DataFrame, entity: str, block_rows: int) -> DataFrame:
     """The slices of entities that need several blocks, with their block's number from 0."""
     whole = Window.partitionBy(entity)
     earlier_rows = F.sum("count").over(whole.orderBy(SLICE)) - F.col("count")
-    size = F.greatest(F.lit(block_rows), F.sum("count").over(whole) / MAX_BLOCKS)
     return (
         steps.groupBy(SLICE, entity)
         .count()
-        .withColumn("_block", F.floor(earlier_rows / size))
+        .withColumn("_block", F.floor(earlier_rows / block_rows))
         .withColumn("_block", F.dense_rank().over(whole.orderBy("_block")) - 1)
         .withColumn("_last_block", F.max("_block").over(whole))
         .where("_last_block > 0")
@@ -87,14 +68,11 @@ def _slices_in_blocks(steps: DataFrame, entity: str, block_rows: int) -> DataFra
     )
 
 
-def _in_block_order(steps: DataFrame, entity: str, time: str, columns: list[str]) -> DataFrame:
-    """The columns and ``_units``, each block together and in order, its last row ``_closes``."""
-    block = Window.partitionBy(entity, "_block").orderBy(time)
-    return (
-        steps.withColumn("_closes", F.isnull(F.lead(time).over(block)))
-        .sortWithinPartitions(entity, "_block", time)
-        .select(*columns, "_units", "_closes")
-    )
+def _in_order(rows: DataFrame, group: list[str], order: str, *columns: str) -> DataFrame:
+    """The columns, with each group together and in order. Its last row ``_closes`` it."""
+    closes = F.isnull(F.lead(order).over(Window.partitionBy(*group).orderBy(order)))
+    marked = rows.withColumn("_closes", closes).sortWithinPartitions(*group, order)
+    return marked.select(*columns, "_closes")
 
 
 class BlockOutcomes:
@@ -102,78 +80,123 @@ class BlockOutcomes:
 
     The beginnings from ``low`` to ``high`` have not been reset yet, and have moved by ``drift``.
     All others have passed through 0, where they lose their identity: ranges of them share one
-    total, and merge further whenever they are reset together.
+    total. These totals are kept in order and less the drift, so a step touches only those at either
+    end that it resets, and merges them.
     """
 
     def __init__(self) -> None:
         self.low, self.high, self.drift = 0, LIMIT_UNITS, 0
-        self.range_starts_by_total: dict[int, list[int]] = {}
+        self.range_starts: deque[tuple[int, list[int]]] = deque()
 
     def add(self, step: int) -> None:
-        moved = defaultdict(list)
-        for total, starts in self.range_starts_by_total.items():
-            if 0 < total + step <= LIMIT_UNITS:
-                moved[total + step] = starts
-            else:
-                moved[0] += starts
+        self.drift += step
+        totals, zero, reset = self.range_starts, -self.drift, []
+        while totals and (totals[0][0] <= zero or totals[-1][0] > zero + LIMIT_UNITS):
+            _, starts = totals.popleft() if totals[0][0] <= zero else totals.pop()
+            starts, reset = sorted((starts, reset), key=len)
+            reset += starts
         if self.low <= self.high:
-            self.drift += step
             low, high = max(self.low, 1 - self.drift), min(self.high, LIMIT_UNITS - self.drift)
             if low > self.low or high < self.low:
-                moved[0].append(self.low)
+                reset.append(self.low)
             elif high < self.high:
-                moved[0].append(high + 1)
+                reset.append(high + 1)
             self.low, self.high = low, high
-        self.range_starts_by_total = moved
+        if reset:
+            totals.appendleft((zero, reset))
 
     def pieces(self) -> list[tuple[int, int, int]]:
         """Sorted (start, keeps, adds): from ``start`` up, a total ends as keeps * total + adds."""
-        ranges = self.range_starts_by_total.items()
-        reset = [(start, 0, total) for total, starts in ranges for start in starts]
+        ranges = self.range_starts
+        reset = [(start, 0, total + self.drift) for total, starts in ranges for start in starts]
         return sorted(reset + ([(self.low, 1, self.drift)] if self.low <= self.high else []))
 
 
+def find_alarms(steps: np.ndarray, total: int) -> dict[int, int]:
+    """The positions of the steps that raise an alarm, each with the total before it.
+
+    Until an alarm, the total is the running sum less its lowest value below 0. That is evaluated
+    over strides that double, so little is thrown away when an alarm restarts the sum.
+    """
+    alarms, done, stride = {}, 0, _FIRST_STRIDE
+    while done < len(steps):
+        sums = total + np.cumsum(steps[done : done + stride])
+        totals = sums - np.minimum(np.minimum.accumulate(sums), 0)
+        first = int(np.argmax(totals > LIMIT_UNITS))
+        if totals[first] > LIMIT_UNITS:
+            alarms[done + first] = totals[first] - steps[done + first]
+            done, total, stride = done + first + 1, 0, _FIRST_STRIDE
+        else:
+            done, total, stride = done + stride, totals[-1], 2 * stride
+    return alarms
+
+
+def _whole_blocks(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Regroup batches so that none ends within a block, and give each one's blocks."""
+    pending = []
+    for batch in batches:
+        ends = np.flatnonzero(batch["_closes"].to_numpy(zero_copy_only=False)) + 1
+        if len(ends):
+            bounds = [0, *(ends + sum(map(len, pending)))]
+            whole = pa.concat_batches([*pending, batch[: ends[-1]]])
+            yield whole, list(map(slice, bounds, bounds[1:]))
+            pending, batch = [], batch[ends[-1] :]
+        pending.append(batch)
+
+
 def _block_outcomes(ordered: DataFrame) -> DataFrame:
     """The last row of each block, with the block's ``_outcomes``."""
-    schema = StructType(ordered.schema.fields + StructType.fromDDL(_OUTCOMES).fields)
-    added = to_arrow_schema(schema).field("_outcomes")
 
-    def reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_block(steps: np.ndarray) -> bytes:
         outcomes = BlockOutcomes()
+        for step in steps.tolist():
+            outcomes.add(step)
+        return np.array(outcomes.pieces(), np.int64).tobytes()
+
+    def reduce_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, blocks in _whole_blocks(batches):
+            steps = batch["_units"].to_numpy()
+            outcomes = pa.array([reduce_block(steps[block]) for block in blocks])
+            yield batch.filter(batch["_closes"]).append_column("_outcomes", outcomes)
+
+    return ordered.mapInArrow(reduce_blocks, _extended(ordered, "_outcomes binary"))
+
+
+def _chain(ordered: DataFrame) -> DataFrame:
+    """Add the ``_total`` with which each block ends. Outcomes stream by and aren't gathered."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
         for batch in batches:
-            finished = []
-            for step, closes in zip(*_lists(batch, "_units", "_closes")):
-                outcomes.add(step)
-                if closes:
-                    finished.append(outcomes.pieces())
-                    outcomes = BlockOutcomes()
-            closing = batch.filter(batch["_closes"])
-            yield closing.append_column(added, pa.array(finished, added.type))
+            endings = []
+            for outcomes, closes in zip(batch["_outcomes"], batch["_closes"].to_pylist()):
+                pieces = np.frombuffer(outcomes.as_py(), np.int64).reshape(-1, 3)
+                _, keeps, adds = pieces[np.searchsorted(pieces[:, 0], total, "right") - 1]
+                endings.append(keeps * total + adds)
+                total = 0 if closes else endings[-1]
+            yield batch.append_column("_total", pa.array(endings, pa.int64()))
 
-    return ordered.mapInArrow(reduce_blocks, schema)
+    return ordered.mapInArrow(follow, _extended(ordered, "_total bigint"))
 
 
 def _run_blocks(ordered: DataFrame) -> DataFrame:
     """The rows that raise an alarm, with the total ``_before`` their own step."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            alarms = {}
-            values = zip(*_lists(batch, "_begins_with", "_units", "_closes"))
-            for row, (begins_with, step, closes) in enumerate(values):
-                before = begins_with if total is None else total
-                total = max(before + step, 0)
-                if total > LIMIT_UNITS:
-                    alarms[row], total = before, 0
-                if closes:
-                    total = None
+        for batch, blocks in _whole_blocks(batches):
+            steps, totals = batch["_units"].to_numpy(), batch["_total"].to_numpy()
+            alarms = {
+                block.start + position: before
+                for block in blocks
+                for position, before in find_alarms(steps[block], totals[block.start]).items()
+            }
             raising = batch.take(pa.array(alarms.keys(), pa.int64()))
             yield raising.append_column("_before", pa.array(alarms.values(), pa.int64()))
 
-    schema = StructType(ordered.schema.fields + StructType.fromDDL("_before bigint").fields)
-    return ordered.mapInArrow(run, schema)
+    return ordered.mapInArrow(run, _extended(ordered, "_before bigint"))
 
 
-def _lists(batch: pa.RecordBatch, *names: str) -> list[list]:
-    return [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]
+def _extended(rows: DataFrame, column: str) -> StructType:
+    return StructType(rows.schema.fields + StructType.fromDDL(column).fields)

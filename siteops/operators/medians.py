@@ -1,7 +1,6 @@
 """Exact medians of groups of any size. Keys and values must be non-null.
 
-Spark's own ``median`` holds all of a group's distinct values in one task's memory, so it is used
-only on groups that were counted and found small.
+Spark's own ``median`` holds all of a group's distinct values in one task's memory. This doesn't.
 """
 
 from collections.abc import Sequence
@@ -12,33 +11,24 @@ from pyspark.sql import functions as F
 from siteops.operators.joins import salted_join
 from siteops.storage.scratch import materialize
 
-MAX_ROWS_PER_TASK = 100_000
 SKETCH_ACCURACY = 10_000
 
 
 def with_median_deviation(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    spread_by: Sequence[str],
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    rows: DataFrame, keys: Sequence[str], value: str, spread_by: Sequence[str]
 ) -> DataFrame:
     """Add the ``size``, ``median`` and median absolute deviation (``mad``) of each row's group.
 
-    Ordinary groups take one shuffle. Only the few that are too large for a task go through the
-    several passes of ``exact_median``. ``spread_by`` names columns that vary within a group.
+    The rows are stored once and read in several passes. ``spread_by`` names columns that vary
+    within a group.
     """
+    rows = materialize(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > max_rows_per_task))
-    if oversized.isEmpty():
-        return _in_one_task(rows, keys, value)
-
-    marked = salted_join(rows, oversized, keys, spread_by)
-    large = materialize(marked.where(F.isnotnull("size")))
-    for name, measure in (("median", F.col(value)), ("mad", _deviation(value))):
-        middles = exact_median(large, keys, measure, spread_by).withColumnRenamed("median", name)
-        large = salted_join(large, materialize(middles), keys, spread_by)
-    return _in_one_task(marked.where(F.isnull("size")), keys, value).unionByName(large)
+    centres = materialize(exact_median(rows, keys, F.col(value), spread_by).join(sizes, list(keys)))
+    deviation = F.abs(F.col(value) - F.col("median"))
+    spreads = exact_median(salted_join(rows, centres, keys, spread_by), keys, deviation, spread_by)
+    both = materialize(centres.join(spreads.withColumnRenamed("median", "mad"), list(keys)))
+    return salted_join(rows, both, keys, spread_by)
 
 
 def exact_median(
@@ -73,13 +63,3 @@ def exact_median(
         .groupBy(*keys)
         .agg(((lower_middle + upper_middle) / 2).alias("median"))
     )
-
-
-def _in_one_task(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    centre = {"size": F.count("*").over(group), "median": F.median(value).over(group)}
-    return rows.withColumns(centre).withColumn("mad", F.median(_deviation(value)).over(group))
-
-
-def _deviation(value: str) -> Column:
-    return F.abs(F.col(value) - F.col("median"))

@@ -1,22 +1,19 @@
 """Cutting each entity's rows into slices of time that are small enough for one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteops.functions.dates import calendar_date, midnight
+from siteops.functions.dates import calendar_date, in_seconds
+from siteops.storage.scratch import materialize
 
 SLICE = "_slice"
 
-# A day with more rows than this is crowded, and gets one cut per so many rows, up to a maximum.
+# A day with more rows than this is crowded, and gets one cut per so many rows.
 CROWDED_ROWS = 20_000
 ROWS_PER_CUT = 1_000
-MAX_CUTS_PER_DAY = 2_000
 
-# This bounds the broadcast. A day that misses the list stays whole, which changes no result, and
-# holds less than one in so many of all rows.
-MAX_CROWDED_DAYS = 100_000
-
-_SECONDS_PER_DAY = 86_400
+# Room for a cut at every microsecond.
+_SLICES_PER_DAY = 86_400 * 10**6
 
 
 def with_slices(
@@ -24,25 +21,29 @@ def with_slices(
 ) -> DataFrame:
     """Add ``SLICE``, a number that never falls as an entity's time goes on, unless it is there.
 
-    A slice is a day or, where counting shows an entity's day to be crowded, an equal part of one.
-    ``counted`` can name a table with the same entities and times that is cheaper to count, such as
-    staging for its current rows.
+    A slice is a day or, where an entity's day is crowded, a part of one with about ``ROWS_PER_CUT``
+    rows. A row's rank in such a day is estimated from the counted minutes before it, and from where
+    it lies between its own minute's first and last row, so that a burst is cut too. ``counted`` can
+    name a table with the same entities and times that is cheaper to count, such as staging for its
+    current rows.
     """
     if SLICE in rows.columns:
         return rows
-    day = calendar_date(time).alias("_day")
-    cuts = F.least(F.ceil(F.col("count") / ROWS_PER_CUT), F.lit(MAX_CUTS_PER_DAY))
-    crowded = (
-        (rows if counted is None else counted)
-        .groupBy(day, entity)
-        .count()
-        .where(F.col("count") > CROWDED_ROWS)
-        .orderBy(F.desc("count"), "_day", entity)
-        .limit(MAX_CROWDED_DAYS)
-        .select("_day", entity, cuts.alias("_cuts"))
+    minute = {"_day": calendar_date(time), "_minute": F.hour(time) * 60 + F.minute(time)}
+    times = (rows if counted is None else counted).select(entity, time).withColumns(minute)
+    days = times.groupBy("_day", entity).count()
+    crowded = materialize(days.where(F.col("count") > CROWDED_ROWS))
+    so_far = F.sum("_rows").over(Window.partitionBy("_day", entity).orderBy("_minute"))
+    minutes = materialize(
+        times.join(crowded, ["_day", entity], "left_semi")
+        .groupBy(entity, *minute)
+        .agg(F.count("*").alias("_rows"), F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .withColumn("_before", so_far - F.col("_rows"))
     )
-    elapsed = (F.col(time) - midnight(time)).cast("bigint") / _SECONDS_PER_DAY
-    cut = F.when(F.isnull("_cuts"), 0).otherwise(F.floor(elapsed * F.col("_cuts")))
-    number = F.unix_date("_day").cast("bigint") * MAX_CUTS_PER_DAY + cut
-    marked = rows.select("*", day).join(F.broadcast(crowded), ["_day", entity], "left")
+
+    elapsed, length = (in_seconds(F.col(name) - F.col("_first")) for name in (time, "_last"))
+    rank = F.col("_before") + F.col("_rows") * F.coalesce(F.try_divide(elapsed, length), F.lit(0))
+    cut = F.coalesce(F.floor(rank / ROWS_PER_CUT), F.lit(0))
+    number = F.unix_date("_day").cast("bigint") * _SLICES_PER_DAY + cut
+    marked = rows.withColumns(minute).join(minutes, [entity, *minute], "left")
     return marked.select(*rows.columns, number.alias(SLICE))

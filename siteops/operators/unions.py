@@ -12,6 +12,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def stack_labelled(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """``stack``, with a leading column ``label`` that tells which frame each row came from."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from siteops.functions.columns import changed_columns
 from siteops.functions.dates import calendar_date, month_key
 from siteops.functions.measures import clamp_negative, nan_to_null, sum_if
-from siteops.operators.sequences import with_next
-from siteops.operators.slices import SLICE
 from siteops.operators.versions import latest_by_key, nans_to_null
 
 LOG_VALUES = ("log_date", "mine_id", "shift", "tons_extracted", "quality_grade")
@@ -19,24 +17,22 @@ MINE_ATTRIBUTES = ("mine_code", "mine_name", "site", "operational_status")
 # A month's books stay open for this many whole days after it ends.
 CLOSING_DAYS = 1
 
-_VERSIONS_PER_SLICE = 20_000
-
 
 def log_corrections(staged_logs: DataFrame) -> DataFrame:
     """Every version of a log that differs from the one just before it, and in which columns."""
     versions = _one_row_per_load(nans_to_null(staged_logs), "log_id")
-    sliced = versions.withColumn(SLICE, F.floor(F.col("load_version") / _VERSIONS_PER_SLICE))
-    linked = with_next(sliced, "log_id", "load_version", [*LOG_VALUES, "ingested_at"])
-    pairs = {name: (F.col(name), F.col(f"next_{name}")) for name in LOG_VALUES}
-    return linked.select(
+    by_load = Window.partitionBy("log_id").orderBy("load_version")
+    pairs = {name: (F.lag(name).over(by_load), F.col(name)) for name in LOG_VALUES}
+    old_tons, new_tons = pairs["tons_extracted"]
+    return versions.select(
         "log_id",
-        F.col("next_load_version").alias("load_version"),
-        F.col("load_version").alias("previous_version"),
+        "load_version",
+        F.lag("load_version").over(by_load).alias("previous_version"),
         changed_columns(pairs).alias("changed_columns"),
-        F.col("tons_extracted").alias("old_tons"),
-        F.col("next_tons_extracted").alias("new_tons"),
-        F.col("next_ingested_at").alias("ingested_at"),
-    ).where("load_version IS NOT NULL AND changed_columns != ''")
+        old_tons.alias("old_tons"),
+        new_tons.alias("new_tons"),
+        "ingested_at",
+    ).where("previous_version IS NOT NULL AND changed_columns != ''")
 
 
 def mine_periods(staged_mines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import statistics
 from datetime import timedelta
 from itertools import groupby, zip_longest
 from operator import itemgetter
+from time import process_time
 
 import pytest
 from hypothesis import given, settings
@@ -59,7 +60,6 @@ def either_slicing(request, monkeypatch):
     if request.param == "cut days":
         monkeypatch.setattr(slices, "CROWDED_ROWS", 4)
         monkeypatch.setattr(slices, "ROWS_PER_CUT", 3)
-        monkeypatch.setattr(slices, "MAX_CROWDED_DAYS", 40)
 
 
 def test_with_next_links_rows_across_slices(spark, events, either_slicing):
@@ -147,8 +147,8 @@ def test_median_is_exact_however_coarse_the_sketch(spark, groups, accuracy):
     assert_rows(medians, expected, tolerance=0)
 
 
-def test_oversized_groups_get_the_same_median_deviation_as_small_ones(spark, groups):
-    rows = with_median_deviation(grouped_frame(spark, groups), ["name"], "x", ["n"], 30)
+def test_median_deviations_are_exact_for_groups_of_any_size(spark, groups):
+    rows = with_median_deviation(grouped_frame(spark, groups), ["name"], "x", ["n"])
     expected = []
     for name, values in groups.items():
         median = statistics.median(values)
@@ -172,6 +172,23 @@ def test_block_outcomes_hold_for_every_beginning(beginning, steps):
     assert keeps * beginning + adds == total
 
 
+def test_a_block_of_small_steady_surplus_takes_linear_time():
+    outcomes, started = BlockOutcomes(), process_time()
+    for _ in range(50_000):
+        outcomes.add(LIMIT_UNITS // 50_000)
+    assert len(outcomes.pieces()) > 49_000
+    assert process_time() - started < 1
+
+
+def test_a_burst_is_cut_into_slices_of_equal_counts(spark):
+    time = "timestamp_ntz'2024-01-01 10:00:30' + id * INTERVAL 1 MILLISECOND AS time"
+    sliced = slices.with_slices(spark.range(250_000).selectExpr("'a' AS m", time), "m", "time")
+    extents = sliced.groupBy(slices.SLICE).agg(F.count("*"), F.min("time"), F.max("time")).collect()
+    assert max(extent[1] for extent in extents) < 1.1 * slices.ROWS_PER_CUT
+    edges = [edge for extent in sorted(extents) for edge in extent[2:]]
+    assert edges == sorted(edges)
+
+
 @pytest.mark.parametrize("block_rows", [1, 100, 10_000])
 def test_cusum_alarms_do_not_depend_on_the_blocks(spark, either_slicing, block_rows):
     rng = random.Random(3)

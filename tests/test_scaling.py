@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from siteops.analytics import queries as analytics
 from siteops.forecast import queries as forecast
+from siteops.functions.dates import in_months
 from siteops.models.folder import DataFolder
 from siteops.operators.joins import salted_join
 from siteops.operators.sequences import find_runs, with_next
-from siteops.operators.slices import MAX_CROWDED_DAYS
 from tests.support import configured
 
 ROWS = 60_000
@@ -53,11 +53,11 @@ def test_plans_that_branch_resolve_each_table_once(spark, small_dir, capsys, que
     assert plan.count("FileScan") == tables
 
 
-def test_slices_are_sized_from_the_key_columns_alone(spark, small_dir, capsys):
-    DataFolder(spark, small_dir).sliced_readings().explain()
-    plan = capsys.readouterr().out
-    assert "ReadSchema: struct<equipment_id:string,read_at:timestamp_ntz>" in plan
-    assert f"TakeOrderedAndProject(limit={MAX_CROWDED_DAYS}," in plan
+def test_each_run_of_touched_months_reaches_the_scan_as_a_range(spark, small_dir, capsys):
+    touched = in_months("read_at", {202205, 202312, 202401}, "timestamp_ntz")
+    plan = plan_of(DataFolder(spark, small_dir).table("equipment_sensors").where(touched), capsys)
+    bounds = re.findall(r"\(read_at,([-\d]+)T", plan.partition("PushedFilters")[2])
+    assert bounds == ["2022-05-01", "2022-06-01", "2023-12-01", "2024-02-01"]
 
 
 @pytest.mark.parametrize(
