@@ -26,13 +26,14 @@ MIN_SEGMENT_DAYS = 14
 MIN_SAVING = 0.02
 
 
-def mine_months(logs: DataFrame) -> DataFrame:
-    """Logs, tons and weighted quality per mine and month."""
+def mine_months(logs: DataFrame, *further: Column) -> DataFrame:
+    """Logs, tons, weighted quality and any ``further`` aggregates per mine and month."""
     tons = clamp_negative("tons_extracted")
     return logs.groupBy("mine_id", month_key("log_date").alias("month")).agg(
         F.count("*").alias("logs"),
         F.sum(tons).alias("tons"),
         weighted_mean("quality_grade", tons).alias("avg_quality_grade"),
+        *further,
     )
 
 
@@ -45,8 +46,9 @@ def production_rollup(logs: DataFrame, mines: DataFrame) -> DataFrame:
     grain = F.lit(["month", "mine", "site", "company"])[F.bit_count(F.grouping_id())]
     # A rollup of nothing has no rows. This one gives the company its row even without logs.
     no_logs = logs.sparkSession.range(1, numPartitions=1).toDF("logs")
+    graded_tons = F.sum(F.col("quality_grade") * clamp_negative("tons_extracted"))
     totals = (
-        stack([with_site(mine_months(logs), mines), no_logs])
+        stack([with_site(mine_months(logs, graded_tons.alias("graded_tons")), mines), no_logs])
         .withColumn("mine", F.col("mine_id"))
         .rollup(*map(F.col, levels))
         .agg(
@@ -54,7 +56,7 @@ def production_rollup(logs: DataFrame, mines: DataFrame) -> DataFrame:
             F.sum("logs").alias("logs"),
             F.count_distinct("mine").alias("mines"),
             F.sum("tons").alias("tons"),
-            weighted_mean("avg_quality_grade", "tons").alias("avg_quality_grade"),
+            F.try_divide(F.sum("graded_tons"), F.sum("tons")).alias("avg_quality_grade"),
         )
         .where("logs > 0 OR grain = 'company'")
     )

@@ -10,6 +10,7 @@ from siteops.analytics import fleet, fuel, production, queries
 from siteops.analytics.spec_sql import MINE_TONS
 from siteops.models.folder import DataFolder
 from siteops.models.spec_sql import CURRENT_READINGS
+from tests.odd_rows import EARLY
 from tests.support import assert_rows, day, frame, rows_of, to_pandas
 
 
@@ -117,3 +118,13 @@ def test_the_sample_is_uniform_weighted_and_repeatable(spark, small_dir, reading
     assert np.allclose(drawn_by_machine.weight.sum(), by_machine.size())
     places = drawn.place[drawn.weight > 1]
     assert (places <= 0.5).mean() == pytest.approx(0.5, abs=2 / np.sqrt(len(places)))
+
+
+def test_rolled_up_quality_counts_a_graded_log_without_tons(spark):
+    logs = [
+        (1, day("2024-01-05"), 1, "Day", -5.0, 4.0, *EARLY),
+        (2, day("2024-02-05"), 1, "Day", 100.0, None, *EARLY),
+    ]
+    given = frame(spark, logs, "production_logs"), frame(spark, [], "mines")
+    totals = production.production_rollup(*given).select("grain", "avg_quality_grade")
+    assert_rows(totals, [("month", None)] * 2 + [("mine", 0.0), ("site", 0.0), ("company", 0.0)])
