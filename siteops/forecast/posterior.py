@@ -5,6 +5,7 @@ Taylor and Letham, "Forecasting at Scale" (2018): a linear trend whose slope may
 seasons and linear regressors, with Laplace priors on the slope changes and normal ones elsewhere.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,11 @@ class Season(NamedTuple):
     min_span_days: int
 
 
+class Search(NamedTuple):
+    beta: np.ndarray
+    converged: bool
+
+
 SEASONS = (Season("weekly", 7.0, 3, 14), Season("yearly", 365.25, 10, 730))
 
 # The trend may bend at this many rows, evenly spaced over this share of the history.
@@ -40,7 +46,7 @@ MODEL_SCHEMA = f"""
     level double, slope double, bends array<struct<day: int, slope: double>>,
     {", ".join(f"{season.name}_terms array<double>" for season in SEASONS)},
     regressor_means array<double>, regressor_slopes array<double>,
-    peak double, noise double, low_error double, high_error double"""
+    peak double, noise double, low_error double, high_error double, converged boolean"""
 
 
 def fit_series(
@@ -67,7 +73,10 @@ def fit_series(
 
     for trend_scale in trend_scales:
         rate = np.where(block == "bends", 1 / trend_scale, 0.0)
-        beta = peak * most_probable(design, target / peak, precision, rate)
+        scaled, converged = most_probable(design, target / peak, precision, rate)
+        if not converged:
+            warnings.warn(f"a fit of {rows} days ran out of steps", RuntimeWarning)
+        beta = peak * scaled
         level, rise = beta[block == "line"]
         changes = zip(bend_days, beta[block == "bends"] / span)
         # Errors on new days exceed the residuals, by Akaike's final prediction error.
@@ -89,18 +98,18 @@ def fit_series(
             "noise": np.sqrt(np.mean(errors**2)),
             "low_error": min(low, 0.0),
             "high_error": max(high, 0.0),
+            "converged": converged,
         }
 
 
 def most_probable(
     design: np.ndarray, target: np.ndarray, precision: np.ndarray, rate: np.ndarray
-) -> np.ndarray:
+) -> Search:
     """Maximise the posterior over the coefficients and the size of the Gaussian noise.
 
     Each column has a normal prior of the given ``precision`` or a Laplace prior of the given
     ``rate``. Coefficients and noise are optimised in turn. The posterior can have two peaks, a
-    stiff trend with much noise and a supple one with little, so the search starts from both ends,
-    unless the series is so short that the supple one would merely interpolate it.
+    stiff trend with much noise and a supple one with little, so the search starts from both ends.
     """
     rows, columns = design.shape
     gram, moment = design.T @ design, design.T @ target
@@ -108,25 +117,25 @@ def most_probable(
     def variance_of(beta: np.ndarray) -> float:
         return max(np.mean((target - design @ beta) ** 2), _MIN_VARIANCE)
 
-    def climb(variance: float, beta: np.ndarray) -> np.ndarray:
+    def climb(variance: float, beta: np.ndarray) -> Search:
         for _ in range(_MAX_STEPS):
-            beta = _lasso(gram + np.diag(variance * precision), moment, variance * rate, beta)
+            penalised = gram + np.diag(variance * precision)
+            beta, solved = _lasso(penalised, moment, variance * rate, beta)
             previous, variance = variance, variance_of(beta)
             if abs(variance - previous) <= 1e-6 * variance:
-                break
-        return beta
+                return Search(beta, solved)
+        return Search(beta, False)
 
-    def cost(beta: np.ndarray) -> float:
+    def cost(search: Search) -> float:
+        beta = search.beta
         return rows * np.log(variance_of(beta)) / 2 + rate @ np.abs(beta) + precision @ beta**2 / 2
 
     stiff = climb(max(target.var(), _MIN_VARIANCE), np.zeros(columns))
-    if rows < 1.5 * columns:
-        return stiff
     unpenalised = np.linalg.solve(gram + np.diag(_MIN_VARIANCE * precision), moment)
-    return min(stiff, climb(variance_of(unpenalised), stiff), key=cost)
+    return min(stiff, climb(variance_of(unpenalised), stiff.beta), key=cost)
 
 
-def _lasso(gram: np.ndarray, moment: np.ndarray, rate: np.ndarray, beta: np.ndarray) -> np.ndarray:
+def _lasso(gram: np.ndarray, moment: np.ndarray, rate: np.ndarray, beta: np.ndarray) -> Search:
     """Minimise b'Gb / 2 - m'b + rate'|b| from ``beta``, by Osborne's active-set method.
 
     Neighbouring bends are nearly collinear, which would stall coordinate descent.
@@ -147,9 +156,9 @@ def _lasso(gram: np.ndarray, moment: np.ndarray, rate: np.ndarray, beta: np.ndar
         pull = np.where(active, 0, moment - gram @ beta)
         surplus = np.abs(pull) - rate * (1 + 1e-6)
         if surplus.max() <= 0:
-            break
+            return Search(beta, True)
         sign[surplus.argmax()] = np.sign(pull[surplus.argmax()])
-    return beta
+    return Search(beta, False)
 
 
 def _fourier(day: np.ndarray, season: Season) -> np.ndarray:

@@ -9,6 +9,7 @@ from siteops.forecast.additive import AdditiveModel
 from siteops.functions.dates import iso_date
 from siteops.operators.parallelism import spread_by
 from siteops.settings import FORECAST_DAYS
+from siteops.storage.scratch import cached
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
 
@@ -42,7 +43,9 @@ def publish_company_forecast(
 ) -> DataFrame:
     """Replace the stored company forecast. If this fails, the earlier one stays readable."""
     rows = company_forecast(daily_metrics, days).select("*", clock.ingested_at(), clock.version())
-    return warehouse.replace(tables.COMPANY_FORECAST, rows)
+    # An ordered write samples its input first, which would run the fit twice.
+    with cached(rows) as fitted:
+        return warehouse.replace(tables.COMPANY_FORECAST, fitted)
 
 
 def by_mine(series: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Tables go to ``warehouse_dir``, or to a new folder in the cluster's shared folde
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
 from siteops.forecast import evaluation, production, reconciliation, scenarios, weather_effects
 from siteops.forecast.additive import extend_calendar
@@ -19,11 +20,17 @@ DAILY_PRODUCTION = TableSpec("gold", "daily_production", ("date",))
 def forecasted_production_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = FIXED_CLOCK
 ) -> DataFrame:
-    """Publish the company's daily production, followed by a forecast of the next 365 days."""
+    """Publish the company's daily production, followed by a forecast of the next 365 days.
+
+    It reads the warehouse's daily metrics. Where there are none, it first publishes what it needs.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    days = DataFolder(spark, data_dir).daily_production()
-    history = days.select("date", "total_production_daily", "precipitation_sum")
-    published = warehouse.replace(DAILY_PRODUCTION, history)
+    if (metrics := warehouse.table(tables.DAILY_METRICS)).exists():
+        published = metrics.read()
+    else:
+        days = DataFolder(spark, data_dir).daily_production()
+        history = days.select("date", "total_production_daily", "precipitation_sum")
+        published = warehouse.replace(DAILY_PRODUCTION, history)
     forecast = production.publish_company_forecast(published, warehouse, clock)
     return forecast.drop("ingested_at", "version")
 
@@ -75,11 +82,14 @@ def weather_effect_by_mine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tons that each mine loses per millimetre of rain, discounting faulty tonnage."""
-    return weather_effects.robust_rain_effects(DataFolder(spark, data_dir).mine_series())
+    lines = weather_effects.robust_rain_effects(DataFolder(spark, data_dir).mine_series())
+    return lines.drop("converged")
 
 
-def forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_reconciliation(
+    spark: SparkSession, data_dir: str, clock: Clock = FIXED_CLOCK
+) -> DataFrame:
     """90-day forecasts of mines, sites and the company, adjusted so that they add up."""
-    data = DataFolder(spark, data_dir)
-    separate = reconciliation.separate_forecasts(data.mine_series(), data.weather_days())
+    data, today = DataFolder(spark, data_dir), clock.utc.date()
+    separate = reconciliation.separate_forecasts(data.mine_series(), data.weather_days(), today)
     return reconciliation.reconcile(separate)

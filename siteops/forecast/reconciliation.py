@@ -6,6 +6,8 @@ forecast gives way more than a certain one. On a tree that takes no matrix, only
 up the levels and one pass of adjustments down.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from siteops.storage.scratch import materialize
 
 RECONCILED_DAYS = 90
 
-# A mine that has logged nothing for this long has stopped producing, and gets no forecast.
+# A mine that has logged nothing for this long is marked as dormant, and expected to stay so.
 DORMANT_DAYS = 30
 
 _MODEL = AdditiveModel(("grain", "site", "mine_id"), "tons", ("rain",))
@@ -29,22 +31,24 @@ _VARIANCE = """
 
 
 def separate_forecasts(
-    series: DataFrame, weather_days: DataFrame, days: int = RECONCILED_DAYS
+    series: DataFrame, weather_days: DataFrame, today: date, days: int = RECONCILED_DAYS
 ) -> DataFrame:
-    """Forecast every producing mine, every site and the company over the same days.
+    """Forecast every fitted mine, every site and the company over the days after ``today``.
 
     The result has ``grain``, ``site``, ``mine_id``, ``date``, ``base_tons`` and its ``variance``.
     Unknown mines share the null site. Missing rain is taken as the series' mean, so that a mine
-    without weather is still part of its totals.
+    without weather is still part of its totals. A dormant series is forecast as 0 tons, with no
+    variance. Logs dated after ``today`` count for their mine, but make no day of a total.
     """
     mines = series.select(F.lit("mine").alias("grain"), "site", "mine_id", "date", "tons", "rain")
     mines = materialize(mines)
-    sites = mines.groupBy("site", "date").agg(
+    past = mines.where(F.col("date") <= today)
+    sites = past.groupBy("site", "date").agg(
         F.lit("site").alias("grain"), F.sum("tons").alias("tons"), F.max("rain").alias("rain")
     )
     home_rain = weather_days.select("date", F.col("precipitation_sum").alias("rain"))
     company = (
-        mines.groupBy("date")
+        past.groupBy("date")
         .agg(F.lit("company").alias("grain"), F.sum("tons").alias("tons"))
         .join(home_rain, "date", "left")
     )
@@ -53,10 +57,14 @@ def separate_forecasts(
     history = history.withColumn("rain", F.coalesce("rain", mean_rain, F.lit(0.0)))
 
     models = materialize(_MODEL.fit(history))
-    today = models.agg(F.max("last_date")).scalar()
-    producing = models.where(F.datediff(today, "last_date") <= DORMANT_DAYS)
-    return _MODEL.forecast(producing.withColumn("last_date", today), days).selectExpr(
-        *_MODEL.keys, "date", "predicted AS base_tons", f"{_VARIANCE} AS variance"
+    # Silence is measured up to the last logged day, so that a late load makes no mine dormant.
+    dormant = F.datediff(past.agg(F.max("date")).scalar(), "last_date") > DORMANT_DAYS
+    marked = models.withColumn("dormant", dormant).withColumn("last_date", F.lit(today))
+    return _MODEL.forecast(marked, days).selectExpr(
+        *_MODEL.keys,
+        "date",
+        "IF(dormant, 0D, predicted) AS base_tons",
+        f"IF(dormant, 0D, {_VARIANCE}) AS variance",
     )
 
 
@@ -64,7 +72,7 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     """Add ``reconciled_tons`` to ``separate_forecasts``, so that each level sums to the next.
 
     Totals exist wherever there are mines below them, with a null ``base_tons`` if they had no
-    forecast of their own.
+    forecast of their own. ``is_dormant`` marks dormant mines, and totals of nothing but these.
     """
     # Wrapped in a struct, the null site joins like any other.
     nodes = forecasts.withColumn("branch", F.struct("site")).drop("site")
@@ -81,7 +89,9 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     mines = _share_out(sites, mines, ["branch", "date"])
 
     levels = stack_labelled("grain", {"mine": mines, "site": sites, "company": company})
-    return levels.select("grain", "branch.site", "mine_id", "date", "base_tons", "reconciled_tons")
+    tons = "base_tons", "reconciled_tons"
+    dormant = "variance = 0 AS is_dormant"
+    return levels.selectExpr("grain", "branch.site", "mine_id", "date", *tons, dormant)
 
 
 def _pool(children: DataFrame, parents: DataFrame, on: list[str]) -> DataFrame:
@@ -89,7 +99,7 @@ def _pool(children: DataFrame, parents: DataFrame, on: list[str]) -> DataFrame:
     sums = children.groupBy(on).agg(
         F.sum("estimate").alias("child_tons"), F.sum("variance").alias("child_variance")
     )
-    own_weight = "coalesce(child_variance / (child_variance + variance), 0D) AS own_weight"
+    own_weight = "IF(variance > 0, child_variance / (child_variance + variance), 0D) AS own_weight"
     return (
         sums.join(parents, on, "left")
         .selectExpr(*sums.columns, "base_tons", own_weight)
@@ -104,6 +114,7 @@ def _pool(children: DataFrame, parents: DataFrame, on: list[str]) -> DataFrame:
 
 def _share_out(parents: DataFrame, children: DataFrame, on: list[str]) -> DataFrame:
     """Divide what separates a parent from its children's sum among them, by their variance."""
-    gaps = parents.selectExpr(*on, "(reconciled_tons - child_tons) / child_variance AS gap")
+    gap = "coalesce(try_divide(reconciled_tons - child_tons, child_variance), 0D) AS gap"
+    gaps = parents.selectExpr(*on, gap)
     adjusted = F.expr("estimate + gap * variance")
     return children.join(gaps, on).withColumn("reconciled_tons", adjusted).drop("gap")

@@ -1,5 +1,6 @@
 """Per-mine regressions of daily tons on the weather."""
 
+import warnings
 from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
 
@@ -7,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteops.functions.measures import is_finite
+from siteops.functions.measures import is_finite, varies
 from siteops.operators.daily import solve_per_series
 from siteops.operators.parallelism import spread_by
 
@@ -60,12 +61,15 @@ def _products_within_weekdays(series: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("days"),
             F.sum("rain").alias("total_rain"),
+            *(varies(name).alias(f"{name}_varies") for name in ("rain", "temperature")),
             *(F.expr(f"{total}(tons) AS {total}_tons") for total in ("min", "max", "avg")),
             *(F.expr(f"covar_pop({a}, {b}) * count(*) AS {a}_{b}") for a, b in pairs(_VARIABLES)),
         )
     )
     mine = Window.partitionBy("mine_id")
     mean_tons = F.sum(F.expr("avg_tons * days")).over(mine) / F.sum("days").over(mine)
+    # The merged covariance of a constant is rounding noise, not 0, so it can't decide this.
+    weather_varies = F.bool_or("rain_varies") & F.bool_or("temperature_varies")
     return (
         weekdays.withColumn("mean_tons", mean_tons)
         .groupBy("mine_id")
@@ -73,7 +77,7 @@ def _products_within_weekdays(series: DataFrame) -> DataFrame:
             F.sum("days").alias("days"),
             F.count("*").alias("weekdays"),
             F.sum("total_rain").alias("total_rain"),
-            F.expr("min(min_tons) < max(max_tons) AS solvable"),
+            (F.expr("min(min_tons) < max(max_tons)") & weather_varies).alias("solvable"),
             F.expr("sum(tons_tons + days * pow(avg_tons - mean_tons, 2)) AS total_squares"),
             *(F.expr(f"sum({a}_{a}) AS {a}_squares") for a in _VARIABLES),
             *(F.expr(f"sum({a}_{b}) AS {a}_{b}") for a, b in pairs(_VARIABLES)),
@@ -95,7 +99,8 @@ def robust_rain_effects(series: DataFrame) -> DataFrame:
     """Each mine's dry-day tons and tons per millimetre, fitted under Huber's loss.
 
     Residuals beyond ``threshold``, twice the median absolute deviation of the mine's tons, count
-    only linearly, so that zeroed and tenfold days don't tilt the line.
+    only linearly, so that zeroed and tenfold days don't tilt the line. A fit that runs out of
+    steps gives a warning, and isn't marked as ``converged``.
     """
     mine = Window.partitionBy("mine_id")
     usable = series.where(is_finite("tons") & is_finite("rain"))
@@ -112,7 +117,8 @@ def robust_rain_effects(series: DataFrame) -> DataFrame:
         .where(f"days >= {MIN_DAYS} AND threshold > 0 AND rain_varies")
     )
     keys, inputs = ["mine_id", "days", "threshold"], ["rain", "tons", "threshold"]
-    return solve_per_series(rows, keys, inputs, _huber_line, "dry_tons double, tons_per_mm double")
+    line = "dry_tons double, tons_per_mm double, converged boolean"
+    return solve_per_series(rows, keys, inputs, _huber_line, line)
 
 
 def _huber_line(rain: np.ndarray, tons: np.ndarray, threshold: np.ndarray) -> Iterator[dict]:
@@ -124,6 +130,9 @@ def _huber_line(rain: np.ndarray, tons: np.ndarray, threshold: np.ndarray) -> It
         lever = weight * (rain - mean_rain)
         slope = lever @ (tons - mean_tons) / (lever @ (rain - mean_rain))
         previous, fitted = fitted, mean_tons + slope * (rain - mean_rain)
-        if np.abs(fitted - previous).max() <= 1e-13 * (threshold[0] + np.abs(fitted).max()):
+        converged = np.abs(fitted - previous).max() <= 1e-13 * (threshold[0] + np.abs(fitted).max())
+        if converged:
             break
-    yield {"dry_tons": mean_tons - slope * mean_rain, "tons_per_mm": slope}
+    else:
+        warnings.warn(f"a robust line over {len(tons)} days ran out of steps", RuntimeWarning)
+    yield {"dry_tons": mean_tons - slope * mean_rain, "tons_per_mm": slope, "converged": converged}

@@ -18,6 +18,7 @@ def mine_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "aggregate(bends, slope, (total, bend) -> total + bend.slope) AS tons_per_day",
         "regressor_slopes[0] AS tons_per_mm",
         "noise",
+        "converged",
     )
 
 

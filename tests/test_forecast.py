@@ -5,13 +5,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from siteops import tables
 from siteops.forecast import production, queries, reconciliation, weather_effects
 from siteops.forecast.additive import AdditiveModel
 from siteops.forecast.scenarios import rain_scenarios
 from siteops.models.spec_sql import DAILY_PRODUCTION_METRICS, MINE_DAILY_SERIES
 from siteops.recipes import forecasting
 from tests import plain_forecast
-from tests.support import assert_rows, day, frame, rows_of, to_pandas
+from tests.support import assert_rows, configured, day, frame, rows_of, to_pandas
 
 SERIES = "mine_id bigint, date date, tons double, rain double, temperature double"
 START = day("2021-01-01")
@@ -124,6 +125,14 @@ def test_the_company_forecast_continues_the_published_history(spark, small_dir,
     assert ahead.precipitation_sum_effect.to_numpy() == pytest.approx(effect, rel=0.01)
 
 
+def test_the_company_forecast_reads_the_published_metrics(spark, warehouse):
+    days = [(START + timedelta(n), 10.0 + n, 0.0) for n in range(3)]
+    columns = "date date, total_production_daily double, precipitation_sum double"
+    warehouse.replace(tables.DAILY_METRICS, frame(spark, days, columns))
+    result = queries.forecasted_production_metrics(spark, "unused", warehouse.folder)
+    assert result.count() == 3 + 365
+
+
 def test_the_single_steps_agree_with_the_whole_forecast(spark, small_dir):
     future = queries.mine_production_forecast(spark, small_dir)
     predicted = rows_of(future.select("mine_id", "date", "predicted_tons"))
@@ -136,6 +145,7 @@ def test_the_single_steps_agree_with_the_whole_forecast(spark, small_dir):
     assert np.allclose(models.tons_per_day, (trends.last() - trends.first()) / 364)
     effects = to_pandas(forecasting.daily_rain_effects(spark, small_dir)).groupby("mine_id")
     assert list(effects.size()) == list(models.fitted_days)
+    assert models.converged.all()
     assert np.allclose(effects.rain_effect.mean(), 0, atol=1e-6)
 
 
@@ -207,7 +217,8 @@ def test_weather_effects_are_those_of_a_regression_with_weekday_dummies(spark, m
     assert_rows(queries.weather_effect_by_mine(spark, medium_dir), expected)
 
 
-def test_effects_that_cannot_be_told_apart_are_not_estimated(spark):
+@pytest.mark.parametrize("partitions", [1, 4, 8])
+def test_effects_that_cannot_be_told_apart_are_not_estimated(spark, partitions):
     a, b, c = np.random.default_rng(6).random((3, 70))
     days, constant = np.arange(70.0), np.full(70, 0.1)
     series = series_of(
@@ -217,14 +228,16 @@ def test_effects_that_cannot_be_told_apart_are_not_estimated(spark):
         m3=zip(a, b, 20 - 0.1 * b + 0.01 * days),
         m4=zip(a, b, days % 7 / 10),
         m5=zip(constant, b, c),
-        m6=zip(a[:59], b, c),
-    )
-    unestimated = [(mine_id, 70, *[None] * 5) for mine_id in range(1, 6)]
-    assert_rows(weather_effects.weather_effects(series), unestimated)
+        m6=zip(a, b, constant + 27.2),
+        m7=zip(a[:59], b, c),
+    ).repartition(partitions)
+    unestimated = [(mine_id, 70, *[None] * 5) for mine_id in range(1, 7)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_rows(weather_effects.weather_effects(series), unestimated)
     scenarios = to_pandas(rain_scenarios(series.where("mine_id < 3")))
     assert (scenarios.groupby(["mine_id", "month"]).predicted_tons.nunique() == 1).all()
     robust = weather_effects.robust_rain_effects(series)
-    assert_rows(robust.select("mine_id"), [(2,), (3,), (4,)])
+    assert_rows(robust.select("mine_id", "converged"), [(n, True) for n in (2, 3, 4, 6)])
 
 
 def test_robust_lines_minimise_the_huber_loss(spark, medium_dir, usable):
@@ -252,11 +265,11 @@ def test_reconciling_is_weighted_least_squares_over_the_tree(spark):
     rows, covers = [node for node, _ in nodes], np.array([cover for _, cover in nodes])
     base, spread = np.array([row[4] for row in rows]), np.sqrt([row[5] for row in rows])
     best = np.linalg.lstsq(covers / spread[:, None], base / spread)[0]
-    expected = [(*row[:5], tons) for row, tons in zip(rows, covers @ best)]
+    expected = [(*row[:5], tons, False) for row, tons in zip(rows, covers @ best)]
 
     columns = "grain string, site string, mine_id bigint, date date"
     forecasts = frame(spark, rows, f"{columns}, base_tons double, variance double")
-    site_b = ("site", "b", None, START, None, best[2])
+    site_b = ("site", "b", None, START, None, best[2], False)
     assert_rows(reconciliation.reconcile(forecasts), [*expected, site_b])
 
 
@@ -268,4 +281,18 @@ def test_reconciled_forecasts_add_up_and_stay_near_recent_output(spark, medium_d
         pd.testing.assert_series_equal(*(group.reconciled_tons.sum() for group in groups))
     recent = pd.concat(mines.values()).groupby("date").tons.sum().tail(90).mean()
     assert len(levels["company"]) == 90
+    assert set(levels["mine"].mine_id) == {m for m, days in mines.items() if days.tons.count() > 1}
     assert levels["company"].reconciled_tons.mean() == pytest.approx(recent, rel=0.25)
+
+
+def test_dormant_mines_are_marked_and_a_future_log_drops_none(spark):
+    steady = [(100.0 + n % 2, 0.0, None) for n in range(100)]
+    mistyped = frame(spark, [(3, START + timedelta(500), 100.0, 0.0, None)], SERIES)
+    series = series_of(spark, m1=steady, m2=steady[:20], m3=steady).union(mistyped)
+    weather = frame(spark, [], "date date, precipitation_sum double")
+    today, sited = START + timedelta(105), series.selectExpr("*", "'a' AS site")
+    separate = reconciliation.separate_forecasts(sited, weather, today, days=1)
+    found = reconciliation.reconcile(separate).where("grain != 'site'")
+    expected = [(1, False, 100.5), (2, True, 0.0), (3, False, 100.5), (None, False, 201.0)]
+    assert_rows(found.select("mine_id", "is_dormant", "reconciled_tons"), expected, tolerance=0.03)
+    assert_rows(found.select("date").distinct(), [(today + timedelta(1),)])
