@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from siteops import tables
 from siteops.clock import Clock
 from siteops.forecast.production import publish_company_forecast
+from siteops.ingest import operational
+from siteops.ingest.replicas import load_replicas
+from siteops.ingest.sensors import replay_quarantine
 from siteops.ingest.staging import adopt_history
 from siteops.ingest.weather import RequestsFailed, fetch_weather, load_responses
-from siteops.plans.build import Refresh, build_layers, open_warehouse, summarize_layers
+from siteops.plans.build import Refresh, build_layers, summarize_layers
 from siteops.plans.dashboard import refresh_dashboard
+from siteops.plans.deletions import apply_deletions
 from siteops.plans.nightly import Sources, check_warehouse, run_nightly
 from siteops.quality.checks import ChecksFailed
 from siteops.session import build_session
@@ -76,7 +80,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     if args.command == "nightly" and not _has_all_sources(args):
-        parser.error("nightly needs --data, or all of --jdbc-url, --sensor-dir and --weather-url")
+        parser.error("nightly needs --data, or --jdbc-url, --weather-url and a sensor source")
+    if args.command in ("deletions", "replicate") and not (args.data or args.jdbc_url):
+        parser.error(f"{args.command} needs --data or --jdbc-url")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("siteops").setLevel(logging.INFO)
@@ -105,7 +111,9 @@ def _adopt(spark: SparkSession, args: Arguments) -> DataFrame:
 def _nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the three sources, build every layer, check it and forecast."""
     warehouse = Warehouse(spark, args.warehouse)
-    if args.sensor_dir:
+    if args.sensor_file:
+        files = args.sensor_file
+    elif args.sensor_dir:
         files = read_deliveries(spark, args.sensor_dir)
     else:
         files = read_table(spark, args.data, "sensor_files")
@@ -127,6 +135,29 @@ def _weather(spark: SparkSession, args: Arguments) -> DataFrame:
     return load_responses(responses, warehouse, args.clock, strict=args.strict)
 
 
+def _replicate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load a snapshot of every table that the operational database describes."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.jdbc_url:
+        database = _database(spark, args)
+        operational.load_described_snapshots(database, database.describe(), warehouse, args.clock)
+    else:
+        extract = (read_table(spark, args.data, name) for name in ("source_columns", "source_rows"))
+        load_replicas(*extract, warehouse, args.clock)
+    return spark.createDataFrame(warehouse.view_names("bronze"), "string").toDF("bronze_view")
+
+
+def _deletions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Withdraw the logs that the operational database has deleted."""
+    source_logs = operational.LOGS.read(_database(spark, args))
+    return apply_deletions(source_logs, Warehouse(spark, args.warehouse), args.clock)
+
+
+def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Retry the quarantined sensor lines with the known repairs."""
+    return replay_quarantine(Warehouse(spark, args.warehouse), args.clock)
+
+
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build bronze, silver and gold from staging."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -154,8 +185,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Query the warehouse. Tables are named by layer and name, as in silver_daily_weather."""
-    open_warehouse(spark, args.warehouse)
-    return spark.sql(args.statement)
+    return Warehouse(spark, args.warehouse).sql(args.statement)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -164,7 +194,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _has_all_sources(args: Arguments) -> bool:
-    return bool(args.data or (args.jdbc_url and args.sensor_dir and args.weather_url))
+    sensors = args.sensor_dir or args.sensor_file
+    return bool(args.data or (args.jdbc_url and sensors and args.weather_url))
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
@@ -198,8 +229,11 @@ def _parser() -> argparse.ArgumentParser:
             "type": Refresh,
             "choices": list(Refresh),
             "default": Refresh.UPSERT,
-            "help": "full also clears stale keys; incremental does too, from new loads alone",
+            "help": "incremental also clears keys that new loads empty; full totals all anew",
         },
+        "data": {"help": "folder of recorded deliveries, for each source that isn't given live"},
+        "jdbc-url": {"help": f"the operational database; its password is ${PASSWORD_VARIABLE}"},
+        "jdbc-user": {},
     }
     url_help = "address template with {start_date}, {end_date} and other request columns"
 
@@ -214,10 +248,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", **shared[option])
         return sub.add_argument
 
-    add = command(_nightly, "warehouse", "clock", "strict", "refresh")
-    add("--data", help="folder of recorded deliveries, for each source that isn't given live")
-    add("--jdbc-url", help=f"the operational database; its password is ${PASSWORD_VARIABLE}")
-    add("--jdbc-user")
+    database = "data", "jdbc-url", "jdbc-user"
+    add = command(_nightly, "warehouse", "clock", "strict", "refresh", *database)
+    add("--sensor-file", help="one sensor CSV file of any size")
     add("--sensor-dir", help="folder of delivered sensor CSV files")
     add("--weather-url", help=url_help)
     add("--start-date", type=date.fromisoformat, help="first day of weather (default: today)")
@@ -241,6 +274,9 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=available_queries(), metavar="name", help="see the list command")
     add("--data", required=True, help="folder of tables, or a warehouse")
 
+    command(_replicate, "warehouse", "clock", *database)
+    command(_deletions, "warehouse", "clock", *database)
+    command(_recover, "warehouse", "clock")
     command(_build, "warehouse", "clock", "refresh")
     command(_check, "warehouse", "strict")
     command(_dashboard, "warehouse")

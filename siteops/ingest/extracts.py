@@ -3,58 +3,25 @@
 ``descriptions`` have the shape of ``source_columns`` and ``rows`` that of ``source_rows``.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteops.clock import Clock
 from siteops.concurrency import run_together
-from siteops.functions.columns import quoted
+from siteops.ingest.descriptions import DescribedTable, for_each_table, table_keys
 from siteops.operators.joins import salted_join
-from siteops.operators.versions import latest_by_key
-from siteops.sources.types import convert_cell, warehouse_type
+from siteops.sources.types import cell_fits, warehouse_type_of
+from siteops.storage.scratch import materialize
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
 
 STAGED_EXTRACTS = TableSpec("staging", "source_rows")
 TABLE_KEYS = TableSpec("staging", "table_keys", ("source_table",))
-SORTED_EXTRACTS = TableSpec("landing", "source_rows", ("source_table", "row_id"))
 TYPED_LAYER = "typed"
 
-# Descriptions become schemas, which have to be known before a job is planned.
-MAX_DESCRIBED_COLUMNS = 100_000
-
-# The ways to find a table's key, from the most to the least trusted, and the columns each takes.
-_KEY_RULES = {
-    "primary": "key_mark = 'PRI'",
-    "id": "field_name IN ('id', 'Id', 'iD', 'ID')",
-    "not_null": "is_nullable = 'NO'",
-}
-
-
-def table_keys(descriptions: DataFrame) -> DataFrame:
-    """Per described table: the first ``key_rule`` that applies, and the columns that it gives."""
-    candidates = descriptions.groupBy("source_table").agg(
-        *(
-            F.expr(
-                f"sort_array(collect_set(struct(column_no, field_name)) FILTER (WHERE {condition}))"
-            ).alias(rule)
-            for rule, condition in _KEY_RULES.items()
-        )
-    )
-    applies = {rule: F.size(rule) > 0 for rule in _KEY_RULES}
-    key_rule = F.coalesce(*(F.when(found, rule) for rule, found in applies.items()), F.lit("none"))
-    key = F.coalesce(*(F.when(found, F.col(rule)) for rule, found in applies.items()))
-    return candidates.select(
-        "source_table",
-        key_rule.alias("key_rule"),
-        key["column_no"].alias("key_positions"),
-        key["field_name"].alias("key_columns"),
-    )
-
 
 def record_keys(descriptions: DataFrame, warehouse: Warehouse) -> None:
     """Store the key of each described table, by which its current rows are then found."""
@@ -95,86 +62,44 @@ def current_extract_rows(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def current_snapshot_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    """The current rows of any table that ``load_snapshots`` has staged, by its recorded key.
+def split_by_table(rows: DataFrame) -> Callable[[str], DataFrame]:
+    """Deal the rows into a folder per table, without a shuffle, so that each job reads its own."""
+    dealt = materialize(rows.withColumn("folder", F.xxhash64("source_table")), "folder")
 
-    A table without a key keeps all its rows.
-    """
-    staged = warehouse.read("staging", name)
-    recorded = warehouse.table(TABLE_KEYS).read().where(F.col("source_table") == name).first()
-    if recorded is None or not recorded.key_columns:
-        return staged
-    return latest_by_key(staged, recorded.key_columns, ["load_version"], break_ties=True)
+    def rows_of(name: str) -> DataFrame:
+        in_its_folder = F.col("folder") == F.xxhash64(F.lit(name))
+        return dealt.where(in_its_folder & (F.col("source_table") == name))
 
+    return rows_of
 
-@dataclass(frozen=True)
-class _Field:
-    column_no: int
-    name: str
-    stored_name: str
-    data_type: str
 
+def write_typed_tables(descriptions: DataFrame, rows: DataFrame, warehouse: Warehouse) -> None:
+    """Write each described table in warehouse types; cells that don't fit become null."""
+    rows_of = split_by_table(rows)
 
-def write_typed_tables(descriptions: DataFrame, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write each described table in warehouse types; cells that don't fit become null.
+    def write(table: DescribedTable) -> None:
+        typed = rows_of(table.name).select(table.typed_cells())
+        warehouse.table(TableSpec(TYPED_LAYER, table.name)).replace(typed)
 
-    Returns one row per described column with its type and its numbers of filled and failed cells.
-    The rows are first stored in order of table, so that each table's job skips the others' data.
-    """
-    fields = _fields_by_table(descriptions)
-    extracts = warehouse.replace(SORTED_EXTRACTS, rows)
-
-    def write(name: str) -> DataFrame:
-        columns = [
-            convert_cell(F.get("cells", f.column_no - 1), f.data_type).alias(f.stored_name)
-            for f in fields[name]
-        ]
-        typed = extracts.where(F.col("source_table") == name).select(columns)
-        written = warehouse.replace(TableSpec(TYPED_LAYER, name), typed)
-        return _count_values(written, name, fields[name])
-
-    no_columns = descriptions.limit(0).selectExpr(
-        "source_table", "column_no", "field_name", "'' AS warehouse_type", "0L AS converted_cells"
+    for_each_table(descriptions, write)
+
+
+def conversion_report(descriptions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per described column: its type, and its filled and failed cells, in one pass for all."""
+    column = ["source_table", "column_no"]
+    typed = descriptions.select(
+        *column, "field_name", warehouse_type_of("field_type").alias("warehouse_type")
     )
-    counts = run_together(warehouse.spark, [partial(write, name) for name in fields])
-    filled = (
-        extracts.select("source_table", F.posexplode("cells").alias("index", "cell"))
-        .groupBy("source_table", (F.col("index") + 1).alias("column_no"))
-        .agg(F.count("cell").alias("filled_cells"))
+    layouts = typed.groupBy("source_table").agg(
+        F.collect_list(F.struct("column_no", "warehouse_type")).alias("fields")
     )
-    return (
-        reduce(DataFrame.union, counts, no_columns)
-        .join(filled, ["source_table", "column_no"], "left")
-        .fillna({"filled_cells": 0})
-        .withColumn("failed_cells", F.expr("filled_cells - converted_cells"))
-        .drop("converted_cells")
+    cell = F.col("cell")
+    failed = cell.isNotNull() & ~cell_fits(cell, F.col("warehouse_type"))
+    counts = (
+        salted_join(rows, materialize(layouts), ["source_table"], ["row_id"])
+        .select("source_table", "cells", F.inline("fields"))
+        .withColumn("cell", F.get("cells", F.col("column_no") - 1))
+        .groupBy(column)
+        .agg(F.count(cell).alias("filled_cells"), F.count_if(failed).alias("failed_cells"))
     )
-
-
-def _fields_by_table(descriptions: DataFrame) -> dict[str, list[_Field]]:
-    described = descriptions.limit(MAX_DESCRIBED_COLUMNS + 1).collect()
-    if len(described) > MAX_DESCRIBED_COLUMNS:
-        raise ValueError(f"more than {MAX_DESCRIBED_COLUMNS} columns are described for one load")
-    fields = defaultdict(list)
-    for row in sorted(described, key=lambda row: row.column_no):
-        # Spark can't store two columns whose names differ only in case.
-        taken = {earlier.stored_name.lower() for earlier in fields[row.source_table]}
-        stored_name = row.field_name
-        while not stored_name or stored_name.lower() in taken:
-            stored_name += f"_{row.column_no}"
-        data_type = warehouse_type(row.field_type)
-        fields[row.source_table].append(
-            _Field(row.column_no, row.field_name, stored_name, data_type)
-        )
-    return fields
-
-
-def _count_values(typed: DataFrame, name: str, fields: list[_Field]) -> DataFrame:
-    """Per field of a typed table: table, position, name, type and number of non-null values."""
-    counts = [
-        F.struct(
-            *map(F.lit, (name, f.column_no, f.name, f.data_type)), F.count(quoted(f.stored_name))
-        )
-        for f in fields
-    ]
-    return typed.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
+    return typed.join(counts, column, "left").fillna(0, ["filled_cells", "failed_cells"])

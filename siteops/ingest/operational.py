@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 
 from siteops.clock import Clock
 from siteops.concurrency import run_together
+from siteops.ingest.descriptions import DescribedTable, for_each_table
 from siteops.ingest.staging import append_batch
+from siteops.models import bronze
 from siteops.sources.database import Database
-from siteops.sources.types import to_warehouse_types
+from siteops.sources.types import WHOLE_TYPES, to_warehouse_types
 from siteops.storage.table import TableSpec
+from siteops.storage.views import CurrentRows
 from siteops.storage.warehouse import Warehouse
 
 
@@ -20,13 +23,29 @@ class SourceTable:
     """A table to load. Its column names are staged in lower case.
 
     ``renames`` maps them to the warehouse's where these differ, and ``ids`` are widened to 64 bits,
-    so that staging outlives the day on which the source has to do the same.
+    so that staging outlives the day on which the source has to do the same. ``key`` names staged
+    columns; a table without one shows its last snapshot.
     """
 
     name: str
     split_on: str | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
     ids: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+
+    @classmethod
+    def described(cls, table: DescribedTable) -> "SourceTable":
+        """A table under the key that its description gives, divided by a whole number in that."""
+        key = [column for column in table.fields if column.is_key]
+        split_on = next((column.name for column in key if column.data_type in WHOLE_TYPES), None)
+        return cls(table.name, split_on, key=tuple(column.name.lower() for column in key))
+
+    def load(self, database: Database, warehouse: Warehouse, clock: Clock) -> None:
+        """Append the table to staging, and publish its current rows in bronze."""
+        spec = TableSpec("staging", self.name)
+        append_batch(warehouse.table(spec), self.read(database), clock)
+        view = bronze.VIEWS.get(self.name) or CurrentRows(spec.address, self.key, break_ties=True)
+        warehouse.publish_view("bronze", self.name, view)
 
     def read(self, database: Database) -> DataFrame:
         rows = to_warehouse_types(database.table(self.name, self.split_on))
@@ -34,10 +53,9 @@ class SourceTable:
         return named.withColumns({name: named[name].cast("bigint") for name in self.ids})
 
 
-OPERATIONAL_TABLES = (
-    SourceTable("mines", "mine_id", {"location": "site"}, ids=("mine_id",)),
-    SourceTable("production_logs", "log_id", {"date": "log_date"}, ids=("log_id", "mine_id")),
-)
+MINES = SourceTable("mines", "mine_id", {"location": "site"}, ids=("mine_id",))
+LOGS = SourceTable("production_logs", "log_id", {"date": "log_date"}, ids=("log_id", "mine_id"))
+OPERATIONAL_TABLES = (MINES, LOGS)
 
 
 def load_snapshots(
@@ -51,9 +69,17 @@ def load_snapshots(
     A row that was deleted at the source keeps its last staged values. A table whose columns have
     changed since its first load is refused.
     """
+    loads = [partial(source.load, database, warehouse, clock) for source in sources]
+    run_together(warehouse.spark, loads)
+
+
+def load_described_snapshots(
+    database: Database, descriptions: DataFrame, warehouse: Warehouse, clock: Clock
+) -> None:
+    """``load_snapshots`` for every described table, under the key that is found for it."""
+    known = {source.name: source for source in OPERATIONAL_TABLES}
 
-    def load(source: SourceTable) -> None:
-        staging = warehouse.table(TableSpec("staging", source.name))
-        append_batch(staging, source.read(database), clock)
+    def load(table: DescribedTable) -> None:
+        known.get(table.name, SourceTable.described(table)).load(database, warehouse, clock)
 
-    run_together(warehouse.spark, [partial(load, source) for source in sources])
+    for_each_table(descriptions, load)

@@ -3,13 +3,16 @@
 Tables go to ``warehouse_dir``, or to a new folder in the cluster's shared folder.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
-from siteops.ingest import extracts, weather
+from siteops.ingest import extracts, replicas, weather
 from siteops.ingest.operational import load_snapshots
-from siteops.ingest.sensors import load_sensor_files
+from siteops.ingest.sensors import load_sensor_files, replay_quarantine
 from siteops.ingest.staging import adopt_history
 from siteops.models import bronze
 from siteops.models.folder import DataFolder
@@ -20,6 +23,7 @@ from siteops.sources.parquet import exported_database, read_table
 from siteops.sources.sensor_csv import audit_sensor_files
 from siteops.sources.types import to_warehouse_types
 from siteops.sources.weather_service import REQUEST_KEY, RecordedWeatherService
+from siteops.storage.scratch import materialize
 from siteops.storage.warehouse import Warehouse
 
 LOGS_BY_MINE_STATUS = """
@@ -37,6 +41,22 @@ def load_sensor_csv(
     return load_sensor_files(files, Warehouse(spark, warehouse_dir), clock).drop("load_version")
 
 
+def replay_sensor_quarantine(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = FIXED_CLOCK
+) -> DataFrame:
+    """Load the sensor files, then recover what the known repairs can from their quarantine.
+
+    ``is_current`` tells whether a recovered line is the one that its reading now shows.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_sensor_files(read_table(spark, data_dir, "sensor_files"), warehouse, clock)
+    recovered = replay_quarantine(warehouse, clock).drop("ingested_at", "load_version")
+    line = ["file_id", "line_no"]
+    shown = replace(bronze.READINGS, hidden=()).read(warehouse)
+    current = shown.select(*line, F.lit(True).alias("is_current"))
+    return recovered.join(current, line, "left").fillna({"is_current": False})
+
+
 def load_weather_responses(
     spark: SparkSession,
     data_dir: str,
@@ -108,9 +128,26 @@ def conform_relational_types(
 ) -> DataFrame:
     """Write the text extracts as typed tables, and count the cells that didn't convert."""
     data = DataFolder(spark, data_dir)
-    return extracts.write_typed_tables(
-        data.table("source_columns"), data.table("source_rows"), Warehouse(spark, warehouse_dir)
-    )
+    descriptions, rows = data.table("source_columns"), data.table("source_rows")
+    extracts.write_typed_tables(descriptions, rows, Warehouse(spark, warehouse_dir))
+    return extracts.conversion_report(descriptions, rows)
+
+
+def replicate_operational_database(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = FIXED_CLOCK
+) -> DataFrame:
+    """Copy every described table, snapshot after snapshot, and describe what is published.
+
+    The earlier extracts load first, and then each table's newest one twice, as after a retry.
+    """
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    descriptions, rows = data.table("source_columns"), data.table("source_rows")
+    newest = materialize(rows.groupBy("source_table").agg(F.max("load_version").alias("newest")))
+    rows = salted_join(rows, newest, ["source_table"], ["row_id"])
+    earlier, latest = rows.where("load_version < newest"), rows.where("load_version = newest")
+    for snapshot in (earlier, latest, latest):
+        replicas.load_replicas(descriptions, snapshot, warehouse, clock)
+    return replicas.profile_replicas(descriptions, Warehouse(spark, warehouse.folder))
 
 
 def keyed_ingest(

@@ -1,25 +1,77 @@
-"""Loading delivered sensor files."""
+"""Loading delivered sensor files, and recovering what had to be set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siteops import tables
 from siteops.clock import Clock
-from siteops.ingest.staging import append_batch, quarantine
-from siteops.sources.sensor_csv import accepted_readings, parse_sensor_files, rejected_lines
-from siteops.storage.scratch import cached
+from siteops.ingest.staging import append_batch, next_version, publish_current, quarantine
+from siteops.operators.unions import stack
+from siteops.sources import sensor_csv
+from siteops.sources.sensor_csv import accepted_readings, rejected_lines
+from siteops.storage.scratch import cached, materialize
+from siteops.storage.views import CurrentRows
 from siteops.storage.warehouse import Warehouse
 
+# Every load and replay appends its verdicts, and the view shows the lines that still fail.
+QUARANTINE = ("quarantine", "sensor_input")
+_STILL_REJECTED = CurrentRows(
+    tables.REJECTED_SENSOR_INPUT.address,
+    key=("file_id", "line_no"),
+    newest=("load_version", "replays"),
+    where="reason IS NOT NULL",
+)
+
 
 def load_sensor_files(
-    files: DataFrame, warehouse: Warehouse, clock: Clock, strict: bool = False
+    files: DataFrame | str, warehouse: Warehouse, clock: Clock, strict: bool = False
 ) -> DataFrame:
     """Set bad files and lines aside, append the other readings to staging and return them.
 
-    The files are parsed once and nothing is shuffled. In strict mode any refusal stops the load
-    before it appends.
+    ``files`` is a table of whole deliveries, or the path of one CSV file of any size. Either is
+    parsed once, in parallel. In strict mode any refusal stops the load before it appends.
     """
-    with cached(parse_sensor_files(files)) as parsed:
+    if isinstance(files, str):
+        return _load(sensor_csv.parse_large_file(warehouse.spark, files), warehouse, clock, strict)
+    with cached(sensor_csv.parse_sensor_files(files)) as parsed:
+        return _load(parsed, warehouse, clock, strict)
+
+
+def _load(parsed: DataFrame, warehouse: Warehouse, clock: Clock, strict: bool) -> DataFrame:
+    staging, rejects = map(warehouse.table, (tables.STAGED_SENSORS, tables.REJECTED_SENSOR_INPUT))
+    # Refused lines share their load's version, so that they can take their place in it later.
+    version = max(next_version(staging, clock), next_version(rejects, clock))
+    refused = rejected_lines(parsed).withColumn("replays", F.lit(0))
+    quarantine(warehouse, QUARANTINE, _STILL_REJECTED, refused, clock, strict, version)
+    appended = append_batch(staging, accepted_readings(parsed), clock, version)
+    publish_current(warehouse, staging.spec)
+    return appended
+
+
+def replay_quarantine(warehouse: Warehouse, clock: Clock) -> DataFrame:
+    """Retry the quarantined lines with the known repairs; stage and return those that now load.
+
+    A recovered line keeps its load's version and its position, so it never supersedes a later
+    delivery. Staging is written first: after a crash, a second replay only adds copies.
+    """
+    refused = warehouse.read(*QUARANTINE).withColumnRenamed("reason", "earlier_reason")
+    retried = materialize(sensor_csv.parse_with_repairs(refused.drop("ingested_at")))
+    changed = retried.where(~F.equal_null("reason", "earlier_reason")).withColumns(
+        {"ingested_at": clock.ingested_at(), "replays": F.col("replays") + 1}
+    )
+    recovered = accepted_readings(changed, "ingested_at", "load_version")
+    if not recovered.isEmpty():
+        warehouse.table(tables.STAGED_SENSORS).append(recovered)
+        publish_current(warehouse, tables.STAGED_SENSORS)
+    if not changed.isEmpty():
         rejects = warehouse.table(tables.REJECTED_SENSOR_INPUT)
-        quarantine(rejects, rejected_lines(parsed), clock, strict)
-        staging = warehouse.table(tables.STAGED_SENSORS)
-        return append_batch(staging, accepted_readings(parsed), clock)
+        rejects.append(changed.select(rejects.read().columns))
+    return recovered
+
+
+def line_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The lines that hold a 'current' reading, with their values, and those that stand refused."""
+    values = "equipment_id", "read_at", "status", "fuel_consumption"
+    readings = warehouse.read("bronze", tables.STAGED_SENSORS.name)
+    current = readings.select("line_no", F.lit("current").alias("outcome"), *values)
+    return stack([current, warehouse.read(*QUARANTINE).selectExpr("line_no", "reason AS outcome")])

@@ -9,8 +9,9 @@ _DECIMAL = r"'-?[0-9]+(\.[0-9]+)?'"
 _DATE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
 _SECONDS = "'[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
 _TIMESTAMP = _SECONDS + r" || '(\.[0-9]{1,6})?'"
+_SENSOR_COLUMNS = "['equipment_id', 'fuel_consumption', 'status', 'timestamp']"
 
-CSV_LINES = r"""
+CSV_LINES = rf"""
 WITH split AS (SELECT file_id, regexp_split_to_array(csv_text, '\r?\n') AS lines FROM sensor_files),
 numbered AS (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
@@ -19,25 +20,46 @@ parsed AS (
                FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
     FROM numbered)
 SELECT l.*, h.line AS header_line, h.fields AS header,
-       list_sort(h.fields) IS NOT DISTINCT FROM
-           ['equipment_id', 'fuel_consumption', 'status', 'timestamp'] AS header_fits
+       list_sort(h.fields) IS NOT DISTINCT FROM {_SENSOR_COLUMNS} AS header_fits
 FROM parsed l JOIN parsed h ON h.file_id = l.file_id AND h.line_no = 1
 """
 
-LOADED_READINGS = f"""
+
+def _readings(lines: str, fuel: str = "fuel_field") -> str:
+    return f"""
 SELECT file_id, line_no, TRY_CAST(time AS TIMESTAMP) AS read_at, equipment_id, status,
        TRY_CAST(nullif(fuel, 'NaN') AS DOUBLE) AS fuel_consumption, {CLOCK} AS ingested_at
 FROM (SELECT file_id, line_no,
              fields[list_position(header, 'timestamp')] AS time,
              fields[list_position(header, 'equipment_id')] AS equipment_id,
              fields[list_position(header, 'status')] AS status,
-             fields[list_position(header, 'fuel_consumption')] AS fuel
-      FROM ({CSV_LINES}) WHERE header_fits AND line_no > 1 AND len(fields) = 4)
+             fields[list_position(header, 'fuel_consumption')] AS fuel_field, {fuel} AS fuel
+      FROM ({lines}) WHERE header_fits AND line_no > 1 AND len(fields) = len(header))
 WHERE equipment_id IS NOT NULL
   AND regexp_full_match(time, {_TIMESTAMP}) AND year(TRY_CAST(time AS TIMESTAMP)) > 0
   AND (fuel IS NULL OR fuel = 'NaN' OR regexp_full_match(fuel, {_DECIMAL}))
 """
 
+
+LOADED_READINGS = _readings(CSV_LINES)
+
+_LINES_UNDER_ANY_CASE = f"""
+SELECT file_id, line_no, fields, folded AS header,
+       list_sort([name FOR name IN folded IF name IN {_SENSOR_COLUMNS}]) = {_SENSOR_COLUMNS}
+           AS header_fits
+FROM (SELECT *, [lower(name) FOR name IN header] AS folded FROM ({CSV_LINES}))
+"""
+_DECIMAL_COMMA = r"regexp_replace(fuel_field, '([0-9]),([0-9])', '\1.\2')"
+
+RECOVERED_READINGS = f"""
+SELECT * EXCLUDE (ingested_at)
+FROM (SELECT *, 1 = row_number() OVER (
+                PARTITION BY equipment_id, read_at ORDER BY file_id DESC, line_no DESC)
+                AS is_current
+      FROM ({_readings(_LINES_UNDER_ANY_CASE, _DECIMAL_COMMA)}))
+ANTI JOIN ({LOADED_READINGS}) USING (file_id, line_no)
+"""
+
 SENSOR_FILE_AUDIT = f"""
 SELECT f.file_id,
        CASE WHEN coalesce(csv_text, '') = '' THEN 'empty'
@@ -150,7 +172,7 @@ SELECT log_id, log_date, mine_id, mine_code, mine_name, shift,
 FROM source_logs JOIN source_mines USING (mine_id) WHERE operational_status = 'Active'
 """
 
-CONVERSION_REPORT = rf"""
+_JUDGED_CELLS = rf"""
 WITH plain AS (
     SELECT *, trim(regexp_replace(lower(field_type), '\(.*\)', ' ')) AS bare FROM source_columns),
 signed AS (
@@ -170,11 +192,10 @@ typed AS (
                    ELSE narrow END AS warehouse_type
     FROM signed),
 cell_values AS (
-    SELECT typed.*, cells[column_no] AS cell,
+    SELECT typed.*, row_id, load_version, cells[column_no] AS cell,
            CASE WHEN regexp_full_match(cell, {_WHOLE}) THEN TRY_CAST(cell AS HUGEINT) END AS whole
     FROM typed LEFT JOIN source_rows USING (source_table))
-SELECT source_table, column_no, field_name, warehouse_type, count(cell) AS filled_cells,
-       count(cell) FILTER (CASE warehouse_type
+SELECT *, CASE warehouse_type
            WHEN 'tinyint' THEN whole BETWEEN -128 AND 127
            WHEN 'smallint' THEN whole BETWEEN -32768 AND 32767
            WHEN 'int' THEN TRY_CAST(whole AS INT) IS NOT NULL
@@ -186,8 +207,42 @@ SELECT source_table, column_no, field_name, warehouse_type, count(cell) AS fille
            WHEN 'timestamp_ntz'
                THEN regexp_full_match(cell, {_SECONDS}) AND year(TRY_CAST(cell AS TIMESTAMP)) > 0
            WHEN 'boolean' THEN cell IN ('0', '1')
-           ELSE true END IS NOT TRUE) AS failed_cells
-FROM cell_values GROUP BY source_table, column_no, field_name, warehouse_type
+           ELSE true END IS TRUE AS fits
+FROM cell_values
+"""
+
+CONVERSION_REPORT = f"""
+SELECT source_table, column_no, field_name, warehouse_type, count(cell) AS filled_cells,
+       count(cell) FILTER (NOT fits) AS failed_cells
+FROM ({_JUDGED_CELLS}) GROUP BY ALL
+"""
+
+REPLICA_PROFILE = f"""
+WITH converted AS (
+    SELECT *, CASE WHEN key_mark = 'PRI' THEN 1 WHEN lower(field_name) = 'id' THEN 2
+                   WHEN is_nullable = 'NO' THEN 3 END AS rule,
+           CASE WHEN NOT fits THEN NULL
+                WHEN warehouse_type = 'float' THEN TRY_CAST(cell AS FLOAT)
+                WHEN regexp_matches(warehouse_type, 'int|decimal|double')
+                    THEN TRY_CAST(cell AS DOUBLE) END AS number,
+           CASE WHEN NOT fits THEN NULL
+                WHEN regexp_matches(warehouse_type, 'int|decimal') THEN CAST(whole AS TEXT)
+                ELSE coalesce(CAST(number + 0 AS TEXT), cell) END AS value
+    FROM ({_JUDGED_CELLS})),
+marked AS (
+    SELECT *, (rule = min(rule) OVER same_table) IS TRUE AS is_key,
+           load_version = max(load_version) OVER same_table AS in_last_load
+    FROM converted WINDOW same_table AS (PARTITION BY source_table)),
+shown AS (
+    SELECT row_id, true AS shows
+    FROM (SELECT source_table, row_id, load_version, in_last_load,
+                 list(value ORDER BY column_no) FILTER (is_key) AS key_value
+          FROM marked WHERE row_id IS NOT NULL GROUP BY ALL)
+    QUALIFY if(key_value IS NULL, in_last_load, 1 = row_number() OVER (
+        PARTITION BY source_table, key_value ORDER BY load_version DESC, row_id DESC)))
+SELECT source_table, column_no, field_name, is_key, count(shows) AS current_rows,
+       count(value) FILTER (shows) AS filled_cells, sum(number) FILTER (shows) AS value_sum
+FROM marked LEFT JOIN shown USING (row_id) GROUP BY ALL
 """
 
 CURRENT_EXTRACT_ROWS = """

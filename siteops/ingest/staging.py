@@ -9,9 +9,12 @@ from pyspark.sql.types import StructType
 from siteops import tables
 from siteops.clock import Clock
 from siteops.functions.dates import timestamp_literal
+from siteops.models import bronze
+from siteops.operators.unions import stack
 from siteops.schemas import SCHEMAS
 from siteops.sources.parquet import table_path
 from siteops.storage.table import Table, TableSpec
+from siteops.storage.views import CurrentRows
 from siteops.storage.warehouse import Warehouse
 
 NIGHTLY_STAGING = (
@@ -28,17 +31,37 @@ _ORIGIN_COLUMNS = {
     "site_weather": ["response_id bigint", "entry_no int"],
 }
 
+# After rows with versions of their own, the next load has to look for the highest.
+_UNKNOWN_VERSION = {"load_version": None}
+
 
 class RejectedInput(ValueError):
     """A load in strict mode met input that it can't accept."""
 
 
 def adopt_history(warehouse: Warehouse, folder: str, *specs: TableSpec) -> None:
-    """Start absent staging tables on the earlier loads in ``folder``, without copying them."""
+    """Add the earlier loads in ``folder`` to staging, once and without copying them."""
     for spec in specs or NIGHTLY_STAGING:
-        columns = ", ".join([SCHEMAS[spec.name], *_ORIGIN_COLUMNS.get(spec.name, [])])
         history = table_path(folder, spec.name)
-        warehouse.table(spec).create_if_absent(StructType.fromDDL(columns), history)
+        warehouse.table(spec).adopt(staging_schema(spec), history, _UNKNOWN_VERSION)
+        publish_current(warehouse, spec)
+
+
+def append_history(warehouse: Warehouse, spec: TableSpec, staged: DataFrame) -> None:
+    """Copy rows that were staged elsewhere, under the load times and versions that they have."""
+    table = warehouse.table(spec)
+    table.create_if_absent(staging_schema(spec))
+    table.append(stack([table.read_as_of(0), staged]), _UNKNOWN_VERSION)
+    publish_current(warehouse, spec)
+
+
+def staging_schema(spec: TableSpec) -> StructType:
+    return StructType.fromDDL(", ".join([SCHEMAS[spec.name], *_ORIGIN_COLUMNS.get(spec.name, [])]))
+
+
+def publish_current(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Publish a staging table's current rows as the bronze view of the same name."""
+    warehouse.publish_view("bronze", spec.name, bronze.VIEWS[spec.name])
 
 
 def loaded_before(staged: DataFrame, utc_time: datetime | None) -> DataFrame:
@@ -61,17 +84,31 @@ def stamp(rows: DataFrame, clock: Clock, version: int) -> DataFrame:
     )
 
 
-def append_batch(table: Table, rows: DataFrame, clock: Clock) -> DataFrame:
+def append_batch(
+    table: Table, rows: DataFrame, clock: Clock, version: int | None = None
+) -> DataFrame:
     """Stamp a batch as the table's newest, append it and read it back.
 
     Loading the same rows again only supersedes them, so the current rows gain no duplicates.
     """
-    version = next_version(table, clock)
+    version = next_version(table, clock) if version is None else version
     return table.append(stamp(rows, clock, version), {"load_version": version})
 
 
-def quarantine(table: Table, rejected: DataFrame, clock: Clock, strict: bool) -> None:
-    """Set refused input aside with its ``reason``. In strict mode, then raise if there is any."""
-    recorded = append_batch(table, rejected, clock)
+def quarantine(
+    warehouse: Warehouse,
+    address: tuple[str, str],
+    view: CurrentRows,
+    rejected: DataFrame,
+    clock: Clock,
+    strict: bool,
+    version: int | None = None,
+) -> None:
+    """Set refused input aside with its ``reason``, behind a view that shows each piece once.
+
+    In strict mode, then raise if there is any.
+    """
+    recorded = append_batch(warehouse.table(TableSpec(*view.source)), rejected, clock, version)
+    warehouse.publish_view(*address, view)
     if strict and (reasons := dict(recorded.groupBy("reason").count().collect())):
-        raise RejectedInput(f"input was rejected and set aside in {table.folder}: {reasons}")
+        raise RejectedInput(f"input was rejected and set aside in {'.'.join(address)}: {reasons}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siteops import tables
 from siteops.clock import Clock
 from siteops.functions.parsing import leading_date
-from siteops.ingest.staging import append_batch, quarantine
+from siteops.ingest.staging import append_batch, publish_current, quarantine
 from siteops.models.silver import WEATHER_MEASURES
 from siteops.operators.parallelism import use_all_cores
 from siteops.operators.unions import stack
@@ -15,6 +15,7 @@ from siteops.sources.weather_json import failed_responses, parse_responses, weat
 from siteops.sources.weather_service import REQUEST_KEY, RESPONSE_COLUMNS, WeatherService
 from siteops.storage.scratch import cached
 from siteops.storage.table import TableSpec
+from siteops.storage.views import CurrentRows
 from siteops.storage.warehouse import Warehouse
 
 MAX_ATTEMPTS = 3
@@ -27,6 +28,8 @@ def entry_year() -> Column:
 
 FETCHED_RESPONSES = TableSpec("landing", "weather_responses")
 STORED_SITE_WEATHER = TableSpec("silver", "site_weather", ENTRY_KEY, entry_year)
+QUARANTINE = ("quarantine", "weather_responses")
+_REJECTED = CurrentRows(tables.REJECTED_RESPONSES.address, key=("response_id",))
 
 
 class RequestsFailed(RuntimeError):
@@ -85,12 +88,13 @@ def load_responses(
     if home_site is not None:
         responses = responses.where(F.col("site") == home_site)
     with cached(parse_responses(use_all_cores(responses, "response_id"))) as parsed:
-        rejects = warehouse.table(tables.REJECTED_RESPONSES)
-        quarantine(rejects, failed_responses(parsed), clock, strict)
-        entries = weather_entries(parsed)
-        if home_site is None:
-            return append_batch(warehouse.table(tables.STAGED_SITE_WEATHER), entries, clock)
-        return append_batch(warehouse.table(tables.STAGED_WEATHER), entries.drop("site"), clock)
+        quarantine(warehouse, QUARANTINE, _REJECTED, failed_responses(parsed), clock, strict)
+        spec, entries = tables.STAGED_SITE_WEATHER, weather_entries(parsed)
+        if home_site is not None:
+            spec, entries = tables.STAGED_WEATHER, entries.drop("site")
+        appended = append_batch(warehouse.table(spec), entries, clock)
+    publish_current(warehouse, spec)
+    return appended
 
 
 def store_site_weather(entries: DataFrame, warehouse: Warehouse) -> None:

@@ -1,54 +1,62 @@
 """Bronze: the current row of each key in append-only staging, with NaN as null.
 
 Loads only ever append, so corrections and retries arrive as further rows. The highest
-``load_version`` wins whole, even with null values. Text keys compare exactly.
+``load_version`` wins whole, even with null values, and within a load the latest position. Text
+keys compare exactly.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteops.operators.versions import latest_by_key, nans_to_null
+from siteops import tables
+from siteops.storage.views import CurrentRows
 
 # Time comes first: ids share long prefixes, which makes sorting on them slow.
 READING_KEY = ("read_at", "equipment_id")
 
-# What makes one staged row newer than another: its load, then its position within that load.
-# Each staging table has some of these columns.
-_ARRIVAL_ORDER = ("load_version", "file_id", "line_no", "response_id", "entry_no")
-_UNPUBLISHED = ("file_id", "response_id", "entry_no")
+_ENTRY_ORIGIN = ("response_id", "entry_no")
+_BY_ENTRY = {"newest": ("load_version", *_ENTRY_ORIGIN), "hidden": _ENTRY_ORIGIN}
+
+MINES = CurrentRows(tables.STAGED_MINES.address, ("mine_id",))
+LOGS = CurrentRows(tables.STAGED_LOGS.address, ("log_id",), withdrawals=tables.DELETED_LOGS.address)
+READINGS = CurrentRows(
+    tables.STAGED_SENSORS.address,
+    READING_KEY,
+    newest=("load_version", "file_id", "line_no"),
+    where="equipment_id IS NOT NULL AND read_at IS NOT NULL",
+    hidden=("file_id",),
+)
+WEATHER = CurrentRows(tables.STAGED_WEATHER.address, ("time_text",), **_BY_ENTRY)
+SITE_WEATHER = CurrentRows(tables.STAGED_SITE_WEATHER.address, ("site", "time_text"), **_BY_ENTRY)
+
+# Each view has the name of its staging table.
+VIEWS = {view.source[1]: view for view in (MINES, LOGS, READINGS, WEATHER, SITE_WEATHER)}
 
 
 def current_mines(staged: DataFrame) -> DataFrame:
     """One row per ``mine_id``, whatever the mine's status."""
-    return _current(staged, ["mine_id"])
+    return MINES.of(staged)
 
 
 def current_logs(staged: DataFrame) -> DataFrame:
     """One row per ``log_id``. A correction may have moved it to another date, shift or mine."""
-    return _current(staged, ["log_id"])
+    return LOGS.of(staged)
 
 
 def has_reading_key() -> Column:
-    return F.isnotnull("equipment_id") & F.isnotnull("read_at")
+    return F.expr(READINGS.where)
 
 
 def current_readings(staged: DataFrame) -> DataFrame:
     """One row per machine and time. Rows that lack either can't be placed and are left out."""
-    return _current(staged.where(has_reading_key()), READING_KEY)
+    return READINGS.of(staged)
 
 
 def current_weather(staged: DataFrame) -> DataFrame:
     """One home-site entry per ``time_text``, which is compared as text and not yet parsed."""
-    return _current(staged, ["time_text"])
+    return WEATHER.of(staged)
 
 
 def current_site_weather(staged: DataFrame) -> DataFrame:
     """One entry per site and ``time_text``."""
-    return _current(staged, ["site", "time_text"])
-
-
-def _current(staged: DataFrame, key: Sequence[str]) -> DataFrame:
-    newest = [name for name in _ARRIVAL_ORDER if name in staged.columns]
-    return latest_by_key(nans_to_null(staged), key, newest).drop(*_UNPUBLISHED)
+    return SITE_WEATHER.of(staged)

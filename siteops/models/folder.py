@@ -8,6 +8,7 @@ from siteops.clock import FIXED_CLOCK, Clock
 from siteops.models import bronze, gold, silver, sites
 from siteops.operators.slices import with_slices
 from siteops.sources.parquet import read_table
+from siteops.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class DataFolder:
         return bronze.current_mines(self.table("mines"))
 
     def logs(self) -> DataFrame:
-        return bronze.current_logs(self.table("production_logs"))
+        """Current logs; in a warehouse's folder, without those deleted at the source."""
+        return bronze.LOGS.read(Warehouse(self.spark, self.path), self.table("production_logs"))
 
     def readings(self) -> DataFrame:
         return bronze.current_readings(self.table("equipment_sensors"))

@@ -12,6 +12,8 @@ from siteops.settings import ACTIVE
 
 PRODUCTION_MEASURES = ("total_tons_extracted", "has_anomaly", "avg_quality_grade")
 EQUIPMENT_MEASURES = ("active_count", "total_count", "active_rate", "avg_fuel_consumption")
+# What a stored machine-day needs besides, for its fuel to be filled again.
+FUEL_ORIGIN = ("measured_fuel", "fuel_date")
 WEATHER_MEASURES = ("temperature_2m_mean", "precipitation_sum")
 
 
@@ -79,9 +81,10 @@ def filled_machine_days(readings: DataFrame) -> DataFrame:
     return fill_fuel(machine_days(readings))
 
 
-def daily_equipment(days: DataFrame, clock: Clock) -> DataFrame:
-    """``filled_machine_days`` as they are published."""
-    return days.select("date", "equipment_id", *EQUIPMENT_MEASURES, "ingested_at", clock.version())
+def daily_equipment(days: DataFrame, clock: Clock, *further: str) -> DataFrame:
+    """``filled_machine_days`` as they are published, followed by any ``further`` columns."""
+    stamps = "ingested_at", clock.version()
+    return days.select("date", "equipment_id", *EQUIPMENT_MEASURES, *stamps, *further)
 
 
 def weather_days(entries: DataFrame, *by: str) -> DataFrame:

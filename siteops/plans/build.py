@@ -1,6 +1,5 @@
 """The transform job: from staging to bronze views, silver tables and gold tables."""
 
-from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,60 +7,32 @@ from pyspark.sql import functions as F
 
 from siteops import tables
 from siteops.clock import Clock
+from siteops.functions.dates import month_key
+from siteops.ingest.staging import NIGHTLY_STAGING, publish_current
 from siteops.models import bronze, gold, silver
 from siteops.operators.unions import stack_labelled
-from siteops.plans.incremental import MachineDays, MineDays
 from siteops.plans.steps import Steps
+from siteops.plans.updates import Refresh, update_daily_equipment, update_mine_production
 from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
 
-BRONZE_VIEWS = {
-    tables.STAGED_MINES: bronze.current_mines,
-    tables.STAGED_LOGS: bronze.current_logs,
-    tables.STAGED_SENSORS: bronze.current_readings,
-    tables.STAGED_WEATHER: bronze.current_weather,
+# The built tables, each with the measure by which its months are summed up.
+BUILT_TABLES = {
+    tables.DAILY_MINE_PRODUCTION: "total_tons_extracted",
+    tables.DAILY_EQUIPMENT: "avg_fuel_consumption",
+    tables.DAILY_WEATHER: "precipitation_sum",
+    tables.DAILY_METRICS: "total_production_daily",
+    tables.MONTHLY_RAINY_METRICS: "rainy_days_production",
 }
-BUILT_TABLES = (
-    tables.DAILY_MINE_PRODUCTION,
-    tables.DAILY_EQUIPMENT,
-    tables.DAILY_WEATHER,
-    tables.DAILY_METRICS,
-    tables.MONTHLY_RAINY_METRICS,
-)
-
-
-class Refresh(StrEnum):
-    """How a build brings the silver tables and the monthly table up to date."""
-
-    # Total all of staging and upsert. A key that the data no longer yields keeps its last values.
-    UPSERT = "upsert"
-    # Total all of staging and replace, which clears such keys.
-    FULL = "full"
-    # Give the tables of FULL, but total only the days that loads since the last such build touch.
-    INCREMENTAL = "incremental"
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """Open an existing warehouse, with its bronze views and all its tables available to SQL."""
+    """Open an existing warehouse, with all its tables and views available to ``spark.sql``."""
     warehouse = Warehouse(spark, folder)
-    publish_bronze(warehouse)
-    for layer in warehouse.layers():
-        for name in warehouse.table_names(layer):
-            warehouse.publish_view(layer, name, warehouse.table(TableSpec(layer, name)).read)
+    warehouse.attach()
     return warehouse
 
 
-def publish_bronze(warehouse: Warehouse) -> None:
-    """Publish the current rows of each staging table as a view of the same name."""
-
-    def current(spec: TableSpec) -> DataFrame:
-        return BRONZE_VIEWS[spec](warehouse.table(spec).read())
-
-    for spec in BRONZE_VIEWS:
-        if warehouse.table(spec).exists():
-            warehouse.publish_view("bronze", spec.name, partial(current, spec))
-
-
 def build_layers(
     warehouse: Warehouse,
     clock: Clock,
@@ -78,18 +49,16 @@ def build_layers(
     def stored(spec: TableSpec) -> DataFrame:
         return warehouse.table(spec).read()
 
-    publish_bronze(warehouse)
-    mines, logs, readings, weather = (view(stored(spec)) for spec, view in BRONZE_VIEWS.items())
-    if refresh == Refresh.INCREMENTAL:
-        by_mine, by_machine = _caught_up_days(warehouse, steps)
-    else:
-        by_mine, by_machine = silver.mine_days(logs), silver.filled_machine_days(readings)
+    for spec in NIGHTLY_STAGING:
+        if warehouse.table(spec).exists():
+            publish_current(warehouse, spec)
+    weather = silver.daily_weather(bronze.WEATHER.read(warehouse), clock)
     daily = {
-        tables.DAILY_MINE_PRODUCTION: silver.daily_mine_production(by_mine, mines, clock),
-        tables.DAILY_EQUIPMENT: silver.daily_equipment(by_machine, clock),
-        tables.DAILY_WEATHER: silver.daily_weather(weather, clock),
+        tables.DAILY_MINE_PRODUCTION: partial(update_mine_production, warehouse, clock, refresh),
+        tables.DAILY_EQUIPMENT: partial(update_daily_equipment, warehouse, clock, refresh),
+        tables.DAILY_WEATHER: partial(store, tables.DAILY_WEATHER, weather),
     }
-    steps.run({spec.name: partial(store, spec, rows) for spec, rows in daily.items()})
+    steps.run({spec.name: update for spec, update in daily.items()})
 
     mine_days, machine_days, weather_days = map(stored, daily)
     metrics = gold.daily_production_metrics(weather_days, mine_days, machine_days, clock)
@@ -100,22 +69,9 @@ def build_layers(
     steps.run({monthly.name: partial(store, monthly, months)})
 
 
-def _caught_up_days(warehouse: Warehouse, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """Apply new loads to the stored mine-days and machine-days, and return these two."""
-    logs = warehouse.table(tables.STAGED_LOGS).read()
-    readings = warehouse.table(tables.STAGED_SENSORS).read()
-    by_mine, by_machine = MineDays(warehouse), MachineDays(warehouse)
-    updates = {
-        "catch_up_mines": partial(by_mine.catch_up, logs),
-        "catch_up_machines": partial(by_machine.catch_up, readings),
-    }
-    steps.run(updates)
-    return by_mine.table.read(), by_machine.table.read()
-
-
 def summarize_layers(warehouse: Warehouse, *measures: Column) -> DataFrame:
     """Per built view and table: ``table_name``, ``layer``, ``row_count`` and further aggregates."""
-    published = {f"bronze_{spec.name}": ("bronze", spec.name) for spec in BRONZE_VIEWS}
+    published = {f"bronze_{spec.name}": ("bronze", spec.name) for spec in NIGHTLY_STAGING}
     published |= {spec.name: (spec.layer, spec.name) for spec in BUILT_TABLES}
     row_count = F.count("*").alias("row_count")
     summaries = {
@@ -123,3 +79,17 @@ def summarize_layers(warehouse: Warehouse, *measures: Column) -> DataFrame:
         for label, (layer, name) in published.items()
     }
     return stack_labelled("table_name", summaries)
+
+
+def summarize_months(warehouse: Warehouse) -> DataFrame:
+    """Per built table and month, as stored now: its rows, their newest load and their measure."""
+    summaries = {}
+    for spec, measure in BUILT_TABLES.items():
+        rows = warehouse.read(*spec.address)
+        month = month_key("date").alias("month") if "date" in rows.columns else "month"
+        summaries[spec.name] = rows.groupBy(month).agg(
+            F.count("*").alias("row_count"),
+            F.max("ingested_at").alias("newest_ingested_at"),
+            F.sum(measure).alias("measure_sum"),
+        )
+    return stack_labelled("table_name", summaries)

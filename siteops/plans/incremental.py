@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteops.functions.dates import calendar_date, month_key, timestamp_literal
+from siteops.functions.dates import calendar_date, in_months, timestamp_literal
 from siteops.ingest.staging import loaded_before
 from siteops.models import bronze, silver
 from siteops.operators.versions import latest_by_key, nans_to_null
-from siteops.storage.scratch import cached
+from siteops.storage.scratch import materialize
 from siteops.storage.table import Notes, Table, TableSpec, by_month
 from siteops.storage.versioned import VersionedTable
 from siteops.storage.warehouse import Warehouse
@@ -26,6 +26,8 @@ _PLACE = ["log_date", "mine_id"]
 _LOG_COLUMNS = ["log_id", *_PLACE, "tons_extracted", "quality_grade", "ingested_at", "load_version"]
 _FILLED = ["avg_fuel_consumption", "fuel_date"]
 
+History = Callable[[Collection[int]], DataFrame]
+
 
 class MineDays:
     """Stored mine-days, each marked with the ``revision`` that last recomputed it.
@@ -103,44 +105,38 @@ class MachineDays:
         staged = loaded_before(staged, before)
 
         def history(months: Collection[int]) -> DataFrame:
-            if not months:
-                return staged.limit(0)
-            # Unlike the list of months, the lower bound reaches the scan and skips old files.
-            begun = F.col("read_at") >= timestamp_literal(datetime(*divmod(min(months), 100), 1))
-            return staged.where(begun & month_key("read_at").isin(*months))
+            return staged.where(in_months("read_at", months, "timestamp_ntz"))
 
         if new := _unread(self.table, staged):
             self.apply(new.rows, history, new.position)
 
-    def apply(
-        self,
-        staged: DataFrame,
-        history: Callable[[Collection[int]], DataFrame],
-        notes: Notes | None = None,
-    ) -> None:
-        """Recompute the machine-days that staged readings touch, and refill those machines' fuel.
-
-        ``history`` gives all staged readings of some months, the new ones included. The refill
-        works on stored machine-days, so readings of untouched days are not totalled again.
-        """
-        days, key = self.table, list(self.table.spec.key)
-        if not days.exists():
-            days.replace(silver.filled_machine_days(bronze.current_readings(staged)), notes)
-            return
+    def apply(self, staged: DataFrame, history: History, notes: Notes | None = None) -> None:
+        """Apply some staged readings; see ``changed_machine_days``."""
+        if self.table.exists():
+            self.table.upsert(changed_machine_days(self.table, staged, history), notes)
+        else:
+            self.table.replace(silver.filled_machine_days(bronze.current_readings(staged)), notes)
 
-        with cached(_dated(staged).select(key).distinct()) as touched:
-            # A reading's day follows from its key, so this filter can't hide a newer version.
-            relevant = _dated(history(days.parts_of(touched))).join(touched, key, "left_semi")
-            recomputed = silver.machine_days(bronze.current_readings(relevant))
-            others = (
-                days.read()
-                .join(touched.select("equipment_id").distinct(), "equipment_id", "left_semi")
-                .join(touched, key, "left_anti")
-                .withColumn("stored_fill", F.struct(_FILLED))
-            )
-            refilled = silver.fill_fuel(others.unionByName(recomputed, allowMissingColumns=True))
-            changed = refilled.where(~F.equal_null("stored_fill", F.struct(_FILLED)))
-            days.upsert(changed.drop("stored_fill"), notes)
+
+def changed_machine_days(days: Table, staged: DataFrame, history: History) -> DataFrame:
+    """The machine-days that staged readings touch, and the stored ones whose fuel that changes.
+
+    ``history`` gives all staged readings of some months, the new ones included. The refill works
+    on stored machine-days, so readings of untouched days are not totalled again.
+    """
+    key = list(days.spec.key)
+    touched = materialize(_dated(staged).select(key).distinct())
+    # A reading's day follows from its key, so this filter can't hide a newer version.
+    relevant = _dated(history(days.parts_of(touched))).join(touched, key, "left_semi")
+    recomputed = silver.machine_days(bronze.current_readings(relevant))
+    others = (
+        days.read()
+        .join(touched.select("equipment_id"), "equipment_id", "left_semi")
+        .join(touched, key, "left_anti")
+        .withColumn("stored_fill", F.struct(_FILLED))
+    )
+    refilled = silver.fill_fuel(others.unionByName(recomputed, allowMissingColumns=True))
+    return refilled.where(~F.equal_null("stored_fill", F.struct(_FILLED))).drop("stored_fill")
 
 
 @dataclass(frozen=True)

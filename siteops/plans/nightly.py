@@ -22,10 +22,13 @@ from siteops.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Sources:
-    """What one night brings. Of the weather, only the responses for ``home_site`` are taken."""
+    """What one night brings. Of the weather, only the responses for ``home_site`` are taken.
+
+    ``sensor_files`` is a table of whole deliveries, or the path of one CSV file of any size.
+    """
 
     database: Database
-    sensor_files: DataFrame
+    sensor_files: DataFrame | str
     weather_responses: DataFrame
     home_site: str = HOME_SITE
 
@@ -56,6 +59,18 @@ def run_nightly(
     a repeated load only supersedes itself, and every later table is derived from staging.
     """
     steps = Steps(warehouse.spark, stop_after)
+    load_sources(sources, warehouse, clock, strict, steps)
+    return publish_night(warehouse, clock, strict, refresh, steps)
+
+
+def load_sources(
+    sources: Sources,
+    warehouse: Warehouse,
+    clock: Clock,
+    strict: bool = False,
+    steps: Steps | None = None,
+) -> None:
+    """Append the three sources to staging, side by side."""
     files, responses = sources.sensor_files, sources.weather_responses
     loads = {
         "load_operational": partial(load_snapshots, sources.database, warehouse, clock),
@@ -64,9 +79,19 @@ def run_nightly(
             load_responses, responses, warehouse, clock, sources.home_site, strict
         ),
     }
-    steps.run(loads)
-    build_layers(warehouse, clock, refresh, steps)
+    (steps or Steps(warehouse.spark)).run(loads)
+
 
+def publish_night(
+    warehouse: Warehouse,
+    clock: Clock,
+    strict: bool = False,
+    refresh: Refresh = Refresh.UPSERT,
+    steps: Steps | None = None,
+) -> DataFrame:
+    """The part of a night that follows its loads: build, check and forecast."""
+    steps = steps or Steps(warehouse.spark)
+    build_layers(warehouse, clock, refresh, steps)
     metrics = warehouse.table(tables.DAILY_METRICS).read()
     steps.run({"check": partial(check_warehouse, warehouse, strict)})
     steps.run({"forecast": partial(publish_company_forecast, metrics, warehouse, clock)})

@@ -5,27 +5,71 @@ Tables go to ``warehouse_dir``, or to a new folder in the cluster's shared folde
 
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
+from siteops.concurrency import run_together
 from siteops.forecast.production import publish_company_forecast
-from siteops.ingest.staging import adopt_history, loaded_before
+from siteops.ingest.staging import (
+    NIGHTLY_STAGING,
+    adopt_history,
+    append_history,
+    loaded_before,
+    staging_schema,
+)
 from siteops.models import bronze, silver
-from siteops.plans.build import Refresh, build_layers, summarize_layers
+from siteops.operators.unions import stack_labelled
+from siteops.plans.build import Refresh, build_layers, summarize_layers, summarize_months
 from siteops.plans.compaction import compact_readings
 from siteops.plans.dashboard import refresh_dashboard
+from siteops.plans.deletions import apply_deletions
 from siteops.plans.incremental import MachineDays, MineDays
-from siteops.plans.nightly import recorded_sources, run_nightly
+from siteops.plans.nightly import load_sources, publish_night, recorded_sources, run_nightly
 from siteops.plans.steps import RunStopped
+from siteops.plans.updates import update_mine_production
 from siteops.sources.parquet import read_table
 from siteops.storage.table import TableSpec, by_month
 from siteops.storage.warehouse import Warehouse
 
 MINE_TOTALS = TableSpec("silver", "mine_totals", ("date", "mine_id"), by_month("date"))
 
+THREE_NIGHTS = Clock(datetime(2024, 6, 24)), Clock(datetime(2024, 7, 2)), FIXED_CLOCK
+
+# Each day's figures as the last build stored them, beside those that the bronze views give now.
+LIVE_AGAINST_STORED = """
+    WITH stored_production AS (
+        SELECT date, sum(total_tons_extracted) AS stored_tons
+        FROM silver_daily_mine_production GROUP BY date),
+    stored_fleet AS (
+        SELECT date, sum(total_count) AS stored_readings FROM silver_daily_equipment GROUP BY date),
+    stored_weather AS (SELECT date, precipitation_sum AS stored_rain FROM silver_daily_weather),
+    live_mine_days AS (
+        SELECT log_date AS date, mine_id, count(*) AS logs,
+               sum(IF(tons_extracted < 0, 0D, tons_extracted)) AS tons
+        FROM bronze_production_logs GROUP BY log_date, mine_id),
+    live_production AS (
+        SELECT date, sum(tons) AS live_tons, sum(IF(m.mine_id IS NULL, logs, 0)) AS unknown_logs
+        FROM live_mine_days d LEFT JOIN bronze_mines m ON m.mine_id = d.mine_id GROUP BY date),
+    live_fleet AS (
+        SELECT CAST(read_at AS date) AS date, count(*) AS live_readings
+        FROM bronze_equipment_sensors GROUP BY 1),
+    live_weather AS (
+        SELECT try_cast(left(time_text, 10) AS date) AS date, sum(precipitation_sum) AS live_rain
+        FROM bronze_weather WHERE time_text RLIKE '^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}' GROUP BY 1)
+    SELECT date, stored_tons, live_tons, stored_readings, live_readings, stored_rain, live_rain,
+           coalesce(unknown_logs, 0) AS unknown_mine_logs
+    FROM stored_production
+    FULL JOIN live_production USING (date)
+    FULL JOIN stored_fleet USING (date)
+    FULL JOIN live_fleet USING (date)
+    FULL JOIN stored_weather USING (date)
+    FULL JOIN live_weather USING (date)
+    WHERE date IS NOT NULL"""
+
 
 def daily_run(
     spark: SparkSession,
@@ -58,6 +102,53 @@ def daily_run_restart(
     return summarize_layers(warehouse, fresh.alias("fresh_rows")).drop("layer")
 
 
+def consecutive_nightly_runs(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    clocks: tuple[Clock, Clock, Clock] = THREE_NIGHTS,
+) -> DataFrame:
+    """Run three nights on one warehouse, and sum up each built table's months after each.
+
+    The first gets the history that was staged before it, the second the rest, and the third loads
+    the sources. Each night knows only what is stored in the folder.
+    """
+    folder, (first, second, third) = Warehouse(spark, warehouse_dir).folder, clocks
+    history = {spec: read_table(spark, data_dir, spec.name) for spec in NIGHTLY_STAGING}
+
+    def night_on_history(clock: Clock, due: Column) -> DataFrame:
+        warehouse = Warehouse(spark, folder)
+        loads = [(spec, staged.where(due)) for spec, staged in history.items()]
+        run_together(spark, [partial(append_history, warehouse, *load) for load in loads])
+        publish_night(warehouse, clock)
+        return summarize_months(warehouse)
+
+    early = F.col("ingested_at") < first.ingested_at()
+    nights = {1: night_on_history(first, early), 2: night_on_history(second, ~early)}
+    run_nightly(recorded_sources(spark, data_dir), Warehouse(spark, folder), third)
+    return stack_labelled("night", {**nights, 3: summarize_months(Warehouse(spark, folder))})
+
+
+def warehouse_sql_query(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    statement: str = LIVE_AGAINST_STORED,
+    clock: Clock = FIXED_CLOCK,
+) -> DataFrame:
+    """Answer a SELECT on a warehouse; by default, compare live figures with the last build's.
+
+    A warehouse that exists is only read. Otherwise one is built from the staged history, and the
+    sources are then loaded without building again.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.layers():
+        adopt_history(warehouse, data_dir)
+        build_layers(warehouse, clock)
+        load_sources(recorded_sources(spark, data_dir), warehouse, clock)
+    return Warehouse(spark, warehouse.folder).sql(statement)
+
+
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -131,6 +222,32 @@ def incremental_daily_equipment(
     return days.table.read().select("date", "equipment_id", *silver.EQUIPMENT_MEASURES, "fuel_date")
 
 
+def apply_source_deletions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = FIXED_CLOCK
+) -> DataFrame:
+    """Withdraw the logs that the source has deleted, and show each mine-day afterwards.
+
+    A mine-day that has lost all its logs is gone from the stored table, so its measures are null.
+    """
+    warehouse, days = Warehouse(spark, warehouse_dir), tables.DAILY_MINE_PRODUCTION
+    adopt_history(warehouse, data_dir, tables.STAGED_LOGS)
+    warehouse.table(tables.STAGED_MINES).create_if_absent(staging_schema(tables.STAGED_MINES))
+    update_mine_production(warehouse, clock, Refresh.UPSERT)
+    key = list(days.key)
+    before = warehouse.read(*days.address).select(key)
+    deleted = apply_deletions(read_table(spark, data_dir, "source_logs"), warehouse, clock)
+
+    def counted(logs: DataFrame, name: str) -> DataFrame:
+        return logs.groupBy("log_date", "mine_id").count().toDF(*key, name)
+
+    return (
+        before.join(counted(deleted, "deleted_logs"), key, "left")
+        .join(counted(warehouse.read("bronze", "production_logs"), "remaining_logs"), key, "left")
+        .fillna(0, ["deleted_logs", "remaining_logs"])
+        .join(warehouse.read(*days.address).select(*key, *silver.PRODUCTION_MEASURES), key, "left")
+    )
+
+
 def _on_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     adopt_history(warehouse, data_dir)

@@ -90,3 +90,74 @@ FROM ({models.MINE_DAYS}) LEFT JOIN places USING (date, mine_id)
 """
 
 CAUGHT_UP_MACHINE_DAYS = f"SELECT * EXCLUDE (ingested_at) FROM ({models.MACHINE_DAYS})"
+
+_STAGING_ON_FIRST_NIGHT = "WITH " + ", ".join(
+    f"{name} AS (SELECT * FROM main.{name} WHERE ingested_at < '2024-06-24')"
+    for name in ("mines", "production_logs", "equipment_sensors", "weather")
+)
+
+
+def _by_night(rows: str) -> str:
+    stagings = enumerate((_STAGING_ON_FIRST_NIGHT, "", _STAGING_AFTER_LOADS), start=1)
+    return " UNION ALL ".join(
+        f"({staging} SELECT {night} AS night, * FROM ({rows}))" for night, staging in stagings
+    )
+
+
+MONTHS_AFTER_EACH_NIGHT = f"""
+WITH totals AS ({_by_night(models.MINE_DAYS)}),
+machine_days AS ({_by_night(models.MACHINE_DAYS)}),
+weather_days AS ({_by_night(models.DAILY_WEATHER)}),
+mine_days AS (
+    SELECT t.* REPLACE (later AS night) FROM totals t JOIN (VALUES (1), (2), (3)) n(later)
+        ON t.night <= later
+    QUALIFY t.night = max(t.night) OVER (PARTITION BY later, date, mine_id)),
+metrics AS (
+    SELECT night, date, w.ingested_at, precipitation_sum, sum(total_tons_extracted) AS tons
+    FROM weather_days w LEFT JOIN mine_days USING (night, date) GROUP BY ALL),
+stored(night, table_name, date, ingested_at, measure) AS (
+    SELECT night, 'daily_mine_production', date, ingested_at, total_tons_extracted FROM mine_days
+    UNION ALL
+    SELECT night, 'daily_equipment', date, ingested_at, avg_fuel_consumption FROM machine_days
+    UNION ALL
+    SELECT night, 'daily_weather', date, ingested_at, precipitation_sum FROM weather_days
+    UNION ALL
+    SELECT night, 'daily_production_metrics', date, ingested_at, tons FROM metrics
+    UNION ALL
+    SELECT night, 'monthly_rainy_metrics', last_day(date), max(ingested_at),
+           avg(tons) FILTER (precipitation_sum >= 0.1)
+    FROM metrics GROUP BY ALL)
+SELECT night, table_name, CAST(strftime(date, '%Y%m') AS INT) AS month, count(*) AS row_count,
+       max(ingested_at) AS newest_ingested_at, sum(measure) AS measure_sum
+FROM stored GROUP BY ALL
+"""
+
+_DAILY_FIGURES = f"""
+SELECT date, tons, readings, precipitation_sum AS rain, unknown
+FROM (SELECT date, sum(total_tons_extracted) AS tons,
+             CAST(sum(logs) FILTER (mine_id NOT IN (SELECT mine_id FROM mines)) AS BIGINT)
+                 AS unknown
+      FROM ({models.MINE_DAYS}) GROUP BY date)
+FULL JOIN (SELECT CAST(read_at AS DATE) AS date, count(*) AS readings
+           FROM ({models.CURRENT_READINGS}) GROUP BY ALL) USING (date)
+FULL JOIN ({models.DAILY_WEATHER}) USING (date)
+"""
+
+STORED_AND_LIVE_FIGURES = f"""
+SELECT date, s.tons AS stored_tons, l.tons AS live_tons, s.readings AS stored_readings,
+       l.readings AS live_readings, s.rain AS stored_rain, l.rain AS live_rain,
+       coalesce(l.unknown, 0) AS unknown_mine_logs
+FROM ({_DAILY_FIGURES}) s FULL JOIN ({_STAGING_AFTER_LOADS} {_DAILY_FIGURES}) l USING (date)
+"""
+
+MINE_DAYS_AFTER_DELETIONS = f"""
+SELECT log_date AS date, mine_id, count(*) FILTER (NOT stays) AS deleted_logs,
+       count(*) FILTER (stays) AS remaining_logs, sum(tons) FILTER (stays) AS total_tons_extracted,
+       bool_or(tons_extracted < 0) FILTER (stays) AS has_anomaly,
+       sum(quality_grade * tons) FILTER (stays) / nullif(total_tons_extracted, 0)
+           AS avg_quality_grade
+FROM (SELECT *, log_id IN (SELECT log_id FROM source_logs)
+                OR coalesce(log_date < (SELECT min(log_date) FROM source_logs), true) AS stays
+      FROM ({models.CLAMPED_LOGS}))
+GROUP BY log_date, mine_id
+"""

@@ -1,8 +1,13 @@
 """The checks and audits, run on a folder of staging tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siteops import tables
+from siteops.clock import FIXED_CLOCK
+from siteops.concurrency import run_together
+from siteops.models import gold
 from siteops.models.folder import DataFolder
 from siteops.operators.unions import stack_labelled
 from siteops.quality import audits, checks, history
@@ -10,6 +15,7 @@ from siteops.sources.parquet import read_table
 from siteops.sources.sensor_csv import parse_sensor_files
 from siteops.sources.types import to_warehouse_types
 from siteops.sources.weather_json import parse_responses
+from siteops.storage.scratch import materialize
 from siteops.storage.warehouse import Warehouse
 
 # The two large staging tables, and the column that tells when each row happened.
@@ -33,8 +39,13 @@ def quality_report(
 ) -> DataFrame:
     """Publish the daily metrics, run the three checks and store their outcome."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    metrics = warehouse.replace(tables.DAILY_METRICS, data.daily_metrics())
-    violations = checks.standard_checks(metrics, data.mine_days(), data.weather_days())
+    daily = data.weather_days(), data.mine_days(), data.machine_days()
+    weather_days, mine_days, machine_days = run_together(
+        spark, [partial(materialize, days) for days in daily]
+    )
+    metrics = gold.daily_production_metrics(weather_days, mine_days, machine_days, FIXED_CLOCK)
+    published = warehouse.replace(tables.DAILY_METRICS, metrics)
+    violations = checks.standard_checks(published, mine_days, weather_days)
     return checks.publish_report(violations, warehouse, strict)
 
 

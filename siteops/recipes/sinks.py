@@ -12,12 +12,20 @@ from siteops.models import bronze
 from siteops.models.folder import DataFolder
 from siteops.sources.parquet import read_table
 from siteops.sources.types import to_warehouse_types
-from siteops.storage.table import TableSpec, by_month
+from siteops.storage.table import TableSpec, by_id_range, by_month
+from siteops.storage.views import SqlView
 from siteops.storage.warehouse import Warehouse
 
-LOGS_BY_ID = TableSpec("silver", "logs_by_id", ("log_id",))
+LOGS_BY_ID = TableSpec("silver", "logs_by_id", ("log_id",), by_id_range("log_id"))
 LOGS_BY_DATE = TableSpec("silver", "logs_by_date", ("log_date", "log_id"), by_month("log_date"))
 MINE_MONTHS = TableSpec("gold", "mine_months", ("month", "mine_id"))
+LIVE_MINE_DAYS = SqlView("""
+    SELECT log_date AS date, mine_id, count(*) AS logs, sum(tons) AS total_tons_extracted,
+           bool_or(tons_extracted < 0) AS has_anomaly,
+           try_divide(sum(quality_grade * tons), sum(tons)) AS avg_quality_grade,
+           max(ingested_at) AS ingested_at
+    FROM (SELECT *, IF(tons_extracted < 0, 0D, tons_extracted) AS tons FROM bronze_production_logs)
+    GROUP BY log_date, mine_id""")
 
 
 def scan_staged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +68,10 @@ def replace_mine_months(
 
 def publish_mine_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mine totals as a view that stores no rows, read back by its SQL name."""
-    mine_days = DataFolder(spark, data_dir).mine_days
-    return spark.table(Warehouse(spark).publish_view("silver", "mine_days", mine_days))
+    warehouse = Warehouse(spark)
+    adopt_history(warehouse, data_dir, tables.STAGED_LOGS)
+    warehouse.publish_view("silver", "live_mine_days", LIVE_MINE_DAYS)
+    return warehouse.sql("SELECT * FROM silver_live_mine_days")
 
 
 def store_logs_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

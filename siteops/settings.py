@@ -18,3 +18,6 @@ MAINTENANCE = "maintenance"
 
 # A machine that is silent for longer than this counts as not reporting.
 MAX_SILENCE = timedelta(hours=6)
+
+# A stream takes at most this much input per batch, so that a backlog never has to fit at once.
+STREAM_BATCH_BYTES = 8 << 30

@@ -1,32 +1,73 @@
-"""CSV files on a file system, read either as tables or as whole deliveries."""
+"""CSV files on a file system, read as tables, line by line or as whole deliveries."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteops.functions.dates import arrival_id, utc_wall_clock
+from siteops.settings import STREAM_BATCH_BYTES
 from siteops.sources.inference import with_inferred_types
+from siteops.storage.scratch import materialize
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DELIVERY_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 
 def scan_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType | str | None = None,
+    quoted_line_breaks: bool = False,
 ) -> DataFrame:
     """Read well-formed CSV files of any size that share a header.
 
     A header that differs or a line that doesn't fit fails the job. Without a schema, an extra
-    pass over all rows infers the types.
+    pass over all rows infers the types. Allowing ``quoted_line_breaks`` makes each file one task.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    reader = reader.option("multiLine", quoted_line_breaks)
     if schema is not None:
         return reader.schema(schema).csv(paths)
     return with_inferred_types(reader.csv(paths))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of one file, with the ``split`` that read it and its ``place`` in that.
+
+    Lines end in LF or CRLF, and the file gets the ``file_id`` that ``read_deliveries`` would give.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    if len(text.inputFiles()) > 1:
+        raise ValueError(f"{path} is more than one file")
+    modified_at = utc_wall_clock("_metadata.file_modification_time")
+    return text.select(
+        arrival_id(modified_at, "_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
+    )
+
+
+def first_line(lines: DataFrame) -> str | None:
+    first = lines.where("split = 0").first()
+    return first.line if first else None
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Give stored rows of ``read_lines`` their ``line_no`` in the file, counted from 1.
+
+    Only one row per split is put in order.
+    """
+    splits = stored.groupBy("split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
+    shifts = materialize(splits.select("split", shift.alias("shift")))
+    numbered = stored.join(shifts, "split").withColumn("line_no", F.col("place") + F.col("shift"))
+    return numbered.drop("split", "place", "shift")
+
+
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files under a folder, one row each, in the shape of ``sensor_files``.
 
@@ -37,10 +78,12 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _as_deliveries(files.load(folder))
 
 
-def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_deliveries`` as a stream that picks up each new file once."""
+def stream_deliveries(
+    spark: SparkSession, folder: str, batch_bytes: int = STREAM_BATCH_BYTES
+) -> DataFrame:
+    """``read_deliveries`` as a stream that picks up each new file once, a backlog in portions."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**_DELIVERY_OPTIONS)
-    return _as_deliveries(files.load(folder))
+    return _as_deliveries(files.load(folder, maxBytesPerTrigger=batch_bytes))
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:

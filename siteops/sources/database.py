@@ -14,7 +14,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteops.functions.columns import quoted
+from siteops.storage.views import select_from
 
 Parameters = Mapping[str, Any]
 
@@ -25,7 +25,7 @@ _TEXT_WITH_BACKSLASHES = r"'(?:\\.|[^'\\])*'"
 
 _MYSQL_COLUMNS = """
     SELECT table_name, ordinal_position, column_name, column_type, is_nullable, column_key
-    FROM information_schema.columns WHERE table_schema = :schema_name"""
+    FROM information_schema.columns WHERE table_schema = DATABASE()"""
 
 
 class Database(Protocol):
@@ -74,10 +74,10 @@ class JdbcDatabase:
         bound = bind_parameters(statement, parameters or {}, backslashes)
         return self.table(f"({bound}\n) selected", split_on)
 
-    def describe(self, schema_name: str) -> DataFrame:
-        """The columns of a MySQL schema's tables, in the shape of ``source_columns``."""
+    def describe(self) -> DataFrame:
+        """The columns of the MySQL database's tables, in the shape of ``source_columns``."""
         names = ["source_table", "column_no", "field_name", "field_type", "is_nullable", "key_mark"]
-        columns = self.query(_MYSQL_COLUMNS, {"schema_name": schema_name}).toDF(*names)
+        columns = self.query(_MYSQL_COLUMNS).toDF(*names)
         return columns.withColumn("column_no", columns["column_no"].cast("int"))
 
     def _load(self, relation: str, **split: str) -> DataFrame:
@@ -98,14 +98,7 @@ class ExportedDatabase:
     def query(
         self, statement: str, parameters: Parameters | None = None, split_on: str | None = None
     ) -> DataFrame:
-        frames = {f"table_{number}": rows for number, rows in enumerate(self.tables.values())}
-        names = ", ".join(
-            f"{quoted(name)} AS (SELECT * FROM {{{frame}}})"
-            for name, frame in zip(self.tables, frames)
-        )
-        select = statement.replace("{", "{{").replace("}", "}}")
-        text = f"WITH {names} SELECT * FROM ({select}\n)"
-        return self.spark.sql(text, args=dict(parameters or {}), **frames)
+        return select_from(self.spark, statement, self.tables, parameters)
 
 
 def bind_parameters(statement: str, parameters: Parameters, backslash_escapes: bool = False) -> str:

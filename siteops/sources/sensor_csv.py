@@ -1,6 +1,8 @@
 """Parsing and auditing the CSV files that the sensor gateways deliver."""
 
-from pyspark.sql import Column, DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteops.functions.parsing import (
@@ -12,6 +14,8 @@ from siteops.functions.parsing import (
 )
 from siteops.operators.joins import salted_join
 from siteops.operators.parallelism import use_all_cores
+from siteops.sources.csv_files import first_line, number_lines, read_lines
+from siteops.storage.scratch import materialize
 
 # The columns that a file's header must name, case included, in any order.
 SENSOR_CSV_COLUMNS = ("timestamp", "equipment_id", "status", "fuel_consumption")
@@ -22,61 +26,102 @@ def parse_sensor_files(files: DataFrame) -> DataFrame:
     """Parse every file's first line and each later line that isn't blank.
 
     The result keeps the files' columns other than ``csv_text``, and adds the file's ``outcome``,
-    ``line_no``, the ``line``, its typed values and the ``reason`` for refusing it, if any. All
-    lines of a refused file carry its outcome as their reason.
+    ``line_no``, the typed values and the ``reason`` for refusing the line, if any. A refused line
+    keeps its text as ``line`` and its file's ``header``. All lines of a refused file carry its
+    outcome as their reason.
 
     Cache the result before filtering it: Spark would otherwise repeat the parsing in the filter.
     """
-    kept = [name for name in files.columns if name != "csv_text"]
-    outcome = (
-        F.when(~_has_text(), "empty")
-        .when(F.sort_array("header") == F.lit(sorted(SENSOR_CSV_COLUMNS)), "accepted")
-        .otherwise("schema_mismatch")
-    )
-    positions = [F.array_position("header", name).cast("int") - 1 for name in SENSOR_CSV_COLUMNS]
-    lines = (
+    split = (
         use_all_cores(files, "file_id")
         .withColumn("lines", text_lines(F.coalesce("csv_text", F.lit(""))))
-        .withColumn("header", F.transform(csv_fields(F.col("lines")[0]), csv_value))
-        .select(*kept, "lines", outcome.alias("outcome"), F.array(positions).alias("positions"))
-        .select(*kept, "outcome", "positions", F.posexplode("lines").alias("index", "line"))
+        .withColumn("header", F.when(_has_text(), F.col("lines")[0]))
+        .drop("csv_text")
+    )
+    lines = (
+        _with_layout(split, repair=False)
+        .select("*", F.posexplode("lines").alias("index", "line"))
         .where("index = 0 OR line != ''")
+        .withColumn("line_no", F.col("index").cast("bigint") + 1)
+        .drop("lines", "index")
+    )
+    return _parse_lines(lines, F.col("line_no") == 1, repair=False)
+
+
+def parse_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """``parse_sensor_files`` for one file of any size, whose splits are parsed in parallel."""
+    lines = read_lines(spark, path)
+    header = F.lit(first_line(lines)).cast("string")
+    laid_out = _with_layout(lines.withColumn("header", header), repair=False)
+    # Which line is the header shows only once the lines of all splits have been counted.
+    parsed = number_lines(materialize(_parse_lines(laid_out, F.lit(False), repair=False)))
+    reason = F.when(F.expr("line_no > 1 OR outcome != 'accepted'"), F.col("reason"))
+    return parsed.withColumn("reason", reason).where("line_no = 1 OR NOT line <=> ''")
+
+
+def parse_with_repairs(refused: DataFrame) -> DataFrame:
+    """Parse ``rejected_lines`` again, allowing for two known faults of the gateways.
+
+    A header may be in any ASCII case and have further columns, as long as it names each of the
+    four once. A fuel value may have a decimal comma.
+    """
+    return _parse_lines(_with_layout(refused, repair=True), F.col("line_no") == 1, repair=True)
+
+
+def _with_layout(rows: DataFrame, repair: bool) -> DataFrame:
+    """Judge the ``header``: add the ``outcome``, its ``width`` and the columns' ``positions``."""
+    header, names = F.col("header"), F.col("names")
+    if repair:
+        header = F.translate(header, ascii_uppercase, ascii_lowercase)
+        names = F.filter(names, lambda name: name.isin(*SENSOR_CSV_COLUMNS))
+    outcome = (
+        F.when(F.isnull("header"), "empty")
+        .when(F.sort_array(names) == F.lit(sorted(SENSOR_CSV_COLUMNS)), "accepted")
+        .otherwise("schema_mismatch")
     )
+    positions = [F.array_position("names", name).cast("int") - 1 for name in SENSOR_CSV_COLUMNS]
+    layout = {"outcome": outcome, "width": F.size("names"), "positions": F.array(positions)}
+    named = rows.withColumn("names", F.transform(csv_fields(header), csv_value))
+    return named.withColumns(layout).drop("names")
 
-    is_data = F.expr("outcome = 'accepted' AND index > 0")
+
+def _parse_lines(lines: DataFrame, is_header: Column, repair: bool) -> DataFrame:
     fields = {
         name: F.expr(f"get(fields, positions[{column}])")
         for column, name in enumerate(SENSOR_CSV_COLUMNS)
     }
+    fuel = F.translate("fuel_text", ",", ".") if repair else F.col("fuel_text")
     values = (
-        lines.withColumn("fields", F.when(is_data, csv_fields("line")))
+        lines.withColumn("is_header", is_header)
+        .withColumn("fields", F.when(F.col("outcome") == "accepted", csv_fields("line")))
         .withColumns(fields)
         .withColumns({name: csv_value(name) for name in SENSOR_CSV_COLUMNS})
         .withColumnRenamed("fuel_consumption", "fuel_text")
         .withColumn("read_at", parse_timestamp("timestamp"))
-        .withColumn("fuel_consumption", parse_decimal("fuel_text"))
+        .withColumn("fuel_consumption", parse_decimal(fuel))
     )
     reason = """
         CASE WHEN outcome != 'accepted' THEN outcome
-             WHEN index = 0 THEN NULL
-             WHEN size(fields) != size(positions) THEN 'wrong_field_count'
+             WHEN is_header THEN NULL
+             WHEN size(fields) != width THEN 'wrong_field_count'
              WHEN equipment_id IS NULL THEN 'missing_equipment_id'
              WHEN read_at IS NULL THEN 'bad_timestamp'
              WHEN fuel_consumption IS NULL AND fuel_text != 'NaN' THEN 'bad_fuel'
         END AS reason"""
-    line_no = "CAST(index + 1 AS bigint) AS line_no"
-    return values.selectExpr(*kept, "outcome", line_no, "line", *READING_COLUMNS, reason)
+    kept = lines.drop("width", "positions").columns
+    texts = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("line", "header")}
+    return values.selectExpr(*kept, *READING_COLUMNS, reason).withColumns(texts)
 
 
-def accepted_readings(parsed: DataFrame) -> DataFrame:
+def accepted_readings(parsed: DataFrame, *further: str) -> DataFrame:
     """The readings among parsed lines, with the file and line that each came from."""
-    return parsed.where(_is_reading()).select("file_id", "line_no", *READING_COLUMNS)
+    return parsed.where(_is_reading()).select("file_id", "line_no", *READING_COLUMNS, *further)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Refused lines and the lines of refused files, unchanged, so that they can be repaired."""
     refused = parsed.where(F.isnotnull("reason"))
-    return refused.select("file_id", "file_name", "line_no", "reason", "line")
+    return refused.select("file_id", "file_name", "line_no", "reason", "line", "header")
 
 
 def audit_sensor_files(files: DataFrame) -> DataFrame:
@@ -85,7 +130,11 @@ def audit_sensor_files(files: DataFrame) -> DataFrame:
     Files are compared by SHA-256, so that their text never passes through a shuffle.
     """
     digests = files.withColumn("digest", F.when(_has_text(), F.sha2("csv_text", 256)))
-    originals = digests.groupBy("digest").agg(F.min("file_id").alias("first_id"))
+    originals = (
+        digests.groupBy("digest")
+        .agg(F.min("file_id").alias("first_id"), F.count("*").alias("deliveries"))
+        .where("deliveries > 1")
+    )
     counts = (
         parse_sensor_files(digests)
         .groupBy("file_id", "outcome", "digest")

@@ -30,7 +30,8 @@ _STORED_AS = {
 
 # Spark has no unsigned integers, so each takes the next wider type.
 _WIDER = {"tinyint": "smallint", "smallint": "int", "int": "bigint", "bigint": "decimal(20,0)"}
-_WHOLE_TYPES = {*_WIDER, *_WIDER.values()}
+WHOLE_TYPES = {*_WIDER, *_WIDER.values()}
+_SIGNS = ("", " unsigned")
 
 
 def warehouse_type(field_type: str) -> str:
@@ -42,9 +43,27 @@ def warehouse_type(field_type: str) -> str:
     return _WIDER.get(stored, stored) if unsigned else stored
 
 
+def warehouse_type_of(field_type: str) -> Column:
+    """``warehouse_type`` of each value in a column."""
+    bare = F.regexp_replace(F.lower(field_type), r"(?s)\(.*\)", " ")
+    spelling = F.trim(F.regexp_replace(bare, r"\s+", " "))
+    names = [name + sign for names in _STORED_AS.values() for name in names for sign in _SIGNS]
+    known = F.map_from_arrays(F.lit(names), F.lit(list(map(warehouse_type, names))))
+    return F.coalesce(F.try_element_at(known, spelling), F.lit("string"))
+
+
+def cell_fits(text: Column, data_type: Column) -> Column:
+    """Whether a filled cell converts to the warehouse type that another column names."""
+    verdicts = [
+        F.when(data_type == name, convert_cell(text, name).isNotNull())
+        for name in sorted({*_STORED_AS, *WHOLE_TYPES})
+    ]
+    return F.coalesce(*verdicts, F.lit(True))
+
+
 def convert_cell(text: Column, data_type: str) -> Column:
     """A cell of a text extract as a warehouse type, or null if it doesn't fit."""
-    if data_type in _WHOLE_TYPES:
+    if data_type in WHOLE_TYPES:
         return parse_whole(text, data_type)
     if data_type in ("float", "double"):
         return parse_decimal(text, data_type)
@@ -61,7 +80,7 @@ def to_warehouse_types(rows: DataFrame) -> DataFrame:
     """Convert rows that arrive typed: decimals become doubles, and unknown types strings."""
 
     def stored_as(data_type: str) -> str:
-        return data_type if data_type in {*_STORED_AS, *_WHOLE_TYPES} else warehouse_type(data_type)
+        return data_type if data_type in {*_STORED_AS, *WHOLE_TYPES} else warehouse_type(data_type)
 
     return rows.select(
         [F.col(quoted(name)).cast(stored_as(given)).alias(name) for name, given in rows.dtypes]

@@ -1,14 +1,12 @@
 """Validating the weather service's answers and turning their parallel arrays into rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The arrays are read as variants, which keep each value's JSON type. Declaring them as typed
 # arrays would let Spark accept a number as a time, or the text "NaN" as a measure.
-_ENVELOPE = """
-    answers array<struct<daily: struct<
-        time: variant, temperature_2m_mean: variant, precipitation_sum: variant>>>,
-    complete boolean,
+_BODY = """
+    daily struct<time: variant, temperature_2m_mean: variant, precipitation_sum: variant>,
     unparsed string"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,8 +18,7 @@ _NUMBERS = "^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL[(0-9,)]+)>$"
 _REASON = f"""
     CASE WHEN status_code IS NULL THEN 'no_answer'
          WHEN status_code != 200 THEN 'bad_status'
-         WHEN json.unparsed IS NOT NULL OR json.complete IS NULL OR size(json.answers) != 1
-         THEN 'invalid_json'
+         WHEN json.unparsed IS NOT NULL OR NOT is_whole THEN 'invalid_json'
          WHEN schema_of_variant(daily.time) IN ('ARRAY<STRING>', 'ARRAY<VOID>')
           AND schema_of_variant(daily.temperature_2m_mean) RLIKE '{_NUMBERS}'
           AND schema_of_variant(daily.precipitation_sum) RLIKE '{_NUMBERS}'
@@ -43,11 +40,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Cache the result before filtering it: Spark would otherwise repeat the parsing in the filter.
     """
-    # Spark ignores whatever follows a JSON value. An envelope makes it read the body to its end.
-    enveloped = F.concat(F.lit('{"answers":['), "body", F.lit('],"complete":true}'))
     return (
-        responses.withColumn("json", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-        .selectExpr("*", "get(json.answers, 0).daily AS daily")
+        responses.withColumn("json", F.from_json("body", _BODY, _STRICT_JSON))
+        .select("*", "json.daily", _is_one_object(F.col("body")).alias("is_whole"))
         .selectExpr(
             "*",
             "try_cast(daily.time AS array<string>) AS time_text",
@@ -59,6 +54,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_object(text: Column) -> Column:
+    """Spark ignores whatever follows a JSON value, so the text is parsed again inside an array.
+
+    The second element holds the text's own hash, which no text can supply for itself.
+    """
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, "array<struct<seal: string>>", _STRICT_JSON)
+    return F.equal_null(F.get(elements, 1)["seal"], seal) & text.isNotNull()
+
+
 def weather_entries(parsed: DataFrame) -> DataFrame:
     """One row per accepted response and array position. ``time_text`` is left unchecked."""
     entries = parsed.select("response_id", "site", F.posexplode("entries").alias("index", "entry"))

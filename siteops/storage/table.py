@@ -62,11 +62,20 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition: Callable[[], Column] | None = None
 
+    @property
+    def address(self) -> tuple[str, str]:
+        return self.layer, self.name
+
 
 def by_month(column: str) -> Callable[[], Column]:
     return lambda: month_key(column)
 
 
+def by_id_range(column: str, bits: int = 15, parts: int = 1024) -> Callable[[], Column]:
+    """Runs of 2^``bits`` ids per part. Numbers wrap around, so sparse ids make no more parts."""
+    return lambda: F.pmod(F.shiftright(column, bits), F.lit(parts))
+
+
 @dataclass(frozen=True)
 class _Manifest:
     number: int = 0
@@ -75,6 +84,10 @@ class _Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _paths(parts: Mapping[str, list[str]]) -> list[str]:
+    return [path for folders in parts.values() for path in folders]
+
+
 class Table:
     """One stored table.
 
@@ -82,11 +95,18 @@ class Table:
     in the same step as the rows and so can't disagree with them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: TableSpec,
+        after_commit: Callable[[], None] = lambda: None,
+    ):
         self.spark = spark
         self.folder = folder
         self.spec = spec
         self._files = Files(spark, folder)
+        self._after_commit = after_commit
 
     def exists(self) -> bool:
         return self._manifest().schema is not None
@@ -94,17 +114,35 @@ class Table:
     def note(self, name: str, default: Any = None) -> Any:
         return self._manifest().notes.get(name, default)
 
+    def revision(self) -> int:
+        """The number of writes that have taken effect."""
+        name = self._files.last_name(f"{self.folder}/manifests/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its parts, as it is now. Later writes don't alter the result."""
         manifest = self._manifest()
-        if manifest.schema is None:
-            raise TableNotFound(f"there is no table at {self.folder}")
-        chosen = {
-            part: folders
+        paths = [
+            path
             for part, folders in manifest.parts.items()
-            if parts is None or int(part) in parts
-        }
-        return self._load(StructType.fromJson(manifest.schema), chosen)
+            for path in folders
+            if parts is None or int(part) in parts or not path.startswith(_OWN)
+        ]
+        rows = self._load(self._schema(manifest), paths)
+        if parts is None or all(path.startswith(_OWN) for path in paths):
+            return rows
+        # Adopted history holds rows of any part.
+        return rows.where(self._part().isin(list(parts)))
+
+    def read_as_of(self, revision: int) -> DataFrame:
+        """The table as it was at an earlier revision."""
+        return self._load(self._schema(self._manifest()), _paths(self._manifest(revision).parts))
+
+    def read_since(self, revision: int) -> DataFrame:
+        """The rows that were written or adopted after an earlier revision. No others are opened."""
+        manifest, earlier = self._manifest(), set(_paths(self._manifest(revision).parts))
+        added = [path for path in _paths(manifest.parts) if path not in earlier]
+        return self._load(self._schema(manifest), added)
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The numbers of the parts into which the rows fall."""
@@ -125,16 +163,21 @@ class Table:
             raise ValueError(f"{self.folder} is past batch {batch_id}; was its checkpoint lost?")
         return batch_id == last
 
-    def create_if_absent(self, schema: StructType, history: str | None = None) -> None:
-        """Start the table empty, or on existing Parquet data, which is used where it lies.
+    def create_if_absent(self, schema: StructType) -> None:
+        """Start the table empty."""
+        if not self.exists():
+            self._commit(_Manifest(), schema, {}, None)
+
+    def adopt(self, schema: StructType, history: str, notes: Notes | None = None) -> None:
+        """Add existing Parquet data where it lies, unless it has been added before.
 
         Columns that ``history`` lacks are null in its rows.
         """
-        if history and self.spec.partition:
-            raise ValueError("existing data can't be used in place by a partitioned table")
-        if not self.exists():
-            folders = [Files(self.spark, history).absolute(history)] if history else []
-            self._commit(_Manifest(), schema, {str(_DEFAULT_PART): folders}, None)
+        before, path = self._manifest(), Files(self.spark, history).absolute(history)
+        if path not in _paths(before.parts):
+            schema = self._aligned(self._load(schema, []), before).schema
+            adopted = {str(_DEFAULT_PART): [*before.parts.get(str(_DEFAULT_PART), []), path]}
+            self._commit(before, schema, before.parts | adopted, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows by column name, and read just those rows back.
@@ -146,7 +189,7 @@ class Table:
         written = self._write(rows, ordered=False)
         grown = {part: before.parts.get(part, []) + folders for part, folders in written.items()}
         self._commit(before, rows.schema, before.parts | grown, notes)
-        return self._load(rows.schema, written)
+        return self._load(rows.schema, _paths(written))
 
     def append_once(self, rows: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Append a numbered batch, unless this is a retry of one that is already there."""
@@ -168,7 +211,7 @@ class Table:
         if not ripe:
             return
         schema = StructType.fromJson(before.schema)
-        written = self._write(thin_out(self._load(schema, ripe)), ordered=True)
+        written = self._write(thin_out(self._load(schema, _paths(ripe))), ordered=True)
         parts = dict(before.parts)
         for part, folded in ripe.items():
             parts[part] = [f for f in parts[part] if f not in folded] + written.get(part, [])
@@ -208,7 +251,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention job to clear."""
-        paths = [path for folders in self._manifest().parts.values() for path in folders]
+        paths = _paths(self._manifest().parts)
         used = {path.split("/")[1] for path in paths if path.startswith(_OWN)}
         writes = self._files.names(f"{self.folder}/data/*")
         return [f"{self.folder}/data/{name}" for name in writes if name not in used]
@@ -225,8 +268,7 @@ class Table:
             raise SchemaMismatch(f"{self.spec.name} has {stored}, but the batch has {given}")
         return rows.select(*map(quoted, stored))
 
-    def _load(self, schema: StructType, parts: dict[str, list[str]]) -> DataFrame:
-        paths = [path for folders in parts.values() for path in folders]
+    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             no_rows = self.spark.range(0).limit(0)
             return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
@@ -255,11 +297,19 @@ class Table:
         names = self._files.names(f"{self.folder}/{path}/{_PART}=*")
         return {name.partition("=")[2]: [f"{path}/{name}"] for name in names}
 
-    def _manifest(self) -> _Manifest:
-        name = self._files.last_name(f"{self.folder}/manifests/*.json")
-        if name is None:
+    def _manifest(self, revision: int | None = None) -> _Manifest:
+        revision = self.revision() if revision is None else revision
+        if not revision:
             return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(f"{self.folder}/manifests/{name}")))
+        return _Manifest(**json.loads(self._files.read_text(self._manifest_path(revision))))
+
+    def _manifest_path(self, revision: int) -> str:
+        return f"{self.folder}/manifests/{revision:010d}.json"
+
+    def _schema(self, manifest: _Manifest) -> StructType:
+        if manifest.schema is None:
+            raise TableNotFound(f"there is no table at {self.folder}")
+        return StructType.fromJson(manifest.schema)
 
     def _commit(
         self,
@@ -270,8 +320,8 @@ class Table:
     ) -> None:
         notes = {**before.notes, **(notes or {})}
         after = _Manifest(before.number + 1, schema.toNullable().jsonValue(), parts, notes)
-        path = f"{self.folder}/manifests/{after.number:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(after)))
+        self._files.create_text(self._manifest_path(after.number), json.dumps(asdict(after)))
+        self._after_commit()
 
 
 def _types(schema: StructType) -> dict[str, str]:

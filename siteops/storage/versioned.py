@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from siteops.operators.versions import latest_by_key
 from siteops.storage.table import Notes, Table
+from siteops.storage.views import CurrentRows
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class VersionedTable:
         """The newest row of each key among all parts, or among the given ones."""
         return self.resolve(self.table.read(parts))
 
+    def view(self, *hidden: str) -> CurrentRows:
+        """``current`` as a view that a warehouse can publish."""
+        return CurrentRows(self.table.spec.address, self.table.spec.key, self.newest, hidden=hidden)
+
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The newest row of each key in a selection of the stored versions."""
         return latest_by_key(versions, self.table.spec.key, self.newest)

@@ -1,9 +1,9 @@
-"""A folder of tables and a set of views, addressed by layer and name."""
+"""A folder of tables and views, addressed by layer and name."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,48 +11,80 @@ from pyspark.sql import DataFrame, SparkSession
 from siteops.storage.files import Files
 from siteops.storage.scratch import scratch_folder
 from siteops.storage.table import Table, TableSpec
+from siteops.storage.views import SqlView, View, select_from, view_from_json, view_to_json
+
+# A table's note that lists the columns which only its own job needs.
+UNPUBLISHED = "unpublished"
 
 _UNNAMED = "%"
+_ATTACHED_SETTING = "siteops.attachedWarehouse"
 
 
 class Warehouse:
-    """The tables under ``folder``, or under a new path in the cluster's shared folder."""
+    """The tables and views under ``folder``, or under a new path in the cluster's shared folder.
+
+    The folder is all there is to it, so every read sees what any process has written until then.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._views: dict[tuple[str, str], Callable[[], DataFrame]] = {}
+        self._files = Files(spark, self.folder)
 
     def table(self, spec: TableSpec) -> Table:
-        # Names can come from a source database, and must not be able to leave the layer's folder.
-        name = quote(spec.name, safe="").replace(".", "%2E") or _UNNAMED
-        return Table(self.spark, f"{self.folder}/{spec.layer}/{name}", spec)
+        refresh = partial(self._refresh_session, spec.address)
+        return Table(self.spark, self._path(*spec.address), spec, after_commit=refresh)
 
     def layers(self) -> list[str]:
-        return Files(self.spark, self.folder).names(f"{self.folder}/*")
+        return self._files.names(f"{self.folder}/*")
 
     def table_names(self, layer: str) -> list[str]:
         """The stored tables of a layer."""
-        folders = Files(self.spark, self.folder).names(f"{self.folder}/{layer}/*")
-        names = ["" if folder == _UNNAMED else unquote(folder) for folder in folders]
-        return [name for name in names if self.table(TableSpec(layer, name)).exists()]
+        return [name for name in self._names(layer) if self.table(TableSpec(layer, name)).exists()]
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The present contents of a table or view."""
-        if view := self._views.get((layer, name)):
-            return view()
-        return self.table(TableSpec(layer, name)).read()
+    def view_names(self, layer: str) -> list[str]:
+        return [name for name in self._names(layer) if self.view(layer, name)]
 
-    def publish_view(self, layer: str, name: str, query: Callable[[], DataFrame]) -> str:
-        """Name a query without storing its rows; return its name in SQL, ``<layer>_<name>``.
+    def view(self, layer: str, name: str) -> View | None:
+        """The recorded definition of a view."""
+        folder = f"{self._path(layer, name)}/definitions"
+        last = self._files.last_name(f"{folder}/*.json")
+        return view_from_json(self._files.read_text(f"{folder}/{last}")) if last else None
 
-        ``read`` always evaluates it on the present tables. The session's SQL view keeps to the
-        tables as they are now, until it is published again.
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The present contents of a table or view."""
+        if view := self.view(layer, name):
+            return view.read(self)
+        table = self.table(TableSpec(layer, name))
+        return table.read().drop(*table.note(UNPUBLISHED, []))
+
+    def publish_view(self, layer: str, name: str, view: View) -> None:
+        """Record a view's definition, unless it stands already. No rows are stored."""
+        standing, definition = self.view(layer, name), view_to_json(view)
+        if standing is None or view_to_json(standing) != definition:
+            folder = f"{self._path(layer, name)}/definitions"
+            number = len(self._files.names(f"{folder}/*.json")) + 1
+            self._files.create_text(f"{folder}/{number:010d}.json", definition)
+            self._refresh_session((layer, name))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a SELECT on the present contents of the tables and views, as ``<layer>_<name>``."""
+        words = set(re.findall(r"\w+", statement.lower()))
+        mentioned = {
+            sql_name: self.read(*address)
+            for sql_name, address in self._published().items()
+            if sql_name in words
+        }
+        return select_from(self.spark, statement, mentioned)
+
+    def attach(self) -> None:
+        """Offer all names to ``spark.sql`` as temporary views that follow this session's writes.
+
+        Writes by other processes show after attaching again; ``sql`` needs neither.
         """
-        self._views[layer, name] = query
-        sql_name = re.sub(r"[^0-9A-Za-z]", "_", f"{layer}_{name}")
-        query().createOrReplaceTempView(sql_name)
-        return sql_name
+        self.spark.conf.set(_ATTACHED_SETTING, self.folder)
+        for sql_name, address in self._published().items():
+            self.read(*address).createOrReplaceTempView(sql_name)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's contents and read them back."""
@@ -65,3 +97,29 @@ class Warehouse:
         table = self.table(spec)
         table.upsert(rows)
         return table.read()
+
+    def _path(self, layer: str, name: str) -> str:
+        # Names can come from a source database, and must not be able to leave the layer's folder.
+        return f"{self.folder}/{layer}/{quote(name, safe='').replace('.', '%2E') or _UNNAMED}"
+
+    def _names(self, layer: str) -> list[str]:
+        folders = self._files.names(f"{self.folder}/{layer}/*")
+        return ["" if folder == _UNNAMED else unquote(folder) for folder in folders]
+
+    def _published(self) -> dict[str, tuple[str, str]]:
+        return {
+            re.sub(r"[^0-9a-z]", "_", f"{layer}_{name}".lower()): (layer, name)
+            for layer in self.layers()
+            for name in self.table_names(layer) + self.view_names(layer)
+        }
+
+    def _refresh_session(self, changed: tuple[str, str]) -> None:
+        if self.spark.conf.get(_ATTACHED_SETTING, None) != self.folder:
+            return
+        for sql_name, address in self._published().items():
+            view = self.view(*address)
+            follows = isinstance(view, SqlView) or (
+                view is not None and list(changed) in (view.source, view.withdrawals)
+            )
+            if follows or address == changed:
+                self.read(*address).createOrReplaceTempView(sql_name)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from siteops.concurrency import run_together
 from siteops.functions.dates import timestamp_literal
 from siteops.operators.unions import stack
+from siteops.settings import STREAM_BATCH_BYTES
 from siteops.storage.scratch import scratch_folder
 from siteops.storage.warehouse import Warehouse
 
@@ -23,6 +24,7 @@ class StreamJob(ABC):
     """A streaming job whose progress is kept beside its tables, in the warehouse folder."""
 
     name: str
+    needs_arrival_order = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -58,19 +60,23 @@ def replay(
     inputs: Sequence[DataFrame],
     arrived_at: str = "ingested_at",
     batches: int = REPLAY_BATCHES,
+    batch_bytes: int = STREAM_BATCH_BYTES,
 ) -> DataFrame:
     """Feed stored tables to a job as file streams, in order of arrival, and return its result.
 
     Each table is delivered in ``batches`` equal periods. The job is stopped after every delivery
-    and resumed from its checkpoint for the next, as it would be on a schedule.
+    and resumed from its checkpoint for the next, as it would be on a schedule. A delivery over
+    ``batch_bytes`` drains in several batches. As its files are in no order, a job that needs the
+    order of arrival takes each delivery whole, and is bounded by more ``batches`` instead.
     """
+    bound = {} if job.needs_arrival_order else {"maxBytesPerTrigger": batch_bytes}
     spark = job.warehouse.spark
     folders = [scratch_folder(spark, "landing") for _ in inputs]
     periods = run_together(spark, [partial(_periods, rows, arrived_at, batches) for rows in inputs])
 
     def deliver(rows: DataFrame, folder: str) -> DataFrame:
         rows.write.mode("append").parquet(folder)
-        return spark.readStream.schema(rows.schema).parquet(folder)
+        return spark.readStream.schema(rows.schema).options(**bound).parquet(folder)
 
     for deliveries in zip(*periods):
         streams = run_together(spark, [partial(deliver, *to) for to in zip(deliveries, folders)])

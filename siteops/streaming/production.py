@@ -73,13 +73,14 @@ class ProductionWithWeather(TableUpdateJob):
 
     name = "production_with_weather"
     WEATHER = TableSpec("state", "streamed_weather", ("time_text", "site"), _entry_month)
-    JOINED = TableSpec("silver", "logs_with_weather", ("log_id",), by_month("log_date"))
+    VERSIONS = TableSpec("state", "joined_log_versions", ("log_id",), by_month("log_date"))
+    JOINED = ("silver", "logs_with_weather")
 
     def __init__(self, warehouse: Warehouse, mines: DataFrame):
         super().__init__(warehouse)
         self.mine_sites = mines.select("mine_id", "site")
         self.weather = VersionedTable(warehouse.table(self.WEATHER), ["load_version"])
-        self.joined = VersionedTable(warehouse.table(self.JOINED), ["load_version", "batch_id"])
+        self.joined = VersionedTable(warehouse.table(self.VERSIONS), ["load_version", "batch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         day = ["log_date", "site"]
@@ -103,6 +104,7 @@ class ProductionWithWeather(TableUpdateJob):
         marks = {"is_rainy": F.col("rain") >= RAINY_MM, "batch_id": F.lit(batch_id).cast("bigint")}
         current = latest_by_key(logs, ["log_id"], ["load_version"])
         self.joined.merge(current.join(rain, day, "left").withColumns(marks), batch_id)
+        self.warehouse.publish_view(*self.JOINED, self.joined.view("batch_id"))
 
     def result(self) -> DataFrame:
-        return self.joined.current().select(*_LOG, "site", "rain", "is_rainy")
+        return self.warehouse.read(*self.JOINED).select(*_LOG, "site", "rain", "is_rainy")

@@ -13,7 +13,7 @@ from siteops.operators.sequences import find_runs, merge_sessions
 from siteops.plans.incremental import MachineDays
 from siteops.settings import ACTIVE, MAX_SILENCE
 from siteops.sources.sensor_csv import accepted_readings, parse_sensor_files, rejected_lines
-from siteops.storage.scratch import cached
+from siteops.storage.scratch import cached, materialize
 from siteops.storage.table import TableSpec, by_month
 from siteops.storage.versioned import VersionedTable
 from siteops.storage.warehouse import Warehouse
@@ -29,21 +29,23 @@ class SensorIngest(TableUpdateJob):
     """
 
     name = "sensor_ingest"
-    READINGS = TableSpec("silver", "newest_readings", bronze.READING_KEY, by_month("read_at"))
+    READINGS = ("silver", "newest_readings")
+    VERSIONS = TableSpec("state", "streamed_sensor_lines", bronze.READING_KEY, by_month("read_at"))
     REJECTS = TableSpec("quarantine", "streamed_sensor_input")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.readings = VersionedTable(warehouse.table(self.READINGS), ["file_id", "line_no"])
+        self.readings = VersionedTable(warehouse.table(self.VERSIONS), ["file_id", "line_no"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_sensor_files(batch)) as parsed:
             self.warehouse.table(self.REJECTS).append_once(rejected_lines(parsed), batch_id)
             self.readings.merge(accepted_readings(parsed), batch_id)
+        self.warehouse.publish_view(*self.READINGS, self.readings.view())
 
     def result(self) -> DataFrame:
         columns = ["equipment_id", "read_at", "status", "fuel_consumption", "file_id", "line_no"]
-        return self.readings.current().select(columns)
+        return self.warehouse.read(*self.READINGS).select(columns)
 
 
 class DailyEquipment(TableUpdateJob):
@@ -70,6 +72,7 @@ class EquipmentSessions(TableUpdateJob):
 
     A batch's unseen times are formed into sessions of their own and merged with the stored ones,
     so a late reading can extend a session or join two without old readings being sorted again.
+    Only the batch's machines are merged, and only months in which a session changes are written.
     """
 
     name = "equipment_sessions"
@@ -89,12 +92,17 @@ class EquipmentSessions(TableUpdateJob):
             return
 
         unseen = seen.read(months).where(F.col("batch_id") == batch_id)
-        arrived = find_runs(unseen, "equipment_id", "read_at", max_gap=MAX_SILENCE)
+        arrived = materialize(find_runs(unseen, "equipment_id", "read_at", max_gap=MAX_SILENCE))
         sessions.create_if_absent(arrived.schema)
-        parts = self._within_reach(months, sessions.parts())
-        both = sessions.read(parts).unionByName(arrived)
-        merged = merge_sessions(both, "equipment_id", MAX_SILENCE)
-        sessions.replace_parts(parts, merged, {"batch": batch_id})
+        nearby = sessions.read(self._within_reach(months, sessions.parts()))
+        stored = nearby.join(arrived, "equipment_id", "left_semi")
+        both = stored.unionByName(arrived)
+        merged = materialize(merge_sessions(both, "equipment_id", MAX_SILENCE))
+        added = merged.join(stored, merged.columns, "left_anti")
+        ended = stored.join(merged, merged.columns, "left_anti")
+        parts = sessions.parts_of(added.unionByName(ended))
+        kept = sessions.read(parts).join(ended, merged.columns, "left_anti")
+        sessions.replace_parts(parts, kept.unionByName(added), {"batch": batch_id})
 
     @staticmethod
     def _within_reach(months: set[int], stored: set[int]) -> set[int]:
@@ -117,6 +125,7 @@ class HourlyFleet(TableUpdateJob):
     """
 
     name = "hourly_fleet"
+    needs_arrival_order = True
     ALLOWANCE = timedelta(hours=72)
     HOURS = TableSpec("silver", "hourly_fleet", ("hour_start",))
     OPEN_READINGS = TableSpec("state", "open_hour_readings")

@@ -1,21 +1,23 @@
 """The tables that the nightly job maintains.
 
-``staging`` holds every row ever loaded and ``quarantine`` the input that was refused. ``bronze``
-has no tables, only views of staging's current rows. ``silver`` holds daily aggregates, ``gold``
-what reports read, and ``audit`` the outcome of the data checks.
+``staging`` holds every row ever loaded, and ``bronze`` has views of the current ones. ``silver``
+holds daily aggregates, ``gold`` what reports read, and ``audit`` the outcome of the data checks.
+``quarantine`` shows the input that stands refused. ``state`` is what jobs keep for themselves, such
+as every refusal so far.
 """
 
 from siteops.storage.table import TableSpec, by_month
 
 STAGED_MINES = TableSpec("staging", "mines")
 STAGED_LOGS = TableSpec("staging", "production_logs")
-STAGED_SENSORS = TableSpec("staging", "equipment_sensors")
+STAGED_SENSORS = TableSpec("staging", "equipment_sensors", partition=by_month("read_at"))
 STAGED_WEATHER = TableSpec("staging", "weather")
 STAGED_SITE_WEATHER = TableSpec("staging", "site_weather")
 STAGING = (STAGED_MINES, STAGED_LOGS, STAGED_SENSORS, STAGED_WEATHER, STAGED_SITE_WEATHER)
 
-REJECTED_SENSOR_INPUT = TableSpec("quarantine", "sensor_input")
-REJECTED_RESPONSES = TableSpec("quarantine", "weather_responses")
+DELETED_LOGS = TableSpec("audit", "deleted_logs")
+REJECTED_SENSOR_INPUT = TableSpec("state", "rejected_sensor_input")
+REJECTED_RESPONSES = TableSpec("state", "rejected_weather_responses")
 
 DAILY_MINE_PRODUCTION = TableSpec(
     "silver", "daily_mine_production", ("date", "mine_id"), by_month("date")

@@ -33,6 +33,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

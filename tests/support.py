@@ -69,6 +69,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return db
 
 
+def spark_dtypes(result: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """A DuckDB result's columns and types, as Spark names them."""
+    names = dict(varchar="string", integer="int", hugeint="bigint", timestamp="timestamp_ntz")
+    types = (str(data_type).lower() for data_type in result.types)
+    return [(column, names.get(name, name)) for column, name in zip(result.columns, types)]
+
+
 def to_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
     table = result.toArrow().to_pandas(date_as_object=False)
     return table.sort_values(list(order), ignore_index=True)

@@ -18,17 +18,22 @@ from siteops.recipes import forecasting, sinks, transforms
 from siteops.recipes import spec_sql as recipes_sql
 from siteops.streaming import queries as streaming
 from siteops.streaming import spec_sql as streaming_sql
-from tests.support import assert_rows
+from tests.support import assert_rows, spark_dtypes
 
 STATEMENTS = {
     plans.daily_run: plans_sql.METRICS_AFTER_NIGHTLY_RUN,
     plans.daily_run_restart: plans_sql.COUNTS_AFTER_NIGHTLY_RUN,
+    plans.consecutive_nightly_runs: plans_sql.MONTHS_AFTER_EACH_NIGHT,
     plans.build_warehouse: plans_sql.LAYER_SUMMARY,
+    plans.warehouse_sql_query: plans_sql.STORED_AND_LIVE_FIGURES,
+    plans.apply_source_deletions: plans_sql.MINE_DAYS_AFTER_DELETIONS,
     plans.compact_sensor_staging: plans_sql.COMPACTION_REPORT,
     plans.upsert_mine_production: plans_sql.UPSERTED_MINE_TOTALS,
     plans.incremental_mine_production: plans_sql.CAUGHT_UP_MINE_DAYS,
     plans.incremental_daily_equipment: plans_sql.CAUGHT_UP_MACHINE_DAYS,
     ingest.load_sensor_csv: ingest_sql.LOADED_READINGS,
+    ingest.replay_sensor_quarantine: ingest_sql.RECOVERED_READINGS,
+    ingest.replicate_operational_database: ingest_sql.REPLICA_PROFILE,
     ingest.load_operational_tables: ingest_sql.LOGS_AFTER_SNAPSHOT,
     ingest.load_weather_responses: ingest_sql.LOADED_WEATHER,
     ingest.source_query_scan: ingest_sql.LOGS_OF_ACTIVE_MINES,
@@ -133,5 +138,5 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_returns_what_its_sql_states(spark, small_dir, small_sql, query):
     result, expected = query(spark, small_dir), small_sql.sql(STATEMENTS[query])
-    assert result.columns == expected.columns
+    assert result.dtypes == spark_dtypes(expected)
     assert_rows(result, expected)

@@ -6,16 +6,18 @@ import pytest
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
 from siteops.ingest import extracts, queries, weather
-from siteops.ingest.operational import SourceTable, load_snapshots
-from siteops.ingest.sensors import load_sensor_files
-from siteops.ingest.staging import RejectedInput, append_batch
+from siteops.ingest.descriptions import table_keys
+from siteops.ingest.operational import load_described_snapshots, load_snapshots
+from siteops.ingest.sensors import line_outcomes, load_sensor_files, replay_quarantine
+from siteops.ingest.staging import RejectedInput, adopt_history, append_batch
 from siteops.models import bronze
 from siteops.quality.queries import rejected_input_summary
+from siteops.sources.csv_files import read_lines
 from siteops.sources.database import ExportedDatabase, JdbcDatabase
 from siteops.sources.parquet import read_table
 from siteops.sources.weather_service import HttpWeatherService
 from tests.odd_rows import GOOD_BODY, HEADER, ODD_ROWS
-from tests.support import assert_rows, at, day, frame, rows_of
+from tests.support import assert_rows, at, configured, day, frame, rows_of, write_tables
 
 
 def sensor_files(spark, *bodies):
@@ -40,6 +42,52 @@ def test_the_last_line_of_the_last_file_wins_and_a_reload_adds_nothing(spark, wa
         assert_rows(current.select("status", "fuel_consumption"), [("last", None)])
 
 
+def test_history_is_adopted_even_after_a_first_load(spark, warehouse, tmp_path):
+    load_sensor_files(sensor_files(spark, "2024-07-01 00:00:00,A,idle,1"), warehouse, FIXED_CLOCK)
+    adopt_history(warehouse, write_tables(tmp_path / "data", ODD_ROWS), tables.STAGED_SENSORS)
+    staged = warehouse.read("staging", "equipment_sensors")
+    assert staged.count() == len(ODD_ROWS["equipment_sensors"]) + 1
+
+
+def test_one_file_is_read_by_many_tasks_and_the_later_line_wins(spark, warehouse, tmp_path):
+    lines = [f'2024-07-01 00:00:00,é{n % 50},"a,""{n}",{n}' for n in range(2, 200)]
+    path = tmp_path / "large.csv"
+    path.write_bytes("\r\n".join([HEADER, *lines, "", ",A,,", HEADER]).encode())
+    time = at("2024-07-01")
+    current = [(n, "current", f"é{n % 50}", time, f'a,"{n}', float(n)) for n in range(150, 200)]
+    refused = [(n, "bad_timestamp", None, None, None, None) for n in (201, 202)]
+    for split_bytes, splits in ((1000, 8), (1 << 20, 1)):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert read_lines(spark, str(path)).select("split").distinct().count() == splits
+            load_sensor_files(str(path), warehouse, FIXED_CLOCK)
+        assert_rows(line_outcomes(warehouse), current + refused)
+
+
+def test_a_large_file_with_another_header_is_set_aside_whole(warehouse, tmp_path):
+    path = tmp_path / "large.csv"
+    path.write_text(f"{HEADER.upper()}\n2024-07-01 00:00:00,A,idle,1\n")
+    assert_rows(load_sensor_files(str(path), warehouse, FIXED_CLOCK), [])
+    assert_rows(line_outcomes(warehouse).select("outcome"), [("schema_mismatch",)] * 2)
+    assert_rows(replay_quarantine(warehouse, FIXED_CLOCK).select("line_no"), [(2,)])
+
+
+def test_a_replay_recovers_once_and_never_outranks_a_later_line(spark, warehouse):
+    a, b = "2024-07-01 00:00:00,A", "2024-07-01 00:00:00,B"
+    texts = [
+        f"{HEADER}\n{a},first,1",
+        f'{HEADER.upper()},note\n{a},recovered,"2,5",x\n{b},recovered,3,x\n{b},idle,"1,2,3",x',
+        f"{HEADER}\n{b},last,4\nshort",
+    ]
+    rows = [(n, "f.csv", at("2024-07-07"), text) for n, text in enumerate(texts)]
+    load_sensor_files(frame(spark, rows, "sensor_files"), warehouse, FIXED_CLOCK)
+    for recovered in ([(2,), (3,)], []):
+        assert_rows(replay_quarantine(warehouse, FIXED_CLOCK).select("line_no"), recovered)
+    current = warehouse.read("bronze", "equipment_sensors").select("status", "fuel_consumption")
+    assert_rows(current, [("recovered", 2.5), ("last", 4.0)])
+    refused = warehouse.read("quarantine", "sensor_input").select("file_id", "line_no", "reason")
+    assert_rows(refused, [(1, 4, "bad_fuel"), (2, 3, "wrong_field_count")])
+
+
 def test_strict_loads_record_what_is_wrong_and_append_nothing(spark, warehouse):
     files = sensor_files(spark, "2024-07-01 00:00:00,A,idle,1\nshort")
     with pytest.raises(RejectedInput, match="wrong_field_count"):
@@ -48,12 +96,13 @@ def test_strict_loads_record_what_is_wrong_and_append_nothing(spark, warehouse):
     with pytest.raises(RejectedInput, match="unequal_arrays"):
         weather.load_responses(responses, warehouse, FIXED_CLOCK, strict=True)
     assert warehouse.table_names("staging") == []
-    assert warehouse.table_names("quarantine") == ["sensor_input", "weather_responses"]
+    assert warehouse.view_names("quarantine") == ["sensor_input", "weather_responses"]
 
 
-def test_the_dry_run_counts_what_the_loads_set_aside(spark, small_dir, warehouse):
-    queries.load_sensor_csv(spark, small_dir, warehouse.folder)
-    queries.load_weather_responses(spark, small_dir, warehouse.folder)
+def test_the_dry_run_counts_what_repeated_loads_set_aside(spark, small_dir, warehouse):
+    for _ in range(2):
+        queries.load_sensor_csv(spark, small_dir, warehouse.folder)
+        queries.load_weather_responses(spark, small_dir, warehouse.folder)
     set_aside = {}
     for source, table in (("sensor_files", "sensor_input"), ("weather_responses",) * 2):
         for row in warehouse.read("quarantine", table).collect():
@@ -108,7 +157,7 @@ def test_each_table_takes_the_first_key_rule_that_applies(spark):
         ("free", 1, "badge", "int", "YES", ""),
     ]
     assert_rows(
-        extracts.table_keys(frame(spark, columns, "source_columns")),
+        table_keys(frame(spark, columns, "source_columns")),
         [
             ("pri", "primary", [1, 2], ["sample", "run"]),
             ("id", "id", [2], ["ID"]),
@@ -120,13 +169,13 @@ def test_each_table_takes_the_first_key_rule_that_applies(spark):
 
 def test_snapshots_of_any_table_resolve_by_its_recorded_key(spark, warehouse):
     columns = [("keyed", 1, "id", "int", "YES", ""), ("free", 1, "n", "int", "YES", "")]
-    extracts.record_keys(frame(spark, columns, "source_columns"), warehouse)
-    for value in ("old", "new"):
-        rows = frame(spark, [(1, value)], "id int, value string")
+    descriptions = frame(spark, columns, "source_columns")
+    for snapshot in ([(1, "old"), (2, "old")], [(1, "new")] * 2):
+        rows = frame(spark, snapshot, "ID int, value string")
         database = ExportedDatabase(spark, {"keyed": rows, "free": rows.toDF("n", "value")})
-        load_snapshots(database, warehouse, FIXED_CLOCK, list(map(SourceTable, database.tables)))
-    for name, values in (("keyed", [("new",)]), ("free", [("old",), ("new",)])):
-        assert_rows(extracts.current_snapshot_rows(warehouse, name).select("value"), values)
+        load_described_snapshots(database, descriptions, warehouse, FIXED_CLOCK)
+    for name, values in (("keyed", [("new",), ("old",)]), ("free", [("new",)] * 2)):
+        assert_rows(warehouse.sql(f"SELECT value FROM bronze_{name}"), values)
 
 
 def test_typed_tables_hold_converted_cells_and_null_for_the_rest(spark, warehouse):

@@ -1,25 +1,28 @@
 """The whole jobs: rerunning, restarting, strict mode and incremental updates."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
-from siteops.ingest.staging import adopt_history, append_batch
+from siteops.ingest.staging import adopt_history, append_batch, append_history
 from siteops.models import bronze, silver
 from siteops.models.spec_sql import DAILY_PRODUCTION_METRICS
 from siteops.plans import queries
 from siteops.plans.build import BUILT_TABLES, Refresh, build_layers, open_warehouse
 from siteops.plans.compaction import COMPACTED_SENSORS, KEYLESS_READINGS, compact_readings
+from siteops.plans.deletions import apply_deletions
 from siteops.plans.incremental import MachineDays, MineDays
 from siteops.plans.nightly import recorded_sources, run_nightly
 from siteops.plans.steps import RunStopped
+from siteops.plans.updates import update_mine_production
 from siteops.quality.checks import ChecksFailed
 from siteops.storage.warehouse import Warehouse
 from siteops.streaming.production import DailyMineProduction
-from tests.odd_rows import EARLY, LATE, LOGS, MIDDLE, READINGS
-from tests.support import assert_rows, day, frame, rows_of, write_tables
+from tests.odd_rows import EARLY, LATE, LOGS, MIDDLE, ODD_ROWS, READINGS
+from tests.support import assert_rows, at, day, frame, rows_of, write_tables
 
 
 def test_a_restarted_run_leaves_what_an_unbroken_one_does(spark, small_dir, tmp_path):
@@ -75,7 +78,55 @@ def test_an_incremental_night_leaves_what_a_full_refresh_does(spark, small_dir,
     caught_up = [warehouse.table(spec).read() for spec in BUILT_TABLES]
     build_layers(warehouse, clock, Refresh.FULL)
     for spec, rows in zip(BUILT_TABLES, caught_up):
-        assert_rows(rows, warehouse.table(spec).read())
+        assert_rows(rows.drop("version"), warehouse.table(spec).read().drop("version"))
+
+
+def months_written_since(table, revision):
+    files = table.read_since(revision).inputFiles()
+    return {int(re.search(r"part=(\d+)", file)[1]) for file in files}
+
+
+def test_a_build_writes_only_the_months_that_new_rows_affect(spark, warehouse, tmp_path):
+    adopt_history(warehouse, write_tables(tmp_path / "data", ODD_ROWS))
+    by_mine, by_machine, *_ = map(warehouse.table, BUILT_TABLES)
+    for _ in range(2):
+        build_layers(warehouse, FIXED_CLOCK)
+    assert (by_mine.revision(), by_machine.revision()) == (1, 1)
+
+    reading = ("odd", at("2024-03-12 22:00"), "idle", 99.0, *LATE, 9)
+    late = frame(spark, [reading], "equipment_sensors")
+    renamed = frame(spark, [(902, "OD9", "New Name", "", "Active", *LATE)], "mines")
+    append_history(warehouse, tables.STAGED_SENSORS, late)
+    append_history(warehouse, tables.STAGED_MINES, renamed)
+    build_layers(warehouse, FIXED_CLOCK)
+    assert months_written_since(by_machine, 1) == {202403, 202405}
+    assert months_written_since(by_mine, 1) == {202402}
+
+    updated = [warehouse.read(*spec.address) for spec in BUILT_TABLES]
+    assert "fuel_date" not in updated[1].columns
+    build_layers(warehouse, FIXED_CLOCK, Refresh.FULL)
+    for spec, rows in zip(BUILT_TABLES, updated):
+        assert_rows(rows, warehouse.read(*spec.address))
+
+
+def test_a_deleted_log_stops_counting_until_it_is_loaded_again(spark, warehouse, tmp_path):
+    logs = [(n, day(f"2024-06-0{n}"), 1, "Day", 5.0, 4.0, *EARLY) for n in (1, 2, 3)]
+    adopt_history(warehouse, write_tables(tmp_path / "data", {"production_logs": logs}))
+    days = warehouse.table(tables.DAILY_MINE_PRODUCTION)
+    snapshot = frame(spark, logs, "production_logs")
+
+    assert_rows(apply_deletions(snapshot.limit(0), warehouse, FIXED_CLOCK), [])
+    for deleted in ([(3,)], []):
+        gone = apply_deletions(snapshot.where("log_id = 2"), warehouse, FIXED_CLOCK)
+        assert_rows(gone.select("log_id"), deleted)
+        assert days.revision() == 2
+    assert_rows(days.read().select("date"), [log[1:2] for log in logs[:2]])
+    assert_rows(warehouse.read("bronze", "production_logs"), logs[:2])
+    assert_rows(warehouse.read("staging", "production_logs"), logs)
+
+    append_batch(warehouse.table(tables.STAGED_LOGS), snapshot.where("log_id = 3"), FIXED_CLOCK)
+    update_mine_production(warehouse, FIXED_CLOCK, Refresh.UPSERT)
+    assert days.read().count() == 3
 
 
 def test_compacting_twice_removes_nothing_more(spark, warehouse):

@@ -12,7 +12,7 @@ from siteops.sources.sensor_csv import accepted_readings, parse_sensor_files, re
 from siteops.sources.types import to_warehouse_types, warehouse_type
 from siteops.sources.weather_json import parse_responses, weather_entries
 from siteops.storage.scratch import cached
-from tests.odd_rows import HEADER, HOME, ODD_ROWS
+from tests.odd_rows import GOOD_BODY, HEADER, HOME, ODD_ROWS
 from tests.support import assert_rows, at, day, frame
 
 
@@ -34,6 +34,12 @@ def test_csv_scan_with_a_schema_fails_on_what_does_not_fit(spark, tmp_path, text
         scan_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
+def test_csv_scan_reads_quoted_line_breaks_when_told_to(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,status\n1,"two\nlines"\n2,idle\n')
+    rows = scan_csv(spark, str(tmp_path), quoted_line_breaks=True)
+    assert_rows(rows, [(1, "two\nlines"), (2, "idle")])
+
+
 def test_later_deliveries_get_higher_ids(spark, tmp_path):
     (tmp_path / "gateway").mkdir()
     for seconds, name in enumerate(["z.csv", "gateway/a.csv", "notes.txt"], start=1720396800):
@@ -61,7 +67,7 @@ def test_sensor_lines_are_refused_with_their_reasons(spark):
         reading = (0, 2, at("2024-07-01 00:00:00.5"), "A ", "fault, 1", None)
         assert_rows(accepted_readings(parsed), [reading])
         assert_rows(
-            rejected_lines(parsed).drop("file_name"),
+            rejected_lines(parsed).drop("file_name", "header"),
             [
                 (0, 4, "wrong_field_count", lines[3]),
                 (0, 5, "missing_equipment_id", lines[4]),
@@ -98,6 +104,15 @@ def test_weather_responses_are_refused_with_their_reasons(spark):
     )
 
 
+def test_nothing_but_white_space_may_follow_a_body(spark):
+    # Endings made up to get out of whatever a parser wraps the body in.
+    endings = ['],"x":[1', '],"complete":true} junk', ',{"seal":""}]', ",{}", "}", " 1", " \n"]
+    rows = [(200, GOOD_BODY + ending) for ending in endings] + [(200, f"[{GOOD_BODY}]")]
+    parsed = parse_responses(frame(spark, rows, "status_code int, body string"))
+    expected = [(body, None if body.endswith("\n") else "invalid_json") for _, body in rows]
+    assert_rows(parsed.select("body", "reason"), expected)
+
+
 def test_long_requests_are_split_without_gaps_or_overlaps(spark):
     start = day("2024-01-01")
     rows = [("a", start, day("2024-01-21")), ("b", start, start)]

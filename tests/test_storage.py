@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteops.storage.files import Files
-from siteops.storage.scratch import materialize, scratch_folder
-from siteops.storage.table import SchemaMismatch, TableNotFound, TableSpec, by_month
+from siteops.storage.scratch import materialize, scratch_folder, temporary_folder
+from siteops.storage.table import SchemaMismatch, TableNotFound, TableSpec, by_id_range, by_month
 from siteops.storage.versioned import VersionedTable
+from siteops.storage.views import CurrentRows, SqlView
 from siteops.storage.warehouse import Warehouse
 from tests.support import assert_rows, day, frame
 
@@ -117,7 +118,7 @@ def test_history_is_used_in_place_and_never_changed(warehouse, things, tmp_path)
     things((MAY, "a", 1)).drop("value").write.partitionBy("date").parquet(str(history))
     files = sorted(history.iterdir())
     table = warehouse.table(TableSpec("staging", "things"))
-    table.create_if_absent(things().schema, str(history))
+    table.adopt(things().schema, str(history))
     table.append(things((JUNE, "b", 2)))
     assert_rows(table.read(), [(MAY, "a", None), (JUNE, "b", 2)])
     table.replace(things())
@@ -132,14 +133,42 @@ def test_any_table_name_stays_inside_its_layer(warehouse, things, name):
     assert warehouse.table_names("typed") == [name]
 
 
-def test_a_view_follows_its_table_and_stores_nothing(spark, warehouse, things):
-    table = warehouse.table(SPEC)
-    table.append(things((MAY, "a", 1)))
-    name = warehouse.publish_view("bronze", "ids", lambda: table.read().select("id"))
-    assert_rows(spark.sql(f"SELECT * FROM {name}"), [("a",)])
-    table.append(things((MAY, "b", 1)))
-    assert_rows(warehouse.read("bronze", "ids"), [("a",), ("b",)])
-    assert warehouse.layers() == ["silver"]
+def test_views_follow_their_table_for_every_reader_and_store_nothing(spark, warehouse, things):
+    warehouse.table(SPEC).append(things((MAY, "a", 1)))
+    warehouse.publish_view("bronze", "newest", CurrentRows(SPEC.address, ["id"], ["value"]))
+    warehouse.publish_view("gold", "total", SqlView("SELECT sum(value) FROM bronze_newest"))
+    warehouse.attach()
+    assert_rows(spark.sql("SELECT * FROM gold_total"), [(1,)])
+
+    reopened = Warehouse(spark, warehouse.folder)
+    reopened.table(SPEC).append(things((MAY, "a", 5), (JUNE, "b", 2)))
+    for select in (spark.sql, warehouse.sql, reopened.sql):
+        assert_rows(select("SELECT *, '{}' FROM GOLD_total;"), [(7, "{}")])
+    assert_rows(reopened.read("bronze", "newest"), [(MAY, "a", 5), (JUNE, "b", 2)])
+    assert {path.parts[-5] for path in Path(warehouse.folder).rglob("*.parquet")} == {"things"}
+    with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
+        warehouse.sql("DROP VIEW IF EXISTS gold_total")
+
+
+def test_adopted_history_joins_the_rows_of_a_partitioned_table_once(warehouse, things, tmp_path):
+    table, history = warehouse.table(SPEC), str(tmp_path / "history")
+    table.append(things((JUNE, "new", 1)))
+    things((MAY, "old", 1), (JUNE, "old", 1)).write.parquet(history)
+    for _ in range(2):
+        table.adopt(things().schema, history)
+    assert table.revision() == 2
+    assert_rows(table.read({202406}), [(JUNE, "new", 1), (JUNE, "old", 1)])
+    assert_rows(table.read_since(1).select("id"), [("old",)] * 2)
+    assert_rows(table.read_as_of(1).select("id"), [("new",)])
+
+
+def test_upsert_by_id_rewrites_only_the_touched_range(spark, warehouse):
+    table = warehouse.table(TableSpec("silver", "ids", ("id",), by_id_range("id", bits=4)))
+    table.replace(spark.range(-16, 48))
+    untouched = table.read(table.parts() - {1}).inputFiles()
+    table.upsert(spark.range(20, 22))
+    assert len(table.parts()) == 4 and set(untouched) < set(table.read().inputFiles())
+    assert table.read().count() == 64
 
 
 def test_versions_are_merged_once_and_folded_once(warehouse, things, monkeypatch):
@@ -165,3 +194,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     written = materialize(spark.range(3))
     assert all(urlparse(file).path.startswith(shared) for file in written.inputFiles())
     assert_rows(written, [(0,), (1,), (2,)])
+
+
+def test_a_temporary_folder_takes_only_its_own_contents_with_it(spark):
+    with temporary_folder(spark, "probe") as work:
+        kept = materialize(materialize(spark.range(3), within=work))
+        assert Files(spark, work).exists(work)
+    assert not Files(spark, work).exists(work)
+    assert kept.count() == 3

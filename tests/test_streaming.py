@@ -105,11 +105,27 @@ def test_a_resent_log_raises_no_second_alert_after_a_restart(spark, warehouse):
     assert_rows(alerts, [(*log[:3], -5.0, None), (*log[:3], -6.0, None)])
 
 
-def test_files_are_loaded_once_as_they_appear_in_a_folder(spark, warehouse, tmp_path):
+def test_files_are_loaded_once_and_a_backlog_drains_in_batches(spark, warehouse, tmp_path):
     inbox, job = tmp_path / "inbox", sensors.SensorIngest(warehouse)
     inbox.mkdir()
-    for machine in "AB":
-        (inbox / f"{machine}.csv").write_text(f"{HEADER}\n2024-07-01 00:00:00,{machine},idle,1\n?")
-        job.start(stream_deliveries(spark, str(inbox))).awaitTermination()
-    assert_rows(job.result().select("equipment_id"), [("A",), ("B",)])
-    assert warehouse.table(job.REJECTS).read().count() == 2
+    for delivery in (["A"], ["B", "B again"]):
+        for name in delivery:
+            (inbox / f"{name}.csv").write_text(f"{HEADER}\n2024-07-01 00:00:00,{name[0]},idle,1\n?")
+        job.start(stream_deliveries(spark, str(inbox), batch_bytes=100)).awaitTermination()
+    assert job.readings.table.last_batch() == 2
+    assert_rows(warehouse.sql("SELECT equipment_id FROM silver_newest_readings"), [("A",), ("B",)])
+    assert warehouse.table(job.REJECTS).read().count() == 3
+
+
+def test_a_late_reading_leaves_unchanged_session_months_alone(spark, warehouse):
+    def readings(*times):
+        rows = [("A", at(time)) for time in times]
+        return frame(spark, rows, "equipment_id string, read_at timestamp_ntz")
+
+    job = sensors.EquipmentSessions(warehouse)
+    job.apply(readings("2024-01-10", "2024-02-10", "2024-03-10"), 0)
+    sessions = warehouse.table(job.SESSIONS)
+    revision = sessions.revision()
+    job.apply(readings("2024-01-10 01:00"), 1)
+    assert_rows(sessions.read_since(revision), [("A", at("2024-01-10"), at("2024-01-10 01:00"), 2)])
+    assert job.result().count() == 3
