@@ -79,8 +79,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def with_offsets(rows: DataFrame, order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
     """Add, under each given name, the total of a whole number over all earlier rows in ``order``.
 
-    The rows are range-sorted and each partition totals its own; the driver adds up one row per
-    partition. Range sorting reads its input twice, so costly input should be stored first.
+    The rows are range-sorted and each partition totals its own; only one row per partition is
+    collected. Range sorting reads its input twice, so costly input should be stored first.
     """
     names = list(amounts)
     measured = rows.withColumns({name: amount.cast("long") for name, amount in amounts.items()})

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -115,9 +116,10 @@ class TokenStore:
 
 def stored_order(docs: DataFrame) -> list[Column]:
     """The order in which Spark wrote rows that are read straight from Parquet; else none."""
-    if not docs.inputFiles():
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
         return []
-    file = docs.metadataColumn("_metadata")
     part = F.regexp_substr(file["file_name"], F.lit("[0-9]+")).try_cast("long")
     return [part, file["file_name"], file["row_index"]]
 

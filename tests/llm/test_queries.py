@@ -88,7 +88,14 @@ def test_an_empty_corpus_runs_through(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = spark.read.parquet(f"{corpus_dir}/{name}.parquet").limit(0)
         empty.write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")).collect() == []
+    assert (tmp_path / "tokens/manifest").exists()
+
+
+def test_rows_that_have_no_stored_order_are_written_by_id(spark):
+    docs = frames.store(documents(spark, [(3, "c"), (1, "a")])).union(documents(spark, [(2, "b")]))
+    written = corpus_pipeline.write_tokens(spark, docs, "unused")
+    assert set(bag(written, "doc_id", "start")) == {(1, 0), (2, 2), (3, 4)}
 
 
 def test_too_many_keys_to_broadcast_give_the_same_rows(spark, monkeypatch):
