@@ -7,8 +7,9 @@ Every stage takes a session, its predecessor's result and the folder of tables.
 written as Parquet to the shared folder and read back, so a lost executor costs one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siteops.llm import mixing, tables
 from siteops.llm.decontamination import Decontaminator
@@ -17,6 +18,7 @@ from siteops.llm.jaccard_join import JaccardJoin
 from siteops.llm.pieces import read_tokenizer
 from siteops.llm.token_store import TokenStore, stored_order
 from siteops.llm.toxicity import ToxicityModel
+from siteops.session import build_session
 from siteops.storage.scratch import scratch_folder
 
 
@@ -43,11 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.Curriculum.plan(sizes, schedules).apply(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files in the rows' stored order; return their ``folder`` and what they hold."""
-    files = TokenStore(spark, scratch_folder(spark, "tokens"))
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
+    """Write token files in the order in which the rows are stored, and read back what they hold."""
+    files = TokenStore(spark, token_dir or scratch_folder(spark, "tokens"))
     files.write(docs, read_tokenizer(tables.TOKENIZER), tables.END_ID, order=stored_order(docs))
-    return files.checksums().withColumn("folder", F.lit(files.folder))
+    return files.checksums()
 
 
 STAGES = [
@@ -59,9 +63,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``: one row per use of a document in the training stream."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``: one row per use of a document in the training stream.
+
+    The token files go to ``token_dir``, or to a new folder in the cluster's shared folder.
+    """
     docs = tables.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    *selecting, (_, write) = STAGES
+    for _, stage in selecting:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return store(write(spark, docs, sf_dir, token_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("tokens", help="new folder for the token files")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.tokens).orderBy("start").show()
