@@ -3,39 +3,44 @@
 Tables go to ``warehouse_dir``, or to a new folder in the cluster's shared folder.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
+from siteops.ingest.staging import adopt_history
 from siteops.models import gold, silver
 from siteops.models.folder import DataFolder
+from siteops.storage.table import TableSpec
 from siteops.storage.warehouse import Warehouse
 
 
-def _bronze_view(spark: SparkSession, name: str, query: Callable[[], DataFrame]) -> DataFrame:
-    return spark.table(Warehouse(spark).publish_view("bronze", name, query))
+def _bronze_view(spark: SparkSession, data_dir: str, staging: TableSpec) -> DataFrame:
+    """The view in a warehouse's folder; a plain table is first adopted by a new warehouse."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.table(staging).exists():
+        warehouse = Warehouse(spark)
+        adopt_history(warehouse, data_dir, staging)
+    return warehouse.read("bronze", staging.name)
 
 
 def bronze_mines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each mine, published as a view."""
-    return _bronze_view(spark, "mines", DataFolder(spark, data_dir).mines)
+    return _bronze_view(spark, data_dir, tables.STAGED_MINES)
 
 
 def bronze_production_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each shift log, published as a view."""
-    return _bronze_view(spark, "production_logs", DataFolder(spark, data_dir).logs)
+    return _bronze_view(spark, data_dir, tables.STAGED_LOGS)
 
 
 def bronze_equipment_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each sensor reading, published as a view."""
-    return _bronze_view(spark, "equipment_sensors", DataFolder(spark, data_dir).readings)
+    return _bronze_view(spark, data_dir, tables.STAGED_SENSORS)
 
 
 def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each home-site weather entry, published as a view."""
-    return _bronze_view(spark, "weather", DataFolder(spark, data_dir).weather)
+    return _bronze_view(spark, data_dir, tables.STAGED_WEATHER)
 
 
 def daily_mine_production(
