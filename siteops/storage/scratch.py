@@ -5,11 +5,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LOCAL_FOLDER_SETTING = "siteops.localFolder"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -22,16 +22,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _local_folder()
+        shared = spark.conf.get(_LOCAL_FOLDER_SETTING, None) or tempfile.mkdtemp(prefix="siteops-")
+        spark.conf.set(_LOCAL_FOLDER_SETTING, shared)
     application = f"siteops-{spark.sparkContext.applicationId}"
     return f"{shared.rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="siteops-")
-
-
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new ``scratch_folder`` that is removed after the block, with whatever was put there."""
