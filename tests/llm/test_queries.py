@@ -1,11 +1,14 @@
 """The ready-made queries and the pipeline, on the sample corpus."""
 
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -103,3 +106,9 @@ def test_too_many_keys_to_broadcast_give_the_same_rows(spark, monkeypatch):
     docs = documents(spark, [(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "d")])
     verdicts = docs.select(frames.row_key(), F.col("text").isin("b", "c").alias("kept"))
     assert bag(frames.keep_rows(docs, verdicts), "doc_id", "text") == {(2, "b"): 1, (None, "c"): 1}
+
+
+def test_workers_need_no_copy_of_the_package():
+    everything = cloudpickle.dumps([*STATED_IN_SQL, *COLUMNS, queries.toxicity_scores])
+    load = "import pickle, sys; sys.modules['siteops'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=everything, check=True)
