@@ -8,6 +8,8 @@ from siteops.llm.adagrad import AdaGrad
 from siteops.llm.arrays import ranges
 
 _BATCH_ROWS = 512
+# A long row has very many pairs, so that slight factors would add up to a false alarm.
+_FACTOR_PENALTY = 16
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class FactorizationMachine:
             errors = predicted - labels[rows]
             by_feature = np.bincount(present, errors[owners], len(penalties))
             by_factor = _sum_columns((sums * errors)[:, owners], present, len(penalties))
-            factors.descend(by_factor - by_feature * model.factors, ridge=share)
+            factors.descend(by_factor - by_feature * model.factors, ridge=_FACTOR_PENALTY * share)
             weights.descend(by_feature, lasso=share)
             bias.descend(errors.sum(keepdims=True))
         return model

@@ -15,7 +15,7 @@ from siteops.llm.adagrad import AdaGrad
 FEATURE_BITS = 16
 
 # A fixed schedule gives a document the same labels whichever others share its batch.
-_ROUNDS, _DAMPING = 8, 0.2
+_SWEEPS, _DAMPING = 8, 0.2
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class SkipChainCRF:
         edges = self._edges(graph)
         messages = [np.zeros((len(evidence), *ends.shape), np.float32) for ends, _ in edges]
         beliefs = evidence
-        for _ in range(_ROUNDS):
+        for _ in range(_SWEEPS):
             updated = evidence.copy()
             for (ends, potential), into in zip(edges, messages):
                 cavity = _normalised(beliefs.take(ends, axis=1) - into)
