@@ -226,6 +226,8 @@ class Table:
     ) -> None:
         """Make these rows the whole contents of the given parts, and keep the other parts."""
         before = self._manifest()
+        if self.spec.partition and not all(path.startswith(_OWN) for path in _paths(before.parts)):
+            raise ValueError("adopted history holds rows of any part, so none can be replaced")
         rows = self._aligned(rows, before)
         kept = {part: folders for part, folders in before.parts.items() if int(part) not in parts}
         written = self._write(rows, ordered=True) if parts else {}
