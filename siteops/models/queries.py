@@ -56,7 +56,8 @@ def daily_equipment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = FIXED_CLOCK
 ) -> DataFrame:
     """Share of active readings and filled fuel use per machine and day, upserted into silver."""
-    rows = silver.daily_equipment(DataFolder(spark, data_dir).machine_days(), clock)
+    days = DataFolder(spark, data_dir).machine_days()
+    rows = silver.daily_equipment(days, clock, *tables.FUEL_ORIGIN)
     return Warehouse(spark, warehouse_dir).upsert(tables.DAILY_EQUIPMENT, rows)
 
 

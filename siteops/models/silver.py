@@ -12,8 +12,6 @@ from siteops.settings import ACTIVE
 
 PRODUCTION_MEASURES = ("total_tons_extracted", "has_anomaly", "avg_quality_grade")
 EQUIPMENT_MEASURES = ("active_count", "total_count", "active_rate", "avg_fuel_consumption")
-# What a stored machine-day needs besides, for its fuel to be filled again.
-FUEL_ORIGIN = ("measured_fuel", "fuel_date")
 WEATHER_MEASURES = ("temperature_2m_mean", "precipitation_sum")
 
 

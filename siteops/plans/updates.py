@@ -17,7 +17,7 @@ from siteops.models import bronze, silver
 from siteops.plans.incremental import changed_machine_days
 from siteops.storage.scratch import materialize
 from siteops.storage.table import Table, TableSpec
-from siteops.storage.warehouse import UNPUBLISHED, Warehouse
+from siteops.storage.warehouse import Warehouse
 
 _READ_TO = "read_to"
 _MINE_DAY = ["date", "mine_id"]
@@ -39,17 +39,17 @@ def update_daily_equipment(warehouse: Warehouse, clock: Clock, refresh: Refresh)
     """Apply new readings, and carry changed fuel into the later days that were filled from it."""
     table, staged = map(warehouse.table, (tables.DAILY_EQUIPMENT, tables.STAGED_SENSORS))
     read_to, now = table.note(_READ_TO), _revisions(warehouse, staged.spec)
-    notes = {_READ_TO: now, UNPUBLISHED: silver.FUEL_ORIGIN}
+    notes = {_READ_TO: now}
 
     def history(months: set[int]) -> DataFrame:
         return staged.read(months).where(in_months("read_at", months, "timestamp_ntz"))
 
     if refresh == Refresh.FULL or read_to is None:
         days = silver.filled_machine_days(bronze.READINGS.read(warehouse))
-        _store_all(table, silver.daily_equipment(days, clock, *silver.FUEL_ORIGIN), refresh, notes)
+        _store_all(table, silver.daily_equipment(days, clock, *tables.FUEL_ORIGIN), refresh, notes)
     elif read_to != now:
         days = changed_machine_days(table, staged.read_since(read_to[staged.spec.name]), history)
-        table.upsert(silver.daily_equipment(days, clock, *silver.FUEL_ORIGIN), notes)
+        table.upsert(silver.daily_equipment(days, clock, *tables.FUEL_ORIGIN), notes)
 
 
 def update_mine_production(warehouse: Warehouse, clock: Clock, refresh: Refresh) -> None:

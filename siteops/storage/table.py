@@ -54,13 +54,14 @@ class TableSpec:
 
     Rows are stored in order of ``key``. ``partition`` gives each row the number of the part that
     it is stored in. Changes rewrite only the parts that they touch, and the parts must be few
-    enough to list, as months are.
+    enough to list, as months are. ``unpublished`` columns serve only the table's own job.
     """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition: Callable[[], Column] | None = None
+    unpublished: tuple[str, ...] = ()
 
     @property
     def address(self) -> tuple[str, str]:
@@ -134,6 +135,10 @@ class Table:
         # Adopted history holds rows of any part.
         return rows.where(self._part().isin(list(parts)))
 
+    def published(self) -> DataFrame:
+        """The table without the columns that its writer has marked as unpublished."""
+        return self.read().drop(*self.note("unpublished", []))
+
     def read_as_of(self, revision: int) -> DataFrame:
         """The table as it was at an earlier revision."""
         return self._load(self._schema(self._manifest()), _paths(self._manifest(revision).parts))
@@ -320,7 +325,7 @@ class Table:
         parts: dict[str, list[str]],
         notes: Notes | None,
     ) -> None:
-        notes = {**before.notes, **(notes or {})}
+        notes = {"unpublished": self.spec.unpublished, **before.notes, **(notes or {})}
         after = _Manifest(before.number + 1, schema.toNullable().jsonValue(), parts, notes)
         self._files.create_text(self._manifest_path(after.number), json.dumps(asdict(after)))
         self._after_commit()

@@ -13,9 +13,6 @@ from siteops.storage.scratch import scratch_folder
 from siteops.storage.table import Table, TableSpec
 from siteops.storage.views import SqlView, View, select_from, view_from_json, view_to_json
 
-# A table's note that lists the columns which only its own job needs.
-UNPUBLISHED = "unpublished"
-
 _UNNAMED = "%"
 _ATTACHED_SETTING = "siteops.attachedWarehouse"
 
@@ -55,8 +52,7 @@ class Warehouse:
         """The present contents of a table or view."""
         if view := self.view(layer, name):
             return view.read(self)
-        table = self.table(TableSpec(layer, name))
-        return table.read().drop(*table.note(UNPUBLISHED, []))
+        return self.table(TableSpec(layer, name)).published()
 
     def publish_view(self, layer: str, name: str, view: View) -> None:
         """Record a view's definition, unless it stands already. No rows are stored."""
@@ -90,13 +86,13 @@ class Warehouse:
         """Replace a table's contents and read them back."""
         table = self.table(spec)
         table.replace(rows)
-        return table.read()
+        return table.published()
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Upsert into a table by its key and read the whole table back."""
         table = self.table(spec)
         table.upsert(rows)
-        return table.read()
+        return table.published()
 
     def _path(self, layer: str, name: str) -> str:
         # Names can come from a source database, and must not be able to leave the layer's folder.

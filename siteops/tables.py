@@ -22,7 +22,11 @@ REJECTED_RESPONSES = TableSpec("state", "rejected_weather_responses")
 DAILY_MINE_PRODUCTION = TableSpec(
     "silver", "daily_mine_production", ("date", "mine_id"), by_month("date")
 )
-DAILY_EQUIPMENT = TableSpec("silver", "daily_equipment", ("date", "equipment_id"), by_month("date"))
+# What a stored machine-day needs besides, for its fuel to be filled again.
+FUEL_ORIGIN = ("measured_fuel", "fuel_date")
+DAILY_EQUIPMENT = TableSpec(
+    "silver", "daily_equipment", ("date", "equipment_id"), by_month("date"), FUEL_ORIGIN
+)
 DAILY_WEATHER = TableSpec("silver", "daily_weather", ("date",))
 
 DAILY_METRICS = TableSpec("gold", "daily_production_metrics", ("date",))

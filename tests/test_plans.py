@@ -9,6 +9,7 @@ from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
 from siteops.ingest.staging import adopt_history, append_batch, append_history
 from siteops.models import bronze, silver
+from siteops.models.queries import daily_equipment
 from siteops.models.spec_sql import DAILY_PRODUCTION_METRICS
 from siteops.plans import queries
 from siteops.plans.build import BUILT_TABLES, Refresh, build_layers, open_warehouse
@@ -109,6 +110,13 @@ def test_a_build_writes_only_the_months_that_new_rows_affect(spark, warehouse, t
         assert_rows(rows, warehouse.read(*spec.address))
 
 
+def test_a_build_and_a_single_dataset_can_share_a_table(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", ODD_ROWS)
+    alone = daily_equipment(spark, data_dir, warehouse.folder)
+    queries.build_warehouse(spark, data_dir, warehouse.folder)
+    assert_rows(warehouse.read("silver", "daily_equipment"), alone)
+
+
 def test_a_deleted_log_stops_counting_until_it_is_loaded_again(spark, warehouse, tmp_path):
     logs = [(n, day(f"2024-06-0{n}"), 1, "Day", 5.0, 4.0, *EARLY) for n in (1, 2, 3)]
     adopt_history(warehouse, write_tables(tmp_path / "data", {"production_logs": logs}))
