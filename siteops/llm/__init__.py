@@ -1,8 +1,8 @@
 """Preparing a corpus of documents as training data for language models.
 
-Every operator takes a DataFrame with ``doc_id`` and ``text``. A *report* has one row per input
-row, with ``doc_id`` and the operator's own columns. A *filter* or *rewrite* returns exactly the
-input's columns, whatever they are called. A null text is an empty one.
+Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. A *report* has one row
+per input row, with ``doc_id`` and the operator's own columns. A *filter* or *rewrite* returns
+exactly the input's columns, whatever they are called. A null text is an empty one.
 
 Intermediate results go to the folder in ``spark.checkpoint.dir``, so they outlive an executor.
 Those that are about as large as the corpus are removed as soon as their operator is done.

@@ -13,9 +13,10 @@ with min-hashes instead of a learned partitioning. A token is the 64-bit hash of
 5. An opened pair returns one row per linked set, not per link, and these give the components.
 
 Nothing is sampled or capped. Exact copies cost nothing extra. A family of n different near copies
-takes about (n / 2,000)^2 matrix products, spread over the cluster, as every link is counted.
+takes about (n / 1,000)^2 matrix products, spread over the cluster, as every link is counted.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,13 +32,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from siteops.llm.arrays import bounds_of, distinct_per_row, to_binaries, to_lists
 from siteops.llm.blocks import Block, count_in_corpus, map_blocks, store_blocks
 from siteops.llm.components import connected_components
-from siteops.llm.frames import ROW_KEY, keep_rows, look_up, store
+from siteops.llm.frames import ROW_KEY, keep_rows, look_up, shuffle_partitions, store
 from siteops.llm.token_groups import GROUP, TokenGroup, form_groups, link_groups
-from siteops.llm.words import shingles
+from siteops.llm.words import extend_hash, shingles
 from siteops.operators.parallelism import spread_by
 from siteops.storage.scratch import temporary_folder
 
-_PROFILE = f"key {ROW_KEY}, digest binary, n_shingles long, n_probes long, tokens array<long>"
+_PROFILE = (
+    f"key {ROW_KEY}, digest binary, n_shingles long, n_probes long, tokens array<long>, family long"
+)
 # Groups that share a probe are paired in portions of this many.
 _GROUPS_PER_PORTION = 256
 
@@ -95,7 +98,11 @@ class JaccardJoin:
         return distinct_per_row(np.searchsorted(starts, bounds), tokens)
 
     def _profile(self, block: Block) -> dict:
-        """Each document's set; and its shared tokens, rarest first, if they allow for a link."""
+        """Each document's set; and its shared tokens, rarest first, if they allow for a link.
+
+        A family shares two min-hashes, the lowest and the highest token. Tokens that are much rarer
+        than a document's median are passed over, as they tell its edits and not what it copies.
+        """
         bounds, tokens = self._token_sets(block)
         frequencies = np.empty(0, np.int64)
         if len(tokens):
@@ -105,11 +112,13 @@ class JaccardJoin:
         least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
         n_probes = np.where(sizes > 0, np.maximum(n_shared - least_overlap + 1, 0), 0)
 
-        shared = [tokens[:0]]
+        shared, extremes = [tokens[:0]], np.zeros((len(sizes), 2), np.uint64)
         for doc in np.flatnonzero(n_probes):
             own = slice(bounds[doc], bounds[doc + 1])
             by_rarity = np.argsort(frequencies[own], kind="stable")
             shared.append(tokens[own][by_rarity[-n_shared[doc] :]])
+            median = frequencies[own][by_rarity[len(by_rarity) // 2]]
+            extremes[doc] = tokens[own][frequencies[own] >= max(2, median / 2)][[0, -1]]
         shared_bounds = bounds_of(n_shared * (n_probes > 0))
         return {
             "key": block.keys(),
@@ -117,27 +126,38 @@ class JaccardJoin:
             "n_shingles": sizes,
             "n_probes": n_probes,
             "tokens": to_lists(shared_bounds, np.concatenate(shared).view(np.int64)),
+            "family": extend_hash(*extremes.T).view(np.int64),
         }
 
     def _groups(self, sets: DataFrame, work: str) -> DataFrame:
-        """Form groups within each family. A large family is first divided among several tasks."""
-        tokens_per_task = max(1, self.group_cells // 4)
+        """Form groups within each family. Large families are divided, and small ones bundled."""
+        max_cells, bundle_tokens = self.group_cells, max(1, self.group_cells // 4)
+        total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+        bundles = max(math.ceil(total / bundle_tokens), 2 * shuffle_partitions(sets))
         large = (
             sets.groupBy("family")
-            .agg(F.ceil(F.sum("n_shingles") / tokens_per_task).alias("parts"))
+            .agg(F.ceil(F.sum("n_shingles") / bundle_tokens).alias("parts"))
             .where(F.col("parts") > 1)
         )
         part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
-        max_cells = self.group_cells
 
-        def form(family: pa.Table) -> pa.Table:
-            by_size = family.sort_by([("n_shingles", "ascending"), ("digest", "ascending")])
-            return pa.Table.from_pylist(list(form_groups(by_size, max_cells)), GROUP)
+        def form(bundle: pa.Table) -> pa.Table:
+            order = [(name, "ascending") for name in ("family", "n_shingles", "digest")]
+            ordered = bundle.sort_by(order).combine_chunks().to_batches()[0]
+            _, starts = np.unique(ordered["family"], return_index=True)
+            families = (ordered[start:end] for start, end in pairwise([*starts, len(ordered)]))
+            groups = [group for family in families for group in form_groups(family, max_cells)]
+            return pa.Table.from_pylist(groups, GROUP)
 
-        divided = sets.drop("first").join(store(large, work), "family", "left")
-        parts = divided.withColumn("part", part).groupBy("family", "part")
-        groups = parts.applyInArrow(form, from_arrow_schema(GROUP))
-        return groups.withColumn("group", F.monotonically_increasing_id())
+        return (
+            sets.drop("first")
+            .join(store(large, work), "family", "left")
+            .withColumn("family", F.xxhash64("family", part))
+            .withColumn("bundle", F.pmod("family", F.lit(bundles)))
+            .groupBy("bundle")
+            .applyInArrow(form, from_arrow_schema(GROUP))
+            .withColumn("group", F.monotonically_increasing_id())
+        )
 
     def _candidate_pairs(self, groups: DataFrame, work: str) -> DataFrame:
         """The pairs of different groups that share a probe and hold sets of comparable size."""
@@ -199,16 +219,12 @@ def _rank() -> Column:
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """Each set that may have a link, once: its ``copies``, their ``first`` row, and its ``family``.
-
-    A family shares two min-hashes, the lowest and the highest of the tokens that others have too.
-    """
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "n_probes", "tokens")]
+    """Each set that may have a link, once, with its ``copies`` and the ``first`` of their rows."""
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "n_probes", "tokens", "family")]
     return (
         profiles.where(F.col("n_probes") > 0)
         .groupBy("digest")
         .agg(F.count("*").alias("copies"), F.min(_rank()).alias("first"), *alike)
-        .withColumn("family", F.xxhash64(F.array_min("tokens"), F.array_max("tokens")))
     )
 
 

@@ -57,7 +57,7 @@ def _reaches(overlap: np.ndarray, union: np.ndarray, threshold: Fraction) -> np.
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
-def form_groups(sets: pa.Table, max_cells: int) -> Iterator[dict]:
+def form_groups(sets: pa.RecordBatch, max_cells: int) -> Iterator[dict]:
     """Halve a run of sets until members times union is within ``max_cells``, or one set is left.
 
     Each set's ``tokens`` start with its ``n_probes`` rarest.
