@@ -4,6 +4,12 @@ Counting word sequences with one row per occurrence would shuffle many times the
 each block totals its own keys, and sends them in one parcel per bucket of the key space. A bucket
 adds up its parcels and answers each in the order asked, so no key travels back. However common a
 key is, a block sends it once, and nothing is broadcast. Keys are 64-bit hashes.
+
+With millions of blocks, the commonest key's bucket would hear from them all, and other parcels
+would shrink to single keys. So blocks are divided into sections of some 50 GB of text, each with
+buckets of its own. If there are several, those buckets merge their parcels, ask the buckets of the
+whole corpus just as a block would, and pass the answers back. Up to about 800 TB, no task then
+exchanges parcels with more partners than a section has blocks.
 """
 
 import math
@@ -13,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siteops.llm.arrays import (
@@ -30,11 +36,14 @@ from siteops.llm.tasks import PORTION_BYTES
 from siteops.llm.words import hash_strings, split_words
 
 KEYS_PER_BUCKET = 1 << 20
+BLOCKS_PER_SECTION = 1 << 14
 
 _BLOCK = (
     f"kind int, keys array<{ROW_KEY}>, n_docs long, n_words long, "
     "lengths binary, vocabulary binary, codes binary"
 )
+_PARCEL = "bucket long, sender long, keys binary, counts binary"
+_ANSWER = "bucket long, sender long, totals binary, n_distinct long"
 
 
 @dataclass(frozen=True)
@@ -106,51 +115,105 @@ def map_blocks(blocks: DataFrame, work: Callable[[Block], dict], schema: str) ->
 
 
 def count_in_corpus(
-    blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], counted: Column | None = None
+    blocks: DataFrame,
+    keys_of: Callable[[Block], np.ndarray],
+    counted: Column | None = None,
+    section_blocks: int = BLOCKS_PER_SECTION,
 ) -> DataFrame:
     """How often each block's keys occur in all ``counted`` blocks, by default all blocks.
 
     ``keys_of`` gives a block's keys with their repeats, about one per word. The result has the
     ``totals`` of each ``block`` that has keys, in the order of its sorted distinct keys. Its
-    ``n_distinct`` add up to the number of distinct keys in the counted blocks.
+    ``n_distinct`` add up to the number of distinct keys in the counted blocks. ``section_blocks``
+    is about the most parcels that a bucket gets, and doesn't affect the totals.
     """
-    volume = blocks.agg(F.sum(F.col("n_words") + F.col("n_docs"))).first()[0] or 0
-    buckets = np.uint64(max(math.ceil(volume / KEYS_PER_BUCKET), 2 * shuffle_partitions(blocks)))
+    n_blocks, volume = blocks.agg(F.count("*"), F.sum(F.col("n_words") + F.col("n_docs"))).first()
+    sections = max(math.ceil(n_blocks / section_blocks), 1)
+    in_all = max(math.ceil((volume or 0) / KEYS_PER_BUCKET), 2 * shuffle_partitions(blocks))
+    buckets = math.ceil(in_all / sections)
 
     def ask(block: Block) -> dict:
         keys, counts = np.unique(keys_of(block), return_counts=True)
-        bucket_of = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).view(np.int64)
-        starts = np.flatnonzero(np.diff(bucket_of, prepend=-1))
-        bounds = np.append(starts, len(keys))
-        return {
-            "bucket": bucket_of[starts],
-            "block": np.full(len(starts), block["block"]),
-            "keys": to_binaries(bounds, keys),
-            "counts": to_binaries(bounds, (counts * block["counted"]).astype(np.uint32)),
-        }
+        first_bucket = block["section"] * buckets
+        return _parcels(block["block"], keys, counts * block["counted"], buckets, first_bucket)
 
-    asking = blocks.withColumn("counted", F.lit(True) if counted is None else counted)
-    return (
-        map_blocks(asking, ask, "bucket long, block long, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "bucket long, block long, totals binary, n_distinct long")
-        .groupBy("block")
-        .applyInArrow(_gather, "block long, totals binary, n_distinct long")
+    asking = blocks.withColumns(
+        {
+            "counted": F.lit(True) if counted is None else counted,
+            "section": F.pmod(F.xxhash64("block"), F.lit(sections)),
+        }
     )
+    received = map_blocks(asking, ask, _PARCEL).groupBy("bucket")
+    if sections == 1:
+        answers = received.applyInArrow(_answer, _ANSWER)
+    else:
+        answers = _answer_across_sections(received, buckets * sections)
+    return _by_sender(answers).withColumnRenamed("sender", "block")
+
+
+def _answer_across_sections(received: GroupedData, buckets: int) -> DataFrame:
+    """Answer the parcels of each section's buckets from ``buckets`` that span all sections."""
+
+    def ask(parcels: pa.Table) -> pa.Table:
+        keys, codes = np.unique(from_binaries(parcels["keys"], np.uint64)[1], return_inverse=True)
+        return pa.table(_parcels(parcels["bucket"][0].as_py(), keys, _add(parcels, codes), buckets))
+
+    def pass_back(parcels: pa.Table, answer: pa.Table) -> pa.Table:
+        bounds, keys = from_binaries(parcels["keys"], np.uint64)
+        totals = unpack(answer["totals"][0].as_py(), np.int64)
+        codes = np.unique(keys, return_inverse=True)[1]
+        return _replies(parcels, bounds, totals[codes], answer["n_distinct"][0].as_py())
+
+    answers = received.applyInArrow(ask, _PARCEL).groupBy("bucket").applyInArrow(_answer, _ANSWER)
+    return received.cogroup(_by_sender(answers).groupBy("sender")).applyInArrow(pass_back, _ANSWER)
+
+
+def _parcels(
+    sender: int, keys: np.ndarray, counts: np.ndarray, buckets: int, first_bucket: int = 0
+) -> dict:
+    """Cut sorted keys at equal ranges of the key space. Counts take four bytes where they fit."""
+    bucket_of = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    starts = np.flatnonzero(np.diff(bucket_of, prepend=-1))
+    bounds = np.append(starts, len(keys))
+    width = np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64
+    return {
+        "bucket": first_bucket + bucket_of[starts],
+        "sender": np.full(len(starts), sender),
+        "keys": to_binaries(bounds, keys),
+        "counts": to_binaries(bounds, counts.astype(width)),
+    }
+
+
+def _add(parcels: pa.Table, codes: np.ndarray) -> np.ndarray:
+    """The total count of each distinct key, where ``codes`` numbers the parcels' keys."""
+    n_keys = pc.binary_length(parcels["keys"]).to_numpy() // 8
+    cells = zip(parcels["counts"].to_pylist(), n_keys.tolist())
+    counts = np.concatenate([np.frombuffer(cell, f"u{len(cell) // n}") for cell, n in cells])
+    return np.bincount(codes, counts).astype(np.int64)
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
     bounds, keys = from_binaries(parcels["keys"], np.uint64)
-    _, counts = from_binaries(parcels["counts"], np.uint32)
     codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, counts).astype(np.int64)
+    totals = _add(parcels, codes)
+    return _replies(parcels, bounds, totals[codes], np.count_nonzero(totals))
+
+
+def _replies(parcels: pa.Table, bounds: np.ndarray, totals: np.ndarray, distinct: int) -> pa.Table:
+    """An answer per parcel. The first also carries the bucket's number of distinct keys."""
     n_distinct = np.zeros(len(parcels), np.int64)
-    n_distinct[0] = np.count_nonzero(totals)
-    answers = {"totals": to_binaries(bounds, totals[codes]), "n_distinct": n_distinct}
-    return pa.table({"bucket": parcels["bucket"], "block": parcels["block"], **answers})
+    n_distinct[0] = distinct
+    answers = {"totals": to_binaries(bounds, totals), "n_distinct": n_distinct}
+    return pa.table({"bucket": parcels["bucket"], "sender": parcels["sender"], **answers})
+
+
+def _by_sender(answers: DataFrame) -> DataFrame:
+    """Each sender's answers, strung together in the order of its keys."""
 
+    def gather(own: pa.Table) -> pa.Table:
+        _, totals = from_binaries(own.sort_by("bucket")["totals"], np.int64)
+        gathered = {"totals": [pack(totals)], "n_distinct": [pc.sum(own["n_distinct"])]}
+        return pa.table({"sender": own["sender"][:1], **gathered})
 
-def _gather(answers: pa.Table) -> pa.Table:
-    _, totals = from_binaries(answers.sort_by("bucket")["totals"], np.int64)
-    gathered = {"totals": [pack(totals)], "n_distinct": [pc.sum(answers["n_distinct"])]}
-    return pa.table({"block": answers["block"][:1], **gathered})
+    schema = "sender long, totals binary, n_distinct long"
+    return answers.groupBy("sender").applyInArrow(gather, schema)
