@@ -12,8 +12,10 @@ with min-hashes instead of a learned partitioning. A token is the 64-bit hash of
    there. The group is opened, and exact overlaps are computed, only for sets whose bound qualifies.
 5. An opened pair returns one row per linked set, not per link, and these give the components.
 
-Nothing is sampled or capped. Exact copies cost nothing extra. A family of n different near copies
-takes about (n / 1,000)^2 matrix products, spread over the cluster, as every link is counted.
+Nothing is sampled or capped. Exact copies cost nothing extra. To count every link in a family of n
+different near copies takes about (n / 1,000)^2 matrix products, spread over the cluster. Dropping
+duplicates needs only the components. It first opens a huge family's groups against one of them, and
+never compares sets that this has connected, so the work grows with n times the sets left over.
 """
 
 import math
@@ -69,28 +71,41 @@ class JaccardJoin:
         only if all those are. Repeated rows are linked with each other like any copies.
         """
         component_id = F.col("first.key.doc_id").alias("component_id")
-        return self._join(docs).select("key.doc_id", "n_shingles", component_id, "n_links")
+        rows = self._join(docs, every_link=True)
+        return rows.select("key.doc_id", "n_shingles", component_id, "n_links")
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of each component: that with the smallest id, null last, and only once."""
         kept = F.col("key") == F.col("first.key")
-        return keep_rows(docs, self._join(docs).select("key", kept.alias("kept")))
+        return keep_rows(docs, self._join(docs, every_link=False).select("key", kept.alias("kept")))
 
     @property
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _join(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``key``, size and links, and the ``first`` row of its component."""
+    def _join(self, docs: DataFrame, every_link: bool) -> DataFrame:
+        """Each row's ``key`` and size, the ``first`` row of its component, and any link count."""
         with temporary_folder(docs.sparkSession, "jaccard") as work:
             blocks = store_blocks(docs, work)
             counts = store(count_in_corpus(blocks, lambda block: self._token_sets(block)[1]), work)
             counted = blocks.join(counts, "block", "left")
             profiles = store(map_blocks(counted, self._profile, _PROFILE), work)
             sets = store(_distinct_sets(profiles), work)
-            groups = store(self._groups(sets, work), work)
-            links = store(self._open(groups, self._candidate_pairs(groups, work)), work)
-            return store(_label_rows(profiles, sets, links, work))
+            rows = _label_rows(profiles, sets, self._links(sets, every_link, work), work)
+            return store(rows if every_link else rows.drop("n_links"))
+
+    def _links(self, sets: DataFrame, every_link: bool, work: str) -> DataFrame:
+        """All links between distinct sets, or enough of them to give the same components."""
+        groups = self._groups(sets.withColumn("component", F.lit(None).cast("binary")), work)
+        matrix = _matrix(groups, work)
+        crowded = matrix.where(F.col("groups") > _GROUPS_PER_PORTION)
+        if every_link or crowded.isEmpty():
+            return store(self._open(groups, self._candidate_pairs(matrix)), work)
+
+        spokes = store(self._open(groups, _pairs_with_hubs(crowded)), work)
+        groups = self._groups(_with_components(sets, spokes, work), work)
+        matrix = store(_settle(_matrix(groups, work)), work)
+        return spokes.union(store(self._open(groups, self._candidate_pairs(matrix)), work))
 
     def _token_sets(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         bounds, words = block.words()
@@ -149,41 +164,32 @@ class JaccardJoin:
             groups = [group for family in families for group in form_groups(family, max_cells)]
             return pa.Table.from_pylist(groups, GROUP)
 
-        return (
+        formed = (
             sets.drop("first")
             .join(store(large, work), "family", "left")
             .withColumn("family", F.xxhash64("family", part))
             .withColumn("bundle", F.pmod("family", F.lit(bundles)))
             .groupBy("bundle")
             .applyInArrow(form, from_arrow_schema(GROUP))
-            .withColumn("group", F.monotonically_increasing_id())
-        )
-
-    def _candidate_pairs(self, groups: DataFrame, work: str) -> DataFrame:
-        """The pairs of different groups that share a probe and hold sets of comparable size."""
-        matrix = groups.select("group", "min_size", "max_size", F.explode("probes").alias("token"))
-        # The tokens of a shared passage have equal columns, and one of them stands for all.
-        columns = (
-            matrix.groupBy("token")
-            .agg(F.count("*").alias("groups"), F.bit_xor(F.xxhash64("group")).alias("pattern"))
-            .where(F.col("groups") > 1)
-            .groupBy("groups", "pattern")
-            .agg(F.min("token").alias("token"))
-            .select("token", F.ceil(F.col("groups") / _GROUPS_PER_PORTION).alias("portions"))
         )
-        entries = store(matrix.join(columns, "token"), work)
-        side = F.struct("group", "min_size", "max_size")
-        own_portion = F.pmod(F.xxhash64("group"), "portions")
-        every_portion = F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
-        lefts = entries.select("token", own_portion.alias("portion"), side.alias("a"))
-        rights = entries.select("token", every_portion.alias("portion"), side.alias("b"))
+        return store(formed.withColumn("group", F.monotonically_increasing_id()), work)
+
+    def _candidate_pairs(self, matrix: DataFrame) -> DataFrame:
+        """The pairs of groups in a column, not both settled, that hold sets of comparable size."""
+        side = F.struct("group", "min_size", "max_size", "settled")
+        portions = F.ceil(F.col("groups") / _GROUPS_PER_PORTION)
+        own_portion = F.pmod(F.xxhash64("group"), portions).alias("portion")
+        every_portion = F.explode(F.sequence(F.lit(0), portions - 1)).alias("portion")
+        lefts = matrix.where(~F.col("settled")).select("token", own_portion, side.alias("a"))
+        rights = matrix.select("token", every_portion, side.alias("b"))
         share, whole = self._exact_threshold.as_integer_ratio()
+        ends = "a.group", "b.group"
         return (
             lefts.join(rights, ["token", "portion"])
-            .where(F.col("a.group") < F.col("b.group"))
+            .where((F.col("a.group") < F.col("b.group")) | F.col("b.settled"))
             .where(F.col("a.max_size") * whole >= F.col("b.min_size") * share)
             .where(F.col("b.max_size") * whole >= F.col("a.min_size") * share)
-            .select(F.col("a.group").alias("left_id"), F.col("b.group").alias("right_id"))
+            .select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
             .distinct()
         )
 
@@ -214,6 +220,58 @@ class JaccardJoin:
         return spread.mapInArrow(compare, "digest binary, reaches binary, n_links long")
 
 
+def _matrix(groups: DataFrame, work: str) -> DataFrame:
+    """The entries in the columns of shared probes, with the column's unsettled ``groups``."""
+    about = "group", "n_members", "min_size", "max_size", "component"
+    entries = groups.select(*about, F.explode("probes").alias("token"))
+    # The tokens of a shared passage have equal columns, and one of them stands for all.
+    columns = (
+        entries.groupBy("token")
+        .agg(F.count("*").alias("groups"), F.bit_xor(F.xxhash64("group")).alias("pattern"))
+        .where(F.col("groups") > 1)
+        .groupBy("groups", "pattern")
+        .agg(F.min("token").alias("token"))
+        .select("token", "groups", F.lit(False).alias("settled"))
+    )
+    return store(entries.join(columns, "token"), work)
+
+
+def _pairs_with_hubs(matrix: DataFrame) -> DataFrame:
+    """Pair the fullest group of each column with all its others."""
+    fullest = F.min_by("group", F.struct(-F.col("n_members"), "group"))
+    hubs = matrix.groupBy("token").agg(fullest.alias("left_id"))
+    pairs = look_up(matrix, hubs, "token", spread_by="group").where("left_id != group")
+    return pairs.select("left_id", F.col("group").alias("right_id")).distinct()
+
+
+def _with_components(sets: DataFrame, links: DataFrame, work: str) -> DataFrame:
+    """Give linked sets their ``component`` so far, and make each component a family of its own."""
+    members = connected_components(links.select("digest", "reaches"), work)
+    roots = members.select(F.col("root").alias("node"), "root").distinct()
+    component = F.col("component")
+    family = F.when(component.isNull(), F.col("family")).otherwise(F.xxhash64(component))
+    known = members.union(roots).toDF("digest", "component")
+    return sets.join(known, "digest", "left").withColumn("family", family)
+
+
+def _settle(matrix: DataFrame) -> DataFrame:
+    """Mark the groups of each column's commonest component, which need no links among them."""
+    is_known = F.col("component").isNotNull()
+    commonest = (
+        matrix.where(is_known)
+        .groupBy("token", "component")
+        .count()
+        .groupBy("token")
+        .agg(F.max(F.struct("count", "component")).alias("commonest"))
+    )
+    marks = {
+        "settled": is_known & F.equal_null("component", "commonest.component"),
+        "groups": F.col("groups") - F.coalesce("commonest.count", F.lit(0)),
+    }
+    marked = look_up(matrix, commonest, "token", spread_by="group").withColumns(marks)
+    return marked.where(F.col("groups") > 0).drop("commonest")
+
+
 def _rank() -> Column:
     return F.struct(F.isnull("key.doc_id").alias("has_no_id"), "key")
 

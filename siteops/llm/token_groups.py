@@ -13,6 +13,7 @@ _CONTENT = pa.struct(dict.fromkeys(("digests", "sizes", "copies", "union", "bits
 GROUP = pa.schema(
     {
         **dict.fromkeys(("n_members", "min_size", "max_size"), pa.int64()),
+        "component": pa.binary(),
         "probes": pa.list_(pa.int64()),
         "content": _CONTENT,
     }
@@ -60,7 +61,8 @@ def _reaches(overlap: np.ndarray, union: np.ndarray, threshold: Fraction) -> np.
 def form_groups(sets: pa.RecordBatch, max_cells: int) -> Iterator[dict]:
     """Halve a run of sets until members times union is within ``max_cells``, or one set is left.
 
-    Each set's ``tokens`` start with its ``n_probes`` rarest.
+    Each set's ``tokens`` start with its ``n_probes`` rarest. A group has a ``component`` if all its
+    sets are already known to lie in that one.
     """
     bounds, tokens = from_lists(sets["tokens"])
     union, columns = np.unique(tokens, return_inverse=True)
@@ -76,10 +78,12 @@ def form_groups(sets: pa.RecordBatch, max_cells: int) -> Iterator[dict]:
     is_probe = np.arange(len(tokens)) < (bounds[:-1] + sets["n_probes"].to_numpy())[owners]
     digests = np.frombuffer(b"".join(sets["digest"].to_pylist()), DIGEST)
     sizes, copies = sets["n_shingles"].to_numpy(), sets["copies"].to_numpy()
+    components = sets["component"].unique()
     yield {
         "n_members": len(sets),
         "min_size": sizes.min(),
         "max_size": sizes.max(),
+        "component": components[0].as_py() if len(components) == 1 else None,
         "probes": np.unique(tokens[is_probe]),
         "content": TokenGroup(digests, sizes, copies, union, np.packbits(has, axis=1)).encode(),
     }

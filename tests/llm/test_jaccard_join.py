@@ -50,14 +50,33 @@ def test_links_equal_brute_force_however_groups_are_cut(spark, monkeypatch, n, p
     assert bag(report) == Counter(brute_force(corpus(), n, percent))
 
 
-def test_dropping_keeps_one_row_of_each_component(spark):
+@pytest.mark.parametrize("cells, portion", [(1 << 22, 256), (300, 2)])
+def test_dropping_keeps_one_row_of_each_component(spark, monkeypatch, cells, portion):
+    monkeypatch.setattr(jaccard_join, "_GROUPS_PER_PORTION", portion)
     docs = documents(spark, corpus())
-    kept = JaccardJoin().drop_duplicates(docs)
+    kept = JaccardJoin(group_cells=cells).drop_duplicates(docs)
     verdicts = zip(corpus(), brute_force(corpus(), 5, 80))
     assert bag(kept, "doc_id", "text") == {row: 1 for row, v in verdicts if v[0] == v[2]}
     assert_same_columns(kept, docs)
 
 
+def test_dropping_a_large_family_opens_few_pairs_and_loses_no_straggler(spark, monkeypatch):
+    opened, open_groups = [], JaccardJoin._open
+
+    def counting(join, groups, pairs):
+        opened.append(pairs.count())
+        return open_groups(join, groups, pairs)
+
+    monkeypatch.setattr(jaccard_join, "_GROUPS_PER_PORTION", 8)
+    monkeypatch.setattr(JaccardJoin, "_open", counting)
+    texts = [f"{prose(1, 104)} ending{number}" for number in range(200)]
+    # The first of these links the second to the family, and the third has no link.
+    texts += [prose(1, 104) + "".join(f" more{n}" for n in range(more)) for more in (20, 45, 120)]
+    kept = JaccardJoin(group_cells=1).drop_duplicates(documents(spark, [*enumerate(texts)]))
+    assert bag(kept, "doc_id") == {(0,): 1, (202,): 1}
+    assert sum(opened) < 4 * len(texts)
+
+
 def test_a_long_path_and_a_hub_are_one_component_each(spark):
     edges = [(node, node + 1) for node in range(40)] + [(999, node) for node in range(100, 150)]
     roots = dict(connected_components(spark.createDataFrame(edges + [(7, 7)])).collect())
