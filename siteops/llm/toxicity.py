@@ -1,8 +1,9 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-A document is the set of its terms: words of letters and digits, lower-cased and hashed to 32 bits.
-Presence counts, not share, so one insult in a long text isn't diluted. The pairwise part lets two
-terms be toxic together that are harmless apart, such as an insult and the name of a group.
+A document is the set of its terms, lower-cased and hashed to 32 bits: words of letters and digits,
+and their stems, through which the inflected forms of an insult share their evidence. Presence
+counts, not share, so one insult in a long text isn't diluted. The pairwise part lets two terms be
+toxic together that are harmless apart, such as an insult and the name of a group.
 
 Spark extracts the labelled documents' terms and keeps those whose presence depends on the label.
 The machine is fitted on that bounded matrix, and scores whole texts in one pass without a shuffle.
@@ -25,6 +26,8 @@ from siteops.storage.scratch import temporary_folder
 
 THRESHOLD = 0.7
 
+# A word's first letters serve as its stem in any language (McNamee, Nicholas and Mayfield, 2009).
+_STEM_LETTERS = 4, 5
 # The G statistic that one term in a thousand reaches by chance.
 _SIGNIFICANT = 10.83
 _TYPICAL_ERROR = 0.25
@@ -82,8 +85,14 @@ class ToxicityModel:
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, NON_ALPHANUMERIC)
-    hashes = hash_strings(pc.utf8_lower(words.vocabulary)).astype(np.int32)
-    return distinct_per_row(words.bounds, hashes[words.codes])
+    vocabulary = pc.utf8_lower(words.vocabulary)
+    forms = [hash_strings(vocabulary)]
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, letters).dictionary_encode()
+        forms.append(hash_strings(stems.dictionary)[stems.indices.to_numpy()])
+    bounds, codes = distinct_per_row(words.bounds, words.codes)
+    hashes = np.stack(forms, axis=1).astype(np.int32)
+    return distinct_per_row(bounds * len(forms), hashes[codes].ravel())
 
 
 def _features(known: np.ndarray, bounds: np.ndarray, terms: np.ndarray):

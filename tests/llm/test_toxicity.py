@@ -45,6 +45,15 @@ def test_factors_learn_a_pairing_that_weights_alone_miss(training, model):
     assert held_out_accuracy(ToxicityModel.fit(*training, n_factors=0)) < 0.9
 
 
+def test_an_unseen_form_of_a_known_insult_is_toxic(spark):
+    stems = "grüb", "snörk"
+    rows = [(n, f"{prose(n, 20, vocabulary=200)} {stems[n % 2]}{n}") for n in range(300)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(300)], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    toxic, clean = model.predict(pa.array(["SNÖRKISCH", "grüblerisch"])).to_pylist()
+    assert toxic >= THRESHOLD > clean
+
+
 def test_the_fit_ignores_partitioning(training, model):
     docs, labels = training
     again = ToxicityModel.fit(docs.repartition(5), labels.repartition(2), sample_rows=1000)
