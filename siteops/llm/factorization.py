@@ -29,10 +29,13 @@ class FactorizationMachine:
         penalties: np.ndarray,
         n_factors: int,
         steps: int,
+        dropout: float,
     ) -> "FactorizationMachine":
         """Minimise the summed log loss on labels between 0 and 1, by seeded random batches.
 
-        Each feature's penalty is a lasso on its weight and a ridge on its factors.
+        Each feature's penalty is a lasso on its weight and a ridge on its factors. Each step hides
+        the share ``dropout`` of the rows' features, so that those which tend to come together learn
+        to count on their own too (Wager, Wang and Liang, 2013).
         """
         random = np.random.default_rng(0)
         prior = (labels.sum() + 1) / (len(labels) + 2)
@@ -46,7 +49,8 @@ class FactorizationMachine:
         for _ in range(steps):
             rows = random.integers(len(labels), size=_BATCH_ROWS)
             owners, entries = ranges(bounds[rows], bounds[rows + 1] - bounds[rows])
-            present = features[entries]
+            shown = random.random(len(entries)) >= dropout
+            owners, present = owners[shown], features[entries[shown]]
             predicted, sums = model._forward(owners, present, _BATCH_ROWS)
             errors = predicted - labels[rows]
             by_feature = np.bincount(present, errors[owners], len(penalties))

@@ -49,11 +49,13 @@ class ToxicityModel:
         max_terms: int = 1024,
         n_factors: int = 8,
         steps: int = 1500,
+        dropout: float = 0.2,
     ) -> "ToxicityModel":
         """Learn from ``labels`` of ``doc_id`` and ``toxic``, 0 or 1, on at most ``sample_rows``.
 
         Other labels, and those without a document, are ignored. Several labels for one id, or for
         copies of one text, are averaged into one example. Without any, every score is one half.
+        Insults seldom come alone, so training hides the share ``dropout`` of a text's terms.
         """
         valid = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
         by_id = valid.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
@@ -67,7 +69,7 @@ class ToxicityModel:
         # penalty, which is relaxed as far as the term's association exceeds chance.
         penalties = _TYPICAL_ERROR * np.sqrt(n_docs) * (_SIGNIFICANT / g) ** 2
         rows = *from_lists(matrix["features"]), matrix["label"].to_numpy()
-        return cls(terms, FactorizationMachine.fit(*rows, penalties, n_factors, steps))
+        return cls(terms, FactorizationMachine.fit(*rows, penalties, n_factors, steps, dropout))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is toxic."""

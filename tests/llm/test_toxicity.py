@@ -54,6 +54,20 @@ def test_an_unseen_form_of_a_known_insult_is_toxic(spark):
     assert toxic >= THRESHOLD > clean
 
 
+def test_insults_that_were_only_seen_together_are_toxic_alone(spark):
+    endings = "", "bek dop fuz"
+    rows = [(n, f"{prose(n, 20, vocabulary=200)} {endings[n % 4 == 0]}") for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(400)], LABELS)
+    texts = pa.array(["bek", "dop", "fuz", prose(999, 20, vocabulary=200)])
+
+    def rejected(**settings):
+        model = ToxicityModel.fit(documents(spark, rows), labels, **settings)
+        return (model.predict(texts).to_numpy() >= THRESHOLD).tolist()
+
+    assert rejected() == [True, True, True, False]
+    assert not any(rejected(dropout=0))
+
+
 def test_the_fit_ignores_partitioning(training, model):
     docs, labels = training
     again = ToxicityModel.fit(docs.repartition(5), labels.repartition(2), sample_rows=1000)
@@ -84,4 +98,4 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, data_root):
         .aggregate("sum(predicted * toxic) / sum(predicted), sum(predicted * toxic) / sum(toxic)")
         .fetchall()
     )
-    assert precision > 0.9 and recall > 0.7
+    assert precision > 0.9 and recall > 0.8
