@@ -1,6 +1,6 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-A document is the set of its terms, lower-cased and hashed to 32 bits: words of letters and digits,
+A document is the set of its terms, lower-cased and hashed to 22 bits: words of letters and digits,
 and their stems, through which the inflected forms of an insult share their evidence. Presence
 counts, not share, so one insult in a long text isn't diluted. The pairwise part lets two terms be
 toxic together that are harmless apart, such as an insult and the name of a group.
@@ -26,6 +26,8 @@ from siteops.storage.scratch import temporary_folder
 
 THRESHOLD = 0.7
 
+# The hash space bounds the model. In a smaller one, harmless words often share an insult's bucket.
+_BUCKETS = 1 << 22
 # A word's first letters serve as its stem in any language (McNamee, Nicholas and Mayfield, 2009).
 _STEM_LETTERS = 4, 5
 # The G statistic that one term in a thousand reaches by chance.
@@ -46,7 +48,6 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         sample_rows: int = 100_000,
-        max_terms: int = 1024,
         n_factors: int = 8,
         steps: int = 1500,
         dropout: float = 0.2,
@@ -62,7 +63,7 @@ class ToxicityModel:
         sample = bounded_sample(by_id, F.col("doc_id"), F.lit(1), sample_rows)
         with temporary_folder(docs.sparkSession, "examples") as work:
             examples = store(_examples(docs, sample), work)
-            telling = _telling_terms(examples, max_terms)
+            telling = _telling_terms(examples)
             terms, n_docs, g = (telling[name].to_numpy() for name in ("term", "n_docs", "g"))
             matrix = _feature_matrix(examples, terms)
         # Chance moves a term's gradient by a typical error times the root of its count. That is its
@@ -93,7 +94,7 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, letters).dictionary_encode()
         forms.append(hash_strings(stems.dictionary)[stems.indices.to_numpy()])
     bounds, codes = distinct_per_row(words.bounds, words.codes)
-    hashes = np.stack(forms, axis=1).astype(np.int32)
+    hashes = np.stack(forms, axis=1).astype(np.int32) & (_BUCKETS - 1)
     return distinct_per_row(bounds * len(forms), hashes[codes].ravel())
 
 
@@ -124,8 +125,8 @@ def _feature_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
     return examples.select("example", "label", features).toArrow().sort_by("example")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The terms whose presence depends most on the label, by the G-test of independence."""
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """The terms whose presence depends on the label, by the G-test of independence."""
     n_all, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     having, toxic = F.col("n_docs"), F.col("n_toxic")
 
@@ -142,6 +143,5 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
         .withColumn("g", F.round(g, 3))
         .where(F.col("g") >= _SIGNIFICANT)
         .orderBy(F.desc("g"), "term")
-        .limit(max_terms)
         .toArrow()
     )

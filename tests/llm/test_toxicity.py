@@ -68,6 +68,16 @@ def test_insults_that_were_only_seen_together_are_toxic_alone(spark):
     assert not any(rejected(dropout=0))
 
 
+def test_every_insult_of_a_wide_vocabulary_counts(spark):
+    insults = [f"{number:03d}grok" for number in range(600)]
+    endings = insults * 6 + [""] * 10_000
+    rows = [(n, f"{prose(n, 8, vocabulary=200)} {ending}") for n, ending in enumerate(endings)]
+    labels = spark.createDataFrame([(n, int(bool(end))) for n, end in enumerate(endings)], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    assert (model.predict(pa.array(insults)).to_numpy() >= THRESHOLD).sum() == len(insults)
+    assert model.predict(pa.array([prose(-1, 8, vocabulary=200)]))[0].as_py() < THRESHOLD
+
+
 def test_the_fit_ignores_partitioning(training, model):
     docs, labels = training
     again = ToxicityModel.fit(docs.repartition(5), labels.repartition(2), sample_rows=1000)
