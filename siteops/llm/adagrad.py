@@ -6,16 +6,21 @@ import numpy as np
 class AdaGrad:
     """Updates one array of parameters in place, with a step size of its own for each."""
 
-    def __init__(self, parameters: np.ndarray, rate: float, damping: float):
-        self._parameters, self._rate = parameters, rate
+    def __init__(self, parameters: np.ndarray, rate: float | np.ndarray, damping: float):
+        self._parameters = parameters
+        self._rates = np.broadcast_to(np.asarray(rate, parameters.dtype), parameters.shape)
         self._squares = np.full_like(parameters, damping)
 
-    def descend(self, gradient: np.ndarray, lasso=None, ridge=None) -> None:
-        """Step against the gradient, then apply the penalties by their proximal maps."""
-        self._squares += gradient**2
-        step = self._rate / np.sqrt(self._squares)
-        self._parameters -= step * gradient
+    def descend(self, gradient: np.ndarray, lasso=None, ridge=None, at=slice(None)) -> None:
+        """Step against the gradient, then apply the penalties by their proximal maps.
+
+        With ``at``, the arguments describe those distinct places, and the others stay as they are.
+        """
+        self._squares[at] = squares = self._squares[at] + gradient**2
+        step = self._rates[at] / np.sqrt(squares)
+        moved = self._parameters[at] - step * gradient
         if lasso is not None:
-            self._parameters -= np.clip(self._parameters, -step * lasso, step * lasso)
+            moved -= np.clip(moved, -step * lasso, step * lasso)
         if ridge is not None:
-            self._parameters /= 1 + step * ridge
+            moved /= 1 + step * ridge
+        self._parameters[at] = moved

@@ -1,15 +1,15 @@
 """A factorization machine (Rendle, 2010) for rows that are sets of features."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 from siteops.llm.adagrad import AdaGrad
-from siteops.llm.arrays import ranges
 
-_BATCH_ROWS = 512
-# A long row has very many pairs, so that slight factors would add up to a false alarm.
-_FACTOR_PENALTY = 16
+_FACTOR_START = 0.01
+# Zero is a saddle of the factors, which they couldn't leave when a later batch speaks for a pair.
+_JITTER = 1e-4
 
 
 @dataclass(frozen=True)
@@ -23,55 +23,75 @@ class FactorizationMachine:
     @classmethod
     def fit(
         cls,
-        bounds: np.ndarray,
-        features: np.ndarray,
-        labels: np.ndarray,
-        penalties: np.ndarray,
+        batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]],
+        prior: float,
+        lasso: np.ndarray,
+        ridge: np.ndarray,
+        factor_rates: np.ndarray,
         n_factors: int,
-        steps: int,
-        dropout: float,
     ) -> "FactorizationMachine":
-        """Minimise the summed log loss on labels between 0 and 1, by seeded random batches.
+        """Minimise the summed log loss, by one step per batch of bounds, features and labels.
 
-        Each feature's penalty is a lasso on its weight and a ridge on its factors. Each step hides
-        the share ``dropout`` of the rows' features, so that those which tend to come together learn
-        to count on their own too (Wager, Wang and Liang, 2013).
+        Each occurrence of a feature costs its ``lasso`` on the weight and its ``ridge`` on the
+        factors. So a step's work depends on the batch, not on how many features there are. A feature
+        whose rate is zero keeps factors of zero.
         """
         random = np.random.default_rng(0)
-        prior = (labels.sum() + 1) / (len(labels) + 2)
-        factors = random.normal(0, 0.05, (n_factors, len(penalties)))
-        model = cls(np.log([prior / (1 - prior)]), np.zeros(len(penalties)), factors)
-        if not len(features):
-            return model
-
-        bias, weights, factors = (AdaGrad(part, 1.0, damping=1) for part in vars(model).values())
-        share = penalties * _BATCH_ROWS / len(labels)
-        for _ in range(steps):
-            rows = random.integers(len(labels), size=_BATCH_ROWS)
-            owners, entries = ranges(bounds[rows], bounds[rows + 1] - bounds[rows])
-            shown = random.random(len(entries)) >= dropout
-            owners, present = owners[shown], features[entries[shown]]
-            predicted, sums = model._forward(owners, present, _BATCH_ROWS)
-            errors = predicted - labels[rows]
-            by_feature = np.bincount(present, errors[owners], len(penalties))
-            by_factor = _sum_columns((sums * errors)[:, owners], present, len(penalties))
-            factors.descend(by_factor - by_feature * model.factors, ridge=_FACTOR_PENALTY * share)
-            weights.descend(by_feature, lasso=share)
+        start = _FACTOR_START * random.standard_normal((n_factors, len(lasso)), np.float32)
+        start *= factor_rates > 0
+        model = cls(np.log([prior / (1 - prior)]), np.zeros(len(lasso), np.float32), start)
+        bias, weights = (AdaGrad(part, 1.0, damping=1) for part in (model.bias, model.weights))
+        factors = [AdaGrad(row, factor_rates, damping=1) for row in model.factors]
+        jitter = _JITTER * random.standard_normal(len(lasso) + n_factors, np.float32)
+        for bounds, features, labels in batches:
+            batch = _Batch(bounds, features, len(lasso))
+            predicted, values, sums = model._forward(batch)
+            errors = predicted - labels
+            by_weight, ridges = batch.by_feature(errors), batch.total(ridge)
+            for number, factor in enumerate(factors):
+                gradient = batch.by_feature(errors * sums[number]) - by_weight * values[number]
+                gradient += jitter[number : number + len(gradient)]
+                factor.descend(gradient, ridge=ridges, at=batch.features)
+            weights.descend(by_weight, lasso=batch.total(lasso), at=batch.features)
             bias.descend(errors.sum(keepdims=True))
         return model
 
-    def predict(self, owners: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
-        """The probability of label 1 per row, from the distinct pairs of row and feature."""
-        return self._forward(owners, features, n_rows)[0]
+    def predict(self, bounds: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row of distinct features."""
+        return self._forward(_Batch(bounds, features, len(self.weights)))[0]
 
-    def _forward(self, owners: np.ndarray, features: np.ndarray, n_rows: int):
+    def _forward(self, batch: "_Batch"):
         # The sum over all pairs is half of the squared sum less the sum of squares.
-        sums = _sum_columns(self.factors[:, features], owners, n_rows)
-        single = self.weights - (self.factors**2).sum(axis=0) / 2
-        log_odds = self.bias + np.bincount(owners, single[features], n_rows) + (sums**2).sum(0) / 2
-        return np.exp(-np.logaddexp(0, -log_odds)), sums
+        values = self.factors.take(batch.features, axis=1)
+        sums = [batch.by_row(row) for row in values]
+        single = batch.by_row(self.weights[batch.features] - (values**2).sum(axis=0) / 2)
+        log_odds = self.bias + single + sum(row**2 for row in sums) / 2
+        return np.exp(-np.logaddexp(0, -log_odds)), values, sums
 
 
-def _sum_columns(values: np.ndarray, targets: np.ndarray, width: int) -> np.ndarray:
-    sums = [np.bincount(targets, row, width) for row in values]
-    return np.array(sums, float).reshape(len(values), width)
+class _Batch:
+    """Some rows as a sparse matrix, with a column for each of the ``features`` that they have."""
+
+    def __init__(self, bounds: np.ndarray, features: np.ndarray, n_features: int):
+        occurs, column_of = np.zeros(n_features, bool), np.empty(n_features, np.int32)
+        features = features.astype(np.intp)
+        occurs[features] = True
+        self.features = np.flatnonzero(occurs)
+        column_of[self.features] = np.arange(len(self.features))
+        self._columns = column_of.take(features).astype(np.intp)
+        self._counts = np.bincount(self._columns).astype(np.float32)
+        self._starts, self._lengths = bounds[:-1], np.diff(bounds)
+
+    def total(self, per_occurrence: np.ndarray) -> np.ndarray:
+        return per_occurrence.take(self.features) * self._counts
+
+    def by_row(self, by_feature: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self._starts)), self._lengths > 0
+        entries = by_feature.take(self._columns, mode="wrap")
+        sums[filled] = np.add.reduceat(entries, self._starts[filled])
+        return sums
+
+    def by_feature(self, by_row: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.features), np.float32)
+        np.add.at(sums, self._columns, np.repeat(by_row.astype(np.float32), self._lengths))
+        return sums

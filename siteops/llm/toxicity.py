@@ -5,10 +5,13 @@ and their stems, through which the inflected forms of an insult share their evid
 counts, not share, so one insult in a long text isn't diluted. The pairwise part lets two terms be
 toxic together that are harmless apart, such as an insult and the name of a group.
 
-Spark extracts the labelled documents' terms and keeps those whose presence depends on the label.
-The machine is fitted on that bounded matrix, and scores whole texts in one pass without a shuffle.
+Every term of the labelled documents has a weight and factors, and only the penalties decide how
+much it counts. Spark extracts and stores the terms, and the fit reads them a bounded block at a
+time. The machine scores whole texts in one pass without a shuffle.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteops.llm.arrays import distinct_per_row, from_lists, owners_of, to_lists
+from siteops.llm.arrays import distinct_per_row, from_binaries, from_lists, to_binaries, to_lists
 from siteops.llm.factorization import FactorizationMachine
 from siteops.llm.frames import bounded_sample, store
 from siteops.llm.tasks import text_udf
 from siteops.llm.words import NON_ALPHANUMERIC, hash_strings, split_words
-from siteops.storage.scratch import temporary_folder
+from siteops.storage.scratch import materialize, temporary_folder
 
 THRESHOLD = 0.7
 
@@ -33,6 +36,14 @@ _STEM_LETTERS = 4, 5
 # The G statistic that one term in a thousand reaches by chance.
 _SIGNIFICANT = 10.83
 _TYPICAL_ERROR = 0.25
+# The ridge over the lasso, and the factors' learning rate, in rows of ``_SHORT_ROW`` terms.
+_FACTOR_PENALTY, _FACTOR_RATE, _SHORT_ROW = 5, 0.1, 25
+# A term in fewer rows has dearer factors, so that it counts by its weight, whatever is beside it.
+_FEW_ROWS = 100
+
+_BATCH_ROWS = 512
+# A block takes about 32 MB, and all blocks are read this many times over.
+_BLOCK_TERMS, _PASSES = 8 << 20, 3
 
 
 @dataclass(frozen=True)
@@ -56,21 +67,34 @@ class ToxicityModel:
 
         Other labels, and those without a document, are ignored. Several labels for one id, or for
         copies of one text, are averaged into one example. Without any, every score is one half.
-        Insults seldom come alone, so training hides the share ``dropout`` of a text's terms.
+        Insults seldom come alone, so training hides the share ``dropout`` of a text's terms
+        (Wager, Wang and Liang, 2013).
         """
         valid = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
         by_id = valid.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("label"))
         sample = bounded_sample(by_id, F.col("doc_id"), F.lit(1), sample_rows)
         with temporary_folder(docs.sparkSession, "examples") as work:
             examples = store(_examples(docs, sample), work)
-            telling = _telling_terms(examples)
-            terms, n_docs, g = (telling[name].to_numpy() for name in ("term", "n_docs", "g"))
-            matrix = _feature_matrix(examples, terms)
-        # Chance moves a term's gradient by a typical error times the root of its count. That is its
-        # penalty, which is relaxed as far as the term's association exceeds chance.
-        penalties = _TYPICAL_ERROR * np.sqrt(n_docs) * (_SIGNIFICANT / g) ** 2
-        rows = *from_lists(matrix["features"]), matrix["label"].to_numpy()
-        return cls(terms, FactorizationMachine.fit(*rows, penalties, n_factors, steps, dropout))
+            totals = F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))
+            n_all, n_toxic = examples.agg(*totals).first()
+            statistics = _term_statistics(examples, n_all, n_toxic)
+            terms, n_docs, g, row_length = (column.to_numpy() for column in statistics.columns)
+            # Chance moves a term's gradient by a typical error times the root of its count. That is
+            # its penalty, which is relaxed as far as the term's association exceeds chance.
+            relief = np.maximum(g / _SIGNIFICANT, 1) ** 2
+            lasso = _TYPICAL_ERROR / (np.sqrt(n_docs, dtype=np.float32) * relief * (1 - dropout))
+            # A long row has very many pairs, so that slight factors would add up to a false alarm.
+            length = np.maximum(row_length / _SHORT_ROW, 1)
+            rarity = np.sqrt(1 + _FEW_ROWS / n_docs, dtype=np.float32)
+            machine = FactorizationMachine.fit(
+                _batches(_blocks(examples, terms, n_docs.sum(), work), steps, dropout),
+                prior=(n_toxic + 1) / (n_all + 2),
+                lasso=lasso,
+                ridge=_FACTOR_PENALTY * length * rarity * lasso,
+                factor_rates=_FACTOR_RATE * np.minimum(relief / length, 1),
+                n_factors=n_factors,
+            )
+        return cls(terms, machine)
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is toxic."""
@@ -82,8 +106,7 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The scores of one batch of texts."""
-        bounds, features = _features(self.terms, *_hashed_terms(texts))
-        return pa.array(self.machine.predict(owners_of(bounds), features, len(texts)))
+        return pa.array(self.machine.predict(*_features(self.terms, *_hashed_terms(texts))))
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +122,10 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(known: np.ndarray, bounds: np.ndarray, terms: np.ndarray):
-    """Each row's terms as places in ``known``, without the others."""
-    places = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
+    """Each row's terms as places in ``known``. Those that no example had would add nothing."""
+    place_of = np.full(_BUCKETS, -1, np.int32)
+    place_of[known] = np.arange(len(known))
+    places = place_of[terms]
     found = np.flatnonzero(places >= 0)
     return np.searchsorted(found, bounds), places[found]
 
@@ -114,20 +139,43 @@ def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
         .select("label", terms_of("text").alias("terms"))
         .groupBy(F.xxhash64("terms").alias("example"))
         .agg(F.avg("label").alias("label"), F.first("terms").alias("terms"))
+        .withColumn("size", F.size("terms").cast("long"))
     )
 
 
-def _feature_matrix(examples: DataFrame, terms: np.ndarray) -> pa.Table:
-    def known_only(term_lists: pa.Array) -> pa.Array:
-        return to_lists(*_features(terms, *from_lists(term_lists)))
+def _blocks(examples: DataFrame, terms: np.ndarray, n_entries: int, work: str) -> list[DataFrame]:
+    """The examples' ``features`` as raw bytes, dealt into blocks that fit in memory."""
+
+    def to_features(term_lists: pa.Array) -> pa.Array:
+        return to_binaries(*_features(terms, *from_lists(term_lists)))
+
+    n_blocks = math.ceil(n_entries / _BLOCK_TERMS)
+    if not n_blocks:
+        return []
+    features = F.arrow_udf(to_features, "binary")("terms").alias("features")
+    block = F.pmod("example", F.lit(n_blocks)).alias("block")
+    dealt = materialize(examples.select("example", "label", features, block), "block", within=work)
+    return [dealt.where(F.col("block") == number) for number in range(n_blocks)]
+
 
-    features = F.arrow_udf(known_only, "array<int>")("terms").alias("features")
-    return examples.select("example", "label", features).toArrow().sort_by("example")
+def _batches(blocks: list[DataFrame], steps: int, dropout: float) -> Iterator[tuple]:
+    """Seeded batches of bounds, features and labels. Each pass has every row at least once."""
+    random = np.random.default_rng(0)
+    visits = blocks * _PASSES if len(blocks) > 1 else blocks
+    for block in visits:
+        rows = block.toArrow().sort_by("example").combine_chunks()
+        if not len(rows):
+            continue
+        n_batches = math.ceil(max(steps / len(visits), len(rows) / _BATCH_ROWS))
+        for drawn in np.resize(random.permutation(len(rows)), (n_batches, _BATCH_ROWS)):
+            batch = rows.take(drawn)
+            bounds, features = from_binaries(batch["features"], np.int32)
+            shown = np.flatnonzero(random.random(len(features), np.float32) >= dropout)
+            yield np.searchsorted(shown, bounds), features[shown], batch["label"].to_numpy()
 
 
-def _telling_terms(examples: DataFrame) -> pa.Table:
-    """The terms whose presence depends on the label, by the G-test of independence."""
-    n_all, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+def _term_statistics(examples: DataFrame, n_all: int, n_toxic: float) -> pa.Table:
+    """Per term: its rows, its G statistic against the label, and its rows' typical length."""
     having, toxic = F.col("n_docs"), F.col("n_toxic")
 
     def entropy_part(*counts: Column) -> Column:
@@ -137,11 +185,19 @@ def _telling_terms(examples: DataFrame) -> pa.Table:
     margins = having, n_all - having, F.lit(n_toxic), F.lit(n_all - n_toxic)
     g = 2 * (entropy_part(*cells, F.lit(n_all)) - entropy_part(*margins))
     return (
-        examples.select("label", F.explode("terms").alias("term"))
+        examples.select("label", "size", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("n_docs"), F.sum("label").alias("n_toxic"))
-        .withColumn("g", F.round(g, 3))
-        .where(F.col("g") >= _SIGNIFICANT)
-        .orderBy(F.desc("g"), "term")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.sum("label").alias("n_toxic"),
+            F.sum(F.col("size") * F.col("size")).alias("squares"),
+        )
+        .select(
+            "term",
+            having.cast("int"),
+            F.round(g, 3).cast("float").alias("g"),
+            F.sqrt(F.col("squares") / having).cast("float").alias("row_length"),
+        )
         .toArrow()
+        .sort_by("term")
     )

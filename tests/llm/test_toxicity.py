@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from siteops.llm import queries
+from siteops.llm import queries, toxicity
 from siteops.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpus import ODD_ROWS, assert_same_columns, bag, documents, prose
 
@@ -45,6 +45,29 @@ def test_factors_learn_a_pairing_that_weights_alone_miss(training, model):
     assert held_out_accuracy(ToxicityModel.fit(*training, n_factors=0)) < 0.9
 
 
+def test_words_that_are_equally_common_in_both_classes_count_in_a_pair(spark):
+    def pairing(n):
+        insult, group = n % 2, n // 2 % 2
+        return f"{prose(n, 20, vocabulary=200)} blarg{insult} zibs{group}", int(insult == group)
+
+    texts, labels = zip(*map(pairing, range(2400)))
+    docs = documents(spark, list(enumerate(texts[:2000])))
+    model = ToxicityModel.fit(docs, spark.createDataFrame(list(enumerate(labels[:2000])), LABELS))
+    rejected = model.predict(pa.array(texts[2000:])).to_numpy() >= THRESHOLD
+    assert np.mean(rejected == labels[2000:]) > 0.99
+
+
+def test_insults_that_were_seen_twice_count_in_whichever_block(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_BLOCK_TERMS", 4000, raising=False)
+    insults = [f"{number:03d}grok" for number in range(50)]
+    endings = insults * 2 + [""] * 900
+    rows = [(n, f"{prose(n, 8, vocabulary=30)} {ending}") for n, ending in enumerate(endings)]
+    labels = spark.createDataFrame([(n, int(bool(end))) for n, end in enumerate(endings)], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    assert (model.predict(pa.array(insults)).to_numpy() >= THRESHOLD).sum() == len(insults)
+    assert model.predict(pa.array([prose(5000, 8, vocabulary=30)]))[0].as_py() < THRESHOLD
+
+
 def test_an_unseen_form_of_a_known_insult_is_toxic(spark):
     stems = "grüb", "snörk"
     rows = [(n, f"{prose(n, 20, vocabulary=200)} {stems[n % 2]}{n}") for n in range(300)]
