@@ -1,9 +1,8 @@
 """Finding and redacting personal data: fixed patterns, extended by a skip-chain tagger.
 
-The tagger labels the tokens that could be personal: those with a digit or an @, with a capital
-first, or right after = or a quote. All others are fixed as no entity and serve as context. Tokens
-that are equal apart from case and punctuation are joined to the first of them in the document, so
-a cue at one mention labels the others, however far away they are.
+The tagger labels every token. Tokens that are equal apart from case and punctuation are joined to
+the first of them in the document, so a cue at one mention labels the others, however far away they
+are. A cued secret and its repeats are marked even if the training texts had none like it.
 
 Tagging is one pass over whole texts, without a shuffle. Only the fit uses a sample.
 """
@@ -21,7 +20,15 @@ from pyspark.sql import functions as F
 
 from siteops.llm.arrays import portions
 from siteops.llm.frames import bounded_sample, whole_row
-from siteops.llm.pii_patterns import KINDS, Span, in_order, pattern_spans, weak_spans
+from siteops.llm.pii_patterns import (
+    KINDS,
+    SECRET_HINT,
+    Span,
+    cued_spans,
+    in_order,
+    pattern_spans,
+    weak_spans,
+)
 from siteops.llm.skip_chain import FEATURE_BITS, Graph, SkipChainCRF
 from siteops.llm.spans import replace_spans
 from siteops.llm.tasks import text_udf
@@ -31,6 +38,8 @@ _SEPARATORS = WHITESPACE + b"=:;,\"'`<>[]{}|!?*#$&%/\\"
 # Replacements that reduce a token to its shape, such as "Aa" or "9.9.9.9".
 _SHAPE = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}]+", "a"), ("[0-9]+", "9"), ("[Aa9]{4,}", "X"))
 _TRAINING_BATCH_BYTES = 128 << 10
+# The messages of a graph over this much text stay in the processor's cache.
+_TAGGING_BATCH_BYTES = 32 << 10
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -38,20 +47,29 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "en
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The tokens of some texts that need a label: their graph, and where each lies."""
+    """The tokens of some texts: their graph, and where each lies."""
 
     graph: Graph
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
+    def graph_of(self, texts: slice) -> Graph:
+        """The graph of a run of texts. No edge leaves its text, and edges are in order of end."""
+        first, end = np.searchsorted(self.owners, [texts.start, texts.stop])
+        chain, skips = (
+            edges[:, slice(*np.searchsorted(edges[1], [first, end]))] - first
+            for edges in (self.graph.chain, self.graph.skips)
+        )
+        return Graph(self.graph.features[:, first:end], chain, skips)
+
 
 @dataclass(frozen=True)
 class PiiTagger:
     """Marks spans of the kinds in ``pii_patterns.KINDS``.
 
     Null and empty texts have no spans, and repeated rows get the same. A kind that the training
-    texts lack is found by its pattern or not at all.
+    texts lack is found by its pattern, as a cued secret, or not at all.
     """
 
     crf: SkipChainCRF
@@ -79,7 +97,8 @@ class PiiTagger:
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: the ``pattern_spans``, and all ``spans``, both by start and then by kind.
 
-        Pattern spans always stay, and the tagger adds what overlaps none of them.
+        Pattern spans always stay, cued secrets fill what these leave, and the tagger adds what
+        overlaps neither.
         """
         found = docs.select("doc_id", self._find("text").alias("found"))
         return found.select("doc_id", "found.*")
@@ -98,38 +117,64 @@ class PiiTagger:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
             certain[row] = pattern_spans(texts[row].as_py())
 
+        spans = list(certain)
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, SECRET_HINT)).to_pylist():
+            spans[row] = _with_secrets(texts[row].as_py(), certain[row])
+
         tokens = _tokenize(texts)
-        labels = self.crf.marginals(tokens.graph).argmax(axis=0)
+        graphs = map(tokens.graph_of, portions(texts, _TAGGING_BATCH_BYTES))
+        best = [self.crf.marginals(graph).argmax(axis=0) for graph in graphs]
+        labels = np.concatenate([np.zeros(0, np.int64), *best])
         follows = np.zeros(len(labels), bool)
         follows[tokens.graph.chain[1]] = True
         tagged = np.flatnonzero(labels)
         rows, firsts = np.unique(tokens.owners[tagged], return_index=True)
-        spans = list(certain)
         for row, nodes in zip(rows, np.split(tagged, firsts[1:])):
-            added = _added_spans(tokens, nodes, labels, follows, certain[row])
-            spans[row] = in_order(certain[row] + added)
+            added = _added_spans(tokens, nodes, labels, follows, spans[row])
+            spans[row] = in_order(spans[row] + added)
         arrays = [pa.array(certain, _ARROW_SPANS), pa.array(spans, _ARROW_SPANS)]
         return pa.StructArray.from_arrays(arrays, ["pattern_spans", "spans"])
 
 
+def _with_secrets(text: str, certain: list[Span]) -> list[Span]:
+    """The ``certain`` spans, and all parts of cued secrets that lie outside them."""
+    secret = np.zeros(len(text) + 1, bool)
+    for _, start, end in cued_spans(text, ["secret"]):
+        secret[start:end] = True
+    for _, start, end in certain:
+        secret[start:end] = False
+    runs = np.flatnonzero(np.diff(secret, prepend=False)).reshape(-1, 2).tolist()
+    return in_order(certain + [Span("secret", *run) for run in runs])
+
+
 def _tokenize(texts: pa.Array) -> _Tokens:
     words = split_words(texts, _SEPARATORS, fold=False)
-    suspect = pc.match_substring_regex(words.vocabulary, r"[0-9@]|^\p{Lu}")
     before = words.data[words.starts - 1]
-    places = np.flatnonzero(
-        suspect.to_numpy(zero_copy_only=False)[words.codes] | np.isin(before, list(b'="'))
-    )
-    owners = np.searchsorted(words.bounds, places, "right") - 1
-    codes, type_of = np.unique(words.codes[places], return_inverse=True)
-    types = pc.utf8_rtrim(words.vocabulary.take(codes), ".")
+    places, owners, type_of = np.arange(len(words.codes)), words.owners(), words.codes
+    types = pc.utf8_rtrim(words.vocabulary, ".")
     lengths = pc.utf8_length(types).to_numpy()[type_of]
 
+    lowered = pc.utf8_lower(types)
+    likeness = hash_strings(pc.replace_substring_regex(lowered, r"[^\pL\pN]+", ""))[type_of]
+    alike = extend_hash(likeness, owners.astype(np.uint64))
+    kind_of = pa.array(alike).dictionary_encode().indices.to_numpy()
+
+    def first_alike(among: np.ndarray) -> np.ndarray:
+        first_of_kind = np.full(len(places), len(places))
+        np.minimum.at(first_of_kind, kind_of[among], among)
+        return first_of_kind[kind_of]
+
+    firsts = first_alike(places)
+    repeats = np.flatnonzero(firsts != places)
+    # A word in lower case is read with the capitals that it has elsewhere in its document.
+    has_capital = pc.not_equal(types, lowered).to_numpy(zero_copy_only=False)[type_of]
+    cased = first_alike(np.flatnonzero(has_capital))
+    type_of = type_of[np.where(has_capital | (cased == len(places)), places, cased)]
+
     shapes = types
     for pattern, mark in _SHAPE:
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
     shape = hash_strings(shapes)[type_of]
-    plain = pc.replace_substring_regex(pc.utf8_lower(types), r"[^\pL\pN]+", "")
-    likeness = hash_strings(plain)[type_of]
     folded = hash_strings(pc.utf8_lower(words.vocabulary))
 
     def word_at(distance: int) -> np.ndarray:
@@ -144,7 +189,7 @@ def _tokenize(texts: pa.Array) -> _Tokens:
         np.zeros_like(shape),
         shape,
         extend_hash(shape, np.minimum(lengths, 24).astype(np.uint64)),
-        extend_hash(shape, before[places]),
+        extend_hash(shape, before),
         extend_hash(shape, shape_before),
         extend_hash(shape, shape_after),
         hash_strings(pc.utf8_slice_codeunits(types, 0, 3))[type_of],
@@ -152,17 +197,13 @@ def _tokenize(texts: pa.Array) -> _Tokens:
         word_at(-1),
         word_at(1),
     ]
-    numbers = np.arange(len(templates), dtype=np.uint64)[:, None]
-    features = extend_hash(np.stack(templates) + numbers, numbers) >> np.uint64(64 - FEATURE_BITS)
-
-    alike = extend_hash(likeness, owners.astype(np.uint64))
-    _, first_of_kind, kind_of = np.unique(alike, return_index=True, return_inverse=True)
-    firsts = first_of_kind[kind_of]
-    repeats = np.flatnonzero(firsts != np.arange(len(places)))
+    features = np.empty((len(templates), len(places)), np.int32)
+    for number, template in zip(np.arange(len(templates), dtype=np.uint64), templates):
+        features[number] = extend_hash(template + number, number) >> np.uint64(64 - FEATURE_BITS)
 
     chain, skips = np.stack([adjacent, adjacent + 1]), np.stack([firsts[repeats], repeats])
     starts = words.code_points(words.starts[places], owners)
-    return _Tokens(Graph(features.astype(np.int32), chain, skips), owners, starts, starts + lengths)
+    return _Tokens(Graph(features, chain, skips), owners, starts, starts + lengths)
 
 
 def _labels_from(tokens: _Tokens, spans_by_text) -> np.ndarray:

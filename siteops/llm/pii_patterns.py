@@ -47,9 +47,13 @@ _FORMS = {
     "phone": ("+", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 }
 
+_SECRET_WORDS = "password|passwd|secret|token|api[_-]?key"
+# What any text with a cued secret contains, in a form that Arrow can search for.
+SECRET_HINT = f"(?i:{_SECRET_WORDS}) ?[=:]|AKIA"
+
 # Common ways to introduce a secret or a person; the group is the mention itself.
 _CUES = (
-    ("secret", r"""(?i)\b(?:password|passwd|secret|token|api[_-]?key) ?[=:] ?["']?([\w+/-]{8,})"""),
+    ("secret", rf"""(?i)\b(?:{_SECRET_WORDS}) ?[=:] ?["']?([\w+/-]{{8,}})"""),
     ("secret", r"\b(AKIA[0-9A-Z]{16})\b"),
     ("name", r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra)\.? (\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?)"),
     ("name", r"\b(?:[Mm]y name is|Dear) (\p{Lu}\p{Ll}{2,}+(?: \p{Lu}\p{Ll}+)?)"),
@@ -70,14 +74,19 @@ def pattern_spans(text: str) -> list[Span]:
     )
 
 
-def weak_spans(text: str) -> list[Span]:
-    """Training labels: pattern spans, cued mentions, and every repeat of a cued word."""
-    spans, cued_words = pattern_spans(text), {}
+def cued_spans(text: str, kinds=KINDS) -> list[Span]:
+    """Cued mentions of the given kinds, and every repeat of a cued word, in any case."""
+    spans, cued_words = [], {}
     for kind, pattern in _CUES:
-        for match in regex.finditer(pattern, text):
+        for match in regex.finditer(pattern, text) if kind in kinds else ():
             spans.append(Span(kind, *match.span(1)))
-            cued_words |= dict.fromkeys(match[1].split(), kind)
-    if cued_words:
-        repeats = (word for word in regex.finditer(r"\w+", text) if word[0] in cued_words)
-        spans += [Span(cued_words[word[0]], *word.span()) for word in repeats]
+            cued_words |= dict.fromkeys(match[1].lower().split(), kind)
+    for pattern in (r"\w+", r"[\w+/-]+") if cued_words else ():
+        repeats = (word for word in regex.finditer(pattern, text) if word[0].lower() in cued_words)
+        spans += [Span(cued_words[word[0].lower()], *word.span()) for word in repeats]
     return in_order(set(spans))
+
+
+def weak_spans(text: str) -> list[Span]:
+    """Training labels: pattern spans, cued mentions, and every repeat of a cued word."""
+    return in_order(pattern_spans(text) + cued_spans(text))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from siteops.llm.pii import PiiTagger
-from siteops.llm.pii_patterns import pattern_spans
+from siteops.llm.pii_patterns import Span, pattern_spans
 from siteops.llm.skip_chain import Graph, SkipChainCRF
 from tests.llm.corpus import ODD_ROWS, assert_same_columns, bag, documents
 
@@ -120,6 +120,55 @@ def test_redaction(spark, tagger):
     assert_same_columns(redacted, docs)
 
 
+def marked(tagger, text):
+    [spans] = tagger.tag(pa.array([text])).field("spans").to_pylist()
+    return [(span["kind"], text[span["start"] : span["end"]]) for span in spans]
+
+
+# These credentials are made up for the test.
+@pytest.mark.parametrize(
+    "text, secret",
+    [
+        ("use password: correcthorse here", "correcthorse"),
+        ("use password = correcthorse here", "correcthorse"),
+        ("use token='abcdefghij' here", "abcdefghij"),
+        ("use api_key=9f8e7d6c/lowerpart or 9f8e7d6c/lowerpart", "9f8e7d6c/lowerpart"),
+        ("é password=correcthorse and later correcthorse again", "correcthorse"),
+    ],
+)
+def test_lower_case_secrets_and_their_repeats_are_marked(tagger, text, secret):
+    assert marked(tagger, text) == [("secret", secret)] * text.count(secret)
+
+
+def test_a_name_is_found_again_in_lower_case(spark):
+    def with_repeat(seed):
+        text, person = letter(seed)
+        words = text.split()
+        return " ".join([*words[:-1], person.lower(), words[-1]]), person
+
+    tagger = PiiTagger.fit(documents(spark, [(n, with_repeat(n)[0]) for n in range(1500)]))
+    right = [
+        [word for kind, word in marked(tagger, text) if kind == "name"]
+        == [person, person, person.lower()]
+        for text, person in map(with_repeat, range(5000, 5200))
+    ]
+    assert np.mean(right) > 0.95
+
+
+def test_a_lower_case_repeat_is_found_without_any_in_training(tagger):
+    found = marked(tagger, "ask Dr. Okaro about it as okaro said before")
+    assert found == [("name", "Okaro"), ("name", "okaro")]
+
+
+def test_any_token_can_learn_a_label(spark):
+    def annotate(text):
+        return [Span("name", *match.span(1)) for match in re.finditer(r"signed (\w+)", text)]
+
+    rows = [(n, f"it was signed {letter(n)[1].lower()} last week") for n in range(300)]
+    tagger = PiiTagger.fit(documents(spark, rows), annotate)
+    assert marked(tagger, "it was signed okaro last week") == [("name", "okaro")]
+
+
 def test_an_untrained_tagger_adds_nothing(spark):
     nothing = documents(spark, [])
     tagger = PiiTagger.fit(nothing)
