@@ -25,7 +25,10 @@ def salted_join(
     or to broadcast a lookup that it measures to be small.
     """
     parts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark's size estimate grows with a cross join, but not with an explode, after which it would
+    # broadcast all the repeats as if they were one.
+    every_salt = lookup.sparkSession.range(salts, numPartitions=1).selectExpr("int(id) AS _salt")
+    repeated = lookup.crossJoin(F.broadcast(every_salt))
     return parts.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 

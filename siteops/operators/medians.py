@@ -1,6 +1,7 @@
 """Exact medians of groups of any size. Keys and values must be non-null.
 
-Spark's own ``median`` holds all of a group's distinct values in one task's memory. This doesn't.
+Spark's own ``median`` holds all of a group's distinct values in one task's memory, so it serves
+only groups of bounded size here.
 """
 
 from collections.abc import Sequence
@@ -13,17 +14,38 @@ from siteops.storage.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
 
+# A group with more rows than this is never gathered in one task.
+LARGE_GROUP_ROWS = 100_000
+
 
 def with_median_deviation(
     rows: DataFrame, keys: Sequence[str], value: str, spread_by: Sequence[str]
 ) -> DataFrame:
     """Add the ``size``, ``median`` and median absolute deviation (``mad``) of each row's group.
 
-    The rows are stored once and read in several passes. ``spread_by`` names columns that vary
-    within a group.
+    A small group is shuffled once and measured in one task. Large ones are stored and read in
+    several parallel passes, for which ``spread_by`` names columns that vary within a group.
     """
     rows = materialize(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > LARGE_GROUP_ROWS))
+    gathered = _measure_gathered(rows.join(large, list(keys), "left_anti"), keys, value)
+    if large.isEmpty():
+        return gathered
+    others = materialize(rows.join(large, list(keys), "left_semi"))
+    return gathered.unionByName(_measure_in_passes(others, large, keys, value, spread_by))
+
+
+def _measure_gathered(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    centres = {"size": F.count("*").over(group), "median": F.median(value).over(group)}
+    deviation = F.abs(F.col(value) - F.col("median"))
+    return rows.withColumns(centres).withColumn("mad", F.median(deviation).over(group))
+
+
+def _measure_in_passes(
+    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], value: str, spread_by: Sequence[str]
+) -> DataFrame:
     centres = materialize(exact_median(rows, keys, F.col(value), spread_by).join(sizes, list(keys)))
     deviation = F.abs(F.col(value) - F.col("median"))
     spreads = exact_median(salted_join(rows, centres, keys, spread_by), keys, deviation, spread_by)

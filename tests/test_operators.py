@@ -102,6 +102,20 @@ def test_salted_join_is_a_left_join(spark):
     assert_rows(salted_join(facts, lookup, ["id"], ["n"]), facts.join(lookup, "id", "left"))
 
 
+@pytest.mark.parametrize("keys, broadcast", [(10, True), (20_000, False)])
+def test_a_salted_lookup_is_broadcast_only_if_all_its_repeats_are_small(
+    spark, tmp_path, capsys, keys, broadcast
+):
+    folder = str(tmp_path / "lookup")
+    spark.range(keys, numPartitions=1).selectExpr("id", "-id AS value").write.parquet(folder)
+    facts = spark.range(100).selectExpr("id AS n", "id % 10 AS id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = salted_join(facts, spark.read.parquet(folder), ["id"], ["n"])
+        assert_rows(joined.collect(), [(n % 10, n, -(n % 10)) for n in range(100)])
+        joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_without_keys_matches_null_keys(spark):
     rows = frame(spark, [(1, None), (1, 2), (None, None)], "a int, b int")
     assert_rows(without_keys(rows, rows.where("b IS NULL"), ["a", "b"]), [(1, 2)])
@@ -157,6 +171,14 @@ def test_median_deviations_are_exact_for_groups_of_any_size(spark, groups):
     assert_rows(rows.groupBy("name", "size", "median", "mad").count(), expected, tolerance=0)
 
 
+@pytest.mark.parametrize("bound", [0, 30, 5000])
+def test_median_deviations_do_not_depend_on_which_groups_are_large(
+    spark, groups, monkeypatch, bound
+):
+    monkeypatch.setattr("siteops.operators.medians.LARGE_GROUP_ROWS", bound)
+    test_median_deviations_are_exact_for_groups_of_any_size(spark, groups)
+
+
 TENTH = LIMIT_UNITS // 10
 NEAR_TENTHS = st.builds(lambda n, off: n * TENTH + off, st.integers(-11, 11), st.integers(-1, 1))
 
