@@ -63,27 +63,32 @@ def find_runs(
             joined &= F.equal_null(name, F.lag(name).over(window))
         return joined
 
-    within = Window.partitionBy(SLICE, entity).orderBy(time)
-    on_edge = F.isnull(F.lag(time).over(within)) | F.isnull(F.lead(time).over(within))
-    pieces = (
+    within = Window.partitionBy(SLICE, entity).orderBy("ended_at")
+    singles = (
         with_slices(rows, entity, time)
-        .withColumns({"_starts": ~continues(within, time, time), "_on_edge": on_edge})
-        .withColumn("_run", _starts_so_far(within))
-        .groupBy(SLICE, entity, "_run", *same)
-        .agg(*_extent(time, time, F.lit(1)), F.bool_or("_on_edge").alias("_on_edge"))
+        .select(SLICE, entity, F.col(time).alias("ended_at"), *same)
+        .withColumns(
+            {
+                "_starts": ~continues(within, "ended_at", "ended_at"),
+                "_counted": F.row_number().over(within).cast("bigint"),
+                "_closes": F.isnull(F.lead("ended_at").over(within)),
+            }
+        )
     )
+    pieces = _last_of_runs(singles, within, F.col("ended_at"), F.lit(1))
+    on_edge = F.col("_closes") | (F.col("readings") == F.col("_counted"))
 
-    across = Window.partitionBy(entity).orderBy("started_at")
+    across = Window.partitionBy(entity).orderBy("ended_at")
     same_slice = F.equal_null(SLICE, F.lag(SLICE).over(across))
-    stitched = (
-        pieces.where("_on_edge")
-        .withColumn("_starts", same_slice | ~continues(across, "started_at", "ended_at"))
-        .withColumn("_run", _starts_so_far(across))
-        .groupBy(entity, "_run", *same)
-        .agg(*_extent("started_at", "ended_at", F.col("readings")))
+    edges = pieces.where(on_edge).withColumns(
+        {
+            "_starts": same_slice | ~continues(across, "started_at", "ended_at"),
+            "_counted": F.sum("readings").over(_so_far(across)),
+        }
     )
+    stitched = _last_of_runs(edges, across, F.col("started_at"), F.col("readings"))
     columns = [entity, "started_at", "ended_at", *same, "readings"]
-    return pieces.where("NOT _on_edge").select(columns).unionByName(stitched.select(columns))
+    return pieces.where(~on_edge).select(columns).unionByName(stitched.select(columns))
 
 
 def merge_sessions(sessions: DataFrame, entity: str, max_gap: timedelta) -> DataFrame:
@@ -104,8 +109,27 @@ def merge_sessions(sessions: DataFrame, entity: str, max_gap: timedelta) -> Data
     )
 
 
-def _starts_so_far(window: WindowSpec) -> Column:
-    return F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0))
+def _last_of_runs(rows: DataFrame, window: WindowSpec, start: Column, size: Column) -> DataFrame:
+    """Keep each run's last row, with the whole run's ``started_at`` and ``readings``.
+
+    A row stands for ``size`` readings from ``start`` on. ``_starts`` marks a run's first row, and
+    ``_counted`` is the running total of the sizes. The rows are in order already; grouping them
+    instead would hold every run of a task in memory, and there can be as many runs as rows.
+    """
+
+    def at_start(value: Column) -> Column:
+        return F.last(F.when(F.col("_starts"), value), ignorenulls=True).over(_so_far(window))
+
+    extent = {
+        "started_at": at_start(start),
+        "readings": F.col("_counted") - at_start(F.col("_counted") - size),
+        "_ends": F.lead("_starts", default=True).over(window),
+    }
+    return rows.withColumns(extent).where("_ends")
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _extent(start: str, end: str, size: Column) -> list[Column]:

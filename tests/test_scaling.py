@@ -53,6 +53,18 @@ def test_plans_that_branch_resolve_each_table_once(spark, small_dir, capsys, que
     assert plan.count("FileScan") == tables
 
 
+def test_finding_runs_holds_no_table_of_them_in_memory(spark, capsys):
+    rows = spark.range(500).selectExpr(
+        "id", "'a' AS machine", "timestamp_ntz'2024-01-01' + id * INTERVAL 1 HOUR AS time"
+    )
+    runs = find_runs(rows, "machine", "time", same=["id"])
+    plan = plan_of(runs, capsys)
+    assert "Aggregate" not in plan
+    # One sort for the inner runs, one for those on a slice's edge and one to stitch these.
+    assert len(re.findall(r"\bSort \[", plan)) == 3
+    assert [run.readings for run in runs.collect()] == [1] * 500
+
+
 def test_each_run_of_touched_months_reaches_the_scan_as_a_range(spark, small_dir, capsys):
     touched = in_months("read_at", {202205, 202312, 202401}, "timestamp_ntz")
     plan = plan_of(DataFolder(spark, small_dir).table("equipment_sensors").where(touched), capsys)
