@@ -14,6 +14,10 @@ from siteops.storage.scratch import materialize
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DELIVERY_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
+# A line whose quotes all enclose whole fields. Possessive repeats keep long lines off the stack.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
 def scan_csv(
     spark: SparkSession,
@@ -24,15 +28,30 @@ def scan_csv(
     """Read well-formed CSV files of any size that share a header.
 
     A header that differs or a line that doesn't fit fails the job. Without a schema, an extra
-    pass over all rows infers the types. Allowing ``quoted_line_breaks`` makes each file one task.
+    pass over all rows infers the types. Allowing ``quoted_line_breaks`` adds a pass that looks for
+    them. Only if there are any does each file go whole to one task, as Spark can't split it then.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    reader = reader.option("multiLine", quoted_line_breaks)
+    reader = reader.option("multiLine", quoted_line_breaks and not _lines_are_records(spark, paths))
     if schema is not None:
         return reader.schema(schema).csv(paths)
     return with_inferred_types(reader.csv(paths))
 
 
+def _lines_are_records(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+    """Whether it is certain that reading line by line gives the same rows as reading whole files.
+
+    Line by line, Spark also ends a record at a lone CR, and drops one that is only white space.
+    """
+    line = F.col("value")
+    doubtful = (
+        (line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+        | F.instr(line, "\r").between(1, F.length(line) - 1)
+        | (line.rlike(r"\A[\x00-\x20]++\z") & (line != "\r"))
+    )
+    return spark.read.text(paths, lineSep="\n").where(doubtful).count() == 0
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of one file, with the ``split`` that read it and its ``place`` in that.
 

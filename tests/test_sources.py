@@ -13,7 +13,7 @@ from siteops.sources.types import to_warehouse_types, warehouse_type
 from siteops.sources.weather_json import parse_responses, weather_entries
 from siteops.storage.scratch import cached
 from tests.odd_rows import GOOD_BODY, HEADER, HOME, ODD_ROWS
-from tests.support import assert_rows, at, day, frame
+from tests.support import assert_rows, at, configured, day, frame
 
 
 def test_csv_scan_infers_types_from_every_row(spark, tmp_path):
@@ -40,6 +40,32 @@ def test_csv_scan_reads_quoted_line_breaks_when_told_to(spark, tmp_path):
     assert_rows(rows, [(1, "two\nlines"), (2, "idle")])
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_scan_splits_a_file_that_could_have_quoted_line_breaks_but_has_none(
+    spark, tmp_path, end
+):
+    lines = ["n,status", *(f'{n},"x, ""y"""' for n in range(2000)), "", ""]
+    (tmp_path / "a.csv").write_bytes(end.join(lines).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = scan_csv(spark, str(tmp_path), quoted_line_breaks=True)
+        assert_rows(rows, [(n, 'x, "y"') for n in range(2000)])
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 400
+
+
+@pytest.mark.parametrize(
+    "field, value",
+    [('"a\nb"', "a\nb"), ('"a""\n""b"', 'a"\n"b'), ('"a\rb"', "a\rb"), ("  ", "  ")],
+)
+def test_csv_scan_keeps_a_late_value_that_reading_by_lines_would_lose(
+    spark, tmp_path, field, value
+):
+    (tmp_path / "a.csv").write_bytes(("status\n" + "idle\n" * 2000 + f"{field}\n").encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = scan_csv(spark, str(tmp_path), quoted_line_breaks=True)
+        assert_rows(rows, [("idle",)] * 2000 + [(value,)])
+
+
 def test_later_deliveries_get_higher_ids(spark, tmp_path):
     (tmp_path / "gateway").mkdir()
     for seconds, name in enumerate(["z.csv", "gateway/a.csv", "notes.txt"], start=1720396800):
