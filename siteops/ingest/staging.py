@@ -48,10 +48,13 @@ def adopt_history(warehouse: Warehouse, folder: str, *specs: TableSpec) -> None:
 
 
 def append_history(warehouse: Warehouse, spec: TableSpec, staged: DataFrame) -> None:
-    """Copy rows that were staged elsewhere, under the load times and versions that they have."""
+    """Copy rows that were staged elsewhere, under the load times and versions that they have.
+
+    They are copied split by split, as a shuffle would move several times the bytes of the copy.
+    """
     table = warehouse.table(spec)
     table.create_if_absent(staging_schema(spec))
-    table.append(stack([table.read_as_of(0), staged]), _UNKNOWN_VERSION)
+    table.append(stack([table.read_as_of(0), staged]), _UNKNOWN_VERSION, gather=False)
     publish_current(warehouse, spec)
 
 

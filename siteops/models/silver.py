@@ -50,8 +50,13 @@ def daily_mine_production(days: DataFrame, mines: DataFrame, clock: Clock) -> Da
 
 def machine_days(readings: DataFrame) -> DataFrame:
     """Total current readings per ``date`` and ``equipment_id``, without filling missing fuel."""
+    return total_dated_readings(readings.withColumn("date", calendar_date("read_at")))
+
+
+def total_dated_readings(readings: DataFrame) -> DataFrame:
+    """``machine_days`` of readings that have their ``date``, and may be partitioned by it."""
     active, total = F.count_if(F.col("status") == ACTIVE), F.count("*")
-    return readings.groupBy(calendar_date("read_at").alias("date"), "equipment_id").agg(
+    return readings.groupBy("date", "equipment_id").agg(
         active.alias("active_count"),
         total.alias("total_count"),
         (active / total).alias("active_rate"),

@@ -7,7 +7,7 @@ one such feeder, so each needs a ``name`` of its own.
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from siteops.functions.dates import calendar_date, in_months, timestamp_literal
 from siteops.ingest.staging import loaded_before
 from siteops.models import bronze, silver
+from siteops.operators.slices import CROWDED_ROWS
+from siteops.operators.unions import stack
 from siteops.operators.versions import latest_by_key, nans_to_null
 from siteops.storage.scratch import materialize
 from siteops.storage.table import Notes, Table, TableSpec, by_month
@@ -118,6 +120,20 @@ class MachineDays:
             self.table.replace(silver.filled_machine_days(bronze.current_readings(staged)), notes)
 
 
+def all_machine_days(staged: DataFrame) -> DataFrame:
+    """The machine-days of all current readings in staging, without filling missing fuel.
+
+    A machine-day's versions are resolved and totalled in one shuffle. Only a crowded one is first
+    spread over the tasks by reading, which takes a second.
+    """
+    key, dated = ["date", "equipment_id"], _dated(staged)
+    crowded = materialize(dated.groupBy(key).count().where(F.col("count") > CROWDED_ROWS))
+    gathered = dated.join(crowded, key, "left_anti").repartition(*key)
+    spread = dated.join(crowded, key, "left_semi")
+    current = replace(bronze.READINGS, key=(*bronze.READING_KEY, "date"))
+    return stack(silver.total_dated_readings(current.of(rows)) for rows in (gathered, spread))
+
+
 def changed_machine_days(days: Table, staged: DataFrame, history: History) -> DataFrame:
     """The machine-days that staged readings touch, and the stored ones whose fuel that changes.
 

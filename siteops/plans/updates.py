@@ -14,7 +14,7 @@ from siteops import tables
 from siteops.clock import Clock
 from siteops.functions.dates import in_months
 from siteops.models import bronze, silver
-from siteops.plans.incremental import changed_machine_days
+from siteops.plans.incremental import all_machine_days, changed_machine_days
 from siteops.storage.scratch import materialize
 from siteops.storage.table import Table, TableSpec
 from siteops.storage.warehouse import Warehouse
@@ -45,7 +45,7 @@ def update_daily_equipment(warehouse: Warehouse, clock: Clock, refresh: Refresh)
         return staged.read(months).where(in_months("read_at", months, "timestamp_ntz"))
 
     if refresh == Refresh.FULL or read_to is None:
-        days = silver.filled_machine_days(bronze.READINGS.read(warehouse))
+        days = silver.fill_fuel(all_machine_days(staged.read()))
         _store_all(table, silver.daily_equipment(days, clock, *tables.FUEL_ORIGIN), refresh, notes)
     elif read_to != now:
         days = changed_machine_days(table, staged.read_since(read_to[staged.spec.name]), history)
@@ -69,19 +69,19 @@ def update_mine_production(warehouse: Warehouse, clock: Clock, refresh: Refresh)
     months = table.parts_of(touched)
     logs = _logs_seen_on(touched, months, warehouse)
     totals = materialize(silver.mine_days(logs).join(touched, _MINE_DAY, "left_semi"))
-    superseded = totals.select(_MINE_DAY).union(touched.where("clear").select(_MINE_DAY))
+    emptied = materialize(touched.where("clear").join(totals, _MINE_DAY, "left_anti"))
 
     earlier = warehouse.table(tables.STAGED_MINES).read_as_of(read_to[tables.STAGED_MINES.name])
     renamed = mines.select(_MINE_NAMES).subtract(bronze.current_mines(earlier).select(_MINE_NAMES))
-    renamed = materialize(renamed.select("mine_id"))
+    renamed = materialize(renamed)
     months |= table.parts_of(table.read().join(renamed, "mine_id", "left_semi"))
 
-    kept = table.read(months).join(superseded, _MINE_DAY, "left_anti")
-    relabelled = kept.join(renamed, "mine_id", "left_semi").drop("mine_code", "mine_name")
-    changed = totals.unionByName(relabelled, allowMissingColumns=True)
-    rows = silver.daily_mine_production(changed, mines, clock)
-    unchanged = kept.join(renamed, "mine_id", "left_anti")
-    table.replace_parts(months, rows.unionByName(unchanged), {_READ_TO: now})
+    kept = table.read(months).join(emptied, _MINE_DAY, "left_anti")
+    unnamed = kept.join(renamed, "mine_id", "left_semi").drop("mine_code", "mine_name")
+    relabelled = silver.daily_mine_production(unnamed, renamed, clock)
+    stored = relabelled.unionByName(kept.join(renamed, "mine_id", "left_anti"))
+    rows = silver.daily_mine_production(totals, mines, clock)
+    table.replace_parts(months, rows, {_READ_TO: now}, earlier=stored)
 
 
 def _revisions(warehouse: Warehouse, *inputs: TableSpec) -> dict[str, int]:

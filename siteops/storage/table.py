@@ -18,14 +18,13 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteops.functions.columns import quoted
 from siteops.functions.dates import month_key
-from siteops.operators.joins import without_keys
-from siteops.operators.unions import stack
+from siteops.operators.unions import stack, stack_labelled
 from siteops.storage.files import Files
 from siteops.storage.scratch import cached
 
@@ -33,6 +32,7 @@ APPENDS_PER_COMPACTION = 48
 
 _PART = "part"
 _DEFAULT_PART = 0
+_IS_EARLIER = "_is_earlier"
 _APPENDED = "data/appended-"
 _ORDERED = "data/ordered-"
 _OWN = (_APPENDED, _ORDERED)
@@ -184,14 +184,15 @@ class Table:
             adopted = {str(_DEFAULT_PART): [*before.parts.get(str(_DEFAULT_PART), []), path]}
             self._commit(before, schema, before.parts | adopted, notes)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, notes: Notes | None = None, gather: bool = True) -> DataFrame:
         """Add rows by column name, and read just those rows back.
 
-        The first write fixes the table's schema.
+        The first write fixes the table's schema. ``gather`` shuffles the rows by part; without it,
+        each task writes a file into every part of which it has rows.
         """
         before = self._manifest()
         rows = self._aligned(rows, before)
-        written = self._write(rows, ordered=False)
+        written = self._write(rows, ordered=False, gather=gather)
         grown = {part: before.parts.get(part, []) + folders for part, folders in written.items()}
         self._commit(before, rows.schema, before.parts | grown, notes)
         return self._load(rows.schema, _paths(written))
@@ -227,15 +228,22 @@ class Table:
         self._commit(self._manifest(), rows.schema, self._write(rows, ordered=True), notes)
 
     def replace_parts(
-        self, parts: Collection[int], rows: DataFrame, notes: Notes | None = None
+        self,
+        parts: Collection[int],
+        rows: DataFrame,
+        notes: Notes | None = None,
+        earlier: DataFrame | None = None,
     ) -> None:
-        """Make these rows the whole contents of the given parts, and keep the other parts."""
+        """Make these rows the whole contents of the given parts, and keep the other parts.
+
+        Of the ``earlier`` rows, those whose key isn't among ``rows`` are stored with them.
+        """
         before = self._manifest()
         if self.spec.partition and not all(path.startswith(_OWN) for path in _paths(before.parts)):
             raise ValueError("adopted history holds rows of any part, so none can be replaced")
         rows = self._aligned(rows, before)
         kept = {part: folders for part, folders in before.parts.items() if int(part) not in parts}
-        written = self._write(rows, ordered=True) if parts else {}
+        written = self._write(rows, ordered=True, earlier=earlier) if parts else {}
         if stray := sorted(part for part in written if int(part) not in parts):
             raise ValueError(f"rows fall outside the parts being replaced: {stray}")
         self._commit(before, rows.schema, kept | written, notes)
@@ -253,8 +261,7 @@ class Table:
             return
         with cached(self._aligned(rows, self._manifest())) as batch:
             parts = self.parts_of(batch) if self.spec.partition else {_DEFAULT_PART}
-            kept = without_keys(self.read(parts), batch, key)
-            self.replace_parts(parts, kept.unionByName(batch), notes)
+            self.replace_parts(parts, batch, notes, earlier=self.read(parts))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention job to clear."""
@@ -286,16 +293,25 @@ class Table:
         rows = stack(reader.parquet(*group) for group in [own, *adopted] if group)
         return rows.select(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame, ordered: bool) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, ordered: bool, gather: bool = True, earlier: DataFrame | None = None
+    ) -> dict[str, list[str]]:
         """Write to a new folder and return where each part went."""
         path = (_ORDERED if ordered else _APPENDED) + uuid.uuid4().hex
         part = [_PART] if self.spec.partition else []
+        if earlier is not None:
+            if not self.spec.key:
+                raise ValueError(f"{self.spec.name} has no key to supersede rows by")
+            rows = stack_labelled(_IS_EARLIER, {False: rows, True: earlier})
         if part:
             rows = rows.withColumn(_PART, self._part())
         if ordered and self.spec.key:
             order = [*part, *map(quoted, self.spec.key)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif part:
+            rows = rows.repartitionByRange(*order)
+            if earlier is not None:
+                rows = _without_superseded(rows, order)
+            rows = rows.sortWithinPartitions(*order)
+        elif part and gather:
             # Otherwise every task would write a small file into every part.
             rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(part).parquet(f"{self.folder}/{path}")
@@ -331,5 +347,12 @@ class Table:
         self._after_commit()
 
 
+def _without_superseded(rows: DataFrame, key: list[str]) -> DataFrame:
+    """A key's rows have met in the shuffle that orders them, so this needs none of its own."""
+    has_new = F.bool_or(~F.col(_IS_EARLIER)).over(Window.partitionBy(*key))
+    marked = rows.withColumn("_superseded", F.col(_IS_EARLIER) & has_new)
+    return marked.where("NOT _superseded").drop(_IS_EARLIER, "_superseded")
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

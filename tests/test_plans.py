@@ -1,9 +1,11 @@
 """The whole jobs: rerunning, restarting, strict mode and incremental updates."""
 
 import re
+from functools import partial
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from siteops import tables
 from siteops.clock import FIXED_CLOCK, Clock
@@ -11,7 +13,7 @@ from siteops.ingest.staging import adopt_history, append_batch, append_history
 from siteops.models import bronze, silver
 from siteops.models.queries import daily_equipment
 from siteops.models.spec_sql import DAILY_PRODUCTION_METRICS
-from siteops.plans import queries
+from siteops.plans import incremental, queries
 from siteops.plans.build import BUILT_TABLES, Refresh, build_layers, open_warehouse
 from siteops.plans.compaction import COMPACTED_SENSORS, KEYLESS_READINGS, compact_readings
 from siteops.plans.deletions import apply_deletions
@@ -23,7 +25,7 @@ from siteops.quality.checks import ChecksFailed
 from siteops.storage.warehouse import Warehouse
 from siteops.streaming.production import DailyMineProduction
 from tests.odd_rows import EARLY, LATE, LOGS, MIDDLE, ODD_ROWS, READINGS
-from tests.support import assert_rows, at, day, frame, rows_of, write_tables
+from tests.support import assert_rows, at, configured, day, frame, rows_of, write_tables
 
 
 def test_a_restarted_run_leaves_what_an_unbroken_one_does(spark, small_dir, tmp_path):
@@ -110,6 +112,68 @@ def test_a_build_writes_only_the_months_that_new_rows_affect(spark, warehouse, t
         assert_rows(rows, warehouse.read(*spec.address))
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of each frame that is written as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return plans
+
+
+def test_history_is_copied_into_its_months_without_a_shuffle(spark, warehouse, written_plans):
+    readings = [("a", at(f"2024-0{n}-12 22:00"), "idle", 1.0, *LATE, n) for n in (3, 4)]
+    append_history(warehouse, tables.STAGED_SENSORS, frame(spark, readings, "equipment_sensors"))
+    assert "Exchange" not in written_plans[-1]
+    staged = warehouse.table(tables.STAGED_SENSORS)
+    assert staged.parts() == {202403, 202404}
+    assert_rows(staged.read({202404}).drop("file_id"), readings[1:])
+
+
+@pytest.mark.parametrize("crowded_rows, shuffles", [(20_000, 1), (1, 3), (0, 3)])
+def test_only_crowded_machine_days_take_a_second_shuffle(
+    spark, monkeypatch, capsys, crowded_rows, shuffles
+):
+    monkeypatch.setattr(incremental, "CROWDED_ROWS", crowded_rows)
+    staged = frame(spark, READINGS, "equipment_sensors")
+    days = incremental.all_machine_days(staged)
+    assert_rows(days.collect(), silver.machine_days(bronze.current_readings(staged)))
+    days.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_an_update_shuffles_stored_mine_days_only_to_order_them(spark, warehouse, written_plans):
+    logs = spark.range(20_000).selectExpr(
+        "id AS log_id",
+        "date_add(date'2024-01-01', int(id div 1000)) AS log_date",
+        "id % 1000 AS mine_id",
+        "'Day' AS shift",
+        "5D AS tons_extracted",
+        "4D AS quality_grade",
+    )
+    staged = warehouse.table(tables.STAGED_LOGS)
+    update = partial(update_mine_production, warehouse, FIXED_CLOCK, Refresh.UPSERT)
+    append_history(warehouse, tables.STAGED_MINES, frame(spark, [], "mines"))
+    append_batch(staged, logs, FIXED_CLOCK)
+    update()
+
+    corrected = logs.where("log_id % 4 = 0").withColumn("tons_extracted", logs.tons_extracted + 1)
+    append_batch(staged, corrected, FIXED_CLOCK)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        update()
+    assert "Exchange hashpartitioning(date" not in written_plans[-1]
+    assert "Exchange hashpartitioning(part" not in written_plans[-1]
+    assert written_plans[-1].count("Exchange rangepartitioning") == 1
+    days = warehouse.read("silver", "daily_mine_production")
+    assert_rows(days.groupBy("total_tons_extracted").count(), [(5.0, 15_000), (6.0, 5000)])
+
+
 def test_a_build_and_a_single_dataset_can_share_a_table(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path / "data", ODD_ROWS)
     alone = daily_equipment(spark, data_dir, warehouse.folder)
